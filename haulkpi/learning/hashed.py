@@ -1,0 +1,85 @@
+"""Linear models over ids, fitted with MLlib.
+
+Ids are hashed into a vector of bounded length. So there is no dictionary to build, join or
+broadcast, a common id costs no more than a rare one, and a null or unseen id adds nothing.
+"""
+
+from collections.abc import Callable, Mapping
+from math import ceil, log2
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from haulkpi.scratch import materialize
+
+# Slots per distinct value, which keeps collisions rare, and the bounds on all slots together.
+SLOTS_PER_VALUE = 16
+MIN_SLOT_BITS = 12
+MAX_SLOT_BITS = 22
+
+MAX_ITERATIONS = 25
+
+# How strongly each weight is pulled towards zero, relative to the evidence of one example.
+CLASSIFIER_PRIOR = 2.0
+REGRESSOR_PRIOR = 10.0
+
+
+def with_probability(
+    examples: DataFrame, features: Mapping[str, Column], label: Column, is_past: Column
+) -> DataFrame:
+    """Learn a boolean label from past examples; return the others with a ``prediction`` of 0 to 1.
+
+    String features are categories and numeric ones are quantities.
+    """
+
+    def classifier(count: int) -> Estimator:
+        return LogisticRegression(regParam=CLASSIFIER_PRIOR / count, family="binomial")
+
+    probability = vector_to_array(F.col("probability"))[1]
+    return _fit_and_predict(examples, features, label, is_past, classifier, probability, 0.5)
+
+
+def with_estimate(
+    examples: DataFrame, features: Mapping[str, Column], label: Column, is_past: Column
+) -> DataFrame:
+    """Like ``with_probability``, for a numeric label."""
+
+    def regressor(count: int) -> Estimator:
+        return LinearRegression(regParam=REGRESSOR_PRIOR / count, solver="l-bfgs")
+
+    return _fit_and_predict(examples, features, label, is_past, regressor, F.col("prediction"), 0.0)
+
+
+def _fit_and_predict(
+    examples: DataFrame,
+    features: Mapping[str, Column],
+    label: Column,
+    is_past: Column,
+    estimator: Callable[[int], Estimator],
+    prediction: Column,
+    uninformed_guess: float,
+) -> DataFrame:
+    inputs = {f"feature_{name}": value for name, value in features.items()}
+    prepared = materialize(
+        examples.withColumns({**inputs, "label": label.cast("double"), "is_past": is_past})
+    )
+    training = prepared.where(F.col("is_past") & F.isnotnull("label"))
+    upcoming = prepared.where(~F.col("is_past"))
+    count, least, greatest, *distinct = training.select(
+        F.count("*"), F.min("label"), F.max("label"), *map(F.approx_count_distinct, inputs)
+    ).first()
+    if least == greatest:
+        constant = F.lit(least if count else uninformed_guess)
+        return upcoming.select(*examples.columns, constant.alias("prediction"))
+
+    bits = ceil(log2(SLOTS_PER_VALUE * sum(distinct) + 1))
+    slots = 2 ** min(max(bits, MIN_SLOT_BITS), MAX_SLOT_BITS)
+    hasher = FeatureHasher(numFeatures=slots, inputCols=list(inputs), outputCol="features")
+    learner = estimator(count).setMaxIter(MAX_ITERATIONS).setStandardization(False)
+    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(upcoming))
+    return scored.select(*examples.columns, prediction.alias("prediction"))

@@ -1,0 +1,43 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if the folder is not there."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new name inside ``parent``. It is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
