@@ -1,16 +1,22 @@
-"""Exact questions to JSON documents held as variants.
+"""Reading JSON, as plain texts or as a variant.
 
-A variant keeps apart what a typed parse would merge: a missing key and a JSON null, the string
-``"true"`` and the value ``true``, an array and the text of one.
+A variant keeps apart what texts would merge: a missing key and a JSON null, the string ``"true"``
+and the value ``true``, an array and the text of one.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 # Spark's JSON reader allows single quotes and NaN unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_MARK = "end of the document"
+_TEXTS = ArrayType(StringType())
 
 
 def parse_document(text: Column) -> Column:
@@ -26,12 +32,27 @@ def parse_document(text: Column) -> Column:
     )[0]
 
 
-def value_at(document: Column, path: str) -> Column:
+def parse_texts(text: Column | str, paths: Iterable[str]) -> Column:
+    """A struct with the text at each dotted path; all null unless ``text`` is a JSON object.
+
+    Much cheaper than a variant, where it does not matter whether a value was a string.
+    """
+    return F.from_json(text, _text_schema([path.split(".") for path in paths]), STRICT_JSON)
+
+
+def element_texts(text: Column | str, path: str) -> Column:
+    """The text of each element of the array at a dotted path of a JSON text."""
+    keys = path.split(".")
+    schema = reduce(lambda inner, key: StructType().add(key, inner), keys[::-1], _TEXTS)
+    return reduce(getitem, keys, F.from_json(text, schema, STRICT_JSON))
+
+
+def value_at(document: Column | str, path: str) -> Column:
     """The variant at a dotted path; SQL null if the path is missing."""
     return F.try_variant_get(document, _json_path(path), "variant")
 
 
-def text_at(document: Column, path: str) -> Column:
+def text_at(document: Column | str, path: str) -> Column:
     """The string at a dotted path, or the JSON text of another value; null if missing or null."""
     return F.try_variant_get(document, _json_path(path), "string")
 
@@ -61,5 +82,13 @@ def is_true(value: Column) -> Column:
     return F.to_json(value).eqNullSafe("true")
 
 
+def _text_schema(paths: list[list[str]]) -> StructType:
+    schema = StructType()
+    for key in dict.fromkeys(path[0] for path in paths):
+        below = [rest for first, *rest in paths if first == key and rest]
+        schema.add(key, _text_schema(below) if below else StringType())
+    return schema
+
+
 def _json_path(dotted: str) -> str:
     return "$" + "".join(f'["{key}"]' for key in dotted.split("."))

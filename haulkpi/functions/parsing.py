@@ -17,7 +17,8 @@ _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 def parse_double(text: Column) -> Column:
     """A finite decimal with optional sign and exponent."""
     number = F.when(_spelled(text, _DECIMAL), text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # Infinity minus itself is NaN. Unlike a comparison, this lets Spark parse the text only once.
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -58,6 +58,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(moment)))
 
 
+def iso_text(moment: datetime) -> str:
+    """A time as messages quote it, such as ``2024-06-30T06:00:00Z``."""
+    return as_utc(moment).isoformat().replace("+00:00", "Z")
+
+
 def run_stamp(moment: datetime) -> str:
     """A run's time as it appears in file and folder names."""
     return f"{as_utc(moment):%Y%m%d_%H%M%S}"

@@ -32,13 +32,13 @@ def run_alerts(
 
 
 def post_digest(findings: DataFrame, tenant: str, output_dir: str, run_at: datetime) -> DataFrame:
-    """Write one JSON message about the findings, if any, to ``outbox/STAMP`` and return it.
+    """Write one JSON message about the findings, if any, to ``outbox/alerts_STAMP``.
 
-    Sending it is left to whatever mail or webhook relay watches the outbox.
+    Returns it. Sending it is left to whatever mail or webhook relay watches the outbox.
     """
     message = digest(findings, tenant, run_at)
     if findings.isEmpty():
         return message
-    folder = f"{output_dir}/outbox/{run_stamp(run_at)}"
+    folder = f"{output_dir}/outbox/alerts_{run_stamp(run_at)}"
     message.write.json(folder)
     return findings.sparkSession.read.schema(message.schema).json(folder)

@@ -13,7 +13,7 @@ from haulkpi.entities import ENTITIES
 from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import post_digest, run_alerts
 from haulkpi.jobs.modelling import refresh_models, update_models
-from haulkpi.jobs.reporting import export_reports
+from haulkpi.jobs.reporting import export_reports, post_report_notice
 from haulkpi.jobs.sync import Source, SyncResult, run_sync
 from haulkpi.operators.alerts import RULES
 from haulkpi.operators.relational import names_frame, union_all
@@ -83,6 +83,7 @@ def run_daily(
     warehouse = Warehouse.open(spark, settings)
     (refresh_models if rebuild else update_models)(warehouse, as_utc(run_at).date())
     reports = export_reports(warehouse, settings.output_dir, run_at, settings.shared_dir)
+    post_report_notice(spark, reports, settings.tenant, settings.output_dir, run_at)
     findings = run_alerts(warehouse, run_at, settings.thresholds)
     post_digest(findings, settings.tenant, settings.output_dir, run_at)
     return DailyResult(warehouse, synced, reports, findings)

@@ -1,11 +1,16 @@
 """Export the stored marts as CSV reports."""
 
+import json
+from collections.abc import Mapping
 from datetime import datetime
 from itertools import product
 
+from pyspark.sql import SparkSession
+
 from haulkpi.catalog import MARTS, Mart
-from haulkpi.functions.times import run_stamp
+from haulkpi.functions.times import iso_text, run_stamp
 from haulkpi.session import run_together
+from haulkpi.sources import files
 from haulkpi.sources.reports import write_report
 from haulkpi.sources.warehouse import Warehouse
 
@@ -30,3 +35,13 @@ def export_reports(
 
     folders = run_together(warehouse.spark, export, product(roots, MARTS))
     return dict(zip(MARTS, folders))
+
+
+def post_report_notice(
+    spark: SparkSession, folders: Mapping[Mart, str], tenant: str, output_dir: str, run_at: datetime
+) -> str:
+    """Tell the relay that watches the outbox where a run's reports are; return the notice's path."""
+    path = f"{output_dir}/outbox/reports_{run_stamp(run_at)}.json"
+    notice = {"tenant": tenant, "generatedAt": iso_text(run_at), "files": list(folders.values())}
+    files.write_text(spark, path, json.dumps(notice))
+    return path

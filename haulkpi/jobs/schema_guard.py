@@ -2,10 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulkpi.config import ConfigError
+from haulkpi.functions.times import run_stamp
 from haulkpi.operators import schemas
 from haulkpi.scratch import materialize
 from haulkpi.sources import files
@@ -21,9 +24,12 @@ class SchemaCheck:
     issues: DataFrame
     uncompared: DataFrame
 
-    def passed(self) -> bool:
-        """Whether nothing was removed."""
-        return self.issues.isEmpty()
+    def write(self, output_dir: str, run_at: datetime) -> str:
+        """Write both as JSON under ``schema_checks/STAMP`` and return that folder."""
+        folder = f"{output_dir}/schema_checks/{run_stamp(run_at)}"
+        self.issues.write.json(f"{folder}/issues")
+        self.uncompared.write.json(f"{folder}/uncompared")
+        return folder
 
 
 def save_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
@@ -32,16 +38,32 @@ def save_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
     A snapshot that is there already is kept as it is. Returns the ``status`` of every response and
     the ``listed_types`` of those accepted.
     """
-    spark, folder = snapshots.sparkSession, f"{output_dir}/schemas"
     validated = materialize(schemas.validate_snapshots(snapshots))
-    accepted = validated.where(F.col("status") == OK).drop("status", "listed_types")
-    if files.exists(spark, folder):
-        stored = spark.read.schema("snapshot_id bigint").json(folder)
-        accepted = accepted.join(stored, "snapshot_id", "left_anti")
-    accepted.write.mode("append").option("timeZone", "UTC").json(folder)
+    stored = stored_schemas(snapshots.sparkSession, output_dir)
+    new = validated.where(F.col("status") == OK).join(stored, "snapshot_id", "left_anti")
+    new.select(stored.columns).write.mode("append").json(f"{output_dir}/schemas")
     return validated.select("snapshot_id", "status", "listed_types")
 
 
+def stored_schemas(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The snapshots saved so far, with each ``schema`` as JSON text."""
+    folder = f"{output_dir}/schemas"
+    columns = "snapshot_id bigint, environment string, taken_at timestamp, schema string"
+    return spark.read.schema(columns).json([folder] if files.exists(spark, folder) else [])
+
+
+def with_stored_baseline(snapshots: DataFrame, output_dir: str) -> DataFrame:
+    """Add the newest stored schema to the snapshots, as the baseline of them all."""
+    stored = stored_schemas(snapshots.sparkSession, output_dir)
+    (newest,) = stored.select(F.max_by("snapshot_id", F.struct("taken_at", "snapshot_id"))).first()
+    if newest is None:
+        raise ConfigError(f"{output_dir} holds no schema to check against; save a snapshot first")
+    body = F.concat(F.lit('{"data":{"__schema":'), "schema", F.lit("}}"))
+    baseline = stored.where(F.col("snapshot_id") == newest).withColumn("body", body).drop("schema")
+    candidates = snapshots.withColumn("baseline_id", F.lit(newest).cast("bigint"))
+    return candidates.unionByName(baseline, allowMissingColumns=True)
+
+
 def check_snapshots(snapshots: DataFrame) -> SchemaCheck:
     """Compare every snapshot with its baseline, and warn of those that cannot be compared."""
     outlines = materialize(schemas.outline_snapshots(schemas.validate_snapshots(snapshots)))

@@ -24,7 +24,7 @@ from haulkpi.operators.windows import judge_windows, plan_windows, upsert_checkp
 from haulkpi.scratch import materialize
 from haulkpi.sources import files
 from haulkpi.sources.paging import fetched_records, follow_cursors
-from haulkpi.sources.responses import OK, as_bronze
+from haulkpi.sources.responses import OK
 from haulkpi.sources.warehouse import Warehouse, new_label
 
 log = logging.getLogger(__name__)
@@ -117,8 +117,8 @@ def land_windows(
 
     verdicts = sync_log.read_labelled(label)
     landing = fetches.join(verdicts.where("landed"), WINDOW, "left_semi")
-    records = fetched_records(responses, landing, feeds)
-    warehouse.table("bronze_events").append(as_bronze(records, instant(run_at)), label)
+    records = fetched_records(responses, landing, feeds).withColumn("pulled_at", instant(run_at))
+    warehouse.table("bronze_events").append(records, label)
     return verdicts
 
 

@@ -70,8 +70,9 @@ def _fit_and_predict(
     )
     training = prepared.where(F.col("is_past") & F.isnotnull("label"))
     upcoming = prepared.where(~F.col("is_past"))
+    categories = [name for name, kind in prepared.dtypes if name in inputs and kind == "string"]
     count, least, greatest, *distinct = training.select(
-        F.count("*"), F.min("label"), F.max("label"), *map(F.approx_count_distinct, inputs)
+        F.count("*"), F.min("label"), F.max("label"), *map(F.approx_count_distinct, categories)
     ).first()
     if least == greatest:
         constant = F.lit(least if count else uninformed_guess)

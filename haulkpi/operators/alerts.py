@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulkpi.catalog import BILLING, DISPATCH, PLANT_OPS, Mart
 from haulkpi.config import Thresholds
 from haulkpi.functions.numbers import fixed_text
-from haulkpi.functions.times import as_utc, instant
+from haulkpi.functions.times import instant, iso_text
 from haulkpi.operators.relational import first_match, union_all
 
 
@@ -135,7 +135,7 @@ def digest(findings: DataFrame, tenant: str, triggered_at: datetime) -> DataFram
         "alerts",
         lambda alert: F.concat_ws(" | ", F.upper(alert.severity), alert["name"], alert.details),
     )
-    time = F.lit(as_utc(triggered_at).isoformat().replace("+00:00", "Z"))
+    time = F.lit(iso_text(triggered_at))
     return (
         findings.groupBy(F.lit(tenant).alias("tenant"))
         .agg(F.sort_array(F.collect_list(finding))["alert"].alias("alerts"))

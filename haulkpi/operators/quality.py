@@ -132,9 +132,11 @@ def orphan_references(bronze: DataFrame) -> DataFrame:
         for entity, rows in (targets | {TICKETS: current[TICKETS]}).items()
     )
     return (
-        lookup(pointers.dropna(), ids, ["target", "missing_id"], "left_anti")
-        .groupBy("link", "missing_id")
+        pointers.dropna()
+        .groupBy("link", "target", "missing_id")
         .agg(F.count("*").alias("referring_records"), F.min("referrer").alias("first_referrer"))
+        .join(ids, ["target", "missing_id"], "left_anti")
+        .select("link", "missing_id", "referring_records", "first_referrer")
     )
 
 
@@ -200,7 +202,7 @@ def _entity_coverage(bronze: DataFrame, entity: Entity) -> DataFrame:
 
     return (
         bronze.where(F.col("entity") == entity.name)
-        .select("entity", silver.parse_record("record_json", entity.fields).alias("record"))
+        .select("entity", silver.parsed_record(entity.fields))
         .groupBy("entity")
         .agg(F.array(*map(coverage, entity.fields)).alias("fields"))
         .select("entity", F.inline("fields"))
@@ -216,7 +218,7 @@ def _version_keys(records: DataFrame) -> DataFrame:
     )
     return fence(
         records.where(F.col("entity").isin(*ids))
-        .withColumn("record", silver.parse_record("record_json", [*ids.values(), updated_at]))
+        .select("entity", silver.parsed_record([*ids.values(), updated_at]))
         .select(
             "entity",
             record_id.alias("record_id"),

@@ -22,7 +22,7 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
         with_envelope(snapshots)
         .withColumn("status", status)
         .withColumn("schema", F.when(F.col("status") == OK, schema))
-        .drop("document", "fault")
+        .drop("body", "document", "fault")
     )
     return fence(checked, "status", "schema").withColumn(
         "listed_types", F.when(F.col("status") == OK, listed_types)

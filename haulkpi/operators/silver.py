@@ -5,13 +5,13 @@ the columns asked for.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from haulkpi.entities import Entity, Field
-from haulkpi.functions.documents import STRICT_JSON
+from haulkpi.functions.documents import parse_texts
 from haulkpi.functions.parsing import parse_date, parse_double, parse_timestamp
 from haulkpi.operators.relational import fence, greatest_per_key
 
@@ -44,29 +44,30 @@ def known_ids(bronze: DataFrame, entity: Entity) -> DataFrame:
     return typed_rows(bronze, entity, entity.key).dropna().distinct()
 
 
-def parse_record(record_json: Column | str, fields: Iterable[Field]) -> Column:
-    """A struct with the text at every path of the fields; all null unless it is a JSON object."""
-    paths = [path.split(".") for field in fields for path in field.paths]
-    return F.from_json(record_json, _text_schema(paths), STRICT_JSON)
+def parsed_record(fields: Iterable[Field]) -> Column:
+    """The column ``record``: the texts that ``record_json`` has at the paths of the fields."""
+    paths = [path for field in fields for path in field.paths]
+    return parse_texts("record_json", paths).alias("record")
 
 
-def top_level_id(record_json: Column | str) -> Column:
-    """The text of a record's own ``id`` key."""
-    return F.from_json(record_json, "id string", STRICT_JSON)["id"]
+def record_id() -> Column:
+    """The column ``record_id``: the text of the top-level ``id`` of ``record_json``."""
+    return parse_texts("record_json", ["id"])["id"].alias("record_id")
 
 
-def path_texts(field: Field, record: str = "record") -> list[Column]:
-    """The text at each path of a field, taken from the parsed record in the named column."""
-    return [F.col(f"{record}.{path}") for path in field.paths]
+def path_texts(field: Field) -> list[Column]:
+    """The text at each path of a field in the parsed ``record``."""
+    return [F.col(f"record.{path}") for path in field.paths]
 
 
-def field_value(field: Field, record: str = "record") -> Column:
-    """A field's typed value.
+@cache
+def field_value(field: Field) -> Column:
+    """A field's typed value in the parsed ``record``.
 
     The path is chosen before typing, so an unreadable first value is not replaced by the second.
     """
     defaults = [] if field.default is None else [F.lit(field.default)]
-    text = F.coalesce(*path_texts(field, record), *defaults)
+    text = F.coalesce(*path_texts(field), *defaults)
     return _PARSERS[field.type](text) if field.type in _PARSERS else text
 
 
@@ -76,16 +77,7 @@ def _typed(
     fields = entity.pick(columns)
     typed = (
         bronze.where(F.col("entity") == entity.name)
-        .select(parse_record("record_json", fields).alias("record"), *keep)
+        .select(parsed_record(fields), *keep)
         .select(*(field_value(field).alias(field.name) for field in fields), *keep)
     )
     return fence(typed)
-
-
-def _text_schema(paths: list[list[str]]) -> StructType:
-    below: dict[str, list[list[str]]] = {}
-    for key, *rest in paths:
-        below.setdefault(key, []).extend([rest] if rest else [])
-    return StructType(
-        [StructField(key, _text_schema(rest) if rest else StringType()) for key, rest in below.items()]
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulkpi.catalog import FETCH, WINDOW
 from haulkpi.config import Paging
 from haulkpi.functions.times import instant
-from haulkpi.operators.silver import top_level_id
+from haulkpi.operators.silver import record_id
 from haulkpi.operators.windows import ONE_DAY, assign_windows, plan_windows, upsert_checkpoints
 from haulkpi.plans.inputs import SYNC_END, read_bronze, scratch_warehouse
 from haulkpi.sources import responses
@@ -70,8 +70,8 @@ def bronze_append(spark: SparkSession, data_dir: str, run_at: datetime = SYNC_EN
     """Append the records of ``paged_source`` to the raw log, and read the new rows back."""
     bronze, label = scratch_warehouse(spark, data_dir).table("bronze_events"), new_label()
     records = _chain_records(spark, data_dir, Paging())
-    bronze.append(responses.as_bronze(records, instant(run_at)), label)
-    return bronze.read_labelled(label).withColumn("record_id", top_level_id("record_json"))
+    bronze.append(records.withColumn("pulled_at", instant(run_at)), label)
+    return bronze.read_labelled(label).select("*", record_id())
 
 
 def window_extract(
@@ -84,7 +84,7 @@ def window_extract(
     """The raw records cut into sync windows anew by their update time."""
     records = read_bronze(spark, data_dir).select("entity", "record_updated_at", "record_json")
     return assign_windows(records, "record_updated_at", start, end, width).select(
-        *WINDOW, "record_updated_at", top_level_id("record_json").alias("record_id")
+        *WINDOW, "record_updated_at", record_id()
     )
 
 

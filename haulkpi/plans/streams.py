@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulkpi.entities import DISPATCH_EVENTS, ENTITIES, INVOICES, TICKETS, Entity
 from haulkpi.operators.dashboards import long_form
-from haulkpi.operators.silver import top_level_id
+from haulkpi.operators.silver import record_id
 from haulkpi.operators.windows import split_by_time
 from haulkpi.plans.inputs import REPORT_TIME, read_bronze, scratch_warehouse
 from haulkpi.sources.tables import read_feeds, read_table
@@ -30,10 +30,11 @@ RESPONSE_STOPS = (datetime(2024, 7, 3, tzinfo=UTC),)
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log that results from landing every response as it arrives."""
-    warehouse = scratch_warehouse(spark)
-    deliveries = split_by_time(read_table(spark, data_dir, "api_pages"), "fetched_at", RESPONSE_STOPS)
-    replay("api_pages", deliveries, warehouse, partial(start_ingest, feeds=read_feeds(spark, data_dir)))
-    return warehouse.table("bronze_events").read().withColumn("record_id", top_level_id("record_json"))
+    warehouse, responses = scratch_warehouse(spark), read_table(spark, data_dir, "api_pages")
+    deliveries = split_by_time(responses, "fetched_at", RESPONSE_STOPS)
+    start_job = partial(start_ingest, feeds=read_feeds(spark, data_dir))
+    replay("api_pages", deliveries, warehouse, start_job)
+    return warehouse.table("bronze_events").read().select("*", record_id())
 
 
 def stream_kpi_refresh(

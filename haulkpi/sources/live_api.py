@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from haulkpi.catalog import FETCH, SCHEMAS
 from haulkpi.config import Api, ConfigError, Feed, Paging
 from haulkpi.entities import ENTITIES
+from haulkpi.functions.times import as_utc, micros
 from haulkpi.scratch import materialize
 
 # Sends (url, headers, payload, timeout) and returns the status and body; both None if none came.
@@ -125,17 +126,11 @@ def live_source(
     return fetch
 
 
-def introspect(
-    spark: SparkSession,
-    connection: Connection,
-    snapshot_id: int,
-    baseline_id: int | None = None,
-    attempts: int = Paging().attempts,
-) -> DataFrame:
-    """The API's answer about its own schema, as one row of ``schema_snapshots``."""
-    *_, (last, _) = connection.tries(INTROSPECTION_QUERY, {}, attempts)
+def introspect(spark: SparkSession, connection: Connection, taken_at: datetime) -> DataFrame:
+    """The API's answer about its own schema, as a row of ``schema_snapshots`` numbered by time."""
+    *_, (last, _) = connection.tries(INTROSPECTION_QUERY, {}, Paging().attempts)
     body = last["body"] if last["http_status"] in range(200, 300) else None
-    row = (snapshot_id, baseline_id, connection.api.endpoint, last["fetched_at"], body)
+    row = (micros(taken_at), None, connection.api.endpoint, as_utc(taken_at), body)
     return spark.createDataFrame([row], SCHEMAS["schema_snapshots"])
 
 

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulkpi.catalog import WINDOW
 from haulkpi.config import Feed
 from haulkpi.functions import documents as doc
 from haulkpi.functions.parsing import parse_timestamp
@@ -21,7 +20,7 @@ _NO_ERRORS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
 def with_envelope(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by the variant ``document`` and its ``fault`` as a GraphQL response."""
+    """Add the ``body`` as a variant ``document``, and its ``fault`` as a GraphQL response."""
     # JSON allows an object to repeat a key, but Spark's variants refuse that by default.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     document = F.col("document")
@@ -30,47 +29,44 @@ def with_envelope(responses: DataFrame) -> DataFrame:
         .when(~F.to_json(doc.value_at(document, "errors")).isin(*_NO_ERRORS), "api_errors")
         .when(doc.value_at(document, "data").isNull(), "no_data")
     )
-    parsed = responses.withColumn("document", doc.parse_document(F.col("body"))).drop("body")
+    parsed = responses.withColumn("document", doc.parse_document(F.col("body")))
     return parsed.withColumn("fault", fault)
 
 
 def validate_pages(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Replace each response's ``body`` by what it says.
+    """Add what each response's body says.
 
     ``status`` is ``ok`` or the first fault found, and ``retryable`` tells whether that fault is
     worth another try. Pages that are ok have a ``record_count``, their ``records`` as a variant,
     ``has_next_page`` and ``end_cursor``.
     """
-    document, records, page_info = F.col("document"), F.col("records"), F.col("page_info")
-    status = (
+    records, page_info, status = F.col("records"), F.col("page_info"), F.col("status")
+    located = {
+        "records": _by_feed(feeds, "root_path", doc.value_at, "document"),
+        "page_info": _by_feed(feeds, "page_info_path", doc.value_at, "document"),
+    }
+    first_fault = (
         F.when(~F.col("entity").isin([feed.entity for feed in feeds]), "unknown_entity")
         .when(~F.coalesce("http_status", F.lit(0)).between(200, 299), "http_error")
         .when(F.isnotnull("fault"), F.col("fault"))
         .when(doc.is_absent(records) | doc.is_absent(page_info), "missing_path")
-        .when(F.isnull("record_count") | ~doc.is_object(page_info), "wrong_type")
-        .otherwise(OK)
+        .when(F.isnull("length") | ~doc.is_object(page_info), "wrong_type")
     )
+    findings = {
+        "retryable": status.isin(*RETRYABLE),
+        "record_count": F.when(status == OK, F.col("length").cast("bigint")),
+        "has_next_page": doc.is_true(doc.value_at(page_info, "hasNextPage")),
+        "end_cursor": doc.text_at(page_info, "endCursor"),
+    }
     pages = (
         with_envelope(responses)
-        .withColumns(
-            {
-                "records": _by_feed(feeds, "root_path", doc.value_at, document),
-                "page_info": _by_feed(feeds, "page_info_path", doc.value_at, document),
-            }
-        )
-        .withColumn("record_count", F.array_size(doc.elements(records)).cast("bigint"))
-        .withColumn("status", status)
-        .withColumns(
-            {
-                "retryable": F.col("status").isin(*RETRYABLE),
-                "record_count": F.when(F.col("status") == OK, F.col("record_count")),
-                "has_next_page": doc.is_true(doc.value_at(page_info, "hasNextPage")),
-                "end_cursor": doc.text_at(page_info, "endCursor"),
-            }
-        )
-        .drop("document", "fault", "page_info")
+        .withColumns(located)
+        .withColumn("length", F.array_size(doc.elements(records)))
+        .withColumn("status", first_fault.otherwise(OK))
+        .withColumns(findings)
+        .drop("document", "fault", "page_info", "length")
     )
-    return fence(pages, *(name for name in pages.columns if name not in responses.columns))
+    return fence(pages, "records", "status", *findings)
 
 
 def page_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -79,37 +75,41 @@ def page_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     Adds ``record_no``, from 1 within the page, ``record_id``, the compact ``record_json`` and
     ``record_updated_at``, which is null if the feed's update field is missing or unreadable.
     """
-    record = F.col("record")
+    # Objects are copied from the body, which keeps the order of their keys and is several times
+    # faster than printing the variant.
+    listed = F.arrays_zip(
+        doc.elements(F.col("records")).alias("value"),
+        _by_feed(feeds, "root_path", doc.element_texts, "body").alias("text"),
+    )
+    value = F.col("record.value")
+    record_json = F.when(doc.is_object(value), F.col("record.text")).otherwise(F.to_json(value))
     return (
         pages.where(F.col("status") == OK)
-        .select("*", F.posexplode(doc.elements(F.col("records"))).alias("position", "record"))
-        .withColumn("updated", _by_feed(feeds, "updated_at_field", doc.text_at, record))
+        .select("*", F.posexplode(listed).alias("position", "record"))
+        .withColumn("updated", _by_feed(feeds, "updated_at_field", doc.text_at, "record.value"))
         .withColumns(
             {
                 "record_no": F.col("position").cast("bigint") + 1,
-                "record_id": doc.text_at(record, "id"),
-                "record_json": F.to_json(record),
+                "record_id": doc.text_at(value, "id"),
+                "record_json": record_json,
                 "record_updated_at": parse_timestamp(F.col("updated")),
             }
         )
-        .drop("records", "position", "record", "updated")
-    )
-
-
-def as_bronze(records: DataFrame, pulled_at: Column) -> DataFrame:
-    """Records in the six columns of the raw log."""
-    entity, *bounds = WINDOW
-    return records.select(
-        entity, pulled_at.alias("pulled_at"), *bounds, "record_json", "record_updated_at"
+        .drop("body", "records", "position", "record", "updated")
     )
 
 
 def _by_feed(
-    feeds: Sequence[Feed], setting: str, read: Callable[[Column, str], Column], source: Column
+    feeds: Sequence[Feed], setting: str, read: Callable[[str, str], Column], column: str
 ) -> Column:
-    """``read`` at the path that each row's feed has as that setting; null for other entities."""
-    entities: dict[str, list[str]] = {}
-    for feed in feeds:
-        entities.setdefault(getattr(feed, setting), []).append(feed.entity)
-    cases = ((F.col("entity").isin(names), read(source, path)) for path, names in entities.items())
-    return first_match(cases).otherwise(read(F.lit(None).cast("variant"), setting))
+    """``read`` a column at the path that each row's feed has as that setting.
+
+    Rows of other entities get the first feed's path; their status keeps them from being used.
+    """
+    paths = {feed.entity: getattr(feed, setting) for feed in feeds}
+    usual = next(iter(paths.values()), "data")
+    return first_match(
+        (F.col("entity") == entity, read(column, path))
+        for entity, path in paths.items()
+        if path != usual
+    ).otherwise(read(column, usual))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulkpi.config import Feed
-from haulkpi.sources.responses import OK, as_bronze, page_records, validate_pages
+from haulkpi.sources.responses import OK, page_records, validate_pages
 from haulkpi.sources.warehouse import Table, Warehouse
 from haulkpi.streaming.runner import start_stream
 
@@ -33,7 +33,7 @@ def start_ingest(
         label = f"ingest-{batch_id}"
         pages = validate_pages(batch, feeds).persist()
         try:
-            records = as_bronze(page_records(pages, feeds), F.col("fetched_at"))
+            records = page_records(pages, feeds).withColumnRenamed("fetched_at", "pulled_at")
             warehouse.table("bronze_events").append(records, label)
             rejected_responses(warehouse).append(pages.where(F.col("status") != OK), label)
         finally:
