@@ -12,10 +12,10 @@ from dataclasses import asdict
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from haulkpi.catalog import MODEL_TABLES
-from haulkpi.config import ConfigError, Settings, load_settings
+from haulkpi.config import ConfigError, Settings, choose_feeds, load_settings
 from haulkpi.functions.times import as_utc
 from haulkpi.jobs import schema_guard
 from haulkpi.jobs.alerting import post_digest, run_alerts
@@ -163,9 +163,10 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 
 
 def _source(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Source:
+    feeds = choose_feeds(settings.feeds, getattr(args, "entities", None))
     if args.recorded:
         return recorded_source(read_table(spark, args.recorded, "api_pages"))
-    return live_source(Connection.from_environment(settings.api), settings.feeds, settings.paging)
+    return live_source(Connection.from_environment(settings.api), feeds, settings.paging)
 
 
 def _sync_outcome(result: SyncResult) -> Outcome:
@@ -210,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         "schema-check": (_schema_check, "--recorded"),
         "stream": (_stream, "job", "folder", "--every", "--files-per-batch"),
     }
-    parser = argparse.ArgumentParser(prog="haulkpi", description="Times are ISO 8601, by default UTC.")
+    parser = argparse.ArgumentParser("haulkpi", description="Times are ISO 8601, by default UTC.")
     parser.add_argument("--config", required=True, help="the tenant's settings, a TOML file")
     parser.add_argument("--run-at", type=_moment, default=datetime.now(UTC), help="default: now")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

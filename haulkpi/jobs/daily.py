@@ -99,7 +99,7 @@ def rebuild_period(
     run_at: datetime,
 ) -> DailyResult:
     """Recover a damaged period: pull the modelled entities again, then rebuild everything."""
-    modelled = [entity.name for entity in ENTITIES]
+    names = [entity.name for entity in ENTITIES]
     return run_daily(
-        spark, settings, source, run_at=run_at, start=start, end=end, entities=modelled, rebuild=True
+        spark, settings, source, run_at=run_at, start=start, end=end, entities=names, rebuild=True
     )

@@ -39,9 +39,8 @@ def export_reports(
 
 def post_report_notice(
     spark: SparkSession, folders: Mapping[Mart, str], tenant: str, output_dir: str, run_at: datetime
-) -> str:
-    """Tell the relay that watches the outbox where a run's reports are; return the notice's path."""
+) -> None:
+    """Leave a message in the outbox that says where a run's reports are."""
     path = f"{output_dir}/outbox/reports_{run_stamp(run_at)}.json"
     notice = {"tenant": tenant, "generatedAt": iso_text(run_at), "files": list(folders.values())}
     files.write_text(spark, path, json.dumps(notice))
-    return path

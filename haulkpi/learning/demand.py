@@ -55,7 +55,7 @@ def _weekday_forecasts(history: DataFrame, first_day: date) -> DataFrame:
     volume = F.sum("own").over(yard)
     usual_share = or_zero(F.try_divide("network", F.sum("network").over(yard)))
     share = (F.col("own") + PATTERN_PRIOR_TICKETS * usual_share) / (volume + PATTERN_PRIOR_TICKETS)
-    weeks_known = F.greatest(F.col("days_known") / 7, F.lit(1))
+    weeks_known = F.ceil(F.col("days_known") / 7)
     total_weight = (1 - F.pow(DECAY_PER_WEEK, weeks_known)) / (1 - DECAY_PER_WEEK)
     return lookup(yard_weekdays, network, "weekday").select(
         "location_id", "weekday", (volume / total_weight * share).alias("forecast_tickets")

@@ -32,7 +32,8 @@ def late_delivery_risk(tickets: DataFrame, orders: DataFrame, cutoff: datetime)
     The job stands in for the unknown length of the haul, and the hour of day for traffic.
     """
     assigned = F.col("dispatch_assigned_ts")
-    loads = lookup(tickets.where(assigned.isNotNull()), orders.select("order_id", "job_id"), "order_id")
+    jobs = orders.select("order_id", "job_id")
+    loads = lookup(tickets.where(assigned.isNotNull()), jobs, "order_id")
     features = {
         **{name: F.col(name) for name in (*DELIVERY_FACTORS, "job_id")},
         "hour": _hour_of_day(assigned),

@@ -51,7 +51,9 @@ def with_order_and_customer(
     return lookup(with_job, attributes, "customer_id")
 
 
-def milestones(events: DataFrame, assigned: str = ASSIGNED, delivered: str = DELIVERED) -> DataFrame:
+def milestones(
+    events: DataFrame, assigned: str = ASSIGNED, delivered: str = DELIVERED
+) -> DataFrame:
     """Per ticket, the earliest assignment and the latest proof of delivery among any event rows.
 
     A single aggregate, so it runs on a stream as well.
@@ -75,7 +77,7 @@ def with_dispatch_times(tickets: DataFrame, ticket_milestones: DataFrame) -> Dat
     from_events = ticket_milestones.toDF("ticket_id", "event_assigned_ts", "event_pod_ts")
 
     def source(own: str, other: str) -> Column:
-        return F.when(F.isnotnull(own), "ticket").when(F.isnotnull(other), "event").otherwise("none")
+        return F.when(F.isnotnull(own), "ticket").when(F.isnull(other), "none").otherwise("event")
 
     return (
         tickets.join(from_events, "ticket_id", "left")

@@ -35,7 +35,8 @@ def truck_utilization(tickets: DataFrame) -> DataFrame:
             F.sum(marts.delivery_minutes()).alias("trip_minutes"),
         )
     )
-    earlier = Window.partitionBy(truck_day).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(truck_day).orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     free_from = F.greatest("start", F.max("end").over(earlier))
     span, busy = F.max("end") - F.min("start"), F.sum("added_minutes")
     return (
@@ -71,12 +72,9 @@ def hauler_ranking(tickets: DataFrame, pay: DataFrame) -> DataFrame:
         )
     )
     level = ["service_month", "loads"]
-    as_many_or_more = F.sum("count").over(Window.partitionBy("service_month").orderBy(F.desc("loads")))
-    ranks = (
-        hauler_months.groupBy(level)
-        .count()
-        .select(*level, (as_many_or_more - F.col("count") + 1).alias("load_rank"))
-    )
+    busiest_first = Window.partitionBy("service_month").orderBy(F.desc("loads"))
+    ahead = F.sum("count").over(busiest_first) - F.col("count")
+    ranks = hauler_months.groupBy(level).count().select(*level, (ahead + 1).alias("load_rank"))
     return lookup(hauler_months, ranks, level).select(*hauler_months.columns, "load_rank")
 
 
@@ -98,7 +96,10 @@ def active_fleet_estimates(tickets: DataFrame) -> DataFrame:
     return (
         marts.delivery_metrics(tickets)
         .groupBy(F.trunc("service_date", "month").alias("service_month"), "location_id")
-        .agg(F.count("*").alias("rows"), *(sketch(ids).alias(name) for name, ids in counted.items()))
+        .agg(
+            F.count("*").alias("rows"),
+            *(sketch(column).alias(name) for name, column in counted.items()),
+        )
         .cube("service_month", "location_id")
         .agg(
             F.sum("rows").alias("ticket_rows"),

@@ -165,7 +165,8 @@ def repeat_impact(ticket_versions: DataFrame) -> DataFrame:
         .groupBy("ticket_id", *figures)
         .agg(F.count("*").alias("all"), F.max(F.struct(*silver.VERSION_ORDER)).alias("version"))
     )
-    current = greatest_per_key(alike.dropna(subset="ticket_id"), ["ticket_id"], ["version"], figures)
+    identified = alike.where(F.isnotnull("ticket_id"))
+    current = greatest_per_key(identified, ["ticket_id"], ["version"], figures)
 
     def mean(column: str, weight: str) -> Column:
         counted = F.when(F.isnotnull(column), F.col(weight))

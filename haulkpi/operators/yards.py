@@ -34,7 +34,8 @@ def kpi_subtotals(tickets: DataFrame, customers: DataFrame) -> DataFrame:
         )
         .withColumn("is_spread", F.count("*").over(Window.partitionBy("ticket_id")) > 1)
     )
-    spread, settled = (F.when(F.col("is_spread") == flag, F.col("ticket_id")) for flag in (True, False))
+    spread = F.when(F.col("is_spread"), F.col("ticket_id"))
+    settled = F.when(~F.col("is_spread"), F.col("ticket_id"))
     grain = F.concat(
         *(
             F.when(F.grouping(name) == 0, letter).otherwise("-")

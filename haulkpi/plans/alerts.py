@@ -50,7 +50,8 @@ def alert_run(
 ) -> DataFrame:
     """Append the findings of all four rules to the alert log; return the whole stored log."""
     warehouse = scratch_warehouse(spark, data_dir)
-    run_alerts(warehouse, run_at, thresholds, _watched_marts(spark, data_dir, as_utc(run_at).date()))
+    marts = _watched_marts(spark, data_dir, as_utc(run_at).date())
+    run_alerts(warehouse, run_at, thresholds, marts)
     return warehouse.table("alert_events").read()
 
 

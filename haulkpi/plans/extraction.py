@@ -89,7 +89,7 @@ def window_extract(
 
 
 def checkpoint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each checkpoint to the last window that the raw log holds, as after restoring a backup."""
+    """Set each checkpoint to the last window in the raw log, as after restoring a backup."""
     checkpoints = scratch_warehouse(spark, data_dir).table("sync_state")
     checkpoints.replace(upsert_checkpoints(checkpoints.read(), read_bronze(spark, data_dir)))
     return checkpoints.read()

@@ -113,7 +113,10 @@ def _state_after(result: DailyResult, run_at: datetime) -> DataFrame:
         "alert_log_rows": "alert_events",
     }
     warehouse = result.warehouse
-    marks = [warehouse.table(table).read().select(F.lit(1).alias(name)) for name, table in counted.items()]
+    marks = [
+        warehouse.table(table).read().select(F.lit(1).alias(name))
+        for name, table in counted.items()
+    ]
     return union_all([*marks, warehouse.table(BILLING.name).read()]).select(
         instant(run_at).alias("run_end"),
         F.lit(sum(result.sync.rows_landed.values())).cast("bigint").alias("rows_landed"),

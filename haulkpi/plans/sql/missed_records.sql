@@ -14,5 +14,6 @@ WITH id_keys(entity, fallback) AS (
 SELECT DISTINCT entity, record_id, updated_at,
        EXISTS (FROM stored WHERE stored.entity = v.entity AND stored.record_id = v.record_id)
          AS id_known
-FROM versions v JOIN sync_state USING (entity) ANTI JOIN stored USING (entity, record_id, updated_at)
+FROM versions v JOIN sync_state USING (entity)
+ANTI JOIN stored USING (entity, record_id, updated_at)
 WHERE NOT landed AND record_id IS NOT NULL AND updated_at < timezone('UTC', last_synced_at)

@@ -1,5 +1,7 @@
 WITH windows AS (
-  SELECT DISTINCT entity, window_start, window_end FROM bronze_events WHERE window_end > window_start
+  SELECT DISTINCT entity, window_start, window_end
+  FROM bronze_events
+  WHERE window_end > window_start
 )
 SELECT w.entity, w.window_end AS gap_start, min(later.window_start) AS gap_end,
        (epoch_us(gap_end) - epoch_us(gap_start)) / 3.6e9 AS gap_hours

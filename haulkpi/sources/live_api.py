@@ -90,10 +90,11 @@ class Connection:
         """Send a request until it needs no retry. Yields each try, and its JSON if it is usable."""
         headers = {"Authorization": f"Bearer {self.key}", "Content-Type": "application/json"}
         payload = json.dumps({"query": query, "variables": variables})
-        api = self.api
+        api, wait = self.api, self.api.first_wait_seconds
         for attempt in range(1, attempts + 1):
             if attempt > 1:
-                self.sleep(min(api.first_wait_seconds * 2 ** (attempt - 2), api.longest_wait_seconds))
+                self.sleep(min(wait, api.longest_wait_seconds))
+                wait *= 2
             sent_at = datetime.now(UTC)
             status, body = self.transport(api.endpoint, headers, payload, api.timeout_seconds)
             row = {"attempt": attempt, "fetched_at": sent_at, "http_status": status, "body": body}
@@ -121,7 +122,7 @@ def live_source(
         responses = shards.repartition(connection.api.connections).mapInArrow(
             fetch_shards, from_arrow_schema(_RESPONSES)
         )
-        return materialize(responses.select(F.monotonically_increasing_id().alias("request_id"), "*"))
+        return materialize(responses.withColumn("request_id", F.monotonically_increasing_id()))
 
     return fetch
 
@@ -141,10 +142,9 @@ def feed_query(feed: Feed) -> str:
     modelled = [f.paths[0] for e in ENTITIES if e.name == feed.entity for f in e.fields]
     _, *parents, listing, records = feed.root_path.split(".")
     names = feed.variables
-    time_range = f"{{ gte: ${names.window_start}, lte: ${names.window_end} }}"
-    time_filter = reduce(
-        lambda inner, key: f"{{ {key}: {inner} }}", feed.updated_at_field.split(".")[::-1], time_range
-    )
+    time_filter = f"{{ gte: ${names.window_start}, lte: ${names.window_end} }}"
+    for key in reversed(feed.updated_at_field.split(".")):
+        time_filter = f"{{ {key}: {time_filter} }}"
     fields = " ".join(map(_nest, dict.fromkeys(["id", *modelled, feed.updated_at_field])))
     page_info = feed.page_info_path.rpartition(".")[2]
     selection = (
@@ -177,7 +177,9 @@ def _cut_into_shards(windows: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def _page_through(connection: Connection, feed: Feed, paging: Paging, shard: dict) -> Iterator[dict]:
+def _page_through(
+    connection: Connection, feed: Feed, paging: Paging, shard: dict
+) -> Iterator[dict]:
     """Every try along one cursor chain, up to its end, a fault, a loop or the page limit."""
     query, names = feed_query(feed), feed.variables
     variables = {

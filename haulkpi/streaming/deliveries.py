@@ -16,7 +16,7 @@ from haulkpi.streaming.runner import ChangeLog, start_stream
 def start_delivery_tracking(
     bronze: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each ticket's first assignment and last proof of delivery, in whatever order they come."""
+    """Keep each ticket's first assignment and last proof of delivery, whichever comes first."""
     paired = milestones(typed_rows(bronze, DISPATCH_EVENTS, *MILESTONE_COLUMNS))
     return start_stream("deliveries", paired, warehouse, _milestone_log(warehouse).record, every)
 

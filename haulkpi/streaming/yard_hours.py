@@ -63,5 +63,7 @@ def read_yard_hours(warehouse: Warehouse, thresholds: Thresholds = Thresholds())
 
 
 def _addition_log(warehouse: Warehouse) -> ChangeLog:
-    schema = "hour_start timestamp, location_id string, check_ins bigint, timed bigint, minutes bigint"
+    schema = (
+        "hour_start timestamp, location_id string, check_ins bigint, timed bigint, minutes bigint"
+    )
     return ChangeLog(warehouse, "yard_hour_additions", schema, [*_YARD_HOUR, "batch_id"])

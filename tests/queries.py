@@ -1,0 +1,20 @@
+"""The ready-made queries by name."""
+
+import inspect
+import pkgutil
+from importlib import import_module
+
+from haulkpi import plans
+
+_MODULES = [
+    import_module(found.name)
+    for found in pkgutil.iter_modules(plans.__path__, "haulkpi.plans.")
+    if not found.name.endswith((".inputs", ".sql"))
+]
+
+QUERIES = {
+    name: function
+    for module in _MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

@@ -148,5 +148,6 @@ def _snapshot(dice: random.Random, number: int) -> tuple:
 
     types = dice.choice([[entry() for _ in range(dice.randrange(12))]] * 9 + [None])
     good = json.dumps({"data": {"__schema": {"types": types}}})
-    body = good if dice.random() < 0.8 else dice.choice(['{"data":{"__schema":[]}}', *BROKEN_BODIES])
+    broken = ['{"data":{"__schema":[]}}', *BROKEN_BODIES]
+    body = good if dice.random() < 0.8 else dice.choice(broken)
     return number, dice.choice([None, 0, 99, *range(30)]), "test", utc("03-01"), body
