@@ -1,7 +1,7 @@
 """The command line: ``haulkpi --config FILE COMMAND``.
 
 Each command runs one job and prints a JSON summary. The exit status is 1 if a sync stopped at a
-failed window or a schema is not acceptable, and 2 if the settings or arguments are unusable.
+failed window or a schema is not acceptable, and 2 if the settings or paths are unusable.
 """
 
 import argparse
@@ -12,6 +12,7 @@ from dataclasses import asdict
 from datetime import UTC, date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from haulkpi.catalog import MODEL_TABLES
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = load_settings(args.config)
         spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
         summary, succeeded = args.run(spark, settings, args)
-    except ConfigError as error:
+    except (ConfigError, AnalysisException) as error:
         print(f"haulkpi: {error}", file=sys.stderr)
         return 2
     print(json.dumps(summary, indent=2, default=str))
@@ -181,22 +182,23 @@ def _daily_outcome(result: DailyResult) -> Outcome:
     return summary, succeeded
 
 
-def _moment(text: str) -> datetime:
+def iso_time(text: str) -> datetime:
+    """A time given on the command line, in UTC."""
     return as_utc(datetime.fromisoformat(text))
 
 
 def _parser() -> argparse.ArgumentParser:
     options = {
         "--entity": {"action": "append", "dest": "entities", "help": "may repeat; default: all"},
-        "--start": {"type": _moment, "help": "default: each entity's checkpoint"},
-        "--end": {"type": _moment, "help": "default: the run time"},
+        "--start": {"type": iso_time, "help": "default: each entity's checkpoint"},
+        "--end": {"type": iso_time, "help": "default: the run time"},
         "--recorded": {"metavar": "DIR", "help": "read recorded responses, not the live API"},
         "--full": {"action": "store_true", "help": "rebuild the models from the whole raw log"},
         "--as-of": {"type": date.fromisoformat, "help": "the date to age receivables by"},
         "--every": {"help": "such as '5 minutes'; default: stop once caught up"},
         "--files-per-batch": {"type": int},
-        "start": {"type": _moment},
-        "end": {"type": _moment},
+        "start": {"type": iso_time},
+        "end": {"type": iso_time},
         "job": {"choices": ("ingest", "kpis", "balances", "yard-hours", "deliveries", "shifts")},
         "folder": {"help": "where responses (for ingest) or raw rows arrive as Parquet files"},
     }
@@ -213,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser("haulkpi", description="Times are ISO 8601, by default UTC.")
     parser.add_argument("--config", required=True, help="the tenant's settings, a TOML file")
-    parser.add_argument("--run-at", type=_moment, default=datetime.now(UTC), help="default: now")
+    parser.add_argument("--run-at", type=iso_time, default=datetime.now(UTC), help="default: now")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, *accepted) in commands.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)

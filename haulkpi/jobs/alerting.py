@@ -9,10 +9,18 @@ from haulkpi.catalog import Mart
 from haulkpi.config import Thresholds
 from haulkpi.functions.times import run_stamp
 from haulkpi.operators.alerts import all_findings, as_log_rows, digest
-from haulkpi.scratch import materialize
+from haulkpi.sources import files
 from haulkpi.sources.warehouse import Warehouse
 
 
+def evaluate_rules(
+    marts: Mapping[Mart, DataFrame], thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The findings of all rules, computed once and held in memory. The rules limit their number."""
+    findings = all_findings(marts, thresholds)
+    return findings.sparkSession.createDataFrame(findings.toArrow())
+
+
 def run_alerts(
     warehouse: Warehouse,
     run_at: datetime,
@@ -25,9 +33,9 @@ def run_alerts(
     A breach that an earlier run logged is logged again, but a run repeated under the same
     ``label`` logs only once. Without findings nothing is written.
     """
-    findings = materialize(all_findings(marts or warehouse.read_marts(), thresholds))
+    findings = evaluate_rules(marts or warehouse.read_marts(), thresholds)
     if not findings.isEmpty():
-        warehouse.table("alert_events").append(as_log_rows(findings, run_at), label)
+        warehouse.table("alert_events").append(as_log_rows(findings, run_at).coalesce(1), label)
     return findings
 
 
@@ -39,6 +47,7 @@ def post_digest(findings: DataFrame, tenant: str, output_dir: str, run_at: datet
     message = digest(findings, tenant, run_at)
     if findings.isEmpty():
         return message
-    folder = f"{output_dir}/outbox/alerts_{run_stamp(run_at)}"
-    message.write.json(folder)
-    return findings.sparkSession.read.schema(message.schema).json(folder)
+    spark, outbox = findings.sparkSession, f"{output_dir}/outbox"
+    name = files.unused_name(spark, f"alerts_{run_stamp(run_at)}", outbox)
+    message.write.json(f"{outbox}/{name}")
+    return spark.read.schema(message.schema).json(f"{outbox}/{name}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.catalog import MODEL_TABLES, Mart
-from haulkpi.config import Settings
+from haulkpi.config import ConfigError, Settings
 from haulkpi.entities import ENTITIES
 from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import post_digest, run_alerts
@@ -99,6 +99,8 @@ def rebuild_period(
     run_at: datetime,
 ) -> DailyResult:
     """Recover a damaged period: pull the modelled entities again, then rebuild everything."""
+    if as_utc(start) >= as_utc(end):
+        raise ConfigError(f"the period must start before it ends, not at {start}")
     names = [entity.name for entity in ENTITIES]
     return run_daily(
         spark, settings, source, run_at=run_at, start=start, end=end, entities=names, rebuild=True

@@ -4,29 +4,19 @@ Each table is written under the label of the newest raw write it includes. That
 update what is new to it, wherever an earlier one may have stopped.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulkpi.catalog import DISPATCH, HAULERS, MARTS, PLANT_OPS, Mart
+from haulkpi.catalog import HAULERS, MARTS, Mart
 from haulkpi.entities import ENTITIES, HAULER_PAY, INVOICES, TICKETS, Entity
-from haulkpi.functions.times import DAY
 from haulkpi.operators import marts
+from haulkpi.operators.relational import MAX_BROADCAST_BYTES, broadcast_if_small, keep_keys
 from haulkpi.operators.silver import typed_rows
 from haulkpi.session import run_together
 from haulkpi.sources.warehouse import Warehouse
 
-# New rows that touch more days than this lead to a full rebuild of the marts.
-MAX_TOUCHED_DAYS = 1000
-
-_DATED_BY = {
-    PLANT_OPS: marts.YARD_TIMES,
-    DISPATCH: marts.DELIVERY_TIMES,
-    HAULERS: marts.HAULER_TIMES,
-}
-
 
 def refresh_models(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild all ten tables from the whole raw log, replacing their contents."""
@@ -37,7 +27,7 @@ def refresh_models(warehouse: Warehouse, as_of: date) -> None:
         warehouse.table(entity.table).replace(typed_rows(rows, entity), label)
 
     run_together(warehouse.spark, rebuild, ENTITIES)
-    _store_marts(warehouse, as_of, days=None)
+    run_together(warehouse.spark, lambda mart: _store_mart(warehouse, mart, as_of), MARTS)
 
 
 def update_models(warehouse: Warehouse, as_of: date) -> None:
@@ -66,57 +56,50 @@ def append_typed_rows(warehouse: Warehouse, raw_rows: DataFrame, label: str) ->
     run_together(warehouse.spark, append, ENTITIES)
 
 
-def update_marts(warehouse: Warehouse, as_of: date) -> None:
-    """Bring the marts up to the typed tables, recomputing only the days that new rows touch.
+def update_marts(
+    warehouse: Warehouse, as_of: date, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> None:
+    """Bring the marts up to the typed tables, recomputing only the rows that new ones touch.
 
-    A touched day is recomputed from all its rows, so distinct counts stay exact however late a
-    row is. The billing mart depends on the date and is always recomputed.
+    A touched row is recomputed from all its tickets, so distinct counts stay exact however late a
+    ticket is. A mart is rebuilt instead if its touched keys are too many to broadcast, and so is
+    the billing mart, which depends on the date.
     """
-    _store_marts(warehouse, as_of, _touched_days(warehouse))
 
+    def update(mart: Mart) -> None:
+        touched = _touched_keys(warehouse, mart)
+        if touched is not None:
+            touched = broadcast_if_small(touched, max_broadcast_bytes)
+        _store_mart(warehouse, mart, as_of, touched)
+
+    run_together(warehouse.spark, update, MARTS)
 
-def _touched_days(warehouse: Warehouse) -> list[int] | None:
-    """The days since the epoch that typed rows newer than the marts fall on; None for all days."""
-    stored = [warehouse.table(mart.name) for mart in _DATED_BY]
-    labels = {table.last_label() if table.is_written() else None for table in stored}
-    if len(labels) > 1 or None in labels:
+
+def _touched_keys(warehouse: Warehouse, mart: Mart) -> DataFrame | None:
+    """The keys of the typed rows that are newer than the stored mart; None if any may be."""
+    stored = warehouse.table(mart.name)
+    if mart.group is None or not stored.is_written():
         return None
-    (label,) = labels
+    label = stored.last_label()
     tickets, pay = (warehouse.table(e.table).read_since(label) for e in (TICKETS, HAULER_PAY))
     if tickets is None or pay is None:
         return None
-    ticket_days = F.explode(F.array(*map(marts.service_date, _DATED_BY.values())))
-    dates = tickets.select(ticket_days.alias("day")).union(pay.select("pay_date"))
-    days = dates.dropna().select(F.unix_date("day")).distinct().take(MAX_TOUCHED_DAYS + 1)
-    return [day for (day,) in days] if len(days) <= MAX_TOUCHED_DAYS else None
+    keys = tickets.select(marts.ticket_key(mart))
+    return (keys.union(pay.select(marts.pay_key())) if mart == HAULERS else keys).distinct()
 
 
-def _store_marts(warehouse: Warehouse, as_of: date, days: Sequence[int] | None) -> None:
-    label = warehouse.table(TICKETS.table).last_label()
+def _store_mart(
+    warehouse: Warehouse, mart: Mart, as_of: date, touched: DataFrame | None = None
+) -> None:
+    table, label = warehouse.table(mart.name), warehouse.table(TICKETS.table).last_label()
     tickets, pay, invoices = (
         warehouse.table(entity.table).read() for entity in (TICKETS, HAULER_PAY, INVOICES)
     )
-
-    def store(mart: Mart) -> None:
-        table = warehouse.table(mart.name)
-        if days is None or mart not in _DATED_BY:
-            table.replace(marts.build_mart(mart, tickets, pay, invoices, as_of), label)
-            return
-        day_tickets = _tickets_on(tickets, _DATED_BY[mart], days)
-        day_pay = _rows_on(pay, F.col("pay_date"), days)
-        fresh = marts.build_mart(mart, day_tickets, day_pay, invoices, as_of)
-        kept = _rows_on(table.read(), F.col(mart.date), days, wanted=False)
-        table.replace(kept.unionByName(fresh).hint("rebalance"), label)
-
-    run_together(warehouse.spark, store, MARTS)
-
-
-def _rows_on(rows: DataFrame, day: Column, days: Sequence[int], wanted: bool = True) -> DataFrame:
-    return rows.where(F.unix_date(day).isin(days) == wanted)
-
-
-def _tickets_on(tickets: DataFrame, times: Sequence[str], days: Sequence[int]) -> DataFrame:
-    """The tickets dated on these days. The bound on the bare times lets Parquet skip old rows."""
-    earliest = F.timestamp_seconds(F.lit(min(days, default=0) * DAY))
-    first, second, third = (F.col(name) >= earliest for name in times)
-    return _rows_on(tickets.where(first | second | third), marts.service_date(times), days)
+    if touched is None:
+        table.replace(marts.build_mart(mart, tickets, pay, invoices, as_of), label)
+        return
+    tickets = keep_keys(tickets, marts.ticket_key(mart), touched)
+    pay = keep_keys(pay, marts.pay_key(), touched)
+    fresh = marts.build_mart(mart, tickets, pay, invoices, as_of)
+    kept = keep_keys(table.read(), [F.col(name) for name in mart.keys], touched, listed=False)
+    table.replace(kept.unionByName(fresh), label)

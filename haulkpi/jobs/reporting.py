@@ -21,10 +21,10 @@ def export_reports(
     """Write each mart to ``reports/STAMP/MART`` in the output folder and return those folders.
 
     A shared folder gets a copy under ``STAMP/MART``. Reports of an earlier run are never
-    overwritten: a second export with the same run time fails.
+    overwritten: a second export with the same run time goes to ``STAMP_2``.
     """
-    stamp = run_stamp(run_at)
     roots = [f"{output_dir}/reports", *filter(None, [shared_dir])]
+    stamp = files.unused_name(warehouse.spark, run_stamp(run_at), *roots)
     marts = warehouse.read_marts()
 
     def export(target: tuple[str, Mart]) -> str:

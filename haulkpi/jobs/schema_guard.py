@@ -26,7 +26,9 @@ class SchemaCheck:
 
     def write(self, output_dir: str, run_at: datetime) -> str:
         """Write both as JSON under ``schema_checks/STAMP`` and return that folder."""
-        folder = f"{output_dir}/schema_checks/{run_stamp(run_at)}"
+        checks = f"{output_dir}/schema_checks"
+        stamp = files.unused_name(self.issues.sparkSession, run_stamp(run_at), checks)
+        folder = f"{checks}/{stamp}"
         self.issues.write.json(f"{folder}/issues")
         self.uncompared.write.json(f"{folder}/uncompared")
         return folder

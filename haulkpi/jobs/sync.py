@@ -12,6 +12,8 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +60,23 @@ class SyncResult:
 
 
 def recorded_source(responses: DataFrame) -> Source:
-    """A source that answers from a table of recorded responses."""
-    return lambda windows: responses.join(windows, WINDOW, "left_semi")
+    """A source that answers from a table of recorded responses.
+
+    It selects by one range of time per entity, which reaches the scan, so that a daily run does not
+    read the responses of earlier days.
+    """
+
+    def answer(windows: DataFrame) -> DataFrame:
+        bounds = F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_end"))
+        wanted = (
+            (F.col("entity") == entity)
+            & (F.col("window_start") >= F.timestamp_micros(F.lit(start)))
+            & (F.col("window_end") <= F.timestamp_micros(F.lit(end)))
+            for entity, start, end in windows.groupBy("entity").agg(*bounds).collect()
+        )
+        return responses.where(reduce(or_, wanted, F.lit(False)))
+
+    return answer
 
 
 def run_sync(
@@ -116,9 +133,11 @@ def land_windows(
     sync_log.append(judge_windows(planned, fetches).withColumn("run_at", instant(run_at)), label)
 
     verdicts = sync_log.read_labelled(label)
-    landing = fetches.join(verdicts.where("landed"), WINDOW, "left_semi")
-    records = fetched_records(responses, landing, feeds).withColumn("pulled_at", instant(run_at))
-    warehouse.table("bronze_events").append(records, label)
+    landed = verdicts.where("landed")
+    if not landed.isEmpty():
+        records = fetched_records(responses, fetches.join(landed, WINDOW, "left_semi"), feeds)
+        stamped = records.withColumn("pulled_at", instant(run_at))
+        warehouse.table("bronze_events").append(stamped, label)
     return verdicts
 
 

@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.entities import Entity
-from haulkpi.operators.relational import greatest_per_key
+from haulkpi.operators.relational import MAX_BROADCAST_BYTES, broadcast_if_small, greatest_per_key
 from haulkpi.operators.silver import VERSION_ORDER, versions
-from haulkpi.scratch import materialize
+from haulkpi.session import cached
 from haulkpi.sources.warehouse import Table, Warehouse
 
-# A batch whose ids take no more than this is merged without shuffling the stored table.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_ENTRY = 32
-
 
 def current_table(warehouse: Warehouse, entity: Entity) -> Table:
     """The current rows, with the pull time and raw text that later versions are compared with."""
@@ -34,25 +30,24 @@ def merge_batch(
     """Insert new ids, and replace a stored row only by a newer version.
 
     So neither the order of the batches nor a repeat matters. The label names the batch: under the
-    same label its rows without an id are set aside only once.
+    same label its rows without an id are set aside only once. If the batch's ids are few enough to
+    broadcast, the stored rows that it does not touch are copied without a shuffle.
     """
     table, key = current_table(warehouse, entity), entity.key
-    batch = materialize(versions(raw_rows, entity))
-    unidentified_table(warehouse, entity).append(batch.where(F.isnull(key)), label)
 
     def newest(rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, [key], VERSION_ORDER, table.columns[1:])
 
-    stored, offered = table.read(), batch.where(F.isnotnull(key))
-    (id_bytes,) = offered.select(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
-    if id_bytes is None:
-        return
-    if id_bytes > max_broadcast_bytes:
-        table.replace(newest(stored.unionByName(offered)), label)
-        return
-    ids = F.broadcast(offered.select(key))
-    contested = stored.join(ids, key, "left_semi").unionByName(offered)
-    table.replace(stored.join(ids, key, "left_anti").unionByName(newest(contested)), label)
+    with cached(versions(raw_rows, entity)) as batch:
+        unidentified_table(warehouse, entity).append(batch.where(F.isnull(key)), label)
+        stored, offered = table.read(), batch.where(F.isnotnull(key))
+        ids = broadcast_if_small(offered.select(key), max_broadcast_bytes)
+        if ids is None:
+            merged = newest(stored.unionByName(offered))
+        else:
+            contested = stored.join(ids, key, "left_semi").unionByName(offered)
+            merged = stored.join(ids, key, "left_anti").unionByName(newest(contested))
+        table.replace(merged, label)
 
 
 def _version_schema(entity: Entity) -> str:

@@ -45,6 +45,18 @@ def location() -> Column:
     return F.coalesce("location_id", F.lit("Unknown"))
 
 
+def ticket_key(mart: Mart) -> list[Column]:
+    """The key of the row of a daily mart that a ticket counts in."""
+    if mart == HAULERS:
+        return [service_date(HAULER_TIMES), F.col("hauler_id")]
+    return [service_date(YARD_TIMES if mart == PLANT_OPS else DELIVERY_TIMES), location()]
+
+
+def pay_key() -> list[Column]:
+    """The key of the row of the hauler mart that a pay item counts in."""
+    return [F.col("pay_date").alias("service_date"), F.col("hauler_id")]
+
+
 def yard_minutes() -> Column:
     """Minutes from check-in until the truck is loaded."""
     return minutes_between("check_in_ts", "loaded_ts")
@@ -169,7 +181,7 @@ def dispatch_daily(tickets: DataFrame, limit_minutes: int = DELIVERY_LIMIT_MINUT
 
 def hauler_pay_daily(pay: DataFrame) -> DataFrame:
     """Expected and paid amounts per pay date and hauler."""
-    return pay.groupBy(F.col("pay_date").alias("service_date"), "hauler_id").agg(
+    return pay.groupBy(pay_key()).agg(
         F.sum("expected_amount").alias("expected_pay"), F.sum("paid_amount").alias("paid_pay")
     )
 

@@ -2,10 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What a value takes in a hash table besides its text.
+_BYTES_PER_VALUE = 32
+
 
 def fence(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with the origin of ``columns`` (default: all) hidden from the optimizer.
@@ -32,6 +38,23 @@ def lookup(
     return facts.join(fence(dimension), keys, how)
 
 
+def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
+    """Measure the rows now, and mark them for broadcast; None if they take more than the limit."""
+    lengths = (F.octet_length(F.col(name).cast("string")) for name in keys.columns)
+    row_bytes = reduce(add, (F.coalesce(length, F.lit(0)) + _BYTES_PER_VALUE for length in lengths))
+    (total,) = keys.select(F.sum(row_bytes)).first()
+    return F.broadcast(keys) if (total or 0) <= max_bytes else None
+
+
+def keep_keys(
+    rows: DataFrame, key: Sequence[Column], keys: DataFrame, listed: bool = True
+) -> DataFrame:
+    """The rows whose ``key`` is, or is not, a row of ``keys``. Here null matches null."""
+    names = [f"_key_{number}" for number in range(len(key))]
+    matches = [part.eqNullSafe(F.col(name)) for part, name in zip(key, names)]
+    return rows.join(keys.toDF(*names), matches, "left_semi" if listed else "left_anti")
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -39,8 +62,9 @@ def greatest_per_key(
 
     As an aggregate, it reduces each task's rows before the shuffle, however many a key has.
     """
-    winner = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+    winner = F.max(F.struct(*dict.fromkeys([*order, *columns])))
+    greatest = rows.groupBy(*keys).agg(winner.alias("winner"))
+    return greatest.select(*keys, *(f"winner.{name}" for name in columns))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

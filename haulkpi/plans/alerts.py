@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from haulkpi.catalog import Mart
 from haulkpi.config import Settings, Thresholds
 from haulkpi.functions.times import as_utc
-from haulkpi.jobs.alerting import post_digest, run_alerts
+from haulkpi.jobs.alerting import evaluate_rules, post_digest, run_alerts
 from haulkpi.operators import alerts
 from haulkpi.plans import kpis
 from haulkpi.plans.inputs import AS_OF, REPORT_TIME, compute_marts, scratch_warehouse
-from haulkpi.scratch import materialize, scratch_folder
+from haulkpi.scratch import scratch_folder
 from haulkpi.sources.tables import read_table
 
 
@@ -62,7 +62,7 @@ def alert_digest(
     tenant: str = Settings.tenant,
 ) -> DataFrame:
     """Write all findings to an outbox as one message, and read it back."""
-    findings = materialize(alerts_all(spark, data_dir, as_utc(run_at).date()))
+    findings = evaluate_rules(_watched_marts(spark, data_dir, as_utc(run_at).date()))
     return post_digest(findings, tenant, scratch_folder(spark, "output"), run_at)
 
 

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from itertools import chain, count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def unused_name(spark: SparkSession, name: str, *folders: str) -> str:
+    """The name, with a number behind it if one of the folders has something of that name."""
+    candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+    return next(
+        candidate
+        for candidate in candidates
+        if not any(exists(spark, f"{folder}/{candidate}") for folder in folders)
+    )
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file."""
     file_system, location = _locate(spark, path)

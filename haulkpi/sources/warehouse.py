@@ -136,15 +136,15 @@ class Table:
         return [_INITIAL, *live]
 
     def _read(self, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if self._partition_by:
-            reader = reader.option("basePath", self.folder)
         paths = [self._path(write) for write in writes if write != _INITIAL]
-        base = [self._base] if self._base and _INITIAL in writes else []
-        if not paths:
-            return self.spark.read.schema(self.schema).parquet(*base).select(self.columns)
-        rows = reader.parquet(*paths).select(self.columns)
-        return rows.unionByName(self._read([_INITIAL])) if base else rows
+        partitioned = {"basePath": self.folder} if paths and self._partition_by else {}
+        rows = self._scan(paths, **partitioned)
+        return self._scan([self._base]).union(rows) if self._base and _INITIAL in writes else rows
+
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
+        rows = self.spark.read.load(paths, "parquet", self.schema, **options).select(self.columns)
+        # Told that there are no rows, the optimizer drops whatever would be done with them.
+        return rows if paths else rows.limit(0)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         number = max(self._started_writes(), default=_INITIAL).number + 1

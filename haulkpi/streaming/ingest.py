@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulkpi.config import Feed
+from haulkpi.session import cached
 from haulkpi.sources.responses import OK, page_records, validate_pages
 from haulkpi.sources.warehouse import Table, Warehouse
 from haulkpi.streaming.runner import start_stream
@@ -31,12 +32,9 @@ def start_ingest(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         label = f"ingest-{batch_id}"
-        pages = validate_pages(batch, feeds).persist()
-        try:
+        with cached(validate_pages(batch, feeds)) as pages:
             records = page_records(pages, feeds).withColumnRenamed("fetched_at", "pulled_at")
             warehouse.table("bronze_events").append(records, label)
             rejected_responses(warehouse).append(pages.where(F.col("status") != OK), label)
-        finally:
-            pages.unpersist()
 
     return start_stream("ingest", responses, warehouse, land, every)

@@ -11,6 +11,7 @@ from haulkpi.config import Thresholds
 from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import run_alerts
 from haulkpi.jobs.modelling import append_typed_rows, update_marts
+from haulkpi.session import cached
 from haulkpi.sources.warehouse import Warehouse
 from haulkpi.streaming.runner import start_stream
 
@@ -31,11 +32,8 @@ def start_kpi_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         label, now = f"kpis-{batch_id}", as_utc(clock())
-        batch.persist()
-        try:
+        with cached(batch):
             append_typed_rows(warehouse, batch, label)
-        finally:
-            batch.unpersist()
         update_marts(warehouse, now.date())
         run_alerts(warehouse, now, thresholds, label=label)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from haulkpi.session import session_defaults
 from haulkpi.sources.warehouse import Warehouse
 from haulkpi.streaming.runner import read_stream
 
@@ -19,7 +20,11 @@ def replay(
 
     The job is stopped in between, so each run resumes from the progress that the last one stored.
     """
-    landing = f"{warehouse.root}/landing/{table}"
+    spark, landing = warehouse.spark, f"{warehouse.root}/landing/{table}"
+    # Adaptive execution cannot merge the partitions of a stream's state, so fit them to the cores.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for rows in deliveries:
         rows.write.mode("append").parquet(landing)
-        start_job(read_stream(warehouse.spark, table, landing), warehouse).awaitTermination()
+        with session_defaults(spark, partitions):
+            job = start_job(read_stream(spark, table, landing), warehouse)
+        job.awaitTermination()

@@ -1,7 +1,6 @@
 """What the streaming jobs share: their source, their start, and a sink for changing rows."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulkpi.catalog import SCHEMAS
 from haulkpi.operators.relational import greatest_per_key
+from haulkpi.session import session_defaults
 from haulkpi.sources.warehouse import Warehouse
 
 # No job drops late rows, so state is never evicted and belongs on disk rather than on the heap.
@@ -51,7 +51,7 @@ def start_stream(
         .foreachBatch(store_batch)
         .trigger(**trigger)
     )
-    with _session_defaults(rows.sparkSession, _STATE_DEFAULTS):
+    with session_defaults(rows.sparkSession, _STATE_DEFAULTS):
         return writer.start()
 
 
@@ -83,16 +83,3 @@ class ChangeLog:
     def _newest(self) -> DataFrame:
         values = [name for name in self.table.columns if name not in self._keys]
         return greatest_per_key(self.table.read(), self._keys, ["batch_id"], values)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, for as long as a stream takes to start."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

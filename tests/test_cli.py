@@ -52,8 +52,8 @@ def test_a_day_in_one_command_and_step_by_step(command, tmp_path):
     status, summary = command("03", f"sync --start 2024-03-01 --recorded {recorded}")
     assert (status, summary["stops"][0]["reason"]) == (1, "no_response")
     assert command("03", "model")[1]["silver_tickets"] == 2
-    assert len(command("03", "report")[1]) == 4
-    (alert,) = command("03", "alerts")[1]["alerts"]
+    assert "/20240302_000000_2/" in command("02", "report")[1]["gold_dispatch_daily"]
+    (alert,) = command("02", "alerts")[1]["alerts"]
     assert alert["details"] == "2024-03-01 location=L1 avg_time_in_yard=60.0m"
 
 
@@ -84,10 +84,18 @@ def test_the_schema_gate_fails_once_a_field_is_gone(command, monkeypatch):
     assert summary["first_issues"][0].endswith("Field removed: Ticket.net")
 
 
-def test_unusable_arguments_end_with_a_message(command, tmp_path):
-    status, message = command("02", f"sync --entity trucks --recorded {tmp_path}/nowhere")
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("sync --entity trucks --recorded {}/nowhere", "no feed is configured for: trucks"),
+        ("sync --recorded {}/nowhere", "Path does not exist"),
+        ("recover 2024-03-11 2024-03-04 --recorded {}", "must start before it ends"),
+    ],
+)
+def test_unusable_arguments_end_with_a_message(command, tmp_path, line, complaint):
+    status, message = command("02", line.format(write_tables(tmp_path)))
     assert status == 2
-    assert "no feed is configured for: trucks" in message
+    assert complaint in message
 
 
 def test_the_example_settings_spell_out_the_defaults():

@@ -4,9 +4,9 @@ import pytest
 
 from haulkpi.catalog import BILLING, MODEL_TABLES
 from haulkpi.entities import TICKETS
-from haulkpi.jobs import modelling
-from haulkpi.jobs.modelling import refresh_models, update_models
-from haulkpi.jobs.upsert import MAX_BROADCAST_BYTES, current_table, merge_batch, unidentified_table
+from haulkpi.jobs.modelling import append_typed_rows, refresh_models, update_marts, update_models
+from haulkpi.jobs.upsert import current_table, merge_batch, unidentified_table
+from haulkpi.operators.relational import MAX_BROADCAST_BYTES
 from haulkpi.plans.sql import statement
 from tests.builders import frame, raw, rows_of, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -15,7 +15,8 @@ from tests.unruly import unruly_tables
 AS_OF = date(2024, 6, 30)
 HISTORY = unruly_tables(seed=3)["bronze_events"]
 
-# A ticket that the marts date differently, and pay for a day that gets no new ticket.
+# A ticket that the marts date differently, one without a yard or hauler, and pay for a day that
+# gets no new ticket.
 LATE_ROWS = [
     raw(
         "tickets",
@@ -28,6 +29,7 @@ LATE_ROWS = [
             "dispatchAssignedTimestamp": "2024-03-12T01:00:00Z",
         },
     ),
+    raw("tickets", {"id": "bare", "ticketTimestamp": "2024-06-11T01:00:00Z"}),
     raw("hauler_pay", {"haulerId": "hauler_id-1", "payDate": "2024-01-31", "expectedAmount": 8}),
 ]
 
@@ -37,11 +39,7 @@ def assert_models_equal_sql(warehouse, folder):
         assert_same_rows(warehouse.table(name).read(), run_sql(statement(name), folder))
 
 
-@pytest.mark.parametrize("max_touched_days", [modelling.MAX_TOUCHED_DAYS, 1])
-def test_an_update_with_late_rows_equals_a_rebuild(
-    spark, warehouse, tmp_path, monkeypatch, max_touched_days
-):
-    monkeypatch.setattr(modelling, "MAX_TOUCHED_DAYS", max_touched_days)
+def test_an_update_with_late_rows_equals_a_rebuild(spark, warehouse, tmp_path):
     for rows in (HISTORY, LATE_ROWS):
         warehouse.table("bronze_events").append(frame(spark, "bronze_events", rows))
         update_models(warehouse, AS_OF)
@@ -49,6 +47,16 @@ def test_an_update_with_late_rows_equals_a_rebuild(
     assert_models_equal_sql(warehouse, write_tables(tmp_path, bronze_events=HISTORY + LATE_ROWS))
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_marts_catch_up_on_batches_they_missed(spark, warehouse, tmp_path, max_broadcast_bytes):
+    append_typed_rows(warehouse, frame(spark, "bronze_events", HISTORY), "history")
+    update_marts(warehouse, AS_OF, max_broadcast_bytes)
+    for number, row in enumerate(LATE_ROWS):
+        append_typed_rows(warehouse, frame(spark, "bronze_events", [row]), f"late-{number}")
+    update_marts(warehouse, AS_OF, max_broadcast_bytes)
+    assert_models_equal_sql(warehouse, write_tables(tmp_path, bronze_events=HISTORY + LATE_ROWS))
+
+
 def test_modelling_again_changes_only_the_billing_date(spark, warehouse, tmp_path):
     warehouse.table("bronze_events").append(frame(spark, "bronze_events", HISTORY))
     refresh_models(warehouse, date(2024, 1, 1))
