@@ -90,7 +90,7 @@ MODEL_TABLES = (*(entity.table for entity in ENTITIES), *(mart.name for mart in
 WINDOW = ["entity", "window_start", "window_end"]
 FETCH = [*WINDOW, "shard_id"]
 
-SCHEMAS = {
+INPUT_TABLES = {
     "bronze_events": (
         "entity string, pulled_at timestamp, window_start timestamp, window_end timestamp, "
         "record_json string, record_updated_at timestamp"
@@ -104,10 +104,6 @@ SCHEMAS = {
         "entity string, root_path string, page_info_path string, updated_at_field string"
     ),
     "sync_state": "entity string, last_synced_at timestamp",
-    "sync_log": (
-        "entity string, window_start timestamp, window_end timestamp, outcome string, "
-        "landed boolean, rows_landed bigint, run_at timestamp"
-    ),
     "schema_snapshots": (
         "snapshot_id bigint, baseline_id bigint, environment string, taken_at timestamp, "
         "body string"
@@ -116,6 +112,14 @@ SCHEMAS = {
     "unit_factors": (
         "factor_id bigint, product_id string, unit_of_measure string, tons_per_unit double"
     ),
+}
+
+SCHEMAS = {
+    **INPUT_TABLES,
+    "sync_log": (
+        "entity string, window_start timestamp, window_end timestamp, outcome string, "
+        "landed boolean, rows_landed bigint, run_at timestamp"
+    ),
     **{entity.table: entity.schema for entity in ENTITIES},
     **{mart.name: mart.schema for mart in MARTS},
 }

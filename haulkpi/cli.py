@@ -5,8 +5,10 @@ failed window or a schema is not acceptable, and 2 if the settings or paths are
 """
 
 import argparse
+import inspect
 import json
 import sys
+import tomllib
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
@@ -17,14 +19,16 @@ from pyspark.sql import SparkSession
 
 from haulkpi.catalog import MODEL_TABLES
 from haulkpi.config import ConfigError, Settings, choose_feeds, load_settings
-from haulkpi.functions.times import as_utc
+from haulkpi.functions.times import as_utc, run_stamp
 from haulkpi.jobs import schema_guard
 from haulkpi.jobs.alerting import post_digest, run_alerts
 from haulkpi.jobs.daily import DailyResult, rebuild_period, run_daily
 from haulkpi.jobs.modelling import refresh_models, update_models
 from haulkpi.jobs.reporting import export_reports, post_report_notice
 from haulkpi.jobs.sync import Source, SyncResult, recorded_source, run_sync
+from haulkpi.plans import find_queries
 from haulkpi.session import session_builder
+from haulkpi.sources import files
 from haulkpi.sources.live_api import Connection, introspect, live_source
 from haulkpi.sources.responses import OK
 from haulkpi.sources.tables import read_table
@@ -76,7 +80,7 @@ def _model(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     """Bring the typed tables and marts up to the raw log."""
     warehouse = Warehouse.open(spark, settings)
     (refresh_models if args.full else update_models)(warehouse, args.as_of or args.run_at.date())
-    return {name: warehouse.table(name).read().count() for name in MODEL_TABLES}, True
+    return {name: warehouse.read(name).count() for name in MODEL_TABLES}, True
 
 
 def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Outcome:
@@ -163,6 +167,21 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     return {"last_batch": query.lastProgress["batchId"] if query.lastProgress else None}, True
 
 
+def _query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Outcome:
+    """Run a ready-made query on the warehouse and write its result as Parquet."""
+    query = find_queries()[args.name]
+    accepted = inspect.signature(query).parameters
+    given = dict(args.arguments)
+    if unknown := given.keys() - accepted:
+        raise ConfigError(f"{args.name} does not take: {', '.join(sorted(unknown))}")
+    clock = {"run_at": args.run_at, "as_of": args.run_at.date()}
+    arguments = {name: value for name, value in clock.items() if name in accepted} | given
+    results = f"{settings.output_dir}/queries/{args.name}"
+    folder = f"{results}/{files.unused_name(spark, run_stamp(args.run_at), results)}"
+    query(spark, Warehouse.open(spark, settings), **arguments).write.parquet(folder)
+    return {"rows": spark.read.parquet(folder).count(), "folder": folder}, True
+
+
 def _source(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Source:
     feeds = choose_feeds(settings.feeds, getattr(args, "entities", None))
     if args.recorded:
@@ -187,6 +206,12 @@ def iso_time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def assignment(text: str) -> tuple[str, object]:
+    """``NAME=VALUE`` with the value as in TOML, such as ``days=7`` or ``last=2025-01-31``."""
+    (pair,) = tomllib.loads(text).items()
+    return pair
+
+
 def _parser() -> argparse.ArgumentParser:
     options = {
         "--entity": {"action": "append", "dest": "entities", "help": "may repeat; default: all"},
@@ -197,6 +222,8 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of": {"type": date.fromisoformat, "help": "the date to age receivables by"},
         "--every": {"help": "such as '5 minutes'; default: stop once caught up"},
         "--files-per-batch": {"type": int},
+        "--set": {"action": "append", "type": assignment, "dest": "arguments", "default": []},
+        "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "%(choices)s"},
         "start": {"type": iso_time},
         "end": {"type": iso_time},
         "job": {"choices": ("ingest", "kpis", "balances", "yard-hours", "deliveries", "shifts")},
@@ -212,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
         "schema-snapshot": (_schema_snapshot, "--recorded"),
         "schema-check": (_schema_check, "--recorded"),
         "stream": (_stream, "job", "folder", "--every", "--files-per-batch"),
+        "query": (_query, "name", "--set"),
     }
     parser = argparse.ArgumentParser("haulkpi", description="Times are ISO 8601, by default UTC.")
     parser.add_argument("--config", required=True, help="the tenant's settings, a TOML file")

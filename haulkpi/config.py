@@ -84,7 +84,11 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything the jobs need to know about one tenant. Folders may be any Hadoop path."""
+    """Everything the jobs need to know about one tenant. Folders may be any Hadoop path.
+
+    ``base_dir`` holds the tables that the warehouse starts from. A backfill sets a checkpoint to
+    its own end, even if that is earlier, unless ``forward_only`` is set.
+    """
 
     warehouse_dir: str
     output_dir: str
@@ -93,6 +97,7 @@ class Settings:
     tenant: str = "sample-tenant"
     feeds: tuple[Feed, ...] = ()
     window_hours: float = 24
+    forward_only: bool = False
     paging: Paging = Paging()
     thresholds: Thresholds = Thresholds()
     api: Api | None = None

@@ -33,7 +33,7 @@ class DailyResult:
     def summary(self) -> DataFrame:
         """The stored rows per ``stage`` and ``item``, zeros included."""
         spark = self.warehouse.spark
-        tables = {name: self.warehouse.table(name).read() for name in MODEL_TABLES}
+        tables = {name: self.warehouse.read(name) for name in MODEL_TABLES}
         items = {
             "sync": list(self.sync.rows_landed),
             "model": list(tables),

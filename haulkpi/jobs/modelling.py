@@ -93,7 +93,7 @@ def _store_mart(
 ) -> None:
     table, label = warehouse.table(mart.name), warehouse.table(TICKETS.table).last_label()
     tickets, pay, invoices = (
-        warehouse.table(entity.table).read() for entity in (TICKETS, HAULER_PAY, INVOICES)
+        warehouse.read(entity.table) for entity in (TICKETS, HAULER_PAY, INVOICES)
     )
     if touched is None:
         table.replace(marts.build_mart(mart, tickets, pay, invoices, as_of), label)

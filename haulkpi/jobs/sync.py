@@ -96,9 +96,9 @@ def run_sync(
     """
     feeds = choose_feeds(settings.feeds, entities)
     warehouse = Warehouse.open(spark, settings)
-    recovered = commit_checkpoints(warehouse)
+    recovered = commit_checkpoints(warehouse, settings.forward_only)
     windows = land_windows(warehouse, settings, source, feeds, end, start, run_at or end)
-    commit_checkpoints(warehouse)
+    commit_checkpoints(warehouse, settings.forward_only)
     if recovered is not None:
         windows = windows.unionByName(recovered)
 
@@ -126,7 +126,7 @@ def land_windows(
     """
     label, sync_log = new_label(), warehouse.table("sync_log")
     entities = names_frame(warehouse.spark, "entity", [feed.entity for feed in feeds])
-    checkpoints = warehouse.table("sync_state").read()
+    checkpoints = warehouse.read("sync_state")
     planned = plan_windows(entities, checkpoints, end, start, settings.window)
     responses = source(planned)
     fetches = materialize(follow_cursors(responses, feeds, settings.paging))
@@ -141,7 +141,7 @@ def land_windows(
     return verdicts
 
 
-def commit_checkpoints(warehouse: Warehouse) -> DataFrame | None:
+def commit_checkpoints(warehouse: Warehouse, forward_only: bool) -> DataFrame | None:
     """The second half: move the checkpoints past the windows that the last run landed.
 
     Returns those windows, or None if their rows are not stored or the checkpoints have moved.
@@ -151,7 +151,7 @@ def commit_checkpoints(warehouse: Warehouse) -> DataFrame | None:
     if checkpoints.has(label) or not warehouse.table("bronze_events").has(label):
         return None
     landed = sync_log.read_labelled(label).where("landed")
-    checkpoints.replace(upsert_checkpoints(checkpoints.read(), landed), label)
+    checkpoints.replace(upsert_checkpoints(checkpoints.read(), landed, forward_only), label)
     return landed
 
 

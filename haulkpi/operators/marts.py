@@ -25,7 +25,8 @@ DELIVERY_TIMES = ("pod_ts", "dispatch_assigned_ts", "ticket_ts")
 HAULER_TIMES = ("pod_ts", "ticket_ts", "loaded_ts")
 
 # The typed columns that each mart reads.
-YARD_COLUMNS = ("ticket_id", "location_id", "lane_id", "target_weight", "net_weight", *YARD_TIMES)
+YARD_MEAN_COLUMNS = ("location_id", "target_weight", "net_weight", *YARD_TIMES)
+YARD_COLUMNS = ("ticket_id", "lane_id", *YARD_MEAN_COLUMNS)
 DELIVERY_COLUMNS = ("ticket_id", "location_id", "truck_id", "hauler_id", *DELIVERY_TIMES)
 HAULER_COLUMNS = ("ticket_id", "truck_id", "hauler_id", "dispatch_assigned_ts", *HAULER_TIMES)
 PAY_COLUMNS = ("hauler_id", "expected_amount", "paid_amount", "pay_date")

@@ -1,5 +1,30 @@
-"""Ready-made queries over a folder of Parquet tables.
+"""Ready-made queries.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. The folder is only
-read: a query that runs a job does so in a scratch warehouse that starts from the folder's tables.
+Every query is a function of ``(spark, tables)`` that returns a DataFrame, where ``tables`` is a
+folder of Parquet tables or a warehouse. That is only read: a query that runs a job does so in a
+scratch warehouse which starts from those tables.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+_SUPPORT_MODULES = ("inputs", "sql")
+
+
+def find_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name: the public functions of this package's modules."""
+    modules = [
+        import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+        if found.name not in _SUPPORT_MODULES
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,66 +10,72 @@ from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import evaluate_rules, post_digest, run_alerts
 from haulkpi.operators import alerts
 from haulkpi.plans import kpis
-from haulkpi.plans.inputs import AS_OF, REPORT_TIME, compute_marts, scratch_warehouse
+from haulkpi.plans.inputs import (
+    AS_OF,
+    REPORT_TIME,
+    compute_marts,
+    compute_yard_means,
+    scratch_warehouse,
+)
 from haulkpi.scratch import scratch_folder
-from haulkpi.sources.tables import read_table
+from haulkpi.sources.tables import Tables, read_table
 
 
-def alert_yard_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_yard_congestion(spark: SparkSession, tables: Tables) -> DataFrame:
     """The latest days on which trucks waited too long in a yard."""
-    return alerts.breaches(kpis.yard_means(spark, data_dir), alerts.YARD_CONGESTION)
+    return alerts.breaches(compute_yard_means(spark, tables), alerts.YARD_CONGESTION)
 
 
-def alert_load_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_load_variance(spark: SparkSession, tables: Tables) -> DataFrame:
     """The latest days on which a yard's loads were too far from their target weights."""
-    return alerts.breaches(kpis.yard_means(spark, data_dir), alerts.LOAD_VARIANCE)
+    return alerts.breaches(compute_yard_means(spark, tables), alerts.LOAD_VARIANCE)
 
 
-def alert_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_late_deliveries(spark: SparkSession, tables: Tables) -> DataFrame:
     """The latest days on which a yard's deliveries took too long on average."""
-    return alerts.breaches(kpis.gold_dispatch_daily(spark, data_dir), alerts.LATE_DELIVERIES)
+    return alerts.breaches(kpis.gold_dispatch_daily(spark, tables), alerts.LATE_DELIVERIES)
 
 
-def alert_ar_aging_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def alert_ar_aging_risk(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """A finding if too much is more than 90 days overdue."""
-    return alerts.breaches(kpis.gold_billing_ar_daily(spark, data_dir, as_of), alerts.AR_AGING_RISK)
+    return alerts.breaches(kpis.gold_billing_ar_daily(spark, tables, as_of), alerts.AR_AGING_RISK)
 
 
 def alerts_all(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, thresholds: Thresholds = Thresholds()
+    spark: SparkSession, tables: Tables, as_of: date = AS_OF, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The findings of all four rules, without logging them."""
-    return alerts.all_findings(_watched_marts(spark, data_dir, as_of), thresholds)
+    return alerts.all_findings(_watched_marts(spark, tables, as_of), thresholds)
 
 
 def alert_run(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     run_at: datetime = REPORT_TIME,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Append the findings of all four rules to the alert log; return the whole stored log."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    marts = _watched_marts(spark, data_dir, as_utc(run_at).date())
+    warehouse = scratch_warehouse(spark, tables)
+    marts = _watched_marts(spark, tables, as_utc(run_at).date())
     run_alerts(warehouse, run_at, thresholds, marts)
-    return warehouse.table("alert_events").read()
+    return warehouse.read("alert_events")
 
 
 def alert_digest(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     run_at: datetime = REPORT_TIME,
     tenant: str = Settings.tenant,
 ) -> DataFrame:
     """Write all findings to an outbox as one message, and read it back."""
-    findings = evaluate_rules(_watched_marts(spark, data_dir, as_utc(run_at).date()))
+    findings = evaluate_rules(_watched_marts(spark, tables, as_utc(run_at).date()))
     return post_digest(findings, tenant, scratch_folder(spark, "output"), run_at)
 
 
-def alert_log_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_log_review(spark: SparkSession, tables: Tables) -> DataFrame:
     """The distinct breaches in the alert log, with how often each was logged and who owns it."""
-    return alerts.distinct_breaches(read_table(spark, data_dir, "alert_events"))
+    return alerts.distinct_breaches(read_table(spark, tables, "alert_events"))
 
 
-def _watched_marts(spark: SparkSession, data_dir: str, as_of: date) -> dict[Mart, DataFrame]:
-    return compute_marts(spark, data_dir, as_of, {rule.mart for rule in alerts.RULES})
+def _watched_marts(spark: SparkSession, tables: Tables, as_of: date) -> dict[Mart, DataFrame]:
+    return compute_marts(spark, tables, as_of, {rule.mart for rule in alerts.RULES})

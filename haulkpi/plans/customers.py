@@ -10,13 +10,14 @@ from haulkpi.entities import CUSTOMERS, INVOICES, TICKETS
 from haulkpi.operators import customers, receivables
 from haulkpi.operators.silver import current_rows, versions
 from haulkpi.plans.inputs import AS_OF, FIRST_DAY, read_bronze
+from haulkpi.sources.tables import Tables
 
 MONTH_ENDS = tuple(date(2024, month, monthrange(2024, month)[1]) for month in range(1, 7))
 
 
-def ar_by_customer(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def ar_by_customer(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """What each customer owes on current invoices, by aging bucket."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, tables)
     return receivables.ar_by_customer(
         current_rows(bronze, INVOICES, *receivables.INVOICE_COLUMNS),
         current_rows(bronze, CUSTOMERS, *customers.ATTRIBUTES),
@@ -25,31 +26,31 @@ def ar_by_customer(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 
 def ar_aging_history(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = AS_OF
+    spark: SparkSession, tables: Tables, first: date = FIRST_DAY, last: date = AS_OF
 ) -> DataFrame:
     """Receivables by aging bucket on every past day, rebuilt from the invoices' versions."""
-    return receivables.aging_history(_invoice_versions(spark, data_dir), first, last)
+    return receivables.aging_history(_invoice_versions(spark, tables), first, last)
 
 
 def ar_roll_forward(
-    spark: SparkSession, data_dir: str, month_ends: Sequence[date] = MONTH_ENDS, months: int = 12
+    spark: SparkSession, tables: Tables, month_ends: Sequence[date] = MONTH_ENDS, months: int = 12
 ) -> DataFrame:
     """How the last month end's receivables will age or be paid if they roll as they used to."""
-    rates = receivables.roll_rates(_invoice_versions(spark, data_dir), month_ends)
+    rates = receivables.roll_rates(_invoice_versions(spark, tables), month_ends)
     return receivables.roll_forward(rates, months)
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each customer's names, segments and regions with the periods in which they were valid."""
-    return customers.customer_history(versions(read_bronze(spark, data_dir), CUSTOMERS))
+    return customers.customer_history(versions(read_bronze(spark, tables), CUSTOMERS))
 
 
-def segment_loads_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_loads_as_of(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly loads by the segment and region that the customer had when the ticket was issued."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, tables)
     tickets = current_rows(bronze, TICKETS, "customer_id", "ticket_ts")
     return customers.segment_loads(tickets, versions(bronze, CUSTOMERS))
 
 
-def _invoice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions(read_bronze(spark, data_dir), INVOICES, *receivables.INVOICE_COLUMNS)
+def _invoice_versions(spark: SparkSession, tables: Tables) -> DataFrame:
+    return versions(read_bronze(spark, tables), INVOICES, *receivables.INVOICE_COLUMNS)

@@ -7,53 +7,54 @@ from pyspark.sql import DataFrame, SparkSession
 from haulkpi.catalog import BILLING, DISPATCH, HAULERS, PLANT_OPS
 from haulkpi.operators import dashboards
 from haulkpi.plans import kpis
-from haulkpi.plans.inputs import AS_OF, compute_marts
+from haulkpi.plans.inputs import AS_OF, compute_marts, compute_yard_means
+from haulkpi.sources.tables import Tables
 
 
-def dashboard_headlines(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def dashboard_headlines(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The nine headline figures of the three panels, with their display text."""
-    return dashboards.headlines(compute_marts(spark, data_dir, as_of, dashboards.PANELS))
+    return dashboards.headlines(compute_marts(spark, tables, as_of, dashboards.PANELS))
 
 
-def latest_plant_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_plant_kpis(spark: SparkSession, tables: Tables) -> DataFrame:
     """The plant panel's headline figures as one row."""
-    return dashboards.latest_kpis(kpis.gold_plant_ops_daily(spark, data_dir), PLANT_OPS)
+    return dashboards.latest_kpis(kpis.gold_plant_ops_daily(spark, tables), PLANT_OPS)
 
 
-def latest_dispatch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_dispatch_kpis(spark: SparkSession, tables: Tables) -> DataFrame:
     """The dispatch panel's headline figures as one row."""
-    return dashboards.latest_kpis(kpis.gold_dispatch_daily(spark, data_dir), DISPATCH)
+    return dashboards.latest_kpis(kpis.gold_dispatch_daily(spark, tables), DISPATCH)
 
 
-def latest_ar_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def latest_ar_kpis(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The billing panel's headline figures as one row."""
-    return dashboards.latest_kpis(kpis.gold_billing_ar_daily(spark, data_dir, as_of), BILLING)
+    return dashboards.latest_kpis(kpis.gold_billing_ar_daily(spark, tables, as_of), BILLING)
 
 
-def yard_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def yard_time_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each yard's daily mean time in yard, newest first."""
-    means = kpis.yard_means(spark, data_dir)
+    means = compute_yard_means(spark, tables)
     return dashboards.newest_first(means, PLANT_OPS, "avg_time_in_yard_minutes")
 
 
-def on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_time_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each yard's daily on-time delivery rate, newest first."""
-    dispatch = kpis.gold_dispatch_daily(spark, data_dir)
+    dispatch = kpis.gold_dispatch_daily(spark, tables)
     return dashboards.newest_first(dispatch, DISPATCH, "on_time_delivery_rate")
 
 
-def hauler_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def hauler_overview(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each hauler's daily workload beside its pay variance, newest first."""
-    haulers = kpis.gold_hauler_productivity_daily(spark, data_dir)
+    haulers = kpis.gold_hauler_productivity_daily(spark, tables)
     measures = ("loads_completed", "active_delivery_minutes", "pay_variance_pct")
     return dashboards.newest_first(haulers, HAULERS, *measures)
 
 
-def ar_buckets_long(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def ar_buckets_long(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The five aging buckets as rows."""
-    return dashboards.bucket_rows(kpis.gold_billing_ar_daily(spark, data_dir, as_of))
+    return dashboards.bucket_rows(kpis.gold_billing_ar_daily(spark, tables, as_of))
 
 
-def kpi_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Every mart row against the KPI targets."""
-    return dashboards.scorecard(compute_marts(spark, data_dir, as_of))
+    return dashboards.scorecard(compute_marts(spark, tables, as_of))

@@ -7,43 +7,43 @@ from haulkpi.jobs.schema_guard import check_snapshots, save_snapshots
 from haulkpi.operators import schemas
 from haulkpi.plans.inputs import read_bronze
 from haulkpi.scratch import scratch_folder
-from haulkpi.sources.tables import read_table
+from haulkpi.sources.tables import Tables, read_table
 
 
 def schema_snapshot_save(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, tables: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Store every valid schema as JSON, by default in scratch storage; return all verdicts."""
     folder = output_dir or scratch_folder(spark, "output")
-    return save_snapshots(_snapshots(spark, data_dir), folder)
+    return save_snapshots(_snapshots(spark, tables), folder)
 
 
-def schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
     """The types and fields of every valid snapshot."""
-    validated = schemas.validate_snapshots(_snapshots(spark, data_dir))
+    validated = schemas.validate_snapshots(_snapshots(spark, tables))
     return schemas.schema_catalog(schemas.outline_snapshots(validated))
 
 
-def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """The types and fields that each snapshot has lost since its baseline."""
-    return check_snapshots(_snapshots(spark, data_dir)).issues
+    return check_snapshots(_snapshots(spark, tables)).issues
 
 
-def schema_removed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_removed_types(spark: SparkSession, tables: Tables) -> DataFrame:
     """Only the lost types of ``schema_check``."""
-    issues = schema_check(spark, data_dir).drop("issue_no")
+    issues = schema_check(spark, tables).drop("issue_no")
     return issues.where(F.isnull("field_name")).drop("field_name")
 
 
-def schema_removed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_removed_fields(spark: SparkSession, tables: Tables) -> DataFrame:
     """Only the lost fields of ``schema_check``, those of lost types included."""
-    return schema_check(spark, data_dir).drop("issue_no").where(F.isnotnull("field_name"))
+    return schema_check(spark, tables).drop("issue_no").where(F.isnotnull("field_name"))
 
 
-def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """The feeds and record keys that vanish from the raw log from one month to the next."""
-    return schemas.payload_drift(read_bronze(spark, data_dir))
+    return schemas.payload_drift(read_bronze(spark, tables))
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "schema_snapshots")
+def _snapshots(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read_table(spark, tables, "schema_snapshots")

@@ -12,7 +12,7 @@ from haulkpi.operators.windows import ONE_DAY, assign_windows, plan_windows, ups
 from haulkpi.plans.inputs import SYNC_END, read_bronze, scratch_warehouse
 from haulkpi.sources import responses
 from haulkpi.sources.paging import fetched_records, follow_cursors
-from haulkpi.sources.tables import read_feeds, read_table
+from haulkpi.sources.tables import Tables, read_feeds, read_table
 from haulkpi.sources.warehouse import new_label
 
 HISTORY_START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -20,28 +20,28 @@ HISTORY_START = datetime(2024, 1, 1, tzinfo=UTC)
 
 def sync_windows(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     end: datetime = SYNC_END,
     start: datetime | None = None,
     width: timedelta = ONE_DAY,
 ) -> DataFrame:
     """The windows that each feed has to fetch, from ``start`` or else from its checkpoint."""
-    feeds = read_table(spark, data_dir, "entity_feeds")
-    return plan_windows(feeds, read_table(spark, data_dir, "sync_state"), end, start, width)
+    feeds = read_table(spark, tables, "entity_feeds")
+    return plan_windows(feeds, read_table(spark, tables, "sync_state"), end, start, width)
 
 
-def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_validation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every recorded response as usable, worth a retry, or fatal."""
-    pages = read_table(spark, data_dir, "api_pages")
-    return responses.validate_pages(pages, read_feeds(spark, data_dir)).select(
+    pages = read_table(spark, tables, "api_pages")
+    return responses.validate_pages(pages, read_feeds(spark, tables)).select(
         "request_id", "entity", "status", "retryable", "record_count"
     )
 
 
-def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_records(spark: SparkSession, tables: Tables) -> DataFrame:
     """The records of every usable response, whether or not a cursor leads to it."""
-    feeds = read_feeds(spark, data_dir)
-    pages = responses.validate_pages(read_table(spark, data_dir, "api_pages"), feeds)
+    feeds = read_feeds(spark, tables)
+    pages = responses.validate_pages(read_table(spark, tables, "api_pages"), feeds)
     return responses.page_records(pages, feeds).select(
         "request_id",
         "record_no",
@@ -53,48 +53,48 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fetch_outcomes(spark: SparkSession, data_dir: str, paging: Paging = Paging()) -> DataFrame:
+def fetch_outcomes(spark: SparkSession, tables: Tables, paging: Paging = Paging()) -> DataFrame:
     """How each cursor chain ends, and how many pages and records it gives."""
-    pages = read_table(spark, data_dir, "api_pages")
-    return follow_cursors(pages, read_feeds(spark, data_dir), paging).drop("pages")
+    pages = read_table(spark, tables, "api_pages")
+    return follow_cursors(pages, read_feeds(spark, tables), paging).drop("pages")
 
 
-def paged_source(spark: SparkSession, data_dir: str, paging: Paging = Paging()) -> DataFrame:
+def paged_source(spark: SparkSession, tables: Tables, paging: Paging = Paging()) -> DataFrame:
     """The API as a table: the records of every cursor chain that completes, numbered in order."""
-    return _chain_records(spark, data_dir, paging).select(
+    return _chain_records(spark, tables, paging).select(
         *FETCH, "record_no", "request_id", "record_id", "record_json"
     )
 
 
-def bronze_append(spark: SparkSession, data_dir: str, run_at: datetime = SYNC_END) -> DataFrame:
+def bronze_append(spark: SparkSession, tables: Tables, run_at: datetime = SYNC_END) -> DataFrame:
     """Append the records of ``paged_source`` to the raw log, and read the new rows back."""
-    bronze, label = scratch_warehouse(spark, data_dir).table("bronze_events"), new_label()
-    records = _chain_records(spark, data_dir, Paging())
+    bronze, label = scratch_warehouse(spark, tables).table("bronze_events"), new_label()
+    records = _chain_records(spark, tables, Paging())
     bronze.append(records.withColumn("pulled_at", instant(run_at)), label)
     return bronze.read_labelled(label).select("*", record_id())
 
 
 def window_extract(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     start: datetime = HISTORY_START,
     end: datetime = SYNC_END,
     width: timedelta = ONE_DAY,
 ) -> DataFrame:
     """The raw records cut into sync windows anew by their update time."""
-    records = read_bronze(spark, data_dir).select("entity", "record_updated_at", "record_json")
+    records = read_bronze(spark, tables).select("entity", "record_updated_at", "record_json")
     return assign_windows(records, "record_updated_at", start, end, width).select(
         *WINDOW, "record_updated_at", record_id()
     )
 
 
-def checkpoint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """Set each checkpoint to the last window in the raw log, as after restoring a backup."""
-    checkpoints = scratch_warehouse(spark, data_dir).table("sync_state")
-    checkpoints.replace(upsert_checkpoints(checkpoints.read(), read_bronze(spark, data_dir)))
+    checkpoints = scratch_warehouse(spark, tables).table("sync_state")
+    checkpoints.replace(upsert_checkpoints(checkpoints.read(), read_bronze(spark, tables)))
     return checkpoints.read()
 
 
-def _chain_records(spark: SparkSession, data_dir: str, paging: Paging) -> DataFrame:
-    pages, feeds = read_table(spark, data_dir, "api_pages"), read_feeds(spark, data_dir)
+def _chain_records(spark: SparkSession, tables: Tables, paging: Paging) -> DataFrame:
+    pages, feeds = read_table(spark, tables, "api_pages"), read_feeds(spark, tables)
     return fetched_records(pages, follow_cursors(pages, feeds, paging), feeds)

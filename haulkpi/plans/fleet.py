@@ -7,45 +7,46 @@ from haulkpi.operators import fleet, marts, positions
 from haulkpi.operators.enrichment import PAY_ITEM_COLUMNS
 from haulkpi.operators.silver import current_rows, typed_rows
 from haulkpi.plans.inputs import read_bronze
+from haulkpi.sources.tables import Tables
 
 
-def truck_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def truck_utilization(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each truck's busy and idle minutes per day."""
     columns = ("truck_id", "dispatch_assigned_ts", "pod_ts")
-    return fleet.truck_utilization(current_rows(read_bronze(spark, data_dir), TICKETS, *columns))
+    return fleet.truck_utilization(current_rows(read_bronze(spark, tables), TICKETS, *columns))
 
 
-def hauler_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def hauler_ranking(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each month's haulers ranked by loads, with their on-time rate and pay accuracy."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, tables)
     return fleet.hauler_ranking(
         current_rows(bronze, TICKETS, "hauler_id", "dispatch_assigned_ts", *marts.HAULER_TIMES),
         current_rows(bronze, HAULER_PAY, *PAY_ITEM_COLUMNS),
     )
 
 
-def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_fleet(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated distinct deliveries, trucks and haulers, which daily counts do not add up to."""
-    tickets = typed_rows(read_bronze(spark, data_dir), TICKETS, *marts.DELIVERY_COLUMNS)
+    tickets = typed_rows(read_bronze(spark, tables), TICKETS, *marts.DELIVERY_COLUMNS)
     return fleet.active_fleet_estimates(tickets)
 
 
-def hauler_fleet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def hauler_fleet_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Groups of haulers that share trucks, so that no truck is counted twice."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, tables)
     return fleet.fleet_groups(current_rows(bronze, TICKETS, "hauler_id", "truck_id"))
 
 
-def gps_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gps_trip_distance(spark: SparkSession, tables: Tables) -> DataFrame:
     """The distance driven and time taken for each ticket."""
-    return positions.trip_distances(_positions(spark, data_dir, "event_ts"))
+    return positions.trip_distances(_positions(spark, tables, "event_ts"))
 
 
-def delivery_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_sites(spark: SparkSession, tables: Tables) -> DataFrame:
     """The job sites that the positions of delivery proofs reveal."""
-    return positions.delivery_sites(_positions(spark, data_dir, "event_type"))
+    return positions.delivery_sites(_positions(spark, tables, "event_type"))
 
 
-def _positions(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    bronze = read_bronze(spark, data_dir)
+def _positions(spark: SparkSession, tables: Tables, column: str) -> DataFrame:
+    bronze = read_bronze(spark, tables)
     return current_rows(bronze, DISPATCH_EVENTS, "ticket_id", "latitude", "longitude", column)

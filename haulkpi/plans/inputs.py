@@ -13,7 +13,7 @@ from haulkpi.operators import marts
 from haulkpi.operators.receivables import INVOICE_COLUMNS
 from haulkpi.operators.silver import typed_rows
 from haulkpi.scratch import materialize, scratch_folder
-from haulkpi.sources.tables import read_feeds, read_table
+from haulkpi.sources.tables import Tables, read_feeds, read_table
 from haulkpi.sources.warehouse import Warehouse
 
 # Queries read no clock. These defaults describe a log that ends with the first half of 2024 and an
@@ -26,34 +26,40 @@ BACKFILL_START = datetime(2024, 3, 4, tzinfo=UTC)
 BACKFILL_END = datetime(2024, 3, 11, tzinfo=UTC)
 
 
-def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw log."""
-    return read_table(spark, data_dir, "bronze_events")
+    return read_table(spark, tables, "bronze_events")
+
+
+def compute_yard_means(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Just the two means of the plant mart that trends and alerts look at, from the raw log."""
+    bronze = read_bronze(spark, tables)
+    return marts.yard_means(typed_rows(bronze, TICKETS, *marts.YARD_MEAN_COLUMNS))
 
 
 def compute_marts(
-    spark: SparkSession, data_dir: str, as_of: date, wanted: Iterable[Mart] = MARTS
+    spark: SparkSession, tables: Tables, as_of: date, wanted: Iterable[Mart] = MARTS
 ) -> dict[Mart, DataFrame]:
     """Several marts straight from the raw log. The tickets, which most share, are parsed once."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, tables)
     tickets = materialize(typed_rows(bronze, TICKETS, *marts.YARD_COLUMNS, *marts.DELIVERY_COLUMNS))
     pay = typed_rows(bronze, HAULER_PAY, *marts.PAY_COLUMNS)
     invoices = typed_rows(bronze, INVOICES, *INVOICE_COLUMNS)
     return {mart: marts.build_mart(mart, tickets, pay, invoices, as_of) for mart in wanted}
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
-    """A new warehouse in scratch storage that starts from a folder's tables, or empty."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), data_dir)
+def scratch_warehouse(spark: SparkSession, tables: Tables | None = None) -> Warehouse:
+    """A new warehouse in scratch storage that starts from the given tables, or empty."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), tables)
 
 
-def scratch_tenant(spark: SparkSession, data_dir: str) -> tuple[Settings, Source]:
-    """Settings for a scratch warehouse with the folder's feeds, and its responses as the API."""
+def scratch_tenant(spark: SparkSession, tables: Tables) -> tuple[Settings, Source]:
+    """Settings for a scratch warehouse on the tables, and their responses as the API."""
     root = scratch_folder(spark, "tenant")
     settings = Settings(
         warehouse_dir=f"{root}/warehouse",
         output_dir=f"{root}/output",
-        base_dir=data_dir,
-        feeds=read_feeds(spark, data_dir),
+        base_dir=tables,
+        feeds=read_feeds(spark, tables),
     )
-    return settings, recorded_source(read_table(spark, data_dir, "api_pages"))
+    return settings, recorded_source(read_table(spark, tables, "api_pages"))

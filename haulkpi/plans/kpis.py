@@ -9,33 +9,34 @@ from haulkpi.operators import marts, receivables
 from haulkpi.operators.silver import typed_rows
 from haulkpi.plans.inputs import AS_OF, read_bronze
 from haulkpi.scratch import materialize
+from haulkpi.sources.tables import Tables
 
 
-def gold_plant_ops_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_plant_ops_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Throughput, waiting times and load accuracy per day and yard."""
-    return marts.plant_ops_daily(_tickets(spark, data_dir, marts.YARD_COLUMNS))
+    return marts.plant_ops_daily(_tickets(spark, tables, marts.YARD_COLUMNS))
 
 
-def gold_dispatch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dispatch_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Delivery time, on-time rate and active fleet per day and yard."""
-    return marts.dispatch_daily(_tickets(spark, data_dir, marts.DELIVERY_COLUMNS))
+    return marts.dispatch_daily(_tickets(spark, tables, marts.DELIVERY_COLUMNS))
 
 
-def gold_billing_ar_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def gold_billing_ar_daily(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Open receivables by aging bucket on one date."""
-    invoices = typed_rows(read_bronze(spark, data_dir), INVOICES, *receivables.INVOICE_COLUMNS)
+    invoices = typed_rows(read_bronze(spark, tables), INVOICES, *receivables.INVOICE_COLUMNS)
     return receivables.billing_ar_daily(invoices, as_of)
 
 
-def gold_hauler_productivity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_hauler_productivity_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Loads, trucks, minutes and pay accuracy per day and hauler."""
-    tickets = _tickets(spark, data_dir, marts.HAULER_COLUMNS)
-    return marts.hauler_productivity_daily(tickets, _pay(spark, data_dir))
+    tickets = _tickets(spark, tables, marts.HAULER_COLUMNS)
+    return marts.hauler_productivity_daily(tickets, _pay(spark, tables))
 
 
-def ticket_yard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_yard_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rows behind the plant mart: each one's waiting times and load variance."""
-    return marts.yard_metrics(_tickets(spark, data_dir, marts.YARD_COLUMNS)).select(
+    return marts.yard_metrics(_tickets(spark, tables, marts.YARD_COLUMNS)).select(
         "ticket_id",
         *marts.LANE_DAY,
         "time_in_yard_minutes",
@@ -44,69 +45,63 @@ def ticket_yard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ticket_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_delivery_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rows behind the dispatch mart: each one's delivery minutes and on-time flag."""
-    return marts.delivery_metrics(_tickets(spark, data_dir, marts.DELIVERY_COLUMNS)).select(
+    return marts.delivery_metrics(_tickets(spark, tables, marts.DELIVERY_COLUMNS)).select(
         "ticket_id", *marts.YARD_DAY, "truck_id", "hauler_id", "delivery_minutes", "on_time_flag"
     )
 
 
-def invoice_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def invoice_aging(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The rows behind the billing mart: each open one's days overdue and bucket."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, tables)
     invoices = typed_rows(bronze, INVOICES, "invoice_id", *receivables.INVOICE_COLUMNS)
     return receivables.invoice_aging(invoices, as_of).select(
         "as_of_date", "invoice_id", "customer_id", "open_balance", "days_overdue", "aging_bucket"
     )
 
 
-def hauler_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hauler_activity(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ticket rows behind the hauler mart: each one's day and minutes on the road."""
-    return marts.hauler_activity(_tickets(spark, data_dir, marts.HAULER_COLUMNS)).select(
+    return marts.hauler_activity(_tickets(spark, tables, marts.HAULER_COLUMNS)).select(
         "ticket_id", *marts.HAULER_DAY, "truck_id", "active_delivery_minutes"
     )
 
 
-def lane_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_hours(spark: SparkSession, tables: Tables) -> DataFrame:
     """Active hours and ticket rows of each scale lane per day."""
-    return marts.lane_hours(_tickets(spark, data_dir, marts.YARD_COLUMNS))
+    return marts.lane_hours(_tickets(spark, tables, marts.YARD_COLUMNS))
 
 
-def lane_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_throughput(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tickets per lane-hour with each lane's hours counted once, not once per row."""
-    return marts.lane_throughput(_tickets(spark, data_dir, marts.YARD_COLUMNS))
+    return marts.lane_throughput(_tickets(spark, tables, marts.YARD_COLUMNS))
 
 
-def hauler_pay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def hauler_pay_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Expected and paid amounts per pay date and hauler, days without loads included."""
-    return marts.hauler_pay_daily(_pay(spark, data_dir))
+    return marts.hauler_pay_daily(_pay(spark, tables))
 
 
-def ticket_lane_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_lane_join(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each ticket row with the lane hours that it adds to the plant mart's total."""
-    tickets = materialize(_tickets(spark, data_dir, marts.YARD_COLUMNS))
+    tickets = materialize(_tickets(spark, tables, marts.YARD_COLUMNS))
     return marts.with_lane_hours(tickets).select(
         "ticket_id", *marts.LANE_DAY, "active_hours", "lane_tickets"
     )
 
 
-def hauler_pay_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def hauler_pay_join(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each ticket row with the pay that the hauler mart sets against its hauler's day."""
-    tickets = _tickets(spark, data_dir, marts.HAULER_COLUMNS)
-    return marts.with_day_pay(tickets, _pay(spark, data_dir)).select(
+    tickets = _tickets(spark, tables, marts.HAULER_COLUMNS)
+    return marts.with_day_pay(tickets, _pay(spark, tables)).select(
         "ticket_id", *marts.HAULER_DAY, "expected_pay", "paid_pay"
     )
 
 
-def yard_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the two means of the plant mart that trends and alerts look at."""
-    columns = ("location_id", "target_weight", "net_weight", *marts.YARD_TIMES)
-    return marts.yard_means(_tickets(spark, data_dir, columns))
+def _tickets(spark: SparkSession, tables: Tables, columns: tuple[str, ...]) -> DataFrame:
+    return typed_rows(read_bronze(spark, tables), TICKETS, *columns)
 
 
-def _tickets(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    return typed_rows(read_bronze(spark, data_dir), TICKETS, *columns)
-
-
-def _pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_rows(read_bronze(spark, data_dir), HAULER_PAY, *marts.PAY_COLUMNS)
+def _pay(spark: SparkSession, tables: Tables) -> DataFrame:
+    return typed_rows(read_bronze(spark, tables), HAULER_PAY, *marts.PAY_COLUMNS)

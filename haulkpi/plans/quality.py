@@ -7,43 +7,43 @@ from haulkpi.operators import marts, quality
 from haulkpi.operators.silver import typed_rows, versions
 from haulkpi.plans.extraction import page_records
 from haulkpi.plans.inputs import read_bronze
-from haulkpi.sources.tables import read_table
+from haulkpi.sources.tables import Tables, read_table
 
 
-def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Row counts and covered times per feed in the raw log."""
-    feeds = read_table(spark, data_dir, "entity_feeds")
-    return quality.bronze_audit(read_bronze(spark, data_dir), feeds)
+    feeds = read_table(spark, tables, "entity_feeds")
+    return quality.bronze_audit(read_bronze(spark, tables), feeds)
 
 
-def sync_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The time ranges for which a feed landed nothing: candidates for a backfill."""
-    return quality.sync_gaps(read_bronze(spark, data_dir))
+    return quality.sync_gaps(read_bronze(spark, tables))
 
 
-def missed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_records(spark: SparkSession, tables: Tables) -> DataFrame:
     """The record versions that the API has behind a checkpoint and the raw log lacks."""
-    served, checkpoints = page_records(spark, data_dir), read_table(spark, data_dir, "sync_state")
-    return quality.missed_records(served, read_bronze(spark, data_dir), checkpoints)
+    served, checkpoints = page_records(spark, tables), read_table(spark, tables, "sync_state")
+    return quality.missed_records(served, read_bronze(spark, tables), checkpoints)
 
 
-def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each modelled field, which path supplied it and how often it was unreadable."""
-    return quality.field_coverage(read_bronze(spark, data_dir))
+    return quality.field_coverage(read_bronze(spark, tables))
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ids of orders, customers and tickets that records point at in vain."""
-    return quality.orphan_references(read_bronze(spark, data_dir))
+    return quality.orphan_references(read_bronze(spark, tables))
 
 
-def ticket_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_quality(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per yard, the missing times and weights that keep ticket rows out of the KPIs."""
     columns = ("location_id", *quality.REQUIRED_COLUMNS.values())
-    return quality.ticket_quality(typed_rows(read_bronze(spark, data_dir), TICKETS, *columns))
+    return quality.ticket_quality(typed_rows(read_bronze(spark, tables), TICKETS, *columns))
 
 
-def repeat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far repeats and superseded versions move each yard day's figures."""
-    columns = ("location_id", "target_weight", "net_weight", *marts.YARD_TIMES)
-    return quality.repeat_impact(versions(read_bronze(spark, data_dir), TICKETS, *columns))
+    bronze = read_bronze(spark, tables)
+    return quality.repeat_impact(versions(bronze, TICKETS, *marts.YARD_MEAN_COLUMNS))

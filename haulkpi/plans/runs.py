@@ -17,15 +17,16 @@ from haulkpi.operators.relational import union_all
 from haulkpi.plans import inputs, kpis
 from haulkpi.session import run_together
 from haulkpi.sources.reports import read_report
+from haulkpi.sources.tables import Tables
 
 REBUILD_TIME = datetime(2024, 7, 10, 9, tzinfo=UTC)
 SCHEDULE = tuple(datetime(2024, 7, day, tzinfo=UTC) for day in (2, 3, 4))
 SCHEDULED_ENTITIES = ("tickets", "invoices")
 
 
-def model_refresh(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF) -> DataFrame:
+def model_refresh(spark: SparkSession, tables: Tables, as_of: date = inputs.AS_OF) -> DataFrame:
     """Store all ten tables; return each one's rows and the distinct values of its first column."""
-    warehouse = inputs.scratch_warehouse(spark, data_dir)
+    warehouse = inputs.scratch_warehouse(spark, tables)
     refresh_models(warehouse, as_of)
 
     def measure(name: str) -> DataFrame:
@@ -41,13 +42,13 @@ def model_refresh(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF
 
 def csv_export(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     run_at: datetime = inputs.REPORT_TIME,
     shared_dir: str | None = None,
 ) -> DataFrame:
     """Export the four marts as CSV; return every figure as it reads back from the reports."""
     warehouse = inputs.scratch_warehouse(spark)
-    marts = inputs.compute_marts(spark, data_dir, as_utc(run_at).date())
+    marts = inputs.compute_marts(spark, tables, as_utc(run_at).date())
     run_together(spark, lambda mart: warehouse.table(mart.name).replace(marts[mart]), marts)
     folders = export_reports(warehouse, f"{warehouse.root}/output", run_at, shared_dir)
     reports = {mart: read_report(spark, mart, folder) for mart, folder in folders.items()}
@@ -55,29 +56,28 @@ def csv_export(
 
 
 def daily_full_run(
-    spark: SparkSession, data_dir: str, run_at: datetime = inputs.SYNC_END
+    spark: SparkSession, tables: Tables, run_at: datetime = inputs.SYNC_END
 ) -> DataFrame:
     """Run the daily job once, rebuilding all models; return its rows per stage and item."""
-    settings, source = inputs.scratch_tenant(spark, data_dir)
+    settings, source = inputs.scratch_tenant(spark, tables)
     return run_daily(spark, settings, source, run_at=run_at, rebuild=True).summary()
 
 
 def period_rebuild(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     start: datetime = inputs.BACKFILL_START,
     end: datetime = inputs.BACKFILL_END,
     run_at: datetime = REBUILD_TIME,
 ) -> DataFrame:
     """Backfill a period and rebuild; return the plant mart with each day's tickets before."""
-    settings, source = inputs.scratch_tenant(spark, data_dir)
+    settings, source = inputs.scratch_tenant(spark, tables)
     result = rebuild_period(spark, settings, source, start=start, end=end, run_at=run_at)
-    before = kpis.gold_plant_ops_daily(spark, data_dir).select(
+    before = kpis.gold_plant_ops_daily(spark, tables).select(
         *PLANT_OPS.keys, F.col("tickets_count").alias("tickets_before")
     )
     return (
-        result.warehouse.table(PLANT_OPS.name)
-        .read()
+        result.warehouse.read(PLANT_OPS.name)
         .join(before, PLANT_OPS.keys, "left")
         .select(
             *PLANT_OPS.keys,
@@ -91,7 +91,7 @@ def period_rebuild(
 
 def scheduled_runs(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     schedule: Sequence[datetime] = SCHEDULE,
     entities: Sequence[str] = SCHEDULED_ENTITIES,
 ) -> DataFrame:
@@ -99,7 +99,7 @@ def scheduled_runs(
 
     Only the first run models the whole log. The later ones add what their sync landed.
     """
-    settings, source = inputs.scratch_tenant(spark, data_dir)
+    settings, source = inputs.scratch_tenant(spark, tables)
     return union_all(
         _state_after(run_daily(spark, settings, source, run_at=run_at, entities=entities), run_at)
         for run_at in schedule
@@ -114,10 +114,10 @@ def _state_after(result: DailyResult, run_at: datetime) -> DataFrame:
     }
     warehouse = result.warehouse
     marks = [
-        warehouse.table(table).read().select(F.lit(1).alias(name))
+        warehouse.read(table).select(F.lit(1).alias(name))
         for name, table in counted.items()
     ]
-    return union_all([*marks, warehouse.table(BILLING.name).read()]).select(
+    return union_all([*marks, warehouse.read(BILLING.name)]).select(
         instant(run_at).alias("run_end"),
         F.lit(sum(result.sync.rows_landed.values())).cast("bigint").alias("rows_landed"),
         F.count("bronze_rows").alias("bronze_rows"),

@@ -13,7 +13,7 @@ from haulkpi.operators.dashboards import long_form
 from haulkpi.operators.silver import record_id
 from haulkpi.operators.windows import split_by_time
 from haulkpi.plans.inputs import REPORT_TIME, read_bronze, scratch_warehouse
-from haulkpi.sources.tables import read_feeds, read_table
+from haulkpi.sources.tables import Tables, read_feeds, read_table
 from haulkpi.sources.warehouse import Warehouse
 from haulkpi.streaming.deliveries import read_deliveries, start_delivery_tracking
 from haulkpi.streaming.ingest import start_ingest
@@ -28,52 +28,52 @@ RAW_LOG_STOPS = (datetime(2024, 4, 1, tzinfo=UTC),)
 RESPONSE_STOPS = (datetime(2024, 7, 3, tzinfo=UTC),)
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw log that results from landing every response as it arrives."""
-    warehouse, responses = scratch_warehouse(spark), read_table(spark, data_dir, "api_pages")
+    warehouse, responses = scratch_warehouse(spark), read_table(spark, tables, "api_pages")
     deliveries = split_by_time(responses, "fetched_at", RESPONSE_STOPS)
-    start_job = partial(start_ingest, feeds=read_feeds(spark, data_dir))
+    start_job = partial(start_ingest, feeds=read_feeds(spark, tables))
     replay("api_pages", deliveries, warehouse, start_job)
-    return warehouse.table("bronze_events").read().select("*", record_id())
+    return warehouse.read("bronze_events").select("*", record_id())
 
 
 def stream_kpi_refresh(
-    spark: SparkSession, data_dir: str, run_at: datetime = REPORT_TIME
+    spark: SparkSession, tables: Tables, run_at: datetime = REPORT_TIME
 ) -> DataFrame:
     """Every figure of the four marts, as the stream has kept them."""
     start_job = partial(start_kpi_refresh, clock=lambda: run_at)
-    return long_form(_replay_raw_log(spark, data_dir, start_job, *ENTITIES).read_marts())
+    return long_form(_replay_raw_log(spark, tables, start_job, *ENTITIES).read_marts())
 
 
-def stream_open_ar(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_ar(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each customer's open invoices and balance, as the stream has kept them."""
-    return open_balances(_replay_raw_log(spark, data_dir, start_open_balances, INVOICES)).read()
+    return open_balances(_replay_raw_log(spark, tables, start_open_balances, INVOICES)).read()
 
 
-def stream_yard_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yard_hourly(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check-ins and congestion per yard and hour, as the stream has kept them."""
-    return read_yard_hours(_replay_raw_log(spark, data_dir, start_yard_hours, TICKETS))
+    return read_yard_hours(_replay_raw_log(spark, tables, start_yard_hours, TICKETS))
 
 
-def stream_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_sla(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each delivery against the time limit, as the stream has tracked it."""
-    warehouse = _replay_raw_log(spark, data_dir, start_delivery_tracking, DISPATCH_EVENTS)
+    warehouse = _replay_raw_log(spark, tables, start_delivery_tracking, DISPATCH_EVENTS)
     return read_deliveries(warehouse)
 
 
-def stream_truck_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_truck_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each truck's working shifts, as the stream has tracked them."""
-    return read_shifts(_replay_raw_log(spark, data_dir, start_shift_tracking, DISPATCH_EVENTS))
+    return read_shifts(_replay_raw_log(spark, tables, start_shift_tracking, DISPATCH_EVENTS))
 
 
 def _replay_raw_log(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     start_job: Callable[[DataFrame, Warehouse], StreamingQuery],
     *entities: Entity,
 ) -> Warehouse:
     """Play the rows of the entities that a job reads into a new, empty warehouse."""
     warehouse = scratch_warehouse(spark)
-    rows = read_bronze(spark, data_dir).where(F.col("entity").isin([e.name for e in entities]))
+    rows = read_bronze(spark, tables).where(F.col("entity").isin([e.name for e in entities]))
     replay("bronze_events", split_by_time(rows, "pulled_at", RAW_LOG_STOPS), warehouse, start_job)
     return warehouse

@@ -11,13 +11,14 @@ from haulkpi.jobs.sync import land_windows, run_sync
 from haulkpi.operators.relational import names_frame
 from haulkpi.plans.inputs import BACKFILL_END, BACKFILL_START, SYNC_END, scratch_tenant
 from haulkpi.sources.warehouse import Warehouse
+from haulkpi.sources.tables import Tables
 
 BACKFILL_ENTITIES = ("tickets", "dispatch_events", "hauler_pay")
 
 
-def incremental_sync(spark: SparkSession, data_dir: str, end: datetime = SYNC_END) -> DataFrame:
+def incremental_sync(spark: SparkSession, tables: Tables, end: datetime = SYNC_END) -> DataFrame:
     """Sync every feed from its checkpoint; return what each planned, landed and now holds."""
-    settings, source = scratch_tenant(spark, data_dir)
+    settings, source = scratch_tenant(spark, tables)
     result = run_sync(spark, settings, source, end=end)
     warehouse = Warehouse.open(spark, settings)
     progress = result.windows.groupBy("entity").agg(
@@ -30,13 +31,13 @@ def incremental_sync(spark: SparkSession, data_dir: str, end: datetime = SYNC_EN
         .join(progress, "entity", "left")
         .join(_stored_rows(warehouse, ["entity"], "bronze_rows"), "entity", "left")
         .fillna(0)
-        .join(warehouse.table("sync_state").read(), "entity", "left")
+        .join(warehouse.read("sync_state"), "entity", "left")
     )
 
 
-def sync_manifest(spark: SparkSession, data_dir: str, end: datetime = SYNC_END) -> DataFrame:
+def sync_manifest(spark: SparkSession, tables: Tables, end: datetime = SYNC_END) -> DataFrame:
     """Sync every feed from its checkpoint; return the manifest file, one row per entity."""
-    result = run_sync(spark, *scratch_tenant(spark, data_dir), end=end)
+    result = run_sync(spark, *scratch_tenant(spark, tables), end=end)
     counts = F.from_json("value", "map<string, bigint>")
     manifest = spark.read.text(result.manifest, wholetext=True)
     return manifest.select(F.explode(counts).alias("entity", "rows_landed"))
@@ -44,13 +45,13 @@ def sync_manifest(spark: SparkSession, data_dir: str, end: datetime = SYNC_END)
 
 def backfill_sync(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     entities: Sequence[str] = BACKFILL_ENTITIES,
     start: datetime = BACKFILL_START,
     end: datetime = BACKFILL_END,
 ) -> DataFrame:
     """Pull a past period again; return each window's stored rows before and after."""
-    settings, source = scratch_tenant(spark, data_dir)
+    settings, source = scratch_tenant(spark, tables)
     warehouse = Warehouse.open(spark, settings)
     before = _stored_rows(warehouse, WINDOW, "rows_before")
     result = run_sync(spark, settings, source, entities=entities, start=start, end=end)
@@ -58,24 +59,24 @@ def backfill_sync(
         result.windows.join(before, WINDOW, "left")
         .join(_stored_rows(warehouse, WINDOW, "rows_after"), WINDOW, "left")
         .fillna(0)
-        .join(warehouse.table("sync_state").read(), "entity", "left")
+        .join(warehouse.read("sync_state"), "entity", "left")
         .select(*WINDOW, "landed", "rows_before", "rows_landed", "rows_after", "last_synced_at")
     )
 
 
-def sync_restart(spark: SparkSession, data_dir: str, end: datetime = SYNC_END) -> DataFrame:
+def sync_restart(spark: SparkSession, tables: Tables, end: datetime = SYNC_END) -> DataFrame:
     """A recovery drill: stop a sync between its rows and its checkpoints, then run it twice more.
 
     Returns the raw log's rows per window, which equal those after one undisturbed sync.
     """
-    settings, source = scratch_tenant(spark, data_dir)
+    settings, source = scratch_tenant(spark, tables)
     warehouse = Warehouse.open(spark, settings)
     land_windows(warehouse, settings, source, settings.feeds, end, start=None, run_at=end)
     run_sync(spark, settings, source, end=end)
     run_sync(spark, settings, source, end=end)
-    checkpoints = warehouse.table("sync_state").read()
+    checkpoints = warehouse.read("sync_state")
     return _stored_rows(warehouse, WINDOW, "row_count").join(checkpoints, "entity", "left")
 
 
 def _stored_rows(warehouse: Warehouse, keys: list[str], name: str) -> DataFrame:
-    return warehouse.table("bronze_events").read().groupBy(keys).agg(F.count("*").alias(name))
+    return warehouse.read("bronze_events").groupBy(keys).agg(F.count("*").alias(name))

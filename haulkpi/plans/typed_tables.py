@@ -10,45 +10,46 @@ from haulkpi.jobs.upsert import current_table, merge_batch
 from haulkpi.operators.silver import typed_rows
 from haulkpi.operators.windows import split_by_time
 from haulkpi.plans.inputs import read_bronze, scratch_warehouse
+from haulkpi.sources.tables import Tables
 
 BATCH_CUTS = (datetime(2024, 4, 1, tzinfo=UTC), datetime(2024, 6, 1, tzinfo=UTC))
 
 
-def silver_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_tickets(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of a scale ticket: ids, weights and five lifecycle times."""
-    return typed_rows(read_bronze(spark, data_dir), TICKETS)
+    return typed_rows(read_bronze(spark, tables), TICKETS)
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of an order: job, phase, customer, status and scheduled date."""
-    return typed_rows(read_bronze(spark, data_dir), ORDERS)
+    return typed_rows(read_bronze(spark, tables), ORDERS)
 
 
-def silver_dispatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_dispatch_events(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of a dispatch milestone or GPS position."""
-    return typed_rows(read_bronze(spark, data_dir), DISPATCH_EVENTS)
+    return typed_rows(read_bronze(spark, tables), DISPATCH_EVENTS)
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of a customer, with defaults for segment and region."""
-    return typed_rows(read_bronze(spark, data_dir), CUSTOMERS)
+    return typed_rows(read_bronze(spark, tables), CUSTOMERS)
 
 
-def silver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_invoices(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of an invoice: dates, amount and open balance."""
-    return typed_rows(read_bronze(spark, data_dir), INVOICES)
+    return typed_rows(read_bronze(spark, tables), INVOICES)
 
 
-def silver_hauler_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_hauler_pay(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of a pay item: expected and paid amount."""
-    return typed_rows(read_bronze(spark, data_dir), HAULER_PAY)
+    return typed_rows(read_bronze(spark, tables), HAULER_PAY)
 
 
 def tickets_upsert(
-    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = BATCH_CUTS
+    spark: SparkSession, tables: Tables, cuts: Sequence[datetime] = BATCH_CUTS
 ) -> DataFrame:
     """Merge the log into a stored table of current tickets, in batches by pull time."""
     warehouse = scratch_warehouse(spark)
-    for number, batch in enumerate(split_by_time(read_bronze(spark, data_dir), "pulled_at", cuts)):
+    for number, batch in enumerate(split_by_time(read_bronze(spark, tables), "pulled_at", cuts)):
         merge_batch(warehouse, TICKETS, batch, f"batch-{number}")
     return current_table(warehouse, TICKETS).read().select(*TICKETS.columns)

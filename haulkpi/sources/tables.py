@@ -1,4 +1,7 @@
-"""Input tables, kept side by side in a folder as ``NAME.parquet``."""
+"""Input tables: from a folder that keeps each as ``NAME.parquet``, or from a warehouse."""
+
+from os import PathLike
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,19 +11,25 @@ from haulkpi.config import ConfigError, Feed
 MAX_FEEDS = 1000
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a folder keeps the named table, as one file or a folder of files."""
-    return f"{folder}/{name}.parquet"
+class TableStore(Protocol):
+    """Anything that returns tables by name, as a warehouse does."""
+
+    def read(self, name: str) -> DataFrame: ...
+
+
+Tables = str | PathLike | TableStore
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if isinstance(tables, str | PathLike):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+    return tables.read(name)
 
 
-def read_feeds(spark: SparkSession, folder: str) -> tuple[Feed, ...]:
+def read_feeds(spark: SparkSession, tables: Tables) -> tuple[Feed, ...]:
     """The feeds configured in the table ``entity_feeds``, as settings."""
-    rows = read_table(spark, folder, "entity_feeds").take(MAX_FEEDS + 1)
+    rows = read_table(spark, tables, "entity_feeds").take(MAX_FEEDS + 1)
     if len(rows) > MAX_FEEDS:
         raise ConfigError(f"entity_feeds configures more than {MAX_FEEDS} feeds")
     return tuple(Feed(**row.asDict()) for row in sorted(rows))

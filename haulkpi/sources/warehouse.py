@@ -10,21 +10,20 @@ One job at a time may write to a table.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulkpi.catalog import MARTS, SCHEMAS, Mart
+from haulkpi.catalog import INPUT_TABLES, MARTS, MODEL_TABLES, SCHEMAS, Mart
 from haulkpi.config import Settings
 from haulkpi.sources import files
-from haulkpi.sources.tables import table_path
+from haulkpi.sources.tables import Tables, read_table
 
-# The tables that a warehouse can take over from an existing folder, without copying them.
-BASE_TABLES = ("bronze_events", "sync_state", "alert_events")
-
-_PARTITIONS = {"bronze_events": ("entity",)}
+_PARTITIONED_BY = {"bronze_events": "entity"}
 _WRITE_NAME = re.compile(r"write=(\d+)-(append|replace)-([\w.-]+)")
 
 
@@ -48,15 +47,20 @@ def new_label() -> str:
 
 
 class Table:
-    """One stored table. The DataFrames it returns stay valid whatever is written later."""
+    """One stored table. The DataFrames it returns stay valid whatever is written later.
+
+    ``base`` gives the rows that it starts with. With ``partition_by``, a write has one folder
+    ``part=VALUE`` per value of that column. The files keep the column, so that a stream can read
+    them without regard to the folders.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         schema: str,
-        base: str | None = None,
-        partition_by: Sequence[str] = (),
+        base: Callable[[], DataFrame] | None = None,
+        partition_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -136,25 +140,31 @@ class Table:
         return [_INITIAL, *live]
 
     def _read(self, writes: list[_Write]) -> DataFrame:
-        paths = [self._path(write) for write in writes if write != _INITIAL]
-        partitioned = {"basePath": self.folder} if paths and self._partition_by else {}
-        rows = self._scan(paths, **partitioned)
-        return self._scan([self._base]).union(rows) if self._base and _INITIAL in writes else rows
-
-    def _scan(self, paths: list[str], **options: str) -> DataFrame:
-        rows = self.spark.read.load(paths, "parquet", self.schema, **options).select(self.columns)
-        # Told that there are no rows, the optimizer drops whatever would be done with them.
-        return rows if paths else rows.limit(0)
+        rows = self._scan([self._path(write) for write in writes if write != _INITIAL])
+        return self._base().unionByName(rows) if self._base and _INITIAL in writes else rows
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.read.schema(self.schema).parquet().limit(0)
+        if not self._partition_by:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.load(
+            paths, "parquet", f"{self.schema}, part string", basePath=self.folder
+        )
+        # Taken from the folder name, the column prunes folders. There an empty text reads as null.
+        value = F.coalesce("part", F.lit(""))
+        return rows.withColumn(self._partition_by, value).select(self.columns)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         number = max(self._started_writes(), default=_INITIAL).number + 1
         write = _Write(number, mode, label)
         if not _WRITE_NAME.fullmatch(write.name):
             raise ValueError(f"a label takes only letters, digits and '_.-', not {label!r}")
+        parts = {"part": F.col(self._partition_by)} if self._partition_by else {}
         (
-            rows.select(self.columns)
+            rows.select(*self.columns, *(value.alias(name) for name, value in parts.items()))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self._partition_by)
+            .partitionBy(*parts)
             .parquet(self._path(write))
         )
 
@@ -162,14 +172,14 @@ class Table:
 class Warehouse:
     """The tables under one root folder.
 
-    With ``base_dir``, the raw log, checkpoints and alert log start as the tables in that folder,
-    which are read in place and must not change.
+    With a ``base``, the raw log, checkpoints, alert log and other input tables start as those of
+    that folder or warehouse. They are read in place, not copied, and must not change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, base: Tables | None = None) -> None:
         self.spark = spark
         self.root = root
-        self.base_dir = base_dir
+        self._base = base
 
     @classmethod
     def open(cls, spark: SparkSession, settings: Settings) -> "Warehouse":
@@ -178,19 +188,24 @@ class Warehouse:
 
     def table(self, name: str, schema: str | None = None) -> Table:
         """A table of the catalog, or any other if its schema is given."""
+        inherited = self._base and name in INPUT_TABLES
         return Table(
             self.spark,
             f"{self.root}/{name}",
             schema or SCHEMAS[name],
-            self._base_of(name),
-            _PARTITIONS.get(name, ()),
+            partial(read_table, self.spark, self._base, name) if inherited else None,
+            _PARTITIONED_BY.get(name),
         )
 
+    def read(self, name: str) -> DataFrame:
+        """All rows of a table of the catalog."""
+        return self.table(name).read()
+
     def read_marts(self) -> dict[Mart, DataFrame]:
         """The four stored marts."""
-        return {mart: self.table(mart.name).read() for mart in MARTS}
+        return {mart: self.read(mart.name) for mart in MARTS}
 
-    def _base_of(self, name: str) -> str | None:
-        if self.base_dir is None or name not in BASE_TABLES:
-            return None
-        return table_path(self.base_dir, name)
+    def create_views(self) -> None:
+        """Let Spark SQL see the logs, checkpoints, typed tables and marts as they are now."""
+        for name in ("bronze_events", "sync_log", "sync_state", "alert_events", *MODEL_TABLES):
+            self.read(name).createOrReplaceTempView(name)

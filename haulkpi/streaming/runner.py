@@ -25,8 +25,8 @@ COMPACT_AFTER_WRITES = 100
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """The Parquet files that arrive below a folder, with the declared schema of the named table."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -10,20 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkpi.catalog import SCHEMAS
+from haulkpi.catalog import INPUT_TABLES, SCHEMAS
 from haulkpi.config import Feed
 from haulkpi.entities import ENTITIES
 
-INPUT_TABLES = (
-    "bronze_events",
-    "api_pages",
-    "entity_feeds",
-    "sync_state",
-    "schema_snapshots",
-    "alert_events",
-    "unit_factors",
-)
-
 FEEDS = tuple(Feed(entity.name, "data.feed.nodes", "data.feed.pageInfo") for entity in ENTITIES)
 
 _ARROW_TYPES = {

@@ -55,12 +55,14 @@ def test_a_day_in_one_command_and_step_by_step(command, tmp_path):
     assert "/20240302_000000_2/" in command("02", "report")[1]["gold_dispatch_daily"]
     (alert,) = command("02", "alerts")[1]["alerts"]
     assert alert["details"] == "2024-03-01 location=L1 avg_time_in_yard=60.0m"
+    assert command("03", "query congestion_streaks")[1]["rows"] == 0
+    assert command("03", "query congestion_streaks --set threshold_minutes=59")[1]["rows"] == 1
 
 
 def test_a_stream_runs_until_it_has_caught_up(command, tmp_path):
     recorded = write_tables(tmp_path / "recorded", api_pages=[response(page([SLOW_LOAD]))])
     assert command("02", f"stream ingest {recorded}/api_*") == (0, {"last_batch": 0})
-    assert list(tmp_path.glob("warehouse/bronze_events/*/entity=tickets/*.parquet"))
+    assert list(tmp_path.glob("warehouse/bronze_events/*/part=tickets/*.parquet"))
 
 
 def test_the_schema_gate_fails_once_a_field_is_gone(command, monkeypatch):
@@ -90,6 +92,7 @@ def test_the_schema_gate_fails_once_a_field_is_gone(command, monkeypatch):
         ("sync --entity trucks --recorded {}/nowhere", "no feed is configured for: trucks"),
         ("sync --recorded {}/nowhere", "Path does not exist"),
         ("recover 2024-03-11 2024-03-04 --recorded {}", "must start before it ends"),
+        ("query lane_hours --set lanes=2", "lane_hours does not take: lanes"),
     ],
 )
 def test_unusable_arguments_end_with_a_message(command, tmp_path, line, complaint):

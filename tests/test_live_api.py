@@ -43,7 +43,7 @@ def sync_two_days(spark, tmp_path, transport):
 
 def test_shards_and_pages_give_each_record_once_per_window(spark, tmp_path):
     assert not sync_two_days(spark, tmp_path, hourly_api).stops
-    landed = Warehouse(spark, str(tmp_path)).table("bronze_events").read()
+    landed = Warehouse(spark, str(tmp_path)).read("bronze_events")
     assert rows_of(landed, "record_updated_at") == sorted(zip([*UPDATES, utc("03-02")]))
 
 

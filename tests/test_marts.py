@@ -115,7 +115,7 @@ def test_the_digest_lists_findings_by_rule_then_newest_first(warehouse, marts, t
 def test_each_run_logs_a_breach_again_but_a_repeated_run_does_not(warehouse, marts):
     for label in ("monday", "tuesday", "tuesday"):
         run_alerts(warehouse, utc("06-30"), marts=marts, label=label)
-    assert warehouse.table("alert_events").read().count() == 12
+    assert warehouse.read("alert_events").count() == 12
 
 
 def test_nothing_is_written_without_findings(warehouse, marts, tmp_path):

@@ -36,7 +36,7 @@ LATE_ROWS = [
 
 def assert_models_equal_sql(warehouse, folder):
     for name in MODEL_TABLES:
-        assert_same_rows(warehouse.table(name).read(), run_sql(statement(name), folder))
+        assert_same_rows(warehouse.read(name), run_sql(statement(name), folder))
 
 
 def test_an_update_with_late_rows_equals_a_rebuild(spark, warehouse, tmp_path):
@@ -61,7 +61,7 @@ def test_modelling_again_changes_only_the_billing_date(spark, warehouse, tmp_pat
     warehouse.table("bronze_events").append(frame(spark, "bronze_events", HISTORY))
     refresh_models(warehouse, date(2024, 1, 1))
     refresh_models(warehouse, date(2024, 2, 1))
-    assert rows_of(warehouse.table(BILLING.name).read(), "as_of_date") == [(date(2024, 2, 1),)]
+    assert rows_of(warehouse.read(BILLING.name), "as_of_date") == [(date(2024, 2, 1),)]
     update_models(warehouse, AS_OF)
     assert_models_equal_sql(warehouse, write_tables(tmp_path, bronze_events=HISTORY))
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from haulkpi.entities import TICKETS
 from haulkpi.operators.relational import lookup
 from haulkpi.operators.silver import typed_rows
+from haulkpi.plans import find_queries
 from tests.builders import frame, raw
-from tests.queries import QUERIES
 
 # How many entities each query reads from the raw log.
 ENTITIES_READ = {
@@ -54,14 +54,14 @@ def configured(spark, **settings):
 @pytest.mark.parametrize(("name", "entities"), ENTITIES_READ.items())
 def test_each_entity_is_parsed_once_and_no_step_is_serial(spark, data_root, name, entities):
     with configured(spark, autoBroadcastJoinThreshold=-1):
-        plan = executed_plan(QUERIES[name](spark, str(data_root / "sf0.001")))
+        plan = executed_plan(find_queries()[name](spark, str(data_root / "sf0.001")))
     assert plan.count("FileScan") == plan.count("from_json(") == entities
     assert plan.count("PushedFilters: [IsNotNull(entity), EqualTo(entity,") == entities
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
 def test_a_response_is_parsed_once_for_validation(spark, data_root):
-    pages = QUERIES["page_validation"](spark, str(data_root / "sf0.001"))
+    pages = find_queries()["page_validation"](spark, str(data_root / "sf0.001"))
     plan = executed_plan(pages.where("status = 'ok'"))
     assert plan.count("from_json(") == 1
     assert "Exchange" not in plan

@@ -53,7 +53,7 @@ def test_stateful_job(warehouse, folder, name):
 
 def test_ingest_lands_each_response_once_and_reports_the_rest(warehouse, folder):
     replay_with_a_lost_commit(warehouse, "api_pages", partial(start_ingest, feeds=FEEDS))
-    landed = warehouse.table("bronze_events").read().select("*", record_id())
+    landed = warehouse.read("bronze_events").select("*", record_id())
     assert_same_rows(landed, run_sql(statement("stream_bronze_ingest"), folder))
     faults = f"SELECT request_id, status FROM ({statement('page_validation')}) WHERE status <> 'ok'"
     rejected = rejected_responses(warehouse).read().select("request_id", "status")
@@ -65,7 +65,7 @@ def test_kpi_refresh_keeps_tables_marts_and_alerts(warehouse, folder):
     replay_with_a_lost_commit(warehouse, "bronze_events", start_job)
     marts = long_form(warehouse.read_marts())
     assert_same_rows(marts, run_sql(statement("stream_kpi_refresh"), folder))
-    orders = warehouse.table("silver_orders").read()
+    orders = warehouse.read("silver_orders")
     assert_same_rows(orders, run_sql(statement("silver_orders"), folder))
     assert warehouse.table("alert_events").labels() == ["initial", "kpis-0", "kpis-1"]
 

@@ -43,8 +43,8 @@ def source(spark):
 
 def assert_synced_once(spark, settings):
     warehouse = Warehouse.open(spark, settings)
-    assert rows_of(warehouse.table("bronze_events").read(), "record_json") == list(zip("012234"))
-    assert dict(rows_of(warehouse.table("sync_state").read())) == {
+    assert rows_of(warehouse.read("bronze_events"), "record_json") == list(zip("012234"))
+    assert dict(rows_of(warehouse.read("sync_state"))) == {
         "tickets": END,
         "orders": utc("03-02"),
         "retired": utc("03-01"),
@@ -90,8 +90,8 @@ def test_a_backfill_lands_records_again_and_leaves_other_entities_alone(spark, s
     run_sync(spark, settings, source, end=END, entities=["tickets"])
     run_sync(spark, settings, source, start=utc("03-01"), end=utc("03-02"), entities=["tickets"])
     warehouse = Warehouse.open(spark, settings)
-    assert rows_of(warehouse.table("bronze_events").read(), "record_json") == list(zip("0112223"))
-    checkpoints = dict(rows_of(warehouse.table("sync_state").read()))
+    assert rows_of(warehouse.read("bronze_events"), "record_json") == list(zip("0112223"))
+    checkpoints = dict(rows_of(warehouse.read("sync_state")))
     assert (checkpoints["tickets"], checkpoints["orders"]) == (utc("03-02"), utc("03-01"))
 
 

@@ -52,9 +52,20 @@ def test_a_label_cannot_lead_out_of_the_table(spark, table):
 def test_base_tables_are_read_in_place(spark, tmp_path):
     base = write_tables(tmp_path / "base", bronze_events=[raw("tickets", {})])
     bronze = Warehouse(spark, str(tmp_path / "warehouse"), str(base)).table("bronze_events")
-    bronze.append(frame(spark, "bronze_events", [raw("007", {}), raw("a/b=c", {})]))
+    bronze.append(frame(spark, "bronze_events", [raw("", {}), raw("007", {}), raw("a/b=c", {})]))
     bronze.append(bronze.read().limit(0))
-    assert rows_of(bronze.read(), "entity") == [("007",), ("a/b=c",), ("tickets",)]
+    assert rows_of(bronze.read(), "entity") == [("",), ("007",), ("a/b=c",), ("tickets",)]
+
+
+def test_a_warehouse_can_start_from_another_and_be_queried_in_sql(spark, warehouse, tmp_path):
+    one_row = frame(spark, "bronze_events", [raw("tickets", {})])
+    warehouse.table("bronze_events").append(one_row)
+    trial = Warehouse(spark, str(tmp_path / "trial"), warehouse)
+    trial.table("bronze_events").append(one_row)
+    assert (warehouse.read("bronze_events").count(), trial.read("bronze_events").count()) == (1, 2)
+
+    warehouse.create_views()
+    assert rows_of(spark.sql("SELECT entity FROM bronze_events")) == [("tickets",)]
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
