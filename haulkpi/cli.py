@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from haulkpi import files
 from haulkpi.catalog import MODEL_TABLES
 from haulkpi.config import ConfigError, Settings, choose_feeds, load_settings
 from haulkpi.functions.times import as_utc, run_stamp
@@ -26,11 +27,10 @@ from haulkpi.jobs.daily import DailyResult, rebuild_period, run_daily
 from haulkpi.jobs.modelling import refresh_models, update_models
 from haulkpi.jobs.reporting import export_reports, post_report_notice
 from haulkpi.jobs.sync import Source, SyncResult, recorded_source, run_sync
+from haulkpi.operators.responses import OK
 from haulkpi.plans import find_queries
 from haulkpi.session import session_builder
-from haulkpi.sources import files
 from haulkpi.sources.live_api import Connection, introspect, live_source
-from haulkpi.sources.responses import OK
 from haulkpi.sources.tables import read_table
 from haulkpi.sources.warehouse import Warehouse
 from haulkpi.streaming.deliveries import start_delivery_tracking
@@ -161,7 +161,7 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
         "shifts": start_shift_tracking,
     }[args.job]
     table = "api_pages" if args.job == "ingest" else "bronze_events"
-    rows = read_stream(spark, table, args.folder, args.files_per_batch)
+    rows = read_stream(spark, table, args.folder, args.batch_bytes)
     query = start_job(rows, Warehouse.open(spark, settings), every=args.every)
     query.awaitTermination()
     return {"last_batch": query.lastProgress["batchId"] if query.lastProgress else None}, True
@@ -221,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
         "--full": {"action": "store_true", "help": "rebuild the models from the whole raw log"},
         "--as-of": {"type": date.fromisoformat, "help": "the date to age receivables by"},
         "--every": {"help": "such as '5 minutes'; default: stop once caught up"},
-        "--files-per-batch": {"type": int},
+        "--batch-bytes": {"type": int, "help": "default: 128 MiB per core"},
         "--set": {"action": "append", "type": assignment, "dest": "arguments", "default": []},
         "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "%(choices)s"},
         "start": {"type": iso_time},
@@ -238,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
         "recover": (_recover, "start", "end", "--recorded"),
         "schema-snapshot": (_schema_snapshot, "--recorded"),
         "schema-check": (_schema_check, "--recorded"),
-        "stream": (_stream, "job", "folder", "--every", "--files-per-batch"),
+        "stream": (_stream, "job", "folder", "--every", "--batch-bytes"),
         "query": (_query, "name", "--set"),
     }
     parser = argparse.ArgumentParser("haulkpi", description="Times are ISO 8601, by default UTC.")

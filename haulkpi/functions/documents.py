@@ -35,7 +35,8 @@ def parse_document(text: Column) -> Column:
 def parse_texts(text: Column | str, paths: Iterable[str]) -> Column:
     """A struct with the text at each dotted path; all null unless ``text`` is a JSON object.
 
-    Much cheaper than a variant, where it does not matter whether a value was a string.
+    Much cheaper than ``parse_document``, where it does not matter whether a value was a string.
+    It is meant for text that a serializer wrote, and does not look behind the object's end.
     """
     return F.from_json(text, _text_schema([path.split(".") for path in paths]), STRICT_JSON)
 

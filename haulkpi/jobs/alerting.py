@@ -5,11 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from haulkpi import files
 from haulkpi.catalog import Mart
 from haulkpi.config import Thresholds
 from haulkpi.functions.times import run_stamp
 from haulkpi.operators.alerts import all_findings, as_log_rows, digest
-from haulkpi.sources import files
 from haulkpi.sources.warehouse import Warehouse
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.catalog import MODEL_TABLES, Mart
@@ -33,32 +33,20 @@ class DailyResult:
     def summary(self) -> DataFrame:
         """The stored rows per ``stage`` and ``item``, zeros included."""
         spark = self.warehouse.spark
-        tables = {name: self.warehouse.read(name) for name in MODEL_TABLES}
-        items = {
-            "sync": list(self.sync.rows_landed),
-            "model": list(tables),
-            "report": [mart.name for mart in self.reports],
-            "alerts": [rule.name for rule in RULES],
-        }
-        item, one, zero = F.col("item"), F.lit(1), F.lit(0)
+        entities = names_frame(spark, "entity", self.sync.rows_landed)
+        rules = names_frame(spark, "name", [rule.name for rule in RULES])
         tallies = [
-            *((stage, names_frame(spark, "item", items[stage]), item, zero) for stage in items),
-            ("sync", self.sync.windows, F.col("entity"), F.col("rows_landed")),
-            *(("model", rows, F.lit(name), one) for name, rows in tables.items()),
+            _tally("sync", F.col("entity"), entities, per_row=0),
+            _tally("sync", F.col("entity"), self.sync.windows, per_row=F.col("rows_landed")),
+            *(_tally("model", name, self.warehouse.read(name)) for name in MODEL_TABLES),
             *(
-                ("report", read_report(spark, mart, folder), F.lit(mart.name), one)
+                _tally("report", mart.name, read_report(spark, mart, folder))
                 for mart, folder in self.reports.items()
             ),
-            ("alerts", self.findings, F.col("name"), one),
+            _tally("alerts", F.col("name"), rules, per_row=0),
+            _tally("alerts", F.col("name"), self.findings),
         ]
-        return (
-            union_all(
-                rows.select(F.lit(stage).alias("stage"), name.alias("item"), weight.alias("rows"))
-                for stage, rows, name, weight in tallies
-            )
-            .groupBy("stage", "item")
-            .agg(F.sum("rows").alias("row_count"))
-        )
+        return union_all(tallies).groupBy("stage", "item").agg(F.sum("rows").alias("row_count"))
 
 
 def run_daily(
@@ -105,3 +93,8 @@ def rebuild_period(
     return run_daily(
         spark, settings, source, run_at=run_at, start=start, end=end, entities=names, rebuild=True
     )
+
+
+def _tally(stage: str, item: Column | str, rows: DataFrame, per_row: Column | int = 1) -> DataFrame:
+    """What the rows add to the count of an item in the summary."""
+    return rows.select(F.lit(stage), F.lit(item), F.lit(per_row)).toDF("stage", "item", "rows")

@@ -7,10 +7,10 @@ from itertools import product
 
 from pyspark.sql import SparkSession
 
+from haulkpi import files
 from haulkpi.catalog import MARTS, Mart
 from haulkpi.functions.times import iso_text, run_stamp
 from haulkpi.session import run_together
-from haulkpi.sources import files
 from haulkpi.sources.reports import write_report
 from haulkpi.sources.warehouse import Warehouse
 

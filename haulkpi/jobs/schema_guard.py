@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulkpi import files
 from haulkpi.config import ConfigError
 from haulkpi.functions.times import run_stamp
 from haulkpi.operators import schemas
+from haulkpi.operators.relational import no_rows
+from haulkpi.operators.responses import OK
 from haulkpi.scratch import materialize
-from haulkpi.sources import files
-from haulkpi.sources.responses import OK
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,9 @@ def stored_schemas(spark: SparkSession, output_dir: str) -> DataFrame:
     """The snapshots saved so far, with each ``schema`` as JSON text."""
     folder = f"{output_dir}/schemas"
     columns = "snapshot_id bigint, environment string, taken_at timestamp, schema string"
-    return spark.read.schema(columns).json([folder] if files.exists(spark, folder) else [])
+    if not files.exists(spark, folder):
+        return no_rows(spark, columns)
+    return spark.read.schema(columns).json(folder)
 
 
 def with_stored_baseline(snapshots: DataFrame, output_dir: str) -> DataFrame:

@@ -18,15 +18,15 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulkpi import files
 from haulkpi.catalog import WINDOW
 from haulkpi.config import Feed, Settings, choose_feeds
 from haulkpi.functions.times import instant, run_stamp
 from haulkpi.operators.relational import names_frame
+from haulkpi.operators.responses import OK
 from haulkpi.operators.windows import judge_windows, plan_windows, upsert_checkpoints
 from haulkpi.scratch import materialize
-from haulkpi.sources import files
 from haulkpi.sources.paging import fetched_records, follow_cursors
-from haulkpi.sources.responses import OK
 from haulkpi.sources.warehouse import Warehouse, new_label
 
 log = logging.getLogger(__name__)

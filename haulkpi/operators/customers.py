@@ -66,9 +66,9 @@ def with_segment_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
 def segment_loads(tickets: DataFrame, versions: DataFrame) -> DataFrame:
     """Loads and customers per month, by the segment and region in force at each ticket's time."""
     return (
-        with_segment_as_of(tickets.select("customer_id", "ticket_ts"), versions)
+        with_segment_as_of(tickets.groupBy("customer_id", "ticket_ts").count(), versions)
         .groupBy(utc_month("ticket_ts").alias("ticket_month"), "customer_segment", "region")
-        .agg(F.count("*").alias("loads"), F.count_distinct("customer_id").alias("customers"))
+        .agg(F.sum("count").alias("loads"), F.count_distinct("customer_id").alias("customers"))
     )
 
 

@@ -7,6 +7,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulkpi.functions.numbers import or_zero
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # What a value takes in a hash table besides its text.
@@ -41,7 +43,7 @@ def lookup(
 def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
     """Measure the rows now, and mark them for broadcast; None if they take more than the limit."""
     lengths = (F.octet_length(F.col(name).cast("string")) for name in keys.columns)
-    row_bytes = reduce(add, (F.coalesce(length, F.lit(0)) + _BYTES_PER_VALUE for length in lengths))
+    row_bytes = reduce(add, (or_zero(length) + _BYTES_PER_VALUE for length in lengths))
     (total,) = keys.select(F.sum(row_bytes)).first()
     return F.broadcast(keys) if (total or 0) <= max_bytes else None
 
@@ -74,7 +76,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def first_match(cases: Iterable[tuple[Column, Column | str]]) -> Column:
     """The value of the first ``(condition, value)`` whose condition holds, else null."""
-    return reduce(lambda chain, case: chain.when(*case), cases, F.when(F.lit(False), None))
+    chain = F.when(F.lit(False), None)
+    for condition, value in cases:
+        chain = chain.when(condition, value)
+    return chain
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the optimizer that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def names_frame(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:

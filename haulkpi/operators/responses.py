@@ -1,6 +1,7 @@
 """API responses: whether each is usable, and the records in it. Nothing here shuffles."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ def validate_pages(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     worth another try. Pages that are ok have a ``record_count``, their ``records`` as a variant,
     ``has_next_page`` and ``end_cursor``.
     """
+    feeds = tuple(feeds)
     records, page_info, status = F.col("records"), F.col("page_info"), F.col("status")
     located = {
         "records": _by_feed(feeds, "root_path", doc.value_at, "document"),
@@ -75,6 +77,7 @@ def page_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     Adds ``record_no``, from 1 within the page, ``record_id``, the compact ``record_json`` and
     ``record_updated_at``, which is null if the feed's update field is missing or unreadable.
     """
+    feeds = tuple(feeds)
     # Objects are copied from the body, which keeps the order of their keys and is several times
     # faster than printing the variant.
     listed = F.arrays_zip(
@@ -99,8 +102,9 @@ def page_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+@cache
 def _by_feed(
-    feeds: Sequence[Feed], setting: str, read: Callable[[str, str], Column], column: str
+    feeds: tuple[Feed, ...], setting: str, read: Callable[[str, str], Column], column: str
 ) -> Column:
     """``read`` a column at the path that each row's feed has as that setting.
 

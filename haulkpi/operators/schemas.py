@@ -7,7 +7,7 @@ from haulkpi.functions import documents as doc
 from haulkpi.functions.numbers import or_zero
 from haulkpi.functions.times import utc_month
 from haulkpi.operators.relational import fence, lookup
-from haulkpi.sources.responses import OK, with_envelope
+from haulkpi.operators.responses import OK, with_envelope
 
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:

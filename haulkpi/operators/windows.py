@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulkpi.catalog import WINDOW
 from haulkpi.config import ConfigError
 from haulkpi.functions.times import instant, micros
-from haulkpi.sources.responses import OK
+from haulkpi.operators.responses import OK
 
 ONE_DAY = timedelta(days=1)
 

@@ -62,19 +62,12 @@ def rolling_kpis(tickets: DataFrame) -> DataFrame:
     A ticket or truck seen on a day counts for seven days, or until it is next seen at that yard.
     With that ``reach`` distinct counts add up, so only daily totals are spread over the week.
     """
-    members = F.array(
-        F.struct(F.lit("ticket"), "ticket_id", "time_in_yard_minutes"),
-        F.struct(
-            F.lit("truck"),
-            F.col("truck_id").alias("ticket_id"),
-            F.lit(None).alias("time_in_yard_minutes"),
-        ),
-    )
     sightings = Window.partitionBy("location_id", "kind", "member").orderBy("service_date")
     days_to_next = F.datediff(F.lead("service_date").over(sightings), "service_date")
     daily = (
         marts.yard_metrics(tickets)
-        .select(*marts.YARD_DAY, F.inline(members).alias("kind", "member", "minutes"))
+        .withColumnRenamed("time_in_yard_minutes", "minutes")
+        .unpivot([*marts.YARD_DAY, "minutes"], ["ticket_id", "truck_id"], "kind", "member")
         .groupBy(*marts.YARD_DAY, "kind", "member")
         .agg(F.sum("minutes").alias("minutes"), F.count("minutes").alias("timed"))
         .withColumn("reach", F.least(days_to_next, F.lit(WEEK_DAYS)))
@@ -92,14 +85,15 @@ def rolling_kpis(tickets: DataFrame) -> DataFrame:
         return or_zero(F.sum(F.when(counts, F.col("members"))))
 
     def mean_minutes(days: Column) -> Column:
-        return F.try_divide(*(F.sum(F.when(days, F.col(name))) for name in ("minutes", "timed")))
+        once = days & (F.col("kind") == "ticket_id")
+        return F.try_divide(*(F.sum(F.when(once, F.col(name))) for name in ("minutes", "timed")))
 
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(2 * WEEK_DAYS - 1))))
         .groupBy(F.date_add("service_date", age).alias("service_date"), "location_id")
         .agg(
-            distinct("ticket").alias("tickets_7d"),
-            distinct("truck").alias("trucks_7d"),
+            distinct("ticket_id").alias("tickets_7d"),
+            distinct("truck_id").alias("trucks_7d"),
             mean_minutes(age < WEEK_DAYS).alias("avg_yard_minutes_7d"),
             mean_minutes(age >= WEEK_DAYS).alias("prior_avg_yard_minutes_7d"),
             (F.min(age) == 0).alias("has_rows"),

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from haulkpi.catalog import FETCH, WINDOW
 from haulkpi.config import Paging
 from haulkpi.functions.times import instant
+from haulkpi.operators import responses
 from haulkpi.operators.silver import record_id
 from haulkpi.operators.windows import ONE_DAY, assign_windows, plan_windows, upsert_checkpoints
 from haulkpi.plans.inputs import SYNC_END, read_bronze, scratch_warehouse
-from haulkpi.sources import responses
 from haulkpi.sources.paging import fetched_records, follow_cursors
 from haulkpi.sources.tables import Tables, read_feeds, read_table
 from haulkpi.sources.warehouse import new_label

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi.catalog import WINDOW
+from haulkpi.functions.times import instant
 from haulkpi.jobs.sync import land_windows, run_sync
 from haulkpi.operators.relational import names_frame
 from haulkpi.plans.inputs import BACKFILL_END, BACKFILL_START, SYNC_END, scratch_tenant
-from haulkpi.sources.warehouse import Warehouse
 from haulkpi.sources.tables import Tables
+from haulkpi.sources.warehouse import Warehouse
 
 BACKFILL_ENTITIES = ("tickets", "dispatch_events", "hauler_pay")
 
@@ -53,11 +54,12 @@ def backfill_sync(
     """Pull a past period again; return each window's stored rows before and after."""
     settings, source = scratch_tenant(spark, tables)
     warehouse = Warehouse.open(spark, settings)
-    before = _stored_rows(warehouse, WINDOW, "rows_before")
+    in_period = F.col("window_start").between(instant(start), instant(end))
+    before = _stored_rows(warehouse, WINDOW, "rows_before").where(in_period)
     result = run_sync(spark, settings, source, entities=entities, start=start, end=end)
     return (
         result.windows.join(before, WINDOW, "left")
-        .join(_stored_rows(warehouse, WINDOW, "rows_after"), WINDOW, "left")
+        .join(_stored_rows(warehouse, WINDOW, "rows_after").where(in_period), WINDOW, "left")
         .fillna(0)
         .join(warehouse.read("sync_state"), "entity", "left")
         .select(*WINDOW, "landed", "rows_before", "rows_landed", "rows_after", "last_synced_at")

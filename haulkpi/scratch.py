@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.config import ConfigError
-from haulkpi.sources.files import make_temporary_folder
+from haulkpi.files import make_temporary_folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1 +1 @@
-"""Reading and writing: input tables, API responses, the warehouse and CSV reports."""
+"""Reading and writing: input tables, the paged API, the warehouse and CSV reports."""

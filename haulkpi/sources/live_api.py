@@ -10,7 +10,7 @@ import os
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
 from http.client import HTTPException
@@ -36,6 +36,7 @@ INTROSPECTION_QUERY = (
     "type { kind name ofType { kind name } } } } } }"
 )
 
+_JSON_HEADERS = {"Content-Type": "application/json", "Accept": "application/json"}
 _TIME = pa.timestamp("us", "UTC")
 _RESPONSES = pa.schema(
     {
@@ -88,7 +89,7 @@ class Connection:
 
     def tries(self, query: str, variables: Mapping, attempts: int) -> Iterator[tuple[dict, object]]:
         """Send a request until it needs no retry. Yields each try, and its JSON if it is usable."""
-        headers = {"Authorization": f"Bearer {self.key}", "Content-Type": "application/json"}
+        headers = {"Authorization": f"Bearer {self.key}", **_JSON_HEADERS}
         payload = json.dumps({"query": query, "variables": variables})
         api, wait = self.api, self.api.first_wait_seconds
         for attempt in range(1, attempts + 1):
@@ -110,7 +111,7 @@ def live_source(
     connection: Connection, feeds: Sequence[Feed], paging: Paging = Paging()
 ) -> Callable[[DataFrame], DataFrame]:
     """A source for the sync job. The executors must be able to import this package."""
-    by_entity = {feed.entity: feed for feed in feeds}
+    by_entity = {feed.entity: replace(feed, query=feed_query(feed)) for feed in feeds}
 
     def fetch_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
@@ -136,16 +137,17 @@ def introspect(spark: SparkSession, connection: Connection, taken_at: datetime)
 
 
 def feed_query(feed: Feed) -> str:
-    """The feed's own query, or one that asks its paths for the first path of every field."""
+    """The feed's own query, or one derived from a root path like ``data.tickets.nodes``."""
     if feed.query:
         return feed.query
-    modelled = [f.paths[0] for e in ENTITIES if e.name == feed.entity for f in e.fields]
+    if feed.root_path.count(".") < 2:
+        raise ConfigError(f"the feed {feed.entity} needs a query of its own")
     _, *parents, listing, records = feed.root_path.split(".")
     names = feed.variables
     time_filter = f"{{ gte: ${names.window_start}, lte: ${names.window_end} }}"
     for key in reversed(feed.updated_at_field.split(".")):
         time_filter = f"{{ {key}: {time_filter} }}"
-    fields = " ".join(map(_nest, dict.fromkeys(["id", *modelled, feed.updated_at_field])))
+    fields = " ".join(map(_nest, dict.fromkeys(["id", *_usual_keys(feed), feed.updated_at_field])))
     page_info = feed.page_info_path.rpartition(".")[2]
     selection = (
         f"{listing}(first: ${names.page_size}, after: ${names.cursor}, filter: {time_filter}) "
@@ -158,6 +160,14 @@ def feed_query(feed: Feed) -> str:
     return f"query({declarations}) {{ {_nest('.'.join([*parents, selection]))} }}"
 
 
+def _usual_keys(feed: Feed) -> Iterator[str]:
+    """The first path of each modelled field. Every API also knows the second of ids and names."""
+    for entity in ENTITIES:
+        if entity.name == feed.entity:
+            for first, *others in (column.paths for column in entity.fields):
+                yield from [first, *others] if first in ("id", "name") else [first]
+
+
 def _nest(dotted: str) -> str:
     """``a.b`` as the GraphQL selection ``a { b }``."""
     return dotted.replace(".", " { ") + " }" * dotted.count(".")
@@ -181,7 +191,7 @@ def _page_through(
     connection: Connection, feed: Feed, paging: Paging, shard: dict
 ) -> Iterator[dict]:
     """Every try along one cursor chain, up to its end, a fault, a loop or the page limit."""
-    query, names = feed_query(feed), feed.variables
+    names = feed.variables
     variables = {
         names.page_size: paging.page_size,
         names.window_start: shard["since"].astimezone(UTC).isoformat(),
@@ -195,7 +205,7 @@ def _page_through(
             return
         asked.add(cursor_text)
         request = variables | {names.cursor: cursor}
-        for response, document in connection.tries(query, request, paging.attempts):
+        for response, document in connection.tries(feed.query, request, paging.attempts):
             yield response | {"after_cursor": cursor_text}
             if _value_at(document, f"{feed.page_info_path}.hasNextPage") is True:
                 pending.append(_value_at(document, f"{feed.page_info_path}.endCursor"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from haulkpi.catalog import FETCH
 from haulkpi.config import Feed, Paging
 from haulkpi.operators.relational import fence, lookup
+from haulkpi.operators.responses import OK, page_records, validate_pages
 from haulkpi.scratch import materialize
-from haulkpi.sources.responses import OK, page_records, validate_pages
 
 # The headers of a fetch are gathered in one row only if it has at most this many responses.
 MAX_GATHERED_RESPONSES = 5000

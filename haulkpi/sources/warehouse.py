@@ -10,7 +10,7 @@ One job at a time may write to a table.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -18,11 +18,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulkpi import files
 from haulkpi.catalog import INPUT_TABLES, MARTS, MODEL_TABLES, SCHEMAS, Mart
 from haulkpi.config import Settings
-from haulkpi.sources import files
+from haulkpi.operators.relational import no_rows
 from haulkpi.sources.tables import Tables, read_table
 
+# How many writes a table that is appended to all day may consist of.
+MAX_WRITES = 100
+
 _PARTITIONED_BY = {"bronze_events": "entity"}
 _WRITE_NAME = re.compile(r"write=(\d+)-(append|replace)-([\w.-]+)")
 
@@ -71,7 +75,7 @@ class Table:
 
     def is_written(self) -> bool:
         """Whether any write has completed."""
-        return self._live_writes() != [_INITIAL]
+        return next(self._newest_first()) != _INITIAL
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the table now, oldest first."""
@@ -79,7 +83,7 @@ class Table:
 
     def last_label(self) -> str:
         """The label of the newest write."""
-        return self.labels()[-1]
+        return next(self._newest_first()).label
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
@@ -108,6 +112,14 @@ class Table:
         """Make these rows the whole table."""
         self._write(rows, "replace", label or new_label())
 
+    def compact(self, max_writes: int = 0) -> None:
+        """Rewrite the table, base rows included, as one write if it has more than so many.
+
+        To a stream that watches the table's folder, the rewritten rows would look new.
+        """
+        if len(self.labels()) > max_writes:
+            self.replace(self.read(), self.last_label())
+
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes, which a retention policy may clear away."""
         live = self._live_writes()
@@ -131,13 +143,16 @@ class Table:
         started = (write for write in self._started_writes() if write.label == label)
         return list(filter(self._is_complete, started))
 
-    def _live_writes(self) -> list[_Write]:
-        live: list[_Write] = []
+    def _newest_first(self) -> Iterator[_Write]:
+        """The complete writes back to the last replacement."""
         for write in filter(self._is_complete, reversed(self._started_writes())):
-            live.insert(0, write)
+            yield write
             if write.mode == "replace":
-                return live
-        return [_INITIAL, *live]
+                return
+        yield _INITIAL
+
+    def _live_writes(self) -> list[_Write]:
+        return sorted(self._newest_first())
 
     def _read(self, writes: list[_Write]) -> DataFrame:
         rows = self._scan([self._path(write) for write in writes if write != _INITIAL])
@@ -145,7 +160,7 @@ class Table:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.read.schema(self.schema).parquet().limit(0)
+            return no_rows(self.spark, self.schema)
         if not self._partition_by:
             return self.spark.read.schema(self.schema).parquet(*paths)
         rows = self.spark.read.load(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulkpi.config import Feed
+from haulkpi.operators.responses import OK, page_records, validate_pages
 from haulkpi.session import cached
-from haulkpi.sources.responses import OK, page_records, validate_pages
 from haulkpi.sources.warehouse import Table, Warehouse
 from haulkpi.streaming.runner import start_stream
 

@@ -7,14 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from haulkpi.config import Thresholds
+from haulkpi.config import ConfigError, Thresholds
+from haulkpi.entities import ENTITIES
 from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import run_alerts
 from haulkpi.jobs.modelling import append_typed_rows, update_marts
 from haulkpi.session import cached
-from haulkpi.sources.warehouse import Warehouse
+from haulkpi.sources.warehouse import MAX_WRITES, Warehouse
 from haulkpi.streaming.runner import start_stream
 
+_NAME = "kpis"
+
 
 def start_kpi_refresh(
     bronze: DataFrame,
@@ -22,19 +25,26 @@ def start_kpi_refresh(
     thresholds: Thresholds = Thresholds(),
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
     every: str | None = None,
+    compact_after: int = MAX_WRITES,
 ) -> StreamingQuery:
     """After each batch, the stored marts equal a rebuild from all rows so far.
 
     A streaming aggregate could not count distinct tickets exactly, and a watermark would drop late
-    records. Instead each batch is appended to the typed tables and the days it touches are
-    recomputed. The stream owns those tables: do not run the batch models on the same warehouse.
+    records. Instead each batch is appended to the typed tables, and the mart rows that it touches
+    are recomputed.
     """
+    typed_tables = [warehouse.table(entity.table) for entity in ENTITIES]
+    for table in typed_tables:
+        if table.is_written() and not table.last_label().startswith(_NAME):
+            raise ConfigError(f"a batch job keeps {table.folder}; rows would count twice")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        label, now = f"kpis-{batch_id}", as_utc(clock())
+        label, now = f"{_NAME}-{batch_id}", as_utc(clock())
         with cached(batch):
             append_typed_rows(warehouse, batch, label)
         update_marts(warehouse, now.date())
         run_alerts(warehouse, now, thresholds, label=label)
+        for table in typed_tables:
+            table.compact(compact_after)
 
-    return start_stream("kpis", bronze.select("entity", "record_json"), warehouse, refresh, every)
+    return start_stream(_NAME, bronze.select("entity", "record_json"), warehouse, refresh, every)

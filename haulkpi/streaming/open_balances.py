@@ -34,9 +34,8 @@ def start_open_balances(
     )
 
     def settle(changed: DataFrame, _: int) -> None:
-        offered = open_invoices.read().withColumn("is_new", F.lit(False)).unionByName(
-            changed.withColumn("is_new", F.lit(True))
-        )
+        stored = open_invoices.read().withColumn("is_new", F.lit(False))
+        offered = stored.unionByName(changed.withColumn("is_new", F.lit(True)))
         newest = greatest_per_key(offered, ["invoice_id"], ["is_new"], INVOICE_COLUMNS)
         open_invoices.replace(newest.where(F.col("open_balance") > 0))
         open_balances(warehouse).replace(_by_customer(open_invoices.read()))

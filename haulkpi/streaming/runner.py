@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from haulkpi.catalog import SCHEMAS
 from haulkpi.operators.relational import greatest_per_key
 from haulkpi.session import session_defaults
-from haulkpi.sources.warehouse import Warehouse
+from haulkpi.sources.warehouse import MAX_WRITES, Warehouse
+
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 # No job drops late rows, so state is never evicted and belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -19,17 +21,17 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-COMPACT_AFTER_WRITES = 100
-
 
 def read_stream(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, table: str, folder: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive below a folder, with the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that arrive below a folder, with the declared schema of the named table.
+
+    A backlog is taken in batches of ``batch_bytes``, by default in proportion to the cluster.
+    """
+    limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+    return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
 def start_stream(
@@ -64,7 +66,7 @@ class ChangeLog:
         name: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = COMPACT_AFTER_WRITES,
+        compact_after: int = MAX_WRITES,
     ) -> None:
         self.table = warehouse.table(name, f"{schema}, batch_id bigint")
         self._keys = keys

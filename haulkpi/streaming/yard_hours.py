@@ -37,7 +37,8 @@ def start_yard_hours(
     )
 
     def add(seen: DataFrame, batch_id: int) -> None:
-        additions = seen.where("is_new").groupBy(_YARD_HOUR).agg(
+        new_records = seen.where("is_new")
+        additions = new_records.groupBy(_YARD_HOUR).agg(
             F.count("*").alias("check_ins"),
             F.count("minutes").alias("timed"),
             F.sum("minutes").alias("minutes"),

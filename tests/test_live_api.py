@@ -109,5 +109,8 @@ def test_a_query_is_derived_from_the_paths():
         "filter: { audit: { at: { gte: $updatedAfter, lte: $updatedBefore } } }) "
         "{ rows { id audit { at } } paging { hasNextPage endCursor } } } }"
     )
-    assert "nodes { id name segment region lastUpdatedAt }" in feed_query(FEEDS[3])
+    customers = feed_query(FEEDS[3])
+    assert "nodes { id customerId name customerName segment region lastUpdatedAt }" in customers
     assert feed_query(replace(feed, query="{ own }")) == "{ own }"
+    with pytest.raises(ConfigError, match="a query of its own"):
+        feed_query(replace(feed, root_path="data.quotes"))

@@ -6,8 +6,8 @@ from itertools import pairwise
 import pytest
 
 from haulkpi.config import Feed, Paging
+from haulkpi.operators.responses import page_records, validate_pages
 from haulkpi.sources.paging import MAX_GATHERED_RESPONSES, fetched_records, follow_cursors
-from haulkpi.sources.responses import page_records, validate_pages
 from tests.builders import FEEDS, frame, page, response, rows_of, utc
 
 ONE = [{"id": 1}]

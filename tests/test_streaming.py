@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from haulkpi.config import ConfigError
 from haulkpi.operators.dashboards import long_form
 from haulkpi.operators.silver import record_id
 from haulkpi.plans.sql import statement
@@ -61,7 +62,7 @@ def test_ingest_lands_each_response_once_and_reports_the_rest(warehouse, folder)
 
 
 def test_kpi_refresh_keeps_tables_marts_and_alerts(warehouse, folder):
-    start_job = partial(start_kpi_refresh, clock=lambda: utc("06-30"))
+    start_job = partial(start_kpi_refresh, clock=lambda: utc("06-30"), compact_after=1)
     replay_with_a_lost_commit(warehouse, "bronze_events", start_job)
     marts = long_form(warehouse.read_marts())
     assert_same_rows(marts, run_sql(statement("stream_kpi_refresh"), folder))
@@ -70,6 +71,13 @@ def test_kpi_refresh_keeps_tables_marts_and_alerts(warehouse, folder):
     assert warehouse.table("alert_events").labels() == ["initial", "kpis-0", "kpis-1"]
 
 
+def test_kpi_refresh_leaves_the_tables_of_batch_jobs_alone(warehouse):
+    orders = warehouse.table("silver_orders")
+    orders.replace(orders.read())
+    with pytest.raises(ConfigError, match="a batch job keeps"):
+        start_kpi_refresh(None, warehouse)
+
+
 def test_a_late_event_in_the_warehouse_log_unites_two_shifts(spark, warehouse):
     bronze = warehouse.table("bronze_events")
 
