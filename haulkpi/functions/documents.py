@@ -1,22 +1,25 @@
 """Reading JSON, as plain texts or as a variant.
 
 A variant keeps apart what texts would merge: a missing key and a JSON null, the string ``"true"``
-and the value ``true``, an array and the text of one.
+and the value ``true``, an array and the text of one. But taking a variant out of another copies it,
+which costs as much as parsing it. So only ``value_at`` does that; the other functions look at a
+part of a document where it lies.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 # Spark's JSON reader allows single quotes and NaN unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_MARK = "end of the document"
-_TEXTS = ArrayType(StringType())
+
+# How a JSON string starts whose first character is an opening brace.
+_STRING_LIKE_AN_OBJECT = ('"{', r'"\u007b', r'"\u007B')
 
 
 def parse_document(text: Column) -> Column:
@@ -26,10 +29,10 @@ def parse_document(text: Column) -> Column:
     as the first element of an array whose second element must be an end mark.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.transform(
-        F.array(F.from_json(framed, "array<variant>", STRICT_JSON)),
+    return _once(
+        F.from_json(framed, "array<variant>", STRICT_JSON),
         lambda parts: F.when(F.get(parts, 1).try_cast("string") == _END_MARK, F.get(parts, 0)),
-    )[0]
+    )
 
 
 def parse_texts(text: Column | str, paths: Iterable[str]) -> Column:
@@ -38,29 +41,61 @@ def parse_texts(text: Column | str, paths: Iterable[str]) -> Column:
     Much cheaper than ``parse_document``, where it does not matter whether a value was a string.
     It is meant for text that a serializer wrote, and does not look behind the object's end.
     """
-    return F.from_json(text, _text_schema([path.split(".") for path in paths]), STRICT_JSON)
+    return F.from_json(text, _struct_type(paths, "string"), STRICT_JSON)
+
+
+def element_jsons(text: Column, path: str) -> Column:
+    """The compact JSON of each element of the array at a dotted path of a well-formed text.
+
+    Objects are copied as they are, which keeps the order of their keys. A string would lose its
+    quotes that way, so the rare text that may list one is read once more, as variants.
+    """
+
+    def read(element_type: str) -> Column:
+        schema = _struct_type([path], f"array<{element_type}>")
+        return member(F.from_json(text, schema, STRICT_JSON), path)
+
+    def quoted(value: Column, copy: Column) -> Column:
+        return F.when(is_object(value), copy).otherwise(F.to_json(value))
+
+    def restore(copies: Column) -> Column:
+        in_doubt = F.exists(copies, lambda copy: ~copy.startswith("{"))
+        for opening in _STRING_LIKE_AN_OBJECT:
+            in_doubt |= text.contains(opening)
+        elements = F.when(in_doubt, F.zip_with(read("variant"), copies, quoted)).otherwise(copies)
+        return F.transform(elements, lambda element: F.coalesce(element, F.lit("null")))
+
+    return _once(read("string"), restore)
 
 
-def element_texts(text: Column | str, path: str) -> Column:
-    """The text of each element of the array at a dotted path of a JSON text."""
-    keys = path.split(".")
-    schema = reduce(lambda inner, key: StructType().add(key, inner), keys[::-1], _TEXTS)
-    return reduce(getitem, keys, F.from_json(text, schema, STRICT_JSON))
+def member(struct: Column, path: str) -> Column:
+    """What a struct has at a dotted path."""
+    return reduce(getitem, path.split("."), struct)
 
 
-def value_at(document: Column | str, path: str) -> Column:
-    """The variant at a dotted path; SQL null if the path is missing."""
-    return F.try_variant_get(document, _json_path(path), "variant")
+def value_at(document: Column | str, path: str, as_type: str = "variant") -> Column:
+    """The value at a dotted path; SQL null if the path is missing or the value not of the type."""
+    return F.try_variant_get(document, _json_path(path), as_type)
 
 
 def text_at(document: Column | str, path: str) -> Column:
     """The string at a dotted path, or the JSON text of another value; null if missing or null."""
-    return F.try_variant_get(document, _json_path(path), "string")
+    return value_at(document, path, "string")
 
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")
+def length_at(document: Column | str, path: str) -> Column:
+    """The length of the array at a dotted path; null for any other value."""
+    return F.array_size(value_at(document, path, "array<boolean>")).cast("bigint")
+
+
+def has_object(document: Column | str, path: str) -> Column:
+    """Whether the value at a dotted path is a JSON object."""
+    return value_at(document, path, "struct<>").isNotNull()
+
+
+def has_key(document: Column | str, path: str) -> Column:
+    """Whether there is any value at a dotted path, be it JSON null."""
+    return has_object(document, path) | value_at(document, path).isNotNull()
 
 
 def is_absent(value: Column) -> Column:
@@ -73,22 +108,24 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
-def is_string(value: Column) -> Column:
-    """Whether a value is a JSON string; null if it is missing."""
-    return F.to_json(value).startswith('"')
-
-
 def is_true(value: Column) -> Column:
     """Whether a value is JSON ``true``."""
     return F.to_json(value).eqNullSafe("true")
 
 
-def _text_schema(paths: list[list[str]]) -> StructType:
-    schema = StructType()
-    for key in dict.fromkeys(path[0] for path in paths):
-        below = [rest for first, *rest in paths if first == key and rest]
-        schema.add(key, _text_schema(below) if below else StringType())
-    return schema
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _struct_type(paths: Iterable[str], leaf: str) -> str:
+    """The type of a struct that has a ``leaf`` at each dotted path."""
+    steps = [path.partition(".") for path in paths]
+    members = []
+    for key in dict.fromkeys(first for first, _, _ in steps):
+        below = [rest for first, _, rest in steps if first == key and rest]
+        members.append(f"`{key}`: {_struct_type(below, leaf) if below else leaf}")
+    return f"struct<{', '.join(members)}>"
 
 
 def _json_path(dotted: str) -> str:

@@ -41,10 +41,13 @@ def save_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
     A snapshot that is there already is kept as it is. Returns the ``status`` of every response and
     the ``listed_types`` of those accepted.
     """
-    validated = materialize(schemas.validate_snapshots(snapshots))
+    validated = materialize(schemas.validate_snapshots(snapshots).drop("types"))
     stored = stored_schemas(snapshots.sparkSession, output_dir)
     new = validated.where(F.col("status") == OK).join(stored, "snapshot_id", "left_anti")
-    new.select(stored.columns).write.mode("append").json(f"{output_dir}/schemas")
+    # The schema is JSON already, and goes into its line as it is.
+    heading = F.rtrim(F.to_json(F.struct("snapshot_id", "environment", "taken_at")), F.lit("}"))
+    lines = new.select(F.concat(heading, F.lit(',"schema":'), "schema", F.lit("}")))
+    lines.write.mode("append").text(f"{output_dir}/schemas")
     return validated.select("snapshot_id", "status", "listed_types")
 
 
@@ -71,7 +74,7 @@ def with_stored_baseline(snapshots: DataFrame, output_dir: str) -> DataFrame:
 
 def check_snapshots(snapshots: DataFrame) -> SchemaCheck:
     """Compare every snapshot with its baseline, and warn of those that cannot be compared."""
-    outlines = materialize(schemas.outline_snapshots(schemas.validate_snapshots(snapshots)))
+    outlines = materialize(schemas.outline_snapshots(snapshots))
     uncompared = schemas.uncompared_snapshots(outlines)
     by_reason = uncompared.groupBy("reason").agg(F.count("*"), F.min("snapshot_id"))
     for reason, count, first in by_reason.collect():

@@ -19,6 +19,9 @@ RETRYABLE = ("http_error", "api_errors", "no_data")
 # The JSON values of ``errors`` that report no error.
 _NO_ERRORS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+# Stands in for the feed of an entity that has none, whose responses are never used.
+_NO_FEED = Feed("", "records", "pageInfo")
+
 
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Add the ``body`` as a variant ``document``, and its ``fault`` as a GraphQL response."""
@@ -28,7 +31,7 @@ def with_envelope(responses: DataFrame) -> DataFrame:
     fault = (
         F.when(~doc.is_object(document), "bad_json")
         .when(~F.to_json(doc.value_at(document, "errors")).isin(*_NO_ERRORS), "api_errors")
-        .when(doc.value_at(document, "data").isNull(), "no_data")
+        .when(~doc.has_key(document, "data"), "no_data")
     )
     parsed = responses.withColumn("document", doc.parse_document(F.col("body")))
     return parsed.withColumn("fault", fault)
@@ -38,82 +41,80 @@ def validate_pages(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add what each response's body says.
 
     ``status`` is ``ok`` or the first fault found, and ``retryable`` tells whether that fault is
-    worth another try. Pages that are ok have a ``record_count``, their ``records`` as a variant,
-    ``has_next_page`` and ``end_cursor``.
+    worth another try. Pages that are ok have a ``record_count``, ``has_next_page`` and
+    ``end_cursor``.
     """
-    feeds = tuple(feeds)
-    records, page_info, status = F.col("records"), F.col("page_info"), F.col("status")
-    located = {
-        "records": _by_feed(feeds, "root_path", doc.value_at, "document"),
-        "page_info": _by_feed(feeds, "page_info_path", doc.value_at, "document"),
-    }
+    page_info, length, status = F.col("page.info"), F.col("page.length"), F.col("status")
     first_fault = (
         F.when(~F.col("entity").isin([feed.entity for feed in feeds]), "unknown_entity")
         .when(~F.coalesce("http_status", F.lit(0)).between(200, 299), "http_error")
         .when(F.isnotnull("fault"), F.col("fault"))
-        .when(doc.is_absent(records) | doc.is_absent(page_info), "missing_path")
-        .when(F.isnull("length") | ~doc.is_object(page_info), "wrong_type")
+        .when(~F.col("page.has_records") | doc.is_absent(page_info), "missing_path")
+        .when(length.isNull() | ~doc.is_object(page_info), "wrong_type")
     )
     findings = {
         "retryable": status.isin(*RETRYABLE),
-        "record_count": F.when(status == OK, F.col("length").cast("bigint")),
+        "record_count": F.when(status == OK, length),
         "has_next_page": doc.is_true(doc.value_at(page_info, "hasNextPage")),
         "end_cursor": doc.text_at(page_info, "endCursor"),
     }
     pages = (
         with_envelope(responses)
-        .withColumns(located)
-        .withColumn("length", F.array_size(doc.elements(records)))
+        .withColumn("page", _by_feed(tuple(feeds), _page))
         .withColumn("status", first_fault.otherwise(OK))
         .withColumns(findings)
-        .drop("document", "fault", "page_info", "length")
+        .drop("document", "fault", "page")
     )
-    return fence(pages, "records", "status", *findings)
+    return fence(pages, "status", *findings)
 
 
 def page_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per record of the validated pages that are ok.
+    """The records of those validated pages that are ok, as ``unpack_records`` gives them."""
+    return unpack_records(pages.where(F.col("status") == OK), feeds)
+
+
+def unpack_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """One row per record of responses that are known to be ok.
 
     Adds ``record_no``, from 1 within the page, ``record_id``, the compact ``record_json`` and
     ``record_updated_at``, which is null if the feed's update field is missing or unreadable.
     """
     feeds = tuple(feeds)
-    # Objects are copied from the body, which keeps the order of their keys and is several times
-    # faster than printing the variant.
-    listed = F.arrays_zip(
-        doc.elements(F.col("records")).alias("value"),
-        _by_feed(feeds, "root_path", doc.element_texts, "body").alias("text"),
-    )
-    value = F.col("record.value")
-    record_json = F.when(doc.is_object(value), F.col("record.text")).otherwise(F.to_json(value))
+    paths = ["id", *(feed.updated_at_field for feed in feeds or [_NO_FEED])]
     return (
-        pages.where(F.col("status") == OK)
-        .select("*", F.posexplode(listed).alias("position", "record"))
-        .withColumn("updated", _by_feed(feeds, "updated_at_field", doc.text_at, "record.value"))
+        pages.select("*", F.posexplode(_by_feed(feeds, _records)).alias("position", "record_json"))
+        .withColumn("record", doc.parse_texts("record_json", paths))
+        .withColumns({"record_id": F.col("record.id"), "updated": _by_feed(feeds, _update_text)})
         .withColumns(
             {
                 "record_no": F.col("position").cast("bigint") + 1,
-                "record_id": doc.text_at(value, "id"),
-                "record_json": record_json,
                 "record_updated_at": parse_timestamp(F.col("updated")),
             }
         )
-        .drop("body", "records", "position", "record", "updated")
+        .drop("body", "position", "record", "updated")
     )
 
 
 @cache
-def _by_feed(
-    feeds: tuple[Feed, ...], setting: str, read: Callable[[str, str], Column], column: str
-) -> Column:
-    """``read`` a column at the path that each row's feed has as that setting.
+def _by_feed(feeds: tuple[Feed, ...], read: Callable[[Feed], Column]) -> Column:
+    """``read`` each response by the paths of its entity's feed."""
+    cases = ((F.col("entity") == feed.entity, read(feed)) for feed in feeds)
+    return first_match(cases) if feeds else read(_NO_FEED)
+
+
+def _page(feed: Feed) -> Column:
+    length = doc.length_at("document", feed.root_path)
+    has_records = length.isNotNull() | doc.text_at("document", feed.root_path).isNotNull()
+    return F.struct(
+        length.alias("length"),
+        has_records.alias("has_records"),
+        doc.value_at("document", feed.page_info_path).alias("info"),
+    )
 
-    Rows of other entities get the first feed's path; their status keeps them from being used.
-    """
-    paths = {feed.entity: getattr(feed, setting) for feed in feeds}
-    usual = next(iter(paths.values()), "data")
-    return first_match(
-        (F.col("entity") == entity, read(column, path))
-        for entity, path in paths.items()
-        if path != usual
-    ).otherwise(read(column, usual))
+
+def _records(feed: Feed) -> Column:
+    return doc.element_jsons(F.col("body"), feed.root_path)
+
+
+def _update_text(feed: Feed) -> Column:
+    return doc.member(F.col("record"), feed.updated_at_field)

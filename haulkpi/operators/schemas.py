@@ -9,45 +9,39 @@ from haulkpi.functions.times import utc_month
 from haulkpi.operators.relational import fence, lookup
 from haulkpi.operators.responses import OK, with_envelope
 
+_SCHEMA = "data.__schema"
+_TYPES = f"{_SCHEMA}.types"
+
+# The names in a list of types, read as some Spark type.
+_NAMES = "array<struct<name: {0}, fields: array<struct<name: {0}>>>>"
+
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace the ``body`` of introspection responses by a ``status``.
 
-    Those that are ok get their ``schema`` as a variant, and the number of its ``listed_types``.
+    Those that are ok get their ``schema`` as JSON, the number of its ``listed_types``, and
+    ``types``: the named entries that have a list of fields. An entry keeps its ``position`` in the
+    whole list and the distinct names of its fields.
     """
-    schema = doc.value_at(F.col("document"), "data.__schema")
-    status = F.coalesce("fault", F.when(doc.is_object(schema), OK).otherwise("no_schema"))
-    listed_types = or_zero(F.array_size(_listed_types())).cast("bigint")
-    checked = (
-        with_envelope(snapshots)
-        .withColumn("status", status)
-        .withColumn("schema", F.when(F.col("status") == OK, schema))
+    no_schema = F.when(~doc.has_object("document", _SCHEMA), "no_schema")
+    contents = {
+        "schema": doc.member(doc.parse_texts("body", [_SCHEMA]), _SCHEMA),
+        "listed_types": or_zero(doc.length_at("document", _TYPES)),
+        "types": _named_types(),
+    }
+    status = F.coalesce("fault", no_schema, F.lit(OK))
+    is_ok = F.col("status") == OK
+    return (
+        fence(with_envelope(snapshots).withColumn("status", status), "status")
+        .withColumns({name: F.when(is_ok, value) for name, value in contents.items()})
         .drop("body", "document", "fault")
     )
-    return fence(checked, "status", "schema").withColumn(
-        "listed_types", F.when(F.col("status") == OK, listed_types)
-    )
-
 
-def outline_snapshots(validated: DataFrame) -> DataFrame:
-    """Reduce each ``schema`` to ``types``: the named entries that have a list of fields.
 
-    An entry keeps its ``position`` in the whole list and the distinct names of its fields.
-    """
-
-    def outline(entry: Column, index: Column) -> Column:
-        names = F.transform(doc.elements(doc.value_at(entry, "fields")), _name_of)
-        return F.struct(
-            _name_of(entry).alias("type_name"),
-            (index + 1).cast("bigint").alias("position"),
-            F.array_distinct(F.array_compact(names)).alias("fields"),
-        )
-
-    types = F.filter(
-        F.transform(_listed_types(), outline),
-        lambda entry: entry.type_name.isNotNull() & entry.fields.isNotNull(),
-    )
-    return fence(validated.select("snapshot_id", "baseline_id", "status", types.alias("types")))
+def outline_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Just what comparisons need of ``validate_snapshots``."""
+    validated = validate_snapshots(snapshots)
+    return fence(validated.select("snapshot_id", "baseline_id", "status", "types"))
 
 
 def schema_catalog(outlines: DataFrame) -> DataFrame:
@@ -158,14 +152,21 @@ def payload_drift(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _listed_types() -> Column:
-    return doc.elements(doc.value_at(F.col("schema"), "types"))
-
+def _named_types() -> Column:
+    def outline(entry: Column, index: Column) -> Column:
+        names = F.array_except(entry["fields"]["name"], F.array(F.lit(""), F.lit(None)))
+        return F.struct(
+            entry["name"].alias("type_name"),
+            (index + 1).cast("bigint").alias("position"),
+            names.alias("fields"),
+        )
 
-def _name_of(entry: Column) -> Column:
-    """The ``name`` of a type or field, if it is a string and not empty."""
-    name = doc.text_at(entry, "name")
-    return F.when(doc.is_string(doc.value_at(entry, "name")) & (name != ""), name)
+    # Of all JSON values only a string can be read as bytes, so any other name becomes null.
+    listed = doc.value_at("document", _TYPES, _NAMES.format("binary")).cast(_NAMES.format("string"))
+    return F.filter(
+        F.transform(listed, outline),
+        lambda entry: (entry["type_name"] != "") & entry["fields"].isNotNull(),
+    )
 
 
 def _issue(type_name: str) -> Column:

@@ -20,8 +20,7 @@ def schema_snapshot_save(
 
 def schema_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
     """The types and fields of every valid snapshot."""
-    validated = schemas.validate_snapshots(_snapshots(spark, tables))
-    return schemas.schema_catalog(schemas.outline_snapshots(validated))
+    return schemas.schema_catalog(schemas.outline_snapshots(_snapshots(spark, tables)))
 
 
 def schema_check(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulkpi.catalog import FETCH
 from haulkpi.config import Feed, Paging
 from haulkpi.operators.relational import fence, lookup
-from haulkpi.operators.responses import OK, page_records, validate_pages
+from haulkpi.operators.responses import OK, unpack_records, validate_pages
 from haulkpi.scratch import materialize
 
 # The headers of a fetch are gathered in one row only if it has at most this many responses.
@@ -56,7 +56,7 @@ def fetched_records(responses: DataFrame, fetches: DataFrame, feeds: Sequence[Fe
     # Hashing the narrow side of each partition spares sorting the bodies.
     bodies = responses.join(pages_read.hint("shuffle_hash"), "request_id")
     return (
-        page_records(validate_pages(bodies, feeds), feeds)
+        unpack_records(bodies, feeds)
         .withColumn("record_no", F.col("records_before") + F.col("record_no"))
         .drop("records_before")
     )

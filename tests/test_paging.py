@@ -86,6 +86,23 @@ def test_every_element_is_a_record_with_its_json_value(spark):
     assert rows_of(pages, "has_next_page", "end_cursor") == [(False, "5")]
 
 
+@pytest.mark.parametrize("brace", ["{", r"\u007b", r"\u007B"])
+def test_a_string_that_looks_like_an_object_stays_a_string(spark, brace):
+    body = page([{"id": 1}, None, '<"id":2}']).replace("<", brace)
+    pages = validate_pages(frame(spark, "api_pages", [response(body)]), FEEDS)
+    assert rows_of(page_records(pages, FEEDS), "record_no", "record_id", "record_json") == [
+        (1, "1", '{"id":1}'),
+        (2, None, "null"),
+        (3, None, json.dumps('{"id":2}')),
+    ]
+
+
+def test_without_feeds_every_entity_is_unknown(spark):
+    pages = validate_pages(frame(spark, "api_pages", [response(page(ONE))]), [])
+    assert rows_of(pages, "status") == [("unknown_entity",)]
+    assert page_records(pages, []).isEmpty()
+
+
 @pytest.mark.parametrize("max_gathered", [MAX_GATHERED_RESPONSES, 2, 0])
 def test_outcomes_are_the_same_however_large_a_fetch_is(spark, max_gathered):
     rows = [row | {"shard_id": shard} for shard, (rows, _) in enumerate(FETCHES) for row in rows]

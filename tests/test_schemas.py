@@ -52,7 +52,7 @@ def test_removals_are_listed_in_order_and_the_uncomparable_are_reported(spark):
 def test_a_type_listed_twice_has_its_first_place_and_its_last_fields(spark):
     twice = schema(("A", None), ("A", ["old"]), ("", ["x"]), ("A", ["b", "b", "", 5]), ("A", None))
     snapshots = frame(spark, "schema_snapshots", [snapshot(1, None, twice)])
-    outlines = schemas.outline_snapshots(schemas.validate_snapshots(snapshots))
+    outlines = schemas.outline_snapshots(snapshots)
     assert rows_of(schemas.schema_catalog(outlines)) == [(1, "A", "b", 2)]
 
 
