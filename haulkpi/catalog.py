@@ -122,4 +122,9 @@ SCHEMAS = {
     ),
     **{entity.table: entity.schema for entity in ENTITIES},
     **{mart.name: mart.schema for mart in MARTS},
+    **{
+        name: f"{entity.schema}, pulled_at timestamp, record_json string"
+        for entity in ENTITIES
+        for name in (entity.current_table, entity.unidentified_table)
+    },
 }

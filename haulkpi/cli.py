@@ -24,7 +24,7 @@ from haulkpi.functions.times import as_utc, run_stamp
 from haulkpi.jobs import schema_guard
 from haulkpi.jobs.alerting import post_digest, run_alerts
 from haulkpi.jobs.daily import DailyResult, rebuild_period, run_daily
-from haulkpi.jobs.modelling import refresh_models, update_models
+from haulkpi.jobs.modelling import run_models
 from haulkpi.jobs.reporting import export_reports, post_report_notice
 from haulkpi.jobs.sync import Source, SyncResult, recorded_source, run_sync
 from haulkpi.operators.responses import OK
@@ -79,7 +79,7 @@ def _sync(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 def _model(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Outcome:
     """Bring the typed tables and marts up to the raw log."""
     warehouse = Warehouse.open(spark, settings)
-    (refresh_models if args.full else update_models)(warehouse, args.as_of or args.run_at.date())
+    run_models(warehouse, args.as_of or args.run_at.date(), args.full, settings.keep_current)
     return {name: warehouse.read(name).count() for name in MODEL_TABLES}, True
 
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 
+from haulkpi.entities import ENTITIES
+
 
 class ConfigError(ValueError):
     """A setting is missing or unusable."""
@@ -87,7 +89,8 @@ class Settings:
     """Everything the jobs need to know about one tenant. Folders may be any Hadoop path.
 
     ``base_dir`` holds the tables that the warehouse starts from. A backfill sets a checkpoint to
-    its own end, even if that is earlier, unless ``forward_only`` is set.
+    its own end, even if that is earlier, unless ``forward_only`` is set. ``keep_current`` names
+    the entities for which the models include a table of one current row per record.
     """
 
     warehouse_dir: str
@@ -98,10 +101,15 @@ class Settings:
     feeds: tuple[Feed, ...] = ()
     window_hours: float = 24
     forward_only: bool = False
+    keep_current: Sequence[str] = ()
     paging: Paging = Paging()
     thresholds: Thresholds = Thresholds()
     api: Api | None = None
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.keep_current).difference(entity.name for entity in ENTITIES):
+            raise ConfigError(f"keep_current names no model: {', '.join(sorted(unknown))}")
+
     @property
     def window(self) -> timedelta:
         return timedelta(hours=self.window_hours)

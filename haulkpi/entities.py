@@ -29,6 +29,14 @@ class Entity:
     def table(self) -> str:
         return f"silver_{self.name}"
 
+    @property
+    def current_table(self) -> str:
+        return f"current_{self.name}"
+
+    @property
+    def unidentified_table(self) -> str:
+        return f"unidentified_{self.name}"
+
     @property
     def columns(self) -> tuple[str, ...]:
         return tuple(field.name for field in self.fields)

@@ -12,7 +12,7 @@ from haulkpi.config import ConfigError, Settings
 from haulkpi.entities import ENTITIES
 from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import post_digest, run_alerts
-from haulkpi.jobs.modelling import refresh_models, update_models
+from haulkpi.jobs.modelling import run_models
 from haulkpi.jobs.reporting import export_reports, post_report_notice
 from haulkpi.jobs.sync import Source, SyncResult, run_sync
 from haulkpi.operators.alerts import RULES
@@ -69,7 +69,7 @@ def run_daily(
         spark, settings, source, end=end or run_at, start=start, entities=entities, run_at=run_at
     )
     warehouse = Warehouse.open(spark, settings)
-    (refresh_models if rebuild else update_models)(warehouse, as_utc(run_at).date())
+    run_models(warehouse, as_utc(run_at).date(), rebuild, settings.keep_current)
     reports = export_reports(warehouse, settings.output_dir, run_at, settings.shared_dir)
     post_report_notice(spark, reports, settings.tenant, settings.output_dir, run_at)
     findings = run_alerts(warehouse, run_at, settings.thresholds)

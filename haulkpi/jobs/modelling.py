@@ -4,20 +4,32 @@ Each table is written under the label of the newest raw write it includes. That
 update what is new to it, wherever an earlier one may have stopped.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.catalog import HAULERS, MARTS, Mart
-from haulkpi.entities import ENTITIES, HAULER_PAY, INVOICES, TICKETS, Entity
+from haulkpi.entities import ENTITIES, HAULER_PAY, TICKETS, Entity
+from haulkpi.jobs.upsert import update_current
 from haulkpi.operators import marts
 from haulkpi.operators.relational import MAX_BROADCAST_BYTES, broadcast_if_small, keep_keys
 from haulkpi.operators.silver import typed_rows
 from haulkpi.session import run_together
+from haulkpi.sources.partitions import parts_holding
 from haulkpi.sources.warehouse import Warehouse
 
 
+def run_models(
+    warehouse: Warehouse, as_of: date, rebuild: bool = False, keep_current: Iterable[str] = ()
+) -> None:
+    """Update or rebuild the ten tables, and the tables of current rows of the named entities."""
+    (refresh_models if rebuild else update_models)(warehouse, as_of)
+    kept = [entity for entity in ENTITIES if entity.name in keep_current]
+    run_together(warehouse.spark, lambda entity: update_current(warehouse, entity, rebuild), kept)
+
+
 def refresh_models(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild all ten tables from the whole raw log, replacing their contents."""
     bronze = warehouse.table("bronze_events")
@@ -27,7 +39,7 @@ def refresh_models(warehouse: Warehouse, as_of: date) -> None:
         warehouse.table(entity.table).replace(typed_rows(rows, entity), label)
 
     run_together(warehouse.spark, rebuild, ENTITIES)
-    run_together(warehouse.spark, lambda mart: _store_mart(warehouse, mart, as_of), MARTS)
+    run_together(warehouse.spark, lambda mart: _rebuild_mart(warehouse, mart, as_of), MARTS)
 
 
 def update_models(warehouse: Warehouse, as_of: date) -> None:
@@ -37,7 +49,7 @@ def update_models(warehouse: Warehouse, as_of: date) -> None:
 
     def catch_up(entity: Entity) -> None:
         table = warehouse.table(entity.table)
-        new_rows = bronze.read_since(table.last_label()) if table.is_written() else None
+        new_rows = bronze.read_new_to(table)
         if new_rows is None:
             table.replace(typed_rows(bronze.read(), entity), label)
         else:
@@ -62,44 +74,49 @@ def update_marts(
     """Bring the marts up to the typed tables, recomputing only the rows that new ones touch.
 
     A touched row is recomputed from all its tickets, so distinct counts stay exact however late a
-    ticket is. A mart is rebuilt instead if its touched keys are too many to broadcast, and so is
-    the billing mart, which depends on the date.
+    ticket is, and only the months of those rows are read. A mart is rebuilt instead if its touched
+    keys are too many to broadcast, and so is the billing mart, which depends on the date.
     """
 
     def update(mart: Mart) -> None:
         touched = _touched_keys(warehouse, mart)
         if touched is not None:
             touched = broadcast_if_small(touched, max_broadcast_bytes)
-        _store_mart(warehouse, mart, as_of, touched)
+        if touched is None:
+            _rebuild_mart(warehouse, mart, as_of)
+        else:
+            _patch_mart(warehouse, mart, touched)
 
     run_together(warehouse.spark, update, MARTS)
 
 
 def _touched_keys(warehouse: Warehouse, mart: Mart) -> DataFrame | None:
     """The keys of the typed rows that are newer than the stored mart; None if any may be."""
-    stored = warehouse.table(mart.name)
-    if mart.group is None or not stored.is_written():
+    if mart.group is None:
         return None
-    label = stored.last_label()
-    tickets, pay = (warehouse.table(e.table).read_since(label) for e in (TICKETS, HAULER_PAY))
+    stored = warehouse.table(mart.name)
+    tickets, pay = (warehouse.table(e.table).read_new_to(stored) for e in (TICKETS, HAULER_PAY))
     if tickets is None or pay is None:
         return None
-    keys = tickets.select(marts.ticket_key(mart))
+    keys = tickets.select(marts.ticket_key(mart)).toDF(*mart.keys)
     return (keys.union(pay.select(marts.pay_key())) if mart == HAULERS else keys).distinct()
 
 
-def _store_mart(
-    warehouse: Warehouse, mart: Mart, as_of: date, touched: DataFrame | None = None
-) -> None:
-    table, label = warehouse.table(mart.name), warehouse.table(TICKETS.table).last_label()
-    tickets, pay, invoices = (
-        warehouse.read(entity.table) for entity in (TICKETS, HAULER_PAY, INVOICES)
-    )
-    if touched is None:
-        table.replace(marts.build_mart(mart, tickets, pay, invoices, as_of), label)
-        return
-    tickets = keep_keys(tickets, marts.ticket_key(mart), touched)
-    pay = keep_keys(pay, marts.pay_key(), touched)
-    fresh = marts.build_mart(mart, tickets, pay, invoices, as_of)
-    kept = keep_keys(table.read(), [F.col(name) for name in mart.keys], touched, listed=False)
-    table.replace(kept.unionByName(fresh), label)
+def _rebuild_mart(warehouse: Warehouse, mart: Mart, as_of: date) -> None:
+    rows = marts.build_mart(mart, lambda entity, *_: warehouse.read(entity.table), as_of)
+    _store_mart(warehouse, mart, rows)
+
+
+def _patch_mart(warehouse: Warehouse, mart: Mart, touched: DataFrame) -> None:
+    parts = parts_holding(touched, mart.date)
+
+    def touched_rows(entity: Entity, *_: str) -> DataFrame:
+        key = marts.ticket_key(mart) if entity == TICKETS else marts.pay_key()
+        return keep_keys(warehouse.table(entity.table).read(parts), key, touched)
+
+    kept = keep_keys(warehouse.read(mart.name), list(map(F.col, mart.keys)), touched, listed=False)
+    _store_mart(warehouse, mart, kept.unionByName(marts.build_mart(mart, touched_rows)))
+
+
+def _store_mart(warehouse: Warehouse, mart: Mart, rows: DataFrame) -> None:
+    warehouse.table(mart.name).replace(rows, warehouse.table(TICKETS.table).last_label())

@@ -1,4 +1,8 @@
-"""Keep a stored table of one current row per record, merging in batches of raw rows."""
+"""Keep a stored table of one current row per record, merging in batches of raw rows.
+
+``current_ENTITY`` holds those rows, with the pull time and raw text that later versions are
+compared with. Rows without an id are set aside in ``unidentified_ENTITY``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,17 +11,18 @@ from haulkpi.entities import Entity
 from haulkpi.operators.relational import MAX_BROADCAST_BYTES, broadcast_if_small, greatest_per_key
 from haulkpi.operators.silver import VERSION_ORDER, versions
 from haulkpi.session import cached
-from haulkpi.sources.warehouse import Table, Warehouse
-
+from haulkpi.sources.warehouse import Warehouse
 
-def current_table(warehouse: Warehouse, entity: Entity) -> Table:
-    """The current rows, with the pull time and raw text that later versions are compared with."""
-    return warehouse.table(f"current_{entity.name}", _version_schema(entity))
 
-
-def unidentified_table(warehouse: Warehouse, entity: Entity) -> Table:
-    """The rows set aside because they have no id."""
-    return warehouse.table(f"unidentified_{entity.name}", _version_schema(entity))
+def update_current(warehouse: Warehouse, entity: Entity, rebuild: bool = False) -> None:
+    """Merge the raw rows that are new to the table, or with ``rebuild`` start it over."""
+    bronze, table = warehouse.table("bronze_events"), warehouse.table(entity.current_table)
+    new_rows = bronze.read_new_to(table)
+    stopped_halfway = warehouse.table(entity.unidentified_table).last_label() != table.last_label()
+    if rebuild or stopped_halfway or new_rows is None:
+        _start_over(warehouse, entity, bronze.read(), bronze.last_label())
+    elif not warehouse.is_up_to_date(entity.current_table):
+        merge_batch(warehouse, entity, new_rows, bronze.last_label())
 
 
 def merge_batch(
@@ -33,22 +38,26 @@ def merge_batch(
     same label its rows without an id are set aside only once. If the batch's ids are few enough to
     broadcast, the stored rows that it does not touch are copied without a shuffle.
     """
-    table, key = current_table(warehouse, entity), entity.key
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, [key], VERSION_ORDER, table.columns[1:])
-
+    table, key = warehouse.table(entity.current_table), entity.key
     with cached(versions(raw_rows, entity)) as batch:
-        unidentified_table(warehouse, entity).append(batch.where(F.isnull(key)), label)
+        warehouse.table(entity.unidentified_table).append(batch.where(F.isnull(key)), label)
         stored, offered = table.read(), batch.where(F.isnotnull(key))
         ids = broadcast_if_small(offered.select(key), max_broadcast_bytes)
         if ids is None:
-            merged = newest(stored.unionByName(offered))
+            merged = _newest(stored.unionByName(offered), entity)
         else:
             contested = stored.join(ids, key, "left_semi").unionByName(offered)
-            merged = stored.join(ids, key, "left_anti").unionByName(newest(contested))
+            merged = stored.join(ids, key, "left_anti").unionByName(_newest(contested, entity))
         table.replace(merged, label)
 
 
-def _version_schema(entity: Entity) -> str:
-    return f"{entity.schema}, pulled_at timestamp, record_json string"
+def _start_over(warehouse: Warehouse, entity: Entity, raw_rows: DataFrame, label: str) -> None:
+    has_id = F.isnotnull(entity.key)
+    with cached(versions(raw_rows, entity)) as rows:
+        warehouse.table(entity.unidentified_table).replace(rows.where(~has_id), label)
+        warehouse.table(entity.current_table).replace(_newest(rows.where(has_id), entity), label)
+
+
+def _newest(rows: DataFrame, entity: Entity) -> DataFrame:
+    others = [name for name in rows.columns if name != entity.key]
+    return greatest_per_key(rows, [entity.key], VERSION_ORDER, others)

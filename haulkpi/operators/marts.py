@@ -4,16 +4,17 @@ All rows count, whatever their status: repeats and older versions of a ticket to
 ticket once, pass ``silver.current_rows`` instead of ``silver.typed_rows``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.catalog import BILLING, DISPATCH, HAULERS, PLANT_OPS, Mart
+from haulkpi.entities import HAULER_PAY, INVOICES, TICKETS
 from haulkpi.functions.numbers import deviation_pct, or_zero
 from haulkpi.functions.times import hours_between, minutes_between, utc_date
-from haulkpi.operators.receivables import billing_ar_daily
+from haulkpi.operators.receivables import INVOICE_COLUMNS, billing_ar_daily
 from haulkpi.operators.relational import lookup
 
 DELIVERY_LIMIT_MINUTES = 90
@@ -26,10 +27,12 @@ HAULER_TIMES = ("pod_ts", "ticket_ts", "loaded_ts")
 
 # The typed columns that each mart reads.
 YARD_MEAN_COLUMNS = ("location_id", "target_weight", "net_weight", *YARD_TIMES)
+LANE_COLUMNS = ("location_id", "lane_id", *YARD_TIMES)
 YARD_COLUMNS = ("ticket_id", "lane_id", *YARD_MEAN_COLUMNS)
 DELIVERY_COLUMNS = ("ticket_id", "location_id", "truck_id", "hauler_id", *DELIVERY_TIMES)
 HAULER_COLUMNS = ("ticket_id", "truck_id", "hauler_id", "dispatch_assigned_ts", *HAULER_TIMES)
 PAY_COLUMNS = ("hauler_id", "expected_amount", "paid_amount", "pay_date")
+TICKET_COLUMNS = {PLANT_OPS: YARD_COLUMNS, DISPATCH: DELIVERY_COLUMNS, HAULERS: HAULER_COLUMNS}
 
 YARD_DAY = ["service_date", "location_id"]
 LANE_DAY = [*YARD_DAY, "lane_id"]
@@ -73,21 +76,19 @@ def on_time_flag(limit_minutes: int = DELIVERY_LIMIT_MINUTES) -> Column:
     return F.when(delivery_minutes() <= limit_minutes, 1).otherwise(0)
 
 
+def yard_visits(tickets: DataFrame) -> DataFrame:
+    """The ticket rows that the plant mart counts, with their yard day and waiting times."""
+    return _with_yard_times(tickets).where(F.isnotnull("service_date"))
+
+
 def with_yard_figures(tickets: DataFrame) -> DataFrame:
     """Add each row's yard day, waiting times and load variance, keeping undated rows."""
-    return tickets.withColumns(
-        {
-            "service_date": service_date(YARD_TIMES),
-            "location_id": location(),
-            "time_in_yard_minutes": yard_minutes(),
-            "time_to_ticket_minutes": minutes_between("loaded_ts", "ticket_ts"),
-            "load_variance_pct": deviation_pct(F.col("net_weight"), F.col("target_weight")),
-        }
-    )
+    variance = deviation_pct(F.col("net_weight"), F.col("target_weight"))
+    return _with_yard_times(tickets).withColumn("load_variance_pct", variance)
 
 
 def yard_metrics(tickets: DataFrame) -> DataFrame:
-    """The ticket rows that the plant mart counts, with their yard figures."""
+    """``yard_visits`` with the load variance."""
     return with_yard_figures(tickets).where(F.isnotnull("service_date"))
 
 
@@ -113,15 +114,15 @@ def hauler_activity(tickets: DataFrame) -> DataFrame:
 def lane_hours(tickets: DataFrame) -> DataFrame:
     """Active hours and ticket rows per day, yard and scale lane."""
     return (
-        yard_metrics(tickets)
+        yard_visits(tickets)
         .groupBy(LANE_DAY)
         .agg(_active_hours().alias("active_hours"), F.count("*").alias("lane_tickets"))
     )
 
 
 def with_lane_hours(tickets: DataFrame) -> DataFrame:
-    """``yard_metrics`` with the hours and rows of each row's lane; null for rows without one."""
-    return lookup(yard_metrics(tickets), lane_hours(tickets), LANE_DAY)
+    """``yard_visits`` with the hours and rows of each row's lane; null for rows without one."""
+    return lookup(yard_visits(tickets), lane_hours(tickets), LANE_DAY)
 
 
 def yard_means(tickets: DataFrame) -> DataFrame:
@@ -212,17 +213,28 @@ def hauler_productivity_daily(tickets: DataFrame, pay: DataFrame) -> DataFrame:
     )
 
 
-def build_mart(
-    mart: Mart, tickets: DataFrame, pay: DataFrame, invoices: DataFrame, as_of: date
-) -> DataFrame:
-    """Any of the four marts, from the typed rows. ``as_of`` dates the billing mart."""
-    builders = {
-        PLANT_OPS: lambda: plant_ops_daily(tickets),
-        DISPATCH: lambda: dispatch_daily(tickets),
-        BILLING: lambda: billing_ar_daily(invoices, as_of),
-        HAULERS: lambda: hauler_productivity_daily(tickets, pay),
-    }
-    return builders[mart]()
+def build_mart(mart: Mart, read: Callable[..., DataFrame], as_of: date | None = None) -> DataFrame:
+    """Any of the four marts, from the typed rows that ``read(entity, *columns)`` gives.
+
+    ``as_of`` dates the billing mart.
+    """
+    if mart == BILLING:
+        return billing_ar_daily(read(INVOICES, *INVOICE_COLUMNS), as_of)
+    tickets = read(TICKETS, *TICKET_COLUMNS[mart])
+    if mart == HAULERS:
+        return hauler_productivity_daily(tickets, read(HAULER_PAY, *PAY_COLUMNS))
+    return plant_ops_daily(tickets) if mart == PLANT_OPS else dispatch_daily(tickets)
+
+
+def _with_yard_times(tickets: DataFrame) -> DataFrame:
+    return tickets.withColumns(
+        {
+            "service_date": service_date(YARD_TIMES),
+            "location_id": location(),
+            "time_in_yard_minutes": yard_minutes(),
+            "time_to_ticket_minutes": minutes_between("loaded_ts", "ticket_ts"),
+        }
+    )
 
 
 def _active_hours() -> Column:

@@ -1,5 +1,7 @@
 """Checks on the raw log and the typed rows: what is missing, unreadable or counted twice."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,12 +112,12 @@ def missed_records(served: DataFrame, bronze: DataFrame, checkpoints: DataFrame)
     return lookup(versions.where(~F.col("landed")), records, record, "inner").drop("landed")
 
 
-def orphan_references(bronze: DataFrame) -> DataFrame:
-    """The ids that current records point at and that no record of the target entity has."""
-    current = {
-        entity: fence(silver.current_rows(bronze, entity, *(to.key for to in links.values())))
-        for entity, links in LINKS.items()
-    }
+def orphan_references(records: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The ids that records point at and that no record of the target entity has.
+
+    ``records`` has one row per id of every entity, with the columns of its links.
+    """
+    current = {entity: fence(rows) for entity, rows in records.items()}
     pointers = union_all(
         current[entity].select(
             F.lit(link).alias("link"),
@@ -126,10 +128,9 @@ def orphan_references(bronze: DataFrame) -> DataFrame:
         for entity, links in LINKS.items()
         for link, target in links.items()
     )
-    targets = {entity: silver.known_ids(bronze, entity) for entity in (ORDERS, CUSTOMERS)}
     ids = union_all(
-        rows.select(F.lit(entity.name).alias("target"), F.col(entity.key).alias("missing_id"))
-        for entity, rows in (targets | {TICKETS: current[TICKETS]}).items()
+        current[entity].select(F.lit(entity.name), entity.key).toDF("target", "missing_id")
+        for entity in dict.fromkeys(to for links in LINKS.values() for to in links.values())
     )
     return (
         pointers.dropna()

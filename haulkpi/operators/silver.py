@@ -39,11 +39,6 @@ def current_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     return greatest_per_key(identified, [entity.key], VERSION_ORDER, values)
 
 
-def known_ids(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The distinct ids of an entity, which are cheaper to find than its current rows."""
-    return typed_rows(bronze, entity, entity.key).dropna().distinct()
-
-
 def parsed_record(fields: Iterable[Field]) -> Column:
     """The column ``record``: the texts that ``record_json`` has at the paths of the fields."""
     paths = [path for field in fields for path in field.paths]

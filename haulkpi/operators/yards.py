@@ -65,7 +65,7 @@ def rolling_kpis(tickets: DataFrame) -> DataFrame:
     sightings = Window.partitionBy("location_id", "kind", "member").orderBy("service_date")
     days_to_next = F.datediff(F.lead("service_date").over(sightings), "service_date")
     daily = (
-        marts.yard_metrics(tickets)
+        marts.yard_visits(tickets)
         .withColumnRenamed("time_in_yard_minutes", "minutes")
         .unpivot([*marts.YARD_DAY, "minutes"], ["ticket_id", "truck_id"], "kind", "member")
         .groupBy(*marts.YARD_DAY, "kind", "member")

@@ -10,25 +10,20 @@ from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import evaluate_rules, post_digest, run_alerts
 from haulkpi.operators import alerts
 from haulkpi.plans import kpis
-from haulkpi.plans.inputs import (
-    AS_OF,
-    REPORT_TIME,
-    compute_marts,
-    compute_yard_means,
-    scratch_warehouse,
-)
+from haulkpi.plans.inputs import AS_OF, REPORT_TIME, scratch_warehouse
 from haulkpi.scratch import scratch_folder
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables, read_table
 
 
 def alert_yard_congestion(spark: SparkSession, tables: Tables) -> DataFrame:
     """The latest days on which trucks waited too long in a yard."""
-    return alerts.breaches(compute_yard_means(spark, tables), alerts.YARD_CONGESTION)
+    return alerts.breaches(Records(spark, tables).yard_means(), alerts.YARD_CONGESTION)
 
 
 def alert_load_variance(spark: SparkSession, tables: Tables) -> DataFrame:
     """The latest days on which a yard's loads were too far from their target weights."""
-    return alerts.breaches(compute_yard_means(spark, tables), alerts.LOAD_VARIANCE)
+    return alerts.breaches(Records(spark, tables).yard_means(), alerts.LOAD_VARIANCE)
 
 
 def alert_late_deliveries(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -78,4 +73,4 @@ def alert_log_review(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _watched_marts(spark: SparkSession, tables: Tables, as_of: date) -> dict[Mart, DataFrame]:
-    return compute_marts(spark, tables, as_of, {rule.mart for rule in alerts.RULES})
+    return Records(spark, tables).marts(as_of, {rule.mart for rule in alerts.RULES})

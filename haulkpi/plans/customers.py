@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.entities import CUSTOMERS, INVOICES, TICKETS
 from haulkpi.operators import customers, receivables
-from haulkpi.operators.silver import current_rows, versions
-from haulkpi.plans.inputs import AS_OF, FIRST_DAY, read_bronze
+from haulkpi.plans.inputs import AS_OF, FIRST_DAY
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables
 
 MONTH_ENDS = tuple(date(2024, month, monthrange(2024, month)[1]) for month in range(1, 7))
@@ -17,10 +17,10 @@ MONTH_ENDS = tuple(date(2024, month, monthrange(2024, month)[1]) for month in ra
 
 def ar_by_customer(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """What each customer owes on current invoices, by aging bucket."""
-    bronze = read_bronze(spark, tables)
+    records = Records(spark, tables)
     return receivables.ar_by_customer(
-        current_rows(bronze, INVOICES, *receivables.INVOICE_COLUMNS),
-        current_rows(bronze, CUSTOMERS, *customers.ATTRIBUTES),
+        records.current(INVOICES, *receivables.INVOICE_COLUMNS),
+        records.current(CUSTOMERS, *customers.ATTRIBUTES),
         as_of,
     )
 
@@ -42,15 +42,15 @@ def ar_roll_forward(
 
 def customer_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each customer's names, segments and regions with the periods in which they were valid."""
-    return customers.customer_history(versions(read_bronze(spark, tables), CUSTOMERS))
+    return customers.customer_history(Records(spark, tables).versions(CUSTOMERS))
 
 
 def segment_loads_as_of(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly loads by the segment and region that the customer had when the ticket was issued."""
-    bronze = read_bronze(spark, tables)
-    tickets = current_rows(bronze, TICKETS, "customer_id", "ticket_ts")
-    return customers.segment_loads(tickets, versions(bronze, CUSTOMERS))
+    records = Records(spark, tables)
+    tickets = records.current(TICKETS, "customer_id", "ticket_ts")
+    return customers.segment_loads(tickets, records.versions(CUSTOMERS))
 
 
 def _invoice_versions(spark: SparkSession, tables: Tables) -> DataFrame:
-    return versions(read_bronze(spark, tables), INVOICES, *receivables.INVOICE_COLUMNS)
+    return Records(spark, tables).versions(INVOICES, *receivables.INVOICE_COLUMNS)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from haulkpi.catalog import BILLING, DISPATCH, HAULERS, PLANT_OPS
 from haulkpi.operators import dashboards
 from haulkpi.plans import kpis
-from haulkpi.plans.inputs import AS_OF, compute_marts, compute_yard_means
+from haulkpi.plans.inputs import AS_OF
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables
 
 
 def dashboard_headlines(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The nine headline figures of the three panels, with their display text."""
-    return dashboards.headlines(compute_marts(spark, tables, as_of, dashboards.PANELS))
+    return dashboards.headlines(Records(spark, tables).marts(as_of, dashboards.PANELS))
 
 
 def latest_plant_kpis(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -33,7 +34,7 @@ def latest_ar_kpis(spark: SparkSession, tables: Tables, as_of: date = AS_OF) ->
 
 def yard_time_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each yard's daily mean time in yard, newest first."""
-    means = compute_yard_means(spark, tables)
+    means = Records(spark, tables).yard_means()
     return dashboards.newest_first(means, PLANT_OPS, "avg_time_in_yard_minutes")
 
 
@@ -57,4 +58,4 @@ def ar_buckets_long(spark: SparkSession, tables: Tables, as_of: date = AS_OF) ->
 
 def kpi_scorecard(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Every mart row against the KPI targets."""
-    return dashboards.scorecard(compute_marts(spark, tables, as_of))
+    return dashboards.scorecard(Records(spark, tables).marts(as_of))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from haulkpi.jobs.schema_guard import check_snapshots, save_snapshots
 from haulkpi.operators import schemas
-from haulkpi.plans.inputs import read_bronze
 from haulkpi.scratch import scratch_folder
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables, read_table
 
 
@@ -41,7 +41,7 @@ def schema_removed_fields(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def payload_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """The feeds and record keys that vanish from the raw log from one month to the next."""
-    return schemas.payload_drift(read_bronze(spark, tables))
+    return schemas.payload_drift(Records(spark, tables).raw)
 
 
 def _snapshots(spark: SparkSession, tables: Tables) -> DataFrame:

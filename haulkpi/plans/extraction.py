@@ -10,8 +10,10 @@ from haulkpi.functions.times import instant
 from haulkpi.operators import responses
 from haulkpi.operators.silver import record_id
 from haulkpi.operators.windows import ONE_DAY, assign_windows, plan_windows, upsert_checkpoints
-from haulkpi.plans.inputs import SYNC_END, read_bronze, scratch_warehouse
+from haulkpi.plans.inputs import SYNC_END, scratch_warehouse
+from haulkpi.scratch import materialize
 from haulkpi.sources.paging import fetched_records, follow_cursors
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables, read_feeds, read_table
 from haulkpi.sources.warehouse import new_label
 
@@ -82,7 +84,7 @@ def window_extract(
     width: timedelta = ONE_DAY,
 ) -> DataFrame:
     """The raw records cut into sync windows anew by their update time."""
-    records = read_bronze(spark, tables).select("entity", "record_updated_at", "record_json")
+    records = Records(spark, tables).raw.select("entity", "record_updated_at", "record_json")
     return assign_windows(records, "record_updated_at", start, end, width).select(
         *WINDOW, "record_updated_at", record_id()
     )
@@ -91,10 +93,10 @@ def window_extract(
 def checkpoint_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """Set each checkpoint to the last window in the raw log, as after restoring a backup."""
     checkpoints = scratch_warehouse(spark, tables).table("sync_state")
-    checkpoints.replace(upsert_checkpoints(checkpoints.read(), read_bronze(spark, tables)))
+    checkpoints.replace(upsert_checkpoints(checkpoints.read(), Records(spark, tables).raw))
     return checkpoints.read()
 
 
 def _chain_records(spark: SparkSession, tables: Tables, paging: Paging) -> DataFrame:
     pages, feeds = read_table(spark, tables, "api_pages"), read_feeds(spark, tables)
-    return fetched_records(pages, follow_cursors(pages, feeds, paging), feeds)
+    return fetched_records(pages, materialize(follow_cursors(pages, feeds, paging)), feeds)

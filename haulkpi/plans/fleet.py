@@ -5,36 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from haulkpi.entities import DISPATCH_EVENTS, HAULER_PAY, TICKETS
 from haulkpi.operators import fleet, marts, positions
 from haulkpi.operators.enrichment import PAY_ITEM_COLUMNS
-from haulkpi.operators.silver import current_rows, typed_rows
-from haulkpi.plans.inputs import read_bronze
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables
 
 
 def truck_utilization(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each truck's busy and idle minutes per day."""
     columns = ("truck_id", "dispatch_assigned_ts", "pod_ts")
-    return fleet.truck_utilization(current_rows(read_bronze(spark, tables), TICKETS, *columns))
+    return fleet.truck_utilization(Records(spark, tables).current(TICKETS, *columns))
 
 
 def hauler_ranking(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each month's haulers ranked by loads, with their on-time rate and pay accuracy."""
-    bronze = read_bronze(spark, tables)
+    records = Records(spark, tables)
     return fleet.hauler_ranking(
-        current_rows(bronze, TICKETS, "hauler_id", "dispatch_assigned_ts", *marts.HAULER_TIMES),
-        current_rows(bronze, HAULER_PAY, *PAY_ITEM_COLUMNS),
+        records.current(TICKETS, "hauler_id", "dispatch_assigned_ts", *marts.HAULER_TIMES),
+        records.current(HAULER_PAY, *PAY_ITEM_COLUMNS),
     )
 
 
 def approx_active_fleet(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated distinct deliveries, trucks and haulers, which daily counts do not add up to."""
-    tickets = typed_rows(read_bronze(spark, tables), TICKETS, *marts.DELIVERY_COLUMNS)
+    tickets = Records(spark, tables).typed(TICKETS, *marts.DELIVERY_COLUMNS)
     return fleet.active_fleet_estimates(tickets)
 
 
 def hauler_fleet_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Groups of haulers that share trucks, so that no truck is counted twice."""
-    bronze = read_bronze(spark, tables)
-    return fleet.fleet_groups(current_rows(bronze, TICKETS, "hauler_id", "truck_id"))
+    records = Records(spark, tables)
+    return fleet.fleet_groups(records.current(TICKETS, "hauler_id", "truck_id"))
 
 
 def gps_trip_distance(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -48,5 +47,5 @@ def delivery_sites(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _positions(spark: SparkSession, tables: Tables, column: str) -> DataFrame:
-    bronze = read_bronze(spark, tables)
-    return current_rows(bronze, DISPATCH_EVENTS, "ticket_id", "latitude", "longitude", column)
+    records = Records(spark, tables)
+    return records.current(DISPATCH_EVENTS, "ticket_id", "latitude", "longitude", column)

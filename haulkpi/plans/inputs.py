@@ -1,18 +1,12 @@
-"""What the queries share: their default dates, their inputs and a scratch warehouse."""
+"""What the queries share: their default dates and a scratch warehouse."""
 
-from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from haulkpi.catalog import MARTS, Mart
 from haulkpi.config import Settings
-from haulkpi.entities import HAULER_PAY, INVOICES, TICKETS
 from haulkpi.jobs.sync import Source, recorded_source
-from haulkpi.operators import marts
-from haulkpi.operators.receivables import INVOICE_COLUMNS
-from haulkpi.operators.silver import typed_rows
-from haulkpi.scratch import materialize, scratch_folder
+from haulkpi.scratch import scratch_folder
 from haulkpi.sources.tables import Tables, read_feeds, read_table
 from haulkpi.sources.warehouse import Warehouse
 
@@ -26,28 +20,6 @@ BACKFILL_START = datetime(2024, 3, 4, tzinfo=UTC)
 BACKFILL_END = datetime(2024, 3, 11, tzinfo=UTC)
 
 
-def read_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The raw log."""
-    return read_table(spark, tables, "bronze_events")
-
-
-def compute_yard_means(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Just the two means of the plant mart that trends and alerts look at, from the raw log."""
-    bronze = read_bronze(spark, tables)
-    return marts.yard_means(typed_rows(bronze, TICKETS, *marts.YARD_MEAN_COLUMNS))
-
-
-def compute_marts(
-    spark: SparkSession, tables: Tables, as_of: date, wanted: Iterable[Mart] = MARTS
-) -> dict[Mart, DataFrame]:
-    """Several marts straight from the raw log. The tickets, which most share, are parsed once."""
-    bronze = read_bronze(spark, tables)
-    tickets = materialize(typed_rows(bronze, TICKETS, *marts.YARD_COLUMNS, *marts.DELIVERY_COLUMNS))
-    pay = typed_rows(bronze, HAULER_PAY, *marts.PAY_COLUMNS)
-    invoices = typed_rows(bronze, INVOICES, *INVOICE_COLUMNS)
-    return {mart: marts.build_mart(mart, tickets, pay, invoices, as_of) for mart in wanted}
-
-
 def scratch_warehouse(spark: SparkSession, tables: Tables | None = None) -> Warehouse:
     """A new warehouse in scratch storage that starts from the given tables, or empty."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), tables)

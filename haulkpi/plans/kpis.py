@@ -4,34 +4,33 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulkpi.catalog import BILLING, DISPATCH, HAULERS, PLANT_OPS
 from haulkpi.entities import HAULER_PAY, INVOICES, TICKETS
 from haulkpi.operators import marts, receivables
-from haulkpi.operators.silver import typed_rows
-from haulkpi.plans.inputs import AS_OF, read_bronze
+from haulkpi.plans.inputs import AS_OF
 from haulkpi.scratch import materialize
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables
 
 
 def gold_plant_ops_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Throughput, waiting times and load accuracy per day and yard."""
-    return marts.plant_ops_daily(_tickets(spark, tables, marts.YARD_COLUMNS))
+    return Records(spark, tables).mart(PLANT_OPS)
 
 
 def gold_dispatch_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Delivery time, on-time rate and active fleet per day and yard."""
-    return marts.dispatch_daily(_tickets(spark, tables, marts.DELIVERY_COLUMNS))
+    return Records(spark, tables).mart(DISPATCH)
 
 
 def gold_billing_ar_daily(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Open receivables by aging bucket on one date."""
-    invoices = typed_rows(read_bronze(spark, tables), INVOICES, *receivables.INVOICE_COLUMNS)
-    return receivables.billing_ar_daily(invoices, as_of)
+    return Records(spark, tables).mart(BILLING, as_of)
 
 
 def gold_hauler_productivity_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Loads, trucks, minutes and pay accuracy per day and hauler."""
-    tickets = _tickets(spark, tables, marts.HAULER_COLUMNS)
-    return marts.hauler_productivity_daily(tickets, _pay(spark, tables))
+    return Records(spark, tables).mart(HAULERS)
 
 
 def ticket_yard_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -54,8 +53,8 @@ def ticket_delivery_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def invoice_aging(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The rows behind the billing mart: each open one's days overdue and bucket."""
-    bronze = read_bronze(spark, tables)
-    invoices = typed_rows(bronze, INVOICES, "invoice_id", *receivables.INVOICE_COLUMNS)
+    records = Records(spark, tables)
+    invoices = records.typed(INVOICES, "invoice_id", *receivables.INVOICE_COLUMNS)
     return receivables.invoice_aging(invoices, as_of).select(
         "as_of_date", "invoice_id", "customer_id", "open_balance", "days_overdue", "aging_bucket"
     )
@@ -70,7 +69,7 @@ def hauler_activity(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def lane_hours(spark: SparkSession, tables: Tables) -> DataFrame:
     """Active hours and ticket rows of each scale lane per day."""
-    return marts.lane_hours(_tickets(spark, tables, marts.YARD_COLUMNS))
+    return marts.lane_hours(_tickets(spark, tables, marts.LANE_COLUMNS))
 
 
 def lane_throughput(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -85,7 +84,7 @@ def hauler_pay_daily(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def ticket_lane_join(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each ticket row with the lane hours that it adds to the plant mart's total."""
-    tickets = materialize(_tickets(spark, tables, marts.YARD_COLUMNS))
+    tickets = materialize(_tickets(spark, tables, ("ticket_id", *marts.LANE_COLUMNS)))
     return marts.with_lane_hours(tickets).select(
         "ticket_id", *marts.LANE_DAY, "active_hours", "lane_tickets"
     )
@@ -100,8 +99,8 @@ def hauler_pay_join(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _tickets(spark: SparkSession, tables: Tables, columns: tuple[str, ...]) -> DataFrame:
-    return typed_rows(read_bronze(spark, tables), TICKETS, *columns)
+    return Records(spark, tables).typed(TICKETS, *columns)
 
 
 def _pay(spark: SparkSession, tables: Tables) -> DataFrame:
-    return typed_rows(read_bronze(spark, tables), HAULER_PAY, *marts.PAY_COLUMNS)
+    return Records(spark, tables).typed(HAULER_PAY, *marts.PAY_COLUMNS)

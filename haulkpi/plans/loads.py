@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from haulkpi.entities import CUSTOMERS, DISPATCH_EVENTS, HAULER_PAY, ORDERS, TICKETS
 from haulkpi.operators import enrichment, marts, orders
 from haulkpi.operators.customers import ATTRIBUTES
-from haulkpi.operators.silver import current_rows, known_ids, typed_rows
-from haulkpi.plans.inputs import read_bronze
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables, read_table
 
 
 def standardize_units(spark: SparkSession, tables: Tables) -> DataFrame:
     """The weights of every ticket row in tons, with a flag where no factor is known."""
-    bronze = read_bronze(spark, tables)
-    tickets = typed_rows(bronze, TICKETS, "ticket_id", *enrichment.UNIT_COLUMNS)
+    records = Records(spark, tables)
+    tickets = records.typed(TICKETS, "ticket_id", *enrichment.UNIT_COLUMNS)
     return enrichment.with_tons(tickets, read_table(spark, tables, "unit_factors")).select(
         "ticket_id",
         "product_id",
@@ -27,58 +26,58 @@ def standardize_units(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def tickets_enriched(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every ticket row with its current order's job and phase and its current customer."""
-    bronze = read_bronze(spark, tables)
+    records = Records(spark, tables)
     own = ("ticket_id", "updated_at", "order_id", "customer_id", "net_weight")
     return enrichment.with_order_and_customer(
-        typed_rows(bronze, TICKETS, *own),
-        current_rows(bronze, ORDERS, "job_id", "phase_id"),
-        current_rows(bronze, CUSTOMERS, *ATTRIBUTES),
+        records.typed(TICKETS, *own),
+        records.current(ORDERS, "job_id", "phase_id"),
+        records.current(CUSTOMERS, *ATTRIBUTES),
     ).select(*own, "job_id", "phase_id", *ATTRIBUTES)
 
 
 def dispatch_enriched(spark: SparkSession, tables: Tables) -> DataFrame:
     """Current tickets with missing dispatch times filled from events, and judged again."""
-    bronze = read_bronze(spark, tables)
-    tickets = current_rows(bronze, TICKETS, "dispatch_assigned_ts", "pod_ts")
-    events = current_rows(bronze, DISPATCH_EVENTS, *enrichment.MILESTONE_COLUMNS)
+    records = Records(spark, tables)
+    tickets = records.current(TICKETS, "dispatch_assigned_ts", "pod_ts")
+    events = records.current(DISPATCH_EVENTS, *enrichment.MILESTONE_COLUMNS)
     return enrichment.with_dispatch_times(tickets, enrichment.milestones(events))
 
 
 def pay_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Pay matched to work by ticket: unpaid loads, orphan pay and pay to the wrong hauler."""
-    bronze = read_bronze(spark, tables)
+    records = Records(spark, tables)
     return enrichment.pay_reconciliation(
-        current_rows(bronze, TICKETS, "hauler_id"),
-        current_rows(bronze, HAULER_PAY, *enrichment.PAY_ITEM_COLUMNS),
+        records.current(TICKETS, "hauler_id"),
+        records.current(HAULER_PAY, *enrichment.PAY_ITEM_COLUMNS),
     )
 
 
 def order_fulfilment(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each order's loads weighed and delivered, and how late its work began."""
-    bronze = read_bronze(spark, tables)
+    records = Records(spark, tables)
     return orders.order_fulfilment(
-        current_rows(bronze, ORDERS, "job_id", "status", "scheduled_date"),
-        current_rows(bronze, TICKETS, "order_id", "truck_id", "ticket_ts", "pod_ts"),
+        records.current(ORDERS, "job_id", "status", "scheduled_date"),
+        records.current(TICKETS, "order_id", "truck_id", "ticket_ts", "pod_ts"),
     )
 
 
 def job_phase_demand(spark: SparkSession, tables: Tables) -> DataFrame:
     """The tons shipped to each job and phase, by week and up to that week."""
-    bronze = read_bronze(spark, tables)
+    records = Records(spark, tables)
     return orders.job_phase_demand(
-        current_rows(bronze, TICKETS, "order_id", *enrichment.UNIT_COLUMNS, *marts.YARD_TIMES),
-        current_rows(bronze, ORDERS, "job_id", "phase_id"),
+        records.current(TICKETS, "order_id", *enrichment.UNIT_COLUMNS, *marts.YARD_TIMES),
+        records.current(ORDERS, "job_id", "phase_id"),
         read_table(spark, tables, "unit_factors"),
     )
 
 
 def load_funnel(spark: SparkSession, tables: Tables) -> DataFrame:
     """Where loads drop out between order, dispatch, scale, delivery and pay."""
-    bronze = read_bronze(spark, tables)
+    records = Records(spark, tables)
     columns = ("order_id", "location_id", "net_weight", *marts.YARD_TIMES, *marts.DELIVERY_TIMES)
     return orders.load_funnel(
-        current_rows(bronze, TICKETS, *columns),
-        known_ids(bronze, ORDERS),
-        current_rows(bronze, DISPATCH_EVENTS, *enrichment.MILESTONE_COLUMNS),
-        current_rows(bronze, HAULER_PAY, *enrichment.PAY_ITEM_COLUMNS),
+        records.current(TICKETS, *columns),
+        records.ids(ORDERS),
+        records.current(DISPATCH_EVENTS, *enrichment.MILESTONE_COLUMNS),
+        records.current(HAULER_PAY, *enrichment.PAY_ITEM_COLUMNS),
     )

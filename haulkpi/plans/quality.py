@@ -2,48 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkpi.entities import TICKETS
+from haulkpi.entities import ENTITIES, TICKETS
 from haulkpi.operators import marts, quality
-from haulkpi.operators.silver import typed_rows, versions
 from haulkpi.plans.extraction import page_records
-from haulkpi.plans.inputs import read_bronze
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables, read_table
 
 
 def bronze_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Row counts and covered times per feed in the raw log."""
     feeds = read_table(spark, tables, "entity_feeds")
-    return quality.bronze_audit(read_bronze(spark, tables), feeds)
+    return quality.bronze_audit(Records(spark, tables).raw, feeds)
 
 
 def sync_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The time ranges for which a feed landed nothing: candidates for a backfill."""
-    return quality.sync_gaps(read_bronze(spark, tables))
+    return quality.sync_gaps(Records(spark, tables).raw)
 
 
 def missed_records(spark: SparkSession, tables: Tables) -> DataFrame:
     """The record versions that the API has behind a checkpoint and the raw log lacks."""
     served, checkpoints = page_records(spark, tables), read_table(spark, tables, "sync_state")
-    return quality.missed_records(served, read_bronze(spark, tables), checkpoints)
+    return quality.missed_records(served, Records(spark, tables).raw, checkpoints)
 
 
 def field_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each modelled field, which path supplied it and how often it was unreadable."""
-    return quality.field_coverage(read_bronze(spark, tables))
+    return quality.field_coverage(Records(spark, tables).raw)
 
 
 def orphan_references(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ids of orders, customers and tickets that records point at in vain."""
-    return quality.orphan_references(read_bronze(spark, tables))
+    records = Records(spark, tables)
+    referrers = {
+        entity: records.current(entity, *(target.key for target in links.values()))
+        for entity, links in quality.LINKS.items()
+    }
+    others = {entity: records.ids(entity) for entity in ENTITIES if entity not in referrers}
+    return quality.orphan_references(referrers | others)
 
 
 def ticket_quality(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per yard, the missing times and weights that keep ticket rows out of the KPIs."""
     columns = ("location_id", *quality.REQUIRED_COLUMNS.values())
-    return quality.ticket_quality(typed_rows(read_bronze(spark, tables), TICKETS, *columns))
+    return quality.ticket_quality(Records(spark, tables).typed(TICKETS, *columns))
 
 
 def repeat_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far repeats and superseded versions move each yard day's figures."""
-    bronze = read_bronze(spark, tables)
-    return quality.repeat_impact(versions(bronze, TICKETS, *marts.YARD_MEAN_COLUMNS))
+    records = Records(spark, tables)
+    return quality.repeat_impact(records.versions(TICKETS, *marts.YARD_MEAN_COLUMNS))

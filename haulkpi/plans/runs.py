@@ -16,6 +16,7 @@ from haulkpi.operators.dashboards import long_form
 from haulkpi.operators.relational import union_all
 from haulkpi.plans import inputs, kpis
 from haulkpi.session import run_together
+from haulkpi.sources.records import Records
 from haulkpi.sources.reports import read_report
 from haulkpi.sources.tables import Tables
 
@@ -48,7 +49,7 @@ def csv_export(
 ) -> DataFrame:
     """Export the four marts as CSV; return every figure as it reads back from the reports."""
     warehouse = inputs.scratch_warehouse(spark)
-    marts = inputs.compute_marts(spark, tables, as_utc(run_at).date())
+    marts = Records(spark, tables).marts(as_utc(run_at).date())
     run_together(spark, lambda mart: warehouse.table(mart.name).replace(marts[mart]), marts)
     folders = export_reports(warehouse, f"{warehouse.root}/output", run_at, shared_dir)
     reports = {mart: read_report(spark, mart, folder) for mart, folder in folders.items()}

@@ -12,7 +12,8 @@ from haulkpi.entities import DISPATCH_EVENTS, ENTITIES, INVOICES, TICKETS, Entit
 from haulkpi.operators.dashboards import long_form
 from haulkpi.operators.silver import record_id
 from haulkpi.operators.windows import split_by_time
-from haulkpi.plans.inputs import REPORT_TIME, read_bronze, scratch_warehouse
+from haulkpi.plans.inputs import REPORT_TIME, scratch_warehouse
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables, read_feeds, read_table
 from haulkpi.sources.warehouse import Warehouse
 from haulkpi.streaming.deliveries import read_deliveries, start_delivery_tracking
@@ -74,6 +75,6 @@ def _replay_raw_log(
 ) -> Warehouse:
     """Play the rows of the entities that a job reads into a new, empty warehouse."""
     warehouse = scratch_warehouse(spark)
-    rows = read_bronze(spark, tables).where(F.col("entity").isin([e.name for e in entities]))
+    rows = Records(spark, tables).raw.where(F.col("entity").isin([e.name for e in entities]))
     replay("bronze_events", split_by_time(rows, "pulled_at", RAW_LOG_STOPS), warehouse, start_job)
     return warehouse

@@ -6,10 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.entities import CUSTOMERS, DISPATCH_EVENTS, HAULER_PAY, INVOICES, ORDERS, TICKETS
-from haulkpi.jobs.upsert import current_table, merge_batch
-from haulkpi.operators.silver import typed_rows
+from haulkpi.jobs.upsert import merge_batch
 from haulkpi.operators.windows import split_by_time
-from haulkpi.plans.inputs import read_bronze, scratch_warehouse
+from haulkpi.plans.inputs import scratch_warehouse
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables
 
 BATCH_CUTS = (datetime(2024, 4, 1, tzinfo=UTC), datetime(2024, 6, 1, tzinfo=UTC))
@@ -17,32 +17,32 @@ BATCH_CUTS = (datetime(2024, 4, 1, tzinfo=UTC), datetime(2024, 6, 1, tzinfo=UTC)
 
 def silver_tickets(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of a scale ticket: ids, weights and five lifecycle times."""
-    return typed_rows(read_bronze(spark, tables), TICKETS)
+    return Records(spark, tables).typed(TICKETS)
 
 
 def silver_orders(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of an order: job, phase, customer, status and scheduled date."""
-    return typed_rows(read_bronze(spark, tables), ORDERS)
+    return Records(spark, tables).typed(ORDERS)
 
 
 def silver_dispatch_events(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of a dispatch milestone or GPS position."""
-    return typed_rows(read_bronze(spark, tables), DISPATCH_EVENTS)
+    return Records(spark, tables).typed(DISPATCH_EVENTS)
 
 
 def silver_customers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of a customer, with defaults for segment and region."""
-    return typed_rows(read_bronze(spark, tables), CUSTOMERS)
+    return Records(spark, tables).typed(CUSTOMERS)
 
 
 def silver_invoices(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of an invoice: dates, amount and open balance."""
-    return typed_rows(read_bronze(spark, tables), INVOICES)
+    return Records(spark, tables).typed(INVOICES)
 
 
 def silver_hauler_pay(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every pulled version of a pay item: expected and paid amount."""
-    return typed_rows(read_bronze(spark, tables), HAULER_PAY)
+    return Records(spark, tables).typed(HAULER_PAY)
 
 
 def tickets_upsert(
@@ -50,6 +50,6 @@ def tickets_upsert(
 ) -> DataFrame:
     """Merge the log into a stored table of current tickets, in batches by pull time."""
     warehouse = scratch_warehouse(spark)
-    for number, batch in enumerate(split_by_time(read_bronze(spark, tables), "pulled_at", cuts)):
+    for number, batch in enumerate(split_by_time(Records(spark, tables).raw, "pulled_at", cuts)):
         merge_batch(warehouse, TICKETS, batch, f"batch-{number}")
-    return current_table(warehouse, TICKETS).read().select(*TICKETS.columns)
+    return warehouse.read(TICKETS.current_table).select(*TICKETS.columns)

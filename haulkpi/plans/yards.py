@@ -5,38 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from haulkpi.config import Thresholds
 from haulkpi.entities import CUSTOMERS, TICKETS
 from haulkpi.operators import marts, yards
-from haulkpi.operators.silver import current_rows, typed_rows
-from haulkpi.plans.inputs import compute_yard_means, read_bronze
+from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables
 
 
 def plant_kpi_subtotals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Plant KPIs by yard, product and customer segment, with all subtotals and the total."""
-    bronze = read_bronze(spark, tables)
-    tickets = typed_rows(bronze, TICKETS, *marts.YARD_COLUMNS, "product_id", "customer_id")
-    return yards.kpi_subtotals(tickets, current_rows(bronze, CUSTOMERS, "customer_segment"))
+    records = Records(spark, tables)
+    columns = ("ticket_id", "product_id", "customer_id", *marts.YARD_MEAN_COLUMNS)
+    tickets = records.typed(TICKETS, *columns)
+    return yards.kpi_subtotals(tickets, records.current(CUSTOMERS, "customer_segment"))
 
 
 def rolling_yard_kpis(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each yard's tickets, trucks and mean time in yard over seven days."""
-    tickets = typed_rows(read_bronze(spark, tables), TICKETS, *marts.YARD_COLUMNS, "truck_id")
-    return yards.rolling_kpis(tickets)
+    columns = ("ticket_id", "truck_id", "location_id", *marts.YARD_TIMES)
+    return yards.rolling_kpis(Records(spark, tables).typed(TICKETS, *columns))
 
 
 def congestion_streaks(
     spark: SparkSession, tables: Tables, threshold_minutes: float = Thresholds.yard_minutes
 ) -> DataFrame:
     """Episodes of congested days, to tell a lasting problem from a single bad day."""
-    return yards.congestion_streaks(compute_yard_means(spark, tables), threshold_minutes)
+    return yards.congestion_streaks(Records(spark, tables).yard_means(), threshold_minutes)
 
 
 def yard_occupancy(spark: SparkSession, tables: Tables) -> DataFrame:
     """The most trucks that were in each yard at once on each day, and when."""
     columns = ("location_id", "check_in_ts", "loaded_ts")
-    return yards.occupancy(current_rows(read_bronze(spark, tables), TICKETS, *columns))
+    return yards.occupancy(Records(spark, tables).current(TICKETS, *columns))
 
 
 def approx_duration_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The median and tail of each yard's waiting and delivery times."""
     columns = ("location_id", *marts.YARD_TIMES, *marts.DELIVERY_TIMES)
-    return yards.duration_percentiles(typed_rows(read_bronze(spark, tables), TICKETS, *columns))
+    return yards.duration_percentiles(Records(spark, tables).typed(TICKETS, *columns))

@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# What a session that was started elsewhere, as in a notebook, gets too unless it sets them itself.
+RUNTIME_SETTINGS = {
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON takes about a second to parse, so small files are worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 SESSION_SETTINGS = {
+    **RUNTIME_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression makes plans slow to build.
@@ -32,12 +39,20 @@ def session_builder(app_name: str = "haulkpi") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session leaves unset."""
+def apply_defaults(
+    spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_SETTINGS
+) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
+    return unset
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """``apply_defaults`` for the length of the block."""
+    unset = apply_defaults(spark, defaults)
     try:
         yield
     finally:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haulkpi.catalog import FETCH
 from haulkpi.config import Feed, Paging
+from haulkpi.functions.numbers import or_zero
 from haulkpi.operators.relational import fence, lookup
 from haulkpi.operators.responses import OK, unpack_records, validate_pages
 from haulkpi.scratch import materialize
@@ -18,6 +19,9 @@ from haulkpi.scratch import materialize
 # The headers of a fetch are gathered in one row only if it has at most this many responses.
 MAX_GATHERED_RESPONSES = 5000
 
+# The pages to be read are broadcast, two numbers each, only if they are at most this many.
+MAX_BROADCAST_PAGES = 1_000_000
+
 _FIRST_PAGE = ""
 
 
@@ -33,28 +37,38 @@ def follow_cursors(
     never answered, ``exhausted`` when all its tries failed, or ``page_limit``, which is also how
     a cursor loop ends. A fetch that fails has no records and no ``pages``.
     """
-    links = _links(validate_pages(responses, feeds), paging.attempts)
+    pages = validate_pages(responses, feeds)
     crowded = responses.groupBy(FETCH).count().where(F.col("count") > max_gathered).drop("count")
     if crowded.isEmpty():
+        links = _links(pages.drop("body").repartition(*FETCH), paging.attempts)
         return _judge(_walk(links, paging.max_pages), paging.max_pages)
-    links, crowded = materialize(links), materialize(crowded)
+    links, crowded = materialize(_links(pages, paging.attempts)), materialize(crowded)
     walked = _walk(links.join(crowded, FETCH, "left_anti"), paging.max_pages)
     leapt = _leap(links.join(crowded, FETCH, "left_semi"), crowded, paging.max_pages)
     return _judge(walked.unionByName(leapt), paging.max_pages)
 
 
-def fetched_records(responses: DataFrame, fetches: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def fetched_records(
+    responses: DataFrame,
+    fetches: DataFrame,
+    feeds: Sequence[Feed],
+    max_broadcast_pages: int = MAX_BROADCAST_PAGES,
+) -> DataFrame:
     """The records of the pages in ``fetches``, with ``record_no`` counting through each fetch.
 
-    Bodies meet their pages by request id, so a large fetch is spread over all tasks.
+    The pages are counted first, so ``fetches`` should be stored. If they are few enough, the bodies
+    stay where they are. Otherwise they are shuffled by request id, which spreads a large fetch over
+    all tasks.
     """
     in_chain_order = Window.partitionBy(FETCH).orderBy("page_no")
     records_so_far = F.sum("page.record_count").over(in_chain_order)
     pages_read = fetches.select(*FETCH, F.posexplode("pages").alias("page_no", "page")).select(
         "page.request_id", (records_so_far - F.col("page.record_count")).alias("records_before")
     )
+    (page_count,) = fetches.select(or_zero(F.sum(F.size("pages")))).first()
     # Hashing the narrow side of each partition spares sorting the bodies.
-    bodies = responses.join(pages_read.hint("shuffle_hash"), "request_id")
+    strategy = "broadcast" if page_count <= max_broadcast_pages else "shuffle_hash"
+    bodies = responses.join(pages_read.hint(strategy), "request_id")
     return (
         unpack_records(bodies, feeds)
         .withColumn("record_no", F.col("records_before") + F.col("record_no"))

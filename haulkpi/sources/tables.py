@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.catalog import SCHEMAS
 from haulkpi.config import ConfigError, Feed
+from haulkpi.session import apply_defaults
 
 MAX_FEEDS = 1000
 
@@ -23,6 +24,7 @@ Tables = str | PathLike | TableStore
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """A table with its declared schema."""
     if isinstance(tables, str | PathLike):
+        apply_defaults(spark)
         return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
     return tables.read(name)
 

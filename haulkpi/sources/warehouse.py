@@ -15,19 +15,21 @@ from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi import files
 from haulkpi.catalog import INPUT_TABLES, MARTS, MODEL_TABLES, SCHEMAS, Mart
 from haulkpi.config import Settings
-from haulkpi.operators.relational import no_rows
+from haulkpi.operators.relational import no_rows, union_all
+from haulkpi.session import apply_defaults
+from haulkpi.sources.partitions import OTHER, PARTITIONED_BY
 from haulkpi.sources.tables import Tables, read_table
 
 # How many writes a table that is appended to all day may consist of.
 MAX_WRITES = 100
 
-_PARTITIONED_BY = {"bronze_events": "entity"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WRITE_NAME = re.compile(r"write=(\d+)-(append|replace)-([\w.-]+)")
 
 
@@ -54,8 +56,8 @@ class Table:
     """One stored table. The DataFrames it returns stay valid whatever is written later.
 
     ``base`` gives the rows that it starts with. With ``partition_by``, a write has one folder
-    ``part=VALUE`` per value of that column. The files keep the column, so that a stream can read
-    them without regard to the folders.
+    ``part=VALUE`` per value of that column or expression. The files keep all columns, so that a
+    stream can read them without regard to the folders.
     """
 
     def __init__(
@@ -64,7 +66,7 @@ class Table:
         folder: str,
         schema: str,
         base: Callable[[], DataFrame] | None = None,
-        partition_by: str | None = None,
+        partition_by: str | Callable[[], Column] | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -89,9 +91,9 @@ class Table:
         """Whether a write with this label has completed."""
         return bool(self._labelled(label))
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._read(self._live_writes())
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """All rows, or those in some parts of a partitioned table."""
+        return self._read(self._live_writes(), parts)
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows written under one label."""
@@ -103,6 +105,10 @@ class Table:
         labels = [write.label for write in writes]
         return self._read(writes[labels.index(label) + 1 :]) if label in labels else None
 
+    def read_new_to(self, derived: "Table") -> DataFrame | None:
+        """The rows that a table which carries this one's labels lacks; None if it may lack any."""
+        return self.read_since(derived.last_label()) if derived.is_written() else None
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a write with this label has completed before."""
         if label is None or not self.has(label):
@@ -154,34 +160,41 @@ class Table:
     def _live_writes(self) -> list[_Write]:
         return sorted(self._newest_first())
 
-    def _read(self, writes: list[_Write]) -> DataFrame:
-        rows = self._scan([self._path(write) for write in writes if write != _INITIAL])
-        return self._base().unionByName(rows) if self._base and _INITIAL in writes else rows
+    def _read(self, writes: list[_Write], parts: list[str] | None = None) -> DataFrame:
+        paths = [self._path(write) for write in writes if write != _INITIAL]
+        pieces = [self._base()] if self._base and _INITIAL in writes else []
+        if paths:
+            pieces.append(self._scan(paths, parts))
+        return union_all(pieces) if pieces else no_rows(self.spark, self.schema)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.schema)
+    def _scan(self, paths: list[str], parts: list[str] | None) -> DataFrame:
         if not self._partition_by:
             return self.spark.read.schema(self.schema).parquet(*paths)
         rows = self.spark.read.load(
             paths, "parquet", f"{self.schema}, part string", basePath=self.folder
         )
-        # Taken from the folder name, the column prunes folders. There an empty text reads as null.
-        value = F.coalesce("part", F.lit(""))
-        return rows.withColumn(self._partition_by, value).select(self.columns)
+        if parts is not None:
+            rows = rows.where(F.col("part").isin(parts))
+        if isinstance(self._partition_by, str):
+            # Taken from the folder name, the column prunes folders. There an empty text is null.
+            rows = rows.withColumn(self._partition_by, F.coalesce("part", F.lit("")))
+        return rows.select(self.columns)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         number = max(self._started_writes(), default=_INITIAL).number + 1
         write = _Write(number, mode, label)
         if not _WRITE_NAME.fullmatch(write.name):
             raise ValueError(f"a label takes only letters, digits and '_.-', not {label!r}")
-        parts = {"part": F.col(self._partition_by)} if self._partition_by else {}
-        (
-            rows.select(*self.columns, *(value.alias(name) for name, value in parts.items()))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*parts)
-            .parquet(self._path(write))
-        )
+        path, by, rows = self._path(write), self._partition_by, rows.select(self.columns)
+        if not by:
+            rows.write.option(_MARK_SUCCESS, True).parquet(path)
+            return
+        parted = rows.withColumn("part", F.col(by) if isinstance(by, str) else by())
+        parted.write.option(_MARK_SUCCESS, True).partitionBy("part").parquet(path)
+        # Without rows, a partitioned write leaves no file that tells other readers the schema.
+        names = files.child_names(self.spark, path)
+        if mode == "replace" and not any(name.startswith("part=") for name in names):
+            no_rows(self.spark, self.schema).write.parquet(f"{path}/part={OTHER}")
 
 
 class Warehouse:
@@ -192,6 +205,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Tables | None = None) -> None:
+        apply_defaults(spark)
         self.spark = spark
         self.root = root
         self._base = base
@@ -209,13 +223,18 @@ class Warehouse:
             f"{self.root}/{name}",
             schema or SCHEMAS[name],
             partial(read_table, self.spark, self._base, name) if inherited else None,
-            _PARTITIONED_BY.get(name),
+            PARTITIONED_BY.get(name),
         )
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table of the catalog."""
         return self.table(name).read()
 
+    def is_up_to_date(self, name: str) -> bool:
+        """Whether a table that a batch job derives from the raw log includes all of that."""
+        table = self.table(name)
+        return table.is_written() and table.last_label() == self.table("bronze_events").last_label()
+
     def read_marts(self) -> dict[Mart, DataFrame]:
         """The four stored marts."""
         return {mart: self.read(mart.name) for mart in MARTS}

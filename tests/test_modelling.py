@@ -1,11 +1,12 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from haulkpi.catalog import BILLING, MODEL_TABLES
+from haulkpi.catalog import BILLING, MODEL_TABLES, PLANT_OPS
 from haulkpi.entities import TICKETS
 from haulkpi.jobs.modelling import append_typed_rows, refresh_models, update_marts, update_models
-from haulkpi.jobs.upsert import current_table, merge_batch, unidentified_table
+from haulkpi.jobs.upsert import merge_batch, update_current
 from haulkpi.operators.relational import MAX_BROADCAST_BYTES
 from haulkpi.plans.sql import statement
 from tests.builders import frame, raw, rows_of, write_tables
@@ -69,7 +70,7 @@ def test_modelling_again_changes_only_the_billing_date(spark, warehouse, tmp_pat
 def test_empty_tables_are_stored_with_their_schema(spark, warehouse):
     refresh_models(warehouse, AS_OF)
     for table in map(warehouse.table, MODEL_TABLES):
-        stored = spark.read.parquet(table.folder).drop("write")
+        stored = spark.read.parquet(table.folder, recursiveFileLookup=True)
         assert (stored.dtypes, stored.count()) == (table.read().dtypes, 0)
 
 
@@ -81,7 +82,44 @@ def test_merging_batches_in_any_order_or_twice_gives_the_current_rows(
         batch = frame(spark, "bronze_events", HISTORY[part::3])
         merge_batch(warehouse, TICKETS, batch, f"part-{part}", max_broadcast_bytes)
     write_tables(tmp_path, bronze_events=HISTORY)
-    current = current_table(warehouse, TICKETS).read().select(*TICKETS.columns)
+    current = warehouse.read(TICKETS.current_table).select(*TICKETS.columns)
     assert_same_rows(current, run_sql(statement("tickets_upsert"), tmp_path))
     without_id = run_sql(statement("silver_tickets"), tmp_path)["ticket_id"].null_count
-    assert unidentified_table(warehouse, TICKETS).read().count() == without_id > 0
+    assert warehouse.read(TICKETS.unidentified_table).count() == without_id > 0
+
+
+def test_current_rows_follow_the_log_even_if_a_merge_stopped_halfway(spark, warehouse):
+    def land(*records):
+        rows = frame(spark, "bronze_events", [raw("tickets", record) for record in records])
+        warehouse.table("bronze_events").append(rows)
+        update_current(warehouse, TICKETS)
+
+    current = warehouse.table(TICKETS.current_table)
+    land({"id": "a", "status": "OPEN"}, {"status": "no id"})
+    land({"id": "a", "status": "VOID"}, {"id": "b"}, {})
+    Path(current.folder, f"write=000002-replace-{current.last_label()}", "_SUCCESS").unlink()
+    land({"id": "c"})
+    land({"id": "a", "status": "CLOSED"}, {"id": "d"})
+    update_current(warehouse, TICKETS)
+
+    statuses = dict(rows_of(current.read(), "ticket_id", "status"))
+    assert statuses == {"a": "VOID", "b": "UNKNOWN", "c": "UNKNOWN", "d": "UNKNOWN"}
+    assert warehouse.read(TICKETS.unidentified_table).count() == 2
+    assert len(list(Path(current.folder).iterdir())) == 4
+
+
+def test_an_update_does_not_open_the_months_that_it_does_not_touch(spark, warehouse):
+    def land(*days):
+        tickets = [raw("tickets", {"id": day, "ticketTimestamp": f"2024-{day}"}) for day in days]
+        warehouse.table("bronze_events").append(frame(spark, "bronze_events", tickets))
+        update_models(warehouse, AS_OF)
+
+    land("01-05", "02-05")
+    # January's file is deliberately corrupted for the test: reading it would fail.
+    (january,) = Path(warehouse.table(TICKETS.table).folder).glob("*/part=2024-01-01/*.parquet")
+    january.write_bytes(b"unreadable")
+    land("02-05T10:00:00")
+    assert rows_of(warehouse.read(PLANT_OPS.name), "service_date", "tickets_count") == [
+        (date(2024, 1, 5), 1),
+        (date(2024, 2, 5), 2),
+    ]

@@ -125,5 +125,5 @@ def test_records_are_numbered_in_chain_order(spark, max_gathered):
         ],
     )
     fetches = follow_cursors(responses, FEEDS, LIMITS, max_gathered)
-    records = fetched_records(responses, fetches, FEEDS)
+    records = fetched_records(responses, fetches, FEEDS, max_broadcast_pages=max_gathered)
     assert rows_of(records, "record_no", "record_id") == list(enumerate("abca", start=1))
