@@ -25,6 +25,11 @@ class Entity:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def api_type(self) -> str:
+        """What the API's schema calls one such record, such as ``DispatchEvent``."""
+        return self.name.removesuffix("s").title().replace("_", "")
+
     @property
     def table(self) -> str:
         return f"silver_{self.name}"

@@ -44,16 +44,18 @@ def parse_texts(text: Column | str, paths: Iterable[str]) -> Column:
     return F.from_json(text, _struct_type(paths, "string"), STRICT_JSON)
 
 
-def element_jsons(text: Column, path: str) -> Column:
-    """The compact JSON of each element of the array at a dotted path of a well-formed text.
+def parse_array(text: Column | str, path: str, element_type: str) -> Column:
+    """The array at a dotted path of a JSON text."""
+    schema = _struct_type([path], f"array<{element_type}>")
+    return member(F.from_json(text, schema, STRICT_JSON), path)
 
-    Objects are copied as they are, which keeps the order of their keys. A string would lose its
-    quotes that way, so the rare text that may list one is read once more, as variants.
-    """
 
-    def read(element_type: str) -> Column:
-        schema = _struct_type([path], f"array<{element_type}>")
-        return member(F.from_json(text, schema, STRICT_JSON), path)
+def element_jsons(text: Column, strings: Column, variants: Column) -> Column:
+    """The compact JSON of each element of an array in a text, from ``parse_array`` as both types.
+
+    As strings, objects are copied cheaply and keep the order of their keys, but a JSON string loses
+    its quotes. So the variants are read too, though only for the rare text that may list one.
+    """
 
     def quoted(value: Column, copy: Column) -> Column:
         return F.when(is_object(value), copy).otherwise(F.to_json(value))
@@ -62,10 +64,10 @@ def element_jsons(text: Column, path: str) -> Column:
         in_doubt = F.exists(copies, lambda copy: ~copy.startswith("{"))
         for opening in _STRING_LIKE_AN_OBJECT:
             in_doubt |= text.contains(opening)
-        elements = F.when(in_doubt, F.zip_with(read("variant"), copies, quoted)).otherwise(copies)
+        elements = F.when(in_doubt, F.zip_with(variants, copies, quoted)).otherwise(copies)
         return F.transform(elements, lambda element: F.coalesce(element, F.lit("null")))
 
-    return _once(read("string"), restore)
+    return _once(strings, restore)
 
 
 def member(struct: Column, path: str) -> Column:

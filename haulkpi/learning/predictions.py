@@ -13,13 +13,12 @@ from haulkpi.functions.numbers import or_zero
 from haulkpi.functions.times import HOUR, instant, period_number, utc_date
 from haulkpi.learning.hashed import with_estimate, with_probability
 from haulkpi.operators import marts
+from haulkpi.operators.receivables import settlements
 from haulkpi.operators.relational import fence, lookup
-from haulkpi.operators.silver import VERSION_ORDER
 
 DELIVERY_FACTORS = ("location_id", "customer_id", "product_id", "hauler_id")
 DELIVERY_COLUMNS = (*DELIVERY_FACTORS, "order_id", "dispatch_assigned_ts", "pod_ts")
 YARD_COLUMNS = ("location_id", "lane_id", "product_id", "check_in_ts", "loaded_ts")
-INVOICE_TERMS = ("customer_id", "invoice_amount", "invoice_date", "due_date")
 
 # How far back finished loads tell the present pace of a yard, and how fast their weight fades.
 PACE_HOURS = 10
@@ -82,18 +81,7 @@ def late_payment_risk(invoice_versions: DataFrame, cutoff: date, as_of: date) ->
     ``paid_late`` is what happened, and null for invoices that are not past due on ``as_of``.
     """
     due = F.col("due_date")
-    settled_in_time = F.coalesce(utc_date("settled_at") <= due, F.lit(False))
-    examples = (
-        invoice_versions.where(F.isnotnull("invoice_id"))
-        .groupBy("invoice_id")
-        .agg(
-            F.max_by(F.struct(*INVOICE_TERMS), F.struct(*VERSION_ORDER)).alias("current"),
-            F.min(F.when(F.col("open_balance") <= 0, F.col("updated_at"))).alias("settled_at"),
-        )
-        .select("invoice_id", "current.*", "settled_at")
-        .where(due.isNotNull() & (F.col("invoice_amount") > 0))
-        .withColumn("paid_late", F.when(due < as_of, ~settled_in_time))
-    )
+    examples = settlements(invoice_versions, as_of).where(due.isNotNull())
     features = {
         "customer": F.col("customer_id"),
         "size": F.log1p("invoice_amount"),

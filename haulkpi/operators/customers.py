@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.functions.times import utc_month
-from haulkpi.operators.relational import greatest_per_key, union_all
-from haulkpi.operators.running import max_before, min_after, rows_before, with_running
-from haulkpi.operators.silver import VERSION_ORDER
+from haulkpi.operators import silver
+from haulkpi.operators.relational import union_all
+from haulkpi.operators.running import (
+    max_before,
+    min_after,
+    rows_before,
+    with_previous,
+    with_running,
+)
 
 ATTRIBUTES = ("customer_name", "customer_segment", "region")
 
@@ -16,11 +22,10 @@ def customer_history(versions: DataFrame) -> DataFrame:
 
     A period lasts from ``valid_from`` up to ``valid_to``, which is null for the last one.
     """
-    attributes = F.struct(*ATTRIBUTES)
-    previous = max_before(F.struct("updated_at", attributes.alias("attributes")))
+    before = F.struct(*(f"previous.{name}" for name in ATTRIBUTES))
     changes = (
-        with_running(_states(versions), "customer_id", "updated_at", previous=previous)
-        .where(~attributes.eqNullSafe(F.col("previous.attributes")))
+        with_previous(_states(versions), "customer_id", "updated_at", ATTRIBUTES)
+        .where(F.isnull("previous") | (F.struct(*ATTRIBUTES) != before))
         .drop("previous")
     )
     return with_running(
@@ -73,6 +78,4 @@ def segment_loads(tickets: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _states(versions: DataFrame) -> DataFrame:
-    """One row per customer and update time."""
-    keys = ["customer_id", "updated_at"]
-    return greatest_per_key(versions.dropna(subset=keys), keys, VERSION_ORDER, ATTRIBUTES)
+    return silver.states(versions, "customer_id", ATTRIBUTES)

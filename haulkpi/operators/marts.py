@@ -6,6 +6,7 @@ ticket once, pass ``silver.current_rows`` instead of ``silver.typed_rows``.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,12 @@ YARD_COLUMNS = ("ticket_id", "lane_id", *YARD_MEAN_COLUMNS)
 DELIVERY_COLUMNS = ("ticket_id", "location_id", "truck_id", "hauler_id", *DELIVERY_TIMES)
 HAULER_COLUMNS = ("ticket_id", "truck_id", "hauler_id", "dispatch_assigned_ts", *HAULER_TIMES)
 PAY_COLUMNS = ("hauler_id", "expected_amount", "paid_amount", "pay_date")
-TICKET_COLUMNS = {PLANT_OPS: YARD_COLUMNS, DISPATCH: DELIVERY_COLUMNS, HAULERS: HAULER_COLUMNS}
+MART_INPUTS = {
+    PLANT_OPS: {TICKETS: YARD_COLUMNS},
+    DISPATCH: {TICKETS: DELIVERY_COLUMNS},
+    BILLING: {INVOICES: INVOICE_COLUMNS},
+    HAULERS: {TICKETS: HAULER_COLUMNS, HAULER_PAY: PAY_COLUMNS},
+}
 
 YARD_DAY = ["service_date", "location_id"]
 LANE_DAY = [*YARD_DAY, "lane_id"]
@@ -218,12 +224,13 @@ def build_mart(mart: Mart, read: Callable[..., DataFrame], as_of: date | None =
 
     ``as_of`` dates the billing mart.
     """
-    if mart == BILLING:
-        return billing_ar_daily(read(INVOICES, *INVOICE_COLUMNS), as_of)
-    tickets = read(TICKETS, *TICKET_COLUMNS[mart])
-    if mart == HAULERS:
-        return hauler_productivity_daily(tickets, read(HAULER_PAY, *PAY_COLUMNS))
-    return plant_ops_daily(tickets) if mart == PLANT_OPS else dispatch_daily(tickets)
+    build = {
+        PLANT_OPS: plant_ops_daily,
+        DISPATCH: dispatch_daily,
+        BILLING: partial(billing_ar_daily, as_of=as_of),
+        HAULERS: hauler_productivity_daily,
+    }[mart]
+    return build(*(read(entity, *columns) for entity, columns in MART_INPUTS[mart].items()))
 
 
 def _with_yard_times(tickets: DataFrame) -> DataFrame:

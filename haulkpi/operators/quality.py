@@ -1,6 +1,7 @@
 """Checks on the raw log and the typed rows: what is missing, unreadable or counted twice."""
 
 from collections.abc import Mapping
+from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from haulkpi.entities import (
     Field,
 )
 from haulkpi.functions.numbers import or_zero
-from haulkpi.functions.times import HOUR
+from haulkpi.functions.times import HOUR, utc_date
 from haulkpi.operators import marts, silver
 from haulkpi.operators.relational import fence, first_match, greatest_per_key, lookup, union_all
+from haulkpi.operators.responses import OK
 from haulkpi.operators.running import max_before, with_running
 
 # The ticket columns that the KPIs depend on, by the name under which their gaps are counted.
@@ -72,6 +74,29 @@ def bronze_audit(bronze: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
+def api_health(pages: DataFrame) -> DataFrame:
+    """Per day and entity, how the requests behind the validated pages went.
+
+    Passing faults are those worth another try; timeouts, refused keys and throttling are among
+    them. Fatal faults, such as a wrong path, stay until someone changes the feed.
+    """
+    http_status, failed = F.col("http_status"), F.col("status") != OK
+    counted = {
+        "retries": F.col("attempt") > 1,
+        "timeouts": http_status.isNull(),
+        "unauthorized": http_status.isin(HTTPStatus.UNAUTHORIZED.value, HTTPStatus.FORBIDDEN.value),
+        "throttled": http_status == HTTPStatus.TOO_MANY_REQUESTS.value,
+        "passing_faults": F.col("retryable"),
+        "fatal_faults": failed & ~F.col("retryable"),
+    }
+    return pages.groupBy(utc_date("fetched_at").alias("fetch_date"), "entity").agg(
+        F.count("*").alias("tries"),
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        or_zero(F.sum("record_count")).alias("records"),
+        F.avg(failed.cast("int")).alias("failure_rate"),
+    )
+
+
 def sync_gaps(bronze: DataFrame) -> DataFrame:
     """The ranges between an entity's first and last window that no row's window covers."""
     windows = (
@@ -92,6 +117,19 @@ def field_coverage(bronze: DataFrame) -> DataFrame:
     return union_all(_entity_coverage(bronze, entity) for entity in ENTITIES)
 
 
+def unreadable_values(bronze: DataFrame) -> DataFrame:
+    """The texts that typing turned into null, per field, with how often and when they landed."""
+    return (
+        union_all(_unreadable_texts(bronze, entity) for entity in ENTITIES)
+        .groupBy("entity", "field_name", "text")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("pulled_at").alias("first_pulled_at"),
+            F.max("pulled_at").alias("last_pulled_at"),
+        )
+    )
+
+
 def missed_records(served: DataFrame, bronze: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The versions in ``served`` that lie behind their checkpoint but are not in the raw log.
 
@@ -211,6 +249,21 @@ def _entity_coverage(bronze: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def _unreadable_texts(bronze: DataFrame, entity: Entity) -> DataFrame:
+    fields = [field for field in entity.fields if field.type != "string"]
+
+    def lost_text(field: Field) -> Column:
+        text = F.coalesce(*silver.path_texts(field))
+        return F.when(silver.field_value(field).isNull(), text).alias(field.name)
+
+    texts = (
+        bronze.where(F.col("entity") == entity.name)
+        .select("entity", "pulled_at", silver.parsed_record(fields))
+        .select("entity", "pulled_at", *map(lost_text, fields))
+    )
+    return fence(texts).unpivot(["entity", "pulled_at"], None, "field_name", "text").dropna()
+
+
 def _version_keys(records: DataFrame) -> DataFrame:
     """The id and update time of the records of all modelled entities, in a single pass."""
     (updated_at,) = TICKETS.pick(["updated_at"])

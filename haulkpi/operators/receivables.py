@@ -12,6 +12,7 @@ from haulkpi.operators.relational import fence, first_match, greatest_per_key
 from haulkpi.operators.silver import VERSION_ORDER
 
 INVOICE_COLUMNS = ("customer_id", "due_date", "open_balance")
+INVOICE_TERMS = ("customer_id", "invoice_amount", "invoice_date", "due_date")
 
 # The aging buckets, each with the least and the most days overdue that it takes.
 BUCKETS = {
@@ -70,6 +71,47 @@ def ar_by_customer(invoices: DataFrame, customers: DataFrame, as_of: date) -> Da
     return owed.join(customers, "customer_id", "left").select(*customers.columns, *owed.columns[1:])
 
 
+def settlements(versions: DataFrame, as_of: date) -> DataFrame:
+    """The current terms of each invoice that asks for money, and when it was first ``settled_on``.
+
+    ``paid_late`` tells whether that was not by its due date; null unless it is past due ``as_of``.
+    """
+    due, settled = F.col("due_date"), F.when(F.col("open_balance") <= 0, utc_date("updated_at"))
+    in_time = F.coalesce(F.col("settled_on") <= due, F.lit(False))
+    return (
+        versions.where(F.isnotnull("invoice_id"))
+        .groupBy("invoice_id")
+        .agg(
+            F.max_by(F.struct(*INVOICE_TERMS), F.struct(*VERSION_ORDER)).alias("current"),
+            F.min(settled).alias("settled_on"),
+        )
+        .select("invoice_id", "current.*", "settled_on")
+        .where(F.col("invoice_amount") > 0)
+        .withColumn("paid_late", F.when(due < as_of, ~in_time))
+    )
+
+
+def payment_speed(versions: DataFrame, as_of: date) -> DataFrame:
+    """How fast each customer pays.
+
+    ``days_to_pay`` runs from invoice to settlement and is weighted by amount. Invoices that are
+    still open play no part in it, but count against ``paid_in_time_rate`` once they are past due.
+    """
+    amount, days = F.col("invoice_amount"), F.datediff("settled_on", "invoice_date")
+    timed_amount = F.when(days.isNotNull(), amount)
+    return (
+        settlements(versions, as_of)
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count("settled_on").alias("settled_invoices"),
+            F.sum(amount).alias("invoiced_amount"),
+            F.try_divide(F.sum(days * amount), F.sum(timed_amount)).alias("days_to_pay"),
+            F.avg((~F.col("paid_late")).cast("int")).alias("paid_in_time_rate"),
+        )
+    )
+
+
 def invoice_states(versions: DataFrame, first: date, last: date) -> DataFrame:
     """Each invoice's states between two dates, valid from ``first_day`` through ``last_day``.
 

@@ -81,8 +81,10 @@ def unpack_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """
     feeds = tuple(feeds)
     paths = ["id", *(feed.updated_at_field for feed in feeds or [_NO_FEED])]
+    strings, variants = (_by_feed(feeds, _records, kind) for kind in ("string", "variant"))
+    records = doc.element_jsons(F.col("body"), strings, variants)
     return (
-        pages.select("*", F.posexplode(_by_feed(feeds, _records)).alias("position", "record_json"))
+        pages.select("*", F.posexplode(records).alias("position", "record_json"))
         .withColumn("record", doc.parse_texts("record_json", paths))
         .withColumns({"record_id": F.col("record.id"), "updated": _by_feed(feeds, _update_text)})
         .withColumns(
@@ -96,10 +98,10 @@ def unpack_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 @cache
-def _by_feed(feeds: tuple[Feed, ...], read: Callable[[Feed], Column]) -> Column:
+def _by_feed(feeds: tuple[Feed, ...], read: Callable[..., Column], *arguments: str) -> Column:
     """``read`` each response by the paths of its entity's feed."""
-    cases = ((F.col("entity") == feed.entity, read(feed)) for feed in feeds)
-    return first_match(cases) if feeds else read(_NO_FEED)
+    cases = ((F.col("entity") == feed.entity, read(feed, *arguments)) for feed in feeds)
+    return first_match(cases) if feeds else read(_NO_FEED, *arguments)
 
 
 def _page(feed: Feed) -> Column:
@@ -112,8 +114,8 @@ def _page(feed: Feed) -> Column:
     )
 
 
-def _records(feed: Feed) -> Column:
-    return doc.element_jsons(F.col("body"), feed.root_path)
+def _records(feed: Feed, element_type: str) -> Column:
+    return doc.parse_array("body", feed.root_path, element_type)
 
 
 def _update_text(feed: Feed) -> Column:

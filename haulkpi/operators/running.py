@@ -64,6 +64,11 @@ def with_running(
     )
 
 
+def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: a struct of the time and columns of the key's row before, if any."""
+    return with_running(rows, key, time, previous=max_before(F.struct(time, *columns)))
+
+
 def _frame(keys: Sequence[str], order: Sequence[str], figure: Running) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if figure.backwards else F.asc, order))
     return ordered.rowsBetween(Window.unboundedPreceding, -1)

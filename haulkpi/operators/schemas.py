@@ -1,11 +1,14 @@
 """Schema drift: types and fields that vanish from the API's schema or from the raw records."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulkpi.entities import ENTITIES, Entity
 from haulkpi.functions import documents as doc
 from haulkpi.functions.numbers import or_zero
 from haulkpi.functions.times import utc_month
+from haulkpi.operators.marts import MART_INPUTS
 from haulkpi.operators.relational import fence, lookup
 from haulkpi.operators.responses import OK, with_envelope
 
@@ -103,6 +106,30 @@ def breaking_changes(outlines: DataFrame) -> DataFrame:
     )
 
 
+def affected_columns(issues: DataFrame) -> DataFrame:
+    """For the removed fields that a model reads, the typed column and the ``marts`` built on it.
+
+    ``is_fallback`` is set where the column takes the field only if its usual one is missing.
+    """
+    readers = [
+        {
+            "type_name": entity.api_type,
+            "field_name": path.partition(".")[0],
+            "table_name": entity.table,
+            "column_name": field.name,
+            "is_fallback": path != field.paths[0],
+            "marts": ", ".join(_marts_reading(entity, field.name)),
+        }
+        for entity in ENTITIES
+        for field in entity.fields
+        for path in field.paths
+    ]
+    columns = issues.sparkSession.createDataFrame(pa.Table.from_pylist(readers))
+    return issues.join(F.broadcast(columns), ["type_name", "field_name"]).select(
+        "snapshot_id", "baseline_id", *columns.columns
+    )
+
+
 def uncompared_snapshots(outlines: DataFrame) -> DataFrame:
     """The snapshots that name a baseline but cannot be checked against it, with the ``reason``."""
     baselines = outlines.select(
@@ -152,6 +179,10 @@ def payload_drift(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _marts_reading(entity: Entity, column: str) -> list[str]:
+    return [mart.name for mart, inputs in MART_INPUTS.items() if column in inputs.get(entity, ())]
+
+
 def _named_types() -> Column:
     def outline(entry: Column, index: Column) -> Column:
         names = F.array_except(entry["fields"]["name"], F.array(F.lit(""), F.lit(None)))

@@ -39,6 +39,12 @@ def current_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     return greatest_per_key(identified, [entity.key], VERSION_ORDER, values)
 
 
+def states(record_versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Of ``versions`` with an id and an update time, the newest per id and update time."""
+    keys = [key, "updated_at"]
+    return greatest_per_key(record_versions.dropna(subset=keys), keys, VERSION_ORDER, columns)
+
+
 def parsed_record(fields: Iterable[Field]) -> Column:
     """The column ``record``: the texts that ``record_json`` has at the paths of the fields."""
     paths = [path for field in fields for path in field.paths]

@@ -40,6 +40,12 @@ def ar_roll_forward(
     return receivables.roll_forward(rates, months)
 
 
+def customer_payment_speed(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
+    """How long each customer takes to pay and how often in time, for setting credit terms."""
+    versions = Records(spark, tables).versions(INVOICES, *receivables.INVOICE_TERMS, "open_balance")
+    return receivables.payment_speed(versions, as_of)
+
+
 def customer_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each customer's names, segments and regions with the periods in which they were valid."""
     return customers.customer_history(Records(spark, tables).versions(CUSTOMERS))

@@ -39,6 +39,11 @@ def schema_removed_fields(spark: SparkSession, tables: Tables) -> DataFrame:
     return schema_check(spark, tables).drop("issue_no").where(F.isnotnull("field_name"))
 
 
+def schema_impact(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The typed columns and marts that each lost field feeds: what to patch before a release."""
+    return schemas.affected_columns(schema_check(spark, tables))
+
+
 def payload_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """The feeds and record keys that vanish from the raw log from one month to the next."""
     return schemas.payload_drift(Records(spark, tables).raw)

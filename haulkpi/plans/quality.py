@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.entities import ENTITIES, TICKETS
-from haulkpi.operators import marts, quality
+from haulkpi.operators import marts, quality, revisions
+from haulkpi.operators.responses import validate_pages
 from haulkpi.plans.extraction import page_records
 from haulkpi.sources.records import Records
-from haulkpi.sources.tables import Tables, read_table
+from haulkpi.sources.tables import Tables, read_feeds, read_table
 
 
 def bronze_audit(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -15,6 +16,12 @@ def bronze_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     return quality.bronze_audit(Records(spark, tables).raw, feeds)
 
 
+def api_health(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each feed's daily requests and faults, to tell a refused key from an outage or a bad path."""
+    pages = validate_pages(read_table(spark, tables, "api_pages"), read_feeds(spark, tables))
+    return quality.api_health(pages)
+
+
 def sync_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The time ranges for which a feed landed nothing: candidates for a backfill."""
     return quality.sync_gaps(Records(spark, tables).raw)
@@ -31,6 +38,11 @@ def field_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     return quality.field_coverage(Records(spark, tables).raw)
 
 
+def unreadable_values(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The texts behind the unreadable counts of ``field_coverage``, to get them corrected."""
+    return quality.unreadable_values(Records(spark, tables).raw)
+
+
 def orphan_references(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ids of orders, customers and tickets that records point at in vain."""
     records = Records(spark, tables)
@@ -52,3 +64,15 @@ def repeat_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far repeats and superseded versions move each yard day's figures."""
     records = Records(spark, tables)
     return quality.repeat_impact(records.versions(TICKETS, *marts.YARD_MEAN_COLUMNS))
+
+
+def ticket_arrival_lag(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How many days each yard's ticket rows take to land, and so when its figures are final."""
+    tickets = Records(spark, tables).versions(TICKETS, "location_id", *marts.YARD_TIMES)
+    return revisions.arrival_lag(tickets)
+
+
+def weight_corrections(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The audit trail of net weights that were changed after they had been recorded."""
+    tickets = Records(spark, tables).versions(TICKETS, *revisions.WEIGHT_COLUMNS)
+    return revisions.weight_corrections(tickets)

@@ -3,13 +3,14 @@
 from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.catalog import MARTS, PLANT_OPS, Mart
 from haulkpi.entities import TICKETS, Entity
 from haulkpi.operators import silver
-from haulkpi.operators.marts import TICKET_COLUMNS, YARD_MEAN_COLUMNS, build_mart, yard_means
+from haulkpi.operators.marts import MART_INPUTS, YARD_MEAN_COLUMNS, build_mart, yard_means
 from haulkpi.scratch import materialize
 from haulkpi.sources.tables import Tables, read_table
 from haulkpi.sources.warehouse import Warehouse
@@ -60,11 +61,11 @@ class Records:
     def marts(self, as_of: date | None, wanted: Iterable[Mart] = MARTS) -> dict[Mart, DataFrame]:
         """Several marts. Those that have to be computed share one parse of the tickets."""
         found = {mart: self._stored(mart.name) if mart.group else None for mart in wanted}
-        sharing = [mart for mart in TICKET_COLUMNS if mart in found and found[mart] is None]
+        inputs = [MART_INPUTS[mart] for mart, rows in found.items() if rows is None]
+        ticket_reads = [columns[TICKETS] for columns in inputs if TICKETS in columns]
         shared = {}
-        if len(sharing) > 1 and self._stored(TICKETS.table) is None:
-            columns = (column for mart in sharing for column in TICKET_COLUMNS[mart])
-            shared[TICKETS] = materialize(self.typed(TICKETS, *columns))
+        if len(ticket_reads) > 1 and self._stored(TICKETS.table) is None:
+            shared[TICKETS] = materialize(self.typed(TICKETS, *chain(*ticket_reads)))
 
         def read(entity: Entity, *columns: str) -> DataFrame:
             return shared[entity] if entity in shared else self.typed(entity, *columns)

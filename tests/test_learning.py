@@ -1,6 +1,7 @@
 """The models on held-out records, and on made-up ones with odd values and planted faults."""
 
 import random
+import statistics
 from datetime import date, timedelta
 
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulkpi.entities import HAULER_PAY, INVOICES, ORDERS, TICKETS
 from haulkpi.functions.times import instant
-from haulkpi.learning.anomalies import score_loads
+from haulkpi.learning.anomalies import scale_drift, score_loads
 from haulkpi.learning.demand import forecast_demand
 from haulkpi.learning.predictions import late_delivery_risk, late_payment_risk, yard_time_estimates
 from haulkpi.operators.silver import current_rows, versions
@@ -178,3 +179,29 @@ def test_planted_faults_are_found_and_named(spark):
     assert not any(reasons[ticket["ticket_id"]] for ticket in [*usual, tickets[-1]])
     assert all(reasons[ticket["ticket_id"]] == ticket["ticket_id"] for ticket in faulty)
     assert {reasons[ticket["ticket_id"]] for ticket in adrift} == {"scale_drift"}
+
+
+def test_a_scale_is_adrift_only_in_the_week_in_which_it_weighed_heavy(spark):
+    dice = random.Random(8)
+
+    def loads(count, lane, week, fill=1.0, target=20):
+        return [
+            {
+                "lane_id": lane,
+                "target_weight": target,
+                "net_weight": 20 * dice.gauss(fill, 0.01),
+                "ticket_ts": week and utc("01-01") + timedelta(weeks=week, days=dice.randrange(7)),
+            }
+            for _ in range(count)
+        ]
+
+    steady = [load for lane in "AB" for week in range(1, 7) for load in loads(21, lane, week)]
+    heavy = loads(21, "B", 7, fill=1.04)
+    too_few, no_target = loads(3, "A", 7, fill=2), loads(21, "A", 8, target=0)
+    unplaced = [*loads(21, None, 1, fill=2), *loads(21, "A", None, fill=2), {}]
+    tickets = frame(spark, TICKETS.table, steady + heavy + too_few + no_target + unplaced)
+    weeks = scale_drift(tickets)
+    assert weeks.count() == 13
+    assert rows_of(weeks.where("adrift"), "lane_id", "week_start", "loads", "median_fill") == [
+        ("B", date(2024, 2, 19), 21, statistics.median(load["net_weight"] / 20 for load in heavy))
+    ]

@@ -66,6 +66,16 @@ def test_the_first_fault_is_the_status(spark):
         page(None): "missing_path",
         page({"count": 1}): "wrong_type",
         page("[]"): "wrong_type",
+        page(""): "wrong_type",
+        page([{"a": [float("nan")]}]): "bad_json",
+        page([{"a": "<"}]).replace("<", "\t"): "bad_json",
+        page([{"a": "<"}]).replace("<", "\\x"): "bad_json",
+        page([{"a": "<"}]).replace('"<"', "'b'"): "bad_json",
+        page([{"a": "<"}]).replace('"<"', "01"): "bad_json",
+        '{"data":{"feed":{"nodes":[{}]}}}': "missing_path",
+        '{"data":{"feed":{"nodes":[{}],"pageInfo":{}}}}': "ok",
+        '{"data":{"feed":{"nodes":[{}],"pageInfo":""}}}': "wrong_type",
+        '{"data":{"feed":{"nodes":[{}],"pageInfo":[{}]}}}': "wrong_type",
     }
     pages = validate_pages(frame(spark, "api_pages", map(response, expected)), FEEDS)
     assert dict(rows_of(pages, "body", "status")) == expected

@@ -71,3 +71,20 @@ def test_a_saved_schema_is_stored_once_and_serves_as_the_baseline(spark, tmp_pat
 
     check = schema_guard.check_snapshots(schema_guard.with_stored_baseline(candidate, folder))
     assert rows_of(check.issues, "issue_no", "issue") == list(enumerate(ISSUES, start=1))
+
+
+def test_only_removed_fields_that_a_model_reads_have_an_impact(spark):
+    baseline = schema(
+        ("Ticket", ["id", "loadedTimestamp", "order", "unread"]),
+        ("HaulerPay", ["paidAmount"]),
+        ("Truck", ["id"]),
+    )
+    snapshots = [snapshot(1, None, baseline), snapshot(2, 1, schema(("Ticket", ["id"])))]
+    issues = schema_guard.check_snapshots(frame(spark, "schema_snapshots", snapshots)).issues
+    plant, haulers = "gold_plant_ops_daily", "gold_hauler_productivity_daily"
+    columns = ("field_name", "table_name", "column_name", "is_fallback", "marts")
+    assert rows_of(schemas.affected_columns(issues), *columns) == [
+        ("loadedTimestamp", "silver_tickets", "loaded_ts", False, f"{plant}, {haulers}"),
+        ("order", "silver_tickets", "order_id", True, ""),
+        ("paidAmount", "silver_hauler_pay", "paid_amount", False, haulers),
+    ]
