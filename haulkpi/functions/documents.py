@@ -126,9 +126,11 @@ def _struct_type(paths: Iterable[str], leaf: str) -> str:
     members = []
     for key in dict.fromkeys(first for first, _, _ in steps):
         below = [rest for first, _, rest in steps if first == key and rest]
-        members.append(f"`{key}`: {_struct_type(below, leaf) if below else leaf}")
+        name = key.replace("`", "``")
+        members.append(f"`{name}`: {_struct_type(below, leaf) if below else leaf}")
     return f"struct<{', '.join(members)}>"
 
 
 def _json_path(dotted: str) -> str:
-    return "$" + "".join(f'["{key}"]' for key in dotted.split("."))
+    steps = (f"['{key}']" if '"' in key else f'["{key}"]' for key in dotted.split("."))
+    return "$" + "".join(steps)

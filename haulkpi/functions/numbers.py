@@ -16,7 +16,7 @@ def deviation_pct(actual: Column, expected: Column) -> Column:
 
 def fixed_text(value: Column, decimals: int) -> Column:
     """Plain digits, with the double's exact value rounded half to even: 80.25 gives ``80.2``."""
-    return F.replace(F.format_number(value, decimals), F.lit(","))
+    return F.replace(_grouped_digits(value, decimals), F.lit(","))
 
 
 def percent_text(share: Column) -> Column:
@@ -26,4 +26,15 @@ def percent_text(share: Column) -> Column:
 
 def money_text(amount: Column) -> Column:
     """An amount in the form ``$1,234.50``."""
-    return F.concat(F.lit("$"), F.format_number(amount, 2))
+    return F.concat(F.lit("$"), _grouped_digits(amount, 2))
+
+
+def _grouped_digits(value: Column, decimals: int) -> Column:
+    # Spark prints only as many digits as identify a double, which in the trillions loses cents.
+    # So a large value is first put together as a decimal, from its whole part and the rest.
+    whole = value.try_cast("bigint")
+    exact = whole + (value - whole).cast("decimal(17, 17)")
+    is_large = F.abs(value).between(1e12, 9e18)
+    return F.when(is_large, F.format_number(exact, decimals)).otherwise(
+        F.format_number(value, decimals)
+    )

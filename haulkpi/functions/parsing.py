@@ -22,7 +22,7 @@ def parse_double(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """An ISO 8601 date or time as an instant. No zone means UTC."""
+    """An ISO 8601 date or time as an instant. No zone means UTC; offsets go up to 18 hours."""
     with_zone = (
         F.when(_spelled(text, _DATE + _CLOCK + _ZONE), text)
         .when(_spelled(text, _DATE + _CLOCK), F.concat(F.trim(text), F.lit("Z")))

@@ -33,17 +33,23 @@ class DailyResult:
     def summary(self) -> DataFrame:
         """The stored rows per ``stage`` and ``item``, zeros included."""
         spark = self.warehouse.spark
-        entities = names_frame(spark, "entity", self.sync.rows_landed)
-        rules = names_frame(spark, "name", [rule.name for rule in RULES])
+        items = {
+            "sync": self.sync.rows_landed,
+            "model": MODEL_TABLES,
+            "report": [mart.name for mart in self.reports],
+            "alerts": [rule.name for rule in RULES],
+        }
         tallies = [
-            _tally("sync", F.col("entity"), entities, per_row=0),
+            *(
+                _tally(stage, F.col("item"), names_frame(spark, "item", names), per_row=0)
+                for stage, names in items.items()
+            ),
             _tally("sync", F.col("entity"), self.sync.windows, per_row=F.col("rows_landed")),
             *(_tally("model", name, self.warehouse.read(name)) for name in MODEL_TABLES),
             *(
                 _tally("report", mart.name, read_report(spark, mart, folder))
                 for mart, folder in self.reports.items()
             ),
-            _tally("alerts", F.col("name"), rules, per_row=0),
             _tally("alerts", F.col("name"), self.findings),
         ]
         return union_all(tallies).groupBy("stage", "item").agg(F.sum("rows").alias("row_count"))

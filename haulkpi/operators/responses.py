@@ -10,6 +10,7 @@ from haulkpi.config import Feed
 from haulkpi.functions import documents as doc
 from haulkpi.functions.parsing import parse_timestamp
 from haulkpi.operators.relational import fence, first_match
+from haulkpi.operators.silver import record_id
 
 OK = "ok"
 
@@ -80,20 +81,19 @@ def unpack_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     ``record_updated_at``, which is null if the feed's update field is missing or unreadable.
     """
     feeds = tuple(feeds)
-    paths = ["id", *(feed.updated_at_field for feed in feeds or [_NO_FEED])]
     strings, variants = (_by_feed(feeds, _records, kind) for kind in ("string", "variant"))
     records = doc.element_jsons(F.col("body"), strings, variants)
     return (
         pages.select("*", F.posexplode(records).alias("position", "record_json"))
-        .withColumn("record", doc.parse_texts("record_json", paths))
-        .withColumns({"record_id": F.col("record.id"), "updated": _by_feed(feeds, _update_text)})
+        .withColumn("updated", _by_feed(feeds, _update_text))
         .withColumns(
             {
                 "record_no": F.col("position").cast("bigint") + 1,
+                "record_id": record_id(),
                 "record_updated_at": parse_timestamp(F.col("updated")),
             }
         )
-        .drop("body", "position", "record", "updated")
+        .drop("body", "position", "updated")
     )
 
 
@@ -119,4 +119,5 @@ def _records(feed: Feed, element_type: str) -> Column:
 
 
 def _update_text(feed: Feed) -> Column:
-    return doc.member(F.col("record"), feed.updated_at_field)
+    path = feed.updated_at_field
+    return doc.member(doc.parse_texts("record_json", [path]), path)

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from haulkpi.catalog import MARTS, MODEL_TABLES
 from haulkpi.cli import main
 from haulkpi.config import Api, ConfigError, Paging, Thresholds, load_settings
 from haulkpi.entities import ENTITIES
+from haulkpi.operators.alerts import RULES
 from tests.builders import page, response, write_tables
 
 FEED = """
@@ -59,6 +61,15 @@ def test_a_day_in_one_command_and_step_by_step(command, tmp_path):
     assert command("03", "query congestion_streaks --set threshold_minutes=59")[1]["rows"] == 1
 
 
+def test_a_day_without_records_is_summed_up_with_zeros(command, tmp_path):
+    recorded = write_tables(tmp_path / "recorded", api_pages=[response(page([]))])
+    status, summary = command("02", f"daily --recorded {recorded}")
+    assert (status, summary["sync"]) == (0, {"tickets": 0})
+    assert summary["model"] == dict.fromkeys(MODEL_TABLES, 0)
+    assert summary["report"] == {mart.name: 0 for mart in MARTS}
+    assert summary["alerts"] == {rule.name: 0 for rule in RULES}
+
+
 def test_a_stream_runs_until_it_has_caught_up(command, tmp_path):
     recorded = write_tables(tmp_path / "recorded", api_pages=[response(page([SLOW_LOAD]))])
     assert command("02", f"stream ingest {recorded}/api_*") == (0, {"last_batch": 0})

@@ -1,6 +1,7 @@
 """Responses and cursor chains. The broken bodies are made up for these tests."""
 
 import json
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
@@ -107,6 +108,16 @@ def test_a_string_that_looks_like_an_object_stays_a_string(spark, brace):
     ]
 
 
+def test_each_feed_finds_update_times_by_its_own_path(spark):
+    record = {"at": "2024-03-01", "AT": "2024-03-02", "odd`": {'"key"': "2024-03-03"}}
+    paths = ["at", "AT", 'odd`."key"', "at.inner"]
+    feeds = [replace(FEEDS[0], entity=path, updated_at_field=path) for path in paths]
+    responses = frame(spark, "api_pages", [response(page([record]), entity=path) for path in paths])
+    records = page_records(validate_pages(responses, feeds), feeds)
+    times = [utc("03-01"), utc("03-02"), utc("03-03"), None]
+    assert dict(rows_of(records, "entity", "record_updated_at")) == dict(zip(paths, times))
+
+
 def test_without_feeds_every_entity_is_unknown(spark):
     pages = validate_pages(frame(spark, "api_pages", [response(page(ONE))]), [])
     assert rows_of(pages, "status") == [("unknown_entity",)]
