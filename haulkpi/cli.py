@@ -9,7 +9,7 @@ import inspect
 import json
 import sys
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 from functools import partial
@@ -18,9 +18,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from haulkpi import files
-from haulkpi.catalog import MODEL_TABLES
+from haulkpi.catalog import INPUT_TABLES, MODEL_TABLES, SCHEMAS
 from haulkpi.config import ConfigError, Settings, choose_feeds, load_settings
-from haulkpi.functions.times import as_utc, run_stamp
+from haulkpi.functions.times import as_utc, iso_text, run_stamp
 from haulkpi.jobs import schema_guard
 from haulkpi.jobs.alerting import post_digest, run_alerts
 from haulkpi.jobs.daily import DailyResult, rebuild_period, run_daily
@@ -31,8 +31,8 @@ from haulkpi.operators.responses import OK
 from haulkpi.plans import find_queries
 from haulkpi.session import session_builder
 from haulkpi.sources.live_api import Connection, introspect, live_source
-from haulkpi.sources.tables import read_table
-from haulkpi.sources.warehouse import Warehouse
+from haulkpi.sources.tables import read_file, read_table
+from haulkpi.sources.warehouse import Warehouse, new_label
 from haulkpi.streaming.deliveries import start_delivery_tracking
 from haulkpi.streaming.ingest import start_ingest
 from haulkpi.streaming.kpis import start_kpi_refresh
@@ -174,19 +174,58 @@ def _query(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     given = dict(args.arguments)
     if unknown := given.keys() - accepted:
         raise ConfigError(f"{args.name} does not take: {', '.join(sorted(unknown))}")
-    clock = {"run_at": args.run_at, "as_of": args.run_at.date()}
-    arguments = {name: value for name, value in clock.items() if name in accepted} | given
+    known = {
+        "run_at": args.run_at,
+        "as_of": args.run_at.date(),
+        "tenant": settings.tenant,
+        "thresholds": settings.thresholds,
+        "paging": settings.paging,
+    }
+    arguments = {name: value for name, value in known.items() if name in accepted} | given
     results = f"{settings.output_dir}/queries/{args.name}"
     folder = f"{results}/{files.unused_name(spark, run_stamp(args.run_at), results)}"
     query(spark, Warehouse.open(spark, settings), **arguments).write.parquet(folder)
     return {"rows": spark.read.parquet(folder).count(), "folder": folder}, True
 
 
+def _load(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Outcome:
+    """Add rows from Parquet or CSV to an input table, such as unit factors or an older raw log."""
+    table, label = Warehouse.open(spark, settings).table(args.input), new_label()
+    # An entity must not end up with two checkpoints.
+    store = table.replace if args.replace or args.input == "sync_state" else table.append
+    store(read_file(spark, args.input, args.path), label)
+    return {"rows": table.read_labelled(label).count()}, True
+
+
+def _status(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Outcome:
+    """Show the checkpoints, the tables that lag behind the raw log, and folders no longer used."""
+    warehouse = Warehouse.open(spark, settings)
+    checkpoints = sorted(warehouse.read("sync_state").dropna().collect())
+    tables = {name: table for name in SCHEMAS if (table := warehouse.table(name)).is_written()}
+    summary = {
+        "checkpoints": {entity: iso_text(time.astimezone(UTC)) for entity, time in checkpoints},
+        "lagging": [name for name in MODEL_TABLES if not warehouse.is_up_to_date(name)],
+        "writes": {name: len(table.labels()) for name, table in tables.items()},
+        "obsolete": [folder for table in tables.values() for folder in table.obsolete_folders()],
+    }
+    return summary, True
+
+
+def _compact(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Outcome:
+    """Rewrite a table that consists of many small writes as a single one."""
+    table = Warehouse.open(spark, settings).table(args.table)
+    table.compact()
+    return {"obsolete": table.obsolete_folders()}, True
+
+
 def _source(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Source:
     feeds = choose_feeds(settings.feeds, getattr(args, "entities", None))
     if args.recorded:
         return recorded_source(read_table(spark, args.recorded, "api_pages"))
-    return live_source(Connection.from_environment(settings.api), feeds, settings.paging)
+    connection = Connection.from_environment(settings.api)
+    warehouse = Warehouse.open(spark, settings)
+    archive = warehouse.table("api_pages") if settings.api.keep_responses else None
+    return live_source(connection, feeds, settings.paging, archive)
 
 
 def _sync_outcome(result: SyncResult) -> Outcome:
@@ -212,6 +251,11 @@ def assignment(text: str) -> tuple[str, object]:
     return pair
 
 
+def _describe(query: Callable) -> str:
+    arguments = list(inspect.signature(query).parameters)[2:]
+    return f"{query.__name__}({', '.join(arguments)})\n    {query.__doc__.splitlines()[0]}"
+
+
 def _parser() -> argparse.ArgumentParser:
     options = {
         "--entity": {"action": "append", "dest": "entities", "help": "may repeat; default: all"},
@@ -223,7 +267,11 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"help": "such as '5 minutes'; default: stop once caught up"},
         "--batch-bytes": {"type": int, "help": "default: 128 MiB per core"},
         "--set": {"action": "append", "type": assignment, "dest": "arguments", "default": []},
-        "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "%(choices)s"},
+        "--replace": {"action": "store_true", "help": "make the rows the whole table"},
+        "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "listed below"},
+        "table": {"choices": sorted(SCHEMAS), "metavar": "TABLE", "help": "%(choices)s"},
+        "input": {"choices": sorted(INPUT_TABLES), "metavar": "TABLE", "help": "%(choices)s"},
+        "path": {"help": "Parquet, or CSV with a header if it ends in .csv"},
         "start": {"type": iso_time},
         "end": {"type": iso_time},
         "job": {"choices": ("ingest", "kpis", "balances", "yard-hours", "deliveries", "shifts")},
@@ -240,6 +288,9 @@ def _parser() -> argparse.ArgumentParser:
         "schema-check": (_schema_check, "--recorded"),
         "stream": (_stream, "job", "folder", "--every", "--batch-bytes"),
         "query": (_query, "name", "--set"),
+        "load": (_load, "input", "path", "--replace"),
+        "status": (_status,),
+        "compact": (_compact, "table"),
     }
     parser = argparse.ArgumentParser("haulkpi", description="Times are ISO 8601, by default UTC.")
     parser.add_argument("--config", required=True, help="the tenant's settings, a TOML file")
@@ -250,4 +301,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in accepted:
             command.add_argument(option, **options[option])
+    query_command = subparsers.choices["query"]
+    query_command.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_command.epilog = "\n".join(map(_describe, find_queries().values()))
     return parser

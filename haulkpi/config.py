@@ -58,7 +58,8 @@ class Api:
 
     ``key_variable`` names the environment variable that holds the bearer key.
     ``connections`` is the most requests in flight. Each window is cut into ``shards`` slices of
-    time with cursor chains of their own, so that one busy window is not left to one task.
+    time with cursor chains of their own, so that one busy window is not left to one task. With
+    ``keep_responses`` every response is stored in the table ``api_pages``.
     """
 
     endpoint: str
@@ -68,6 +69,7 @@ class Api:
     longest_wait_seconds: float = 8
     connections: int = 8
     shards: int = 4
+    keep_responses: bool = False
 
     def __post_init__(self) -> None:
         if min(self.connections, self.shards) < 1:

@@ -25,12 +25,18 @@ class SchemaCheck:
     issues: DataFrame
     uncompared: DataFrame
 
+    @property
+    def impact(self) -> DataFrame:
+        """The typed columns and marts that the removed fields feed."""
+        return schemas.affected_columns(self.issues)
+
     def write(self, output_dir: str, run_at: datetime) -> str:
-        """Write both as JSON under ``schema_checks/STAMP`` and return that folder."""
+        """Write all three as JSON under ``schema_checks/STAMP`` and return that folder."""
         checks = f"{output_dir}/schema_checks"
         stamp = files.unused_name(self.issues.sparkSession, run_stamp(run_at), checks)
         folder = f"{checks}/{stamp}"
         self.issues.write.json(f"{folder}/issues")
+        self.impact.write.json(f"{folder}/impact")
         self.uncompared.write.json(f"{folder}/uncompared")
         return folder
 

@@ -20,9 +20,18 @@ from haulkpi.entities import (
 from haulkpi.functions.numbers import or_zero
 from haulkpi.functions.times import HOUR, utc_date
 from haulkpi.operators import marts, silver
-from haulkpi.operators.relational import fence, first_match, greatest_per_key, lookup, union_all
+from haulkpi.operators.relational import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    fence,
+    first_match,
+    greatest_per_key,
+    lookup,
+    union_all,
+)
 from haulkpi.operators.responses import OK
 from haulkpi.operators.running import max_before, with_running
+from haulkpi.scratch import materialize
 
 # The ticket columns that the KPIs depend on, by the name under which their gaps are counted.
 REQUIRED_COLUMNS = {
@@ -130,19 +139,29 @@ def unreadable_values(bronze: DataFrame) -> DataFrame:
     )
 
 
-def missed_records(served: DataFrame, bronze: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def missed_records(
+    served: DataFrame,
+    bronze: DataFrame,
+    checkpoints: DataFrame,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """The versions in ``served`` that lie behind their checkpoint but are not in the raw log.
 
-    ``id_known`` tells whether the log has any other version of the record.
+    ``id_known`` tells whether the log has any other version of the record. If the served ids are
+    few enough to broadcast, the rest of the log is not shuffled.
     """
     record = ["entity", "record_id"]
-    behind = (
+    behind = materialize(
         lookup(_version_keys(served).dropna(), checkpoints, "entity", "inner")
         .where(F.col("updated_at") < F.col("last_synced_at"))
         .select(*record, "updated_at", F.lit(False).alias("landed"))
     )
+    logged = _version_keys(bronze)
+    ids = broadcast_if_small(behind.select(record), max_broadcast_bytes)
+    if ids is not None:
+        logged = logged.join(ids, record, "left_semi")
     versions = fence(
-        behind.unionByName(_version_keys(bronze).withColumn("landed", F.lit(True)))
+        behind.unionByName(logged.withColumn("landed", F.lit(True)))
         .groupBy(*record, "updated_at")
         .agg(F.bool_or("landed").alias("landed"))
     )

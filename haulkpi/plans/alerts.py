@@ -16,24 +16,34 @@ from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables, read_table
 
 
-def alert_yard_congestion(spark: SparkSession, tables: Tables) -> DataFrame:
+def alert_yard_congestion(
+    spark: SparkSession, tables: Tables, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """The latest days on which trucks waited too long in a yard."""
-    return alerts.breaches(Records(spark, tables).yard_means(), alerts.YARD_CONGESTION)
+    return alerts.breaches(Records(spark, tables).yard_means(), alerts.YARD_CONGESTION, thresholds)
 
 
-def alert_load_variance(spark: SparkSession, tables: Tables) -> DataFrame:
+def alert_load_variance(
+    spark: SparkSession, tables: Tables, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """The latest days on which a yard's loads were too far from their target weights."""
-    return alerts.breaches(Records(spark, tables).yard_means(), alerts.LOAD_VARIANCE)
+    return alerts.breaches(Records(spark, tables).yard_means(), alerts.LOAD_VARIANCE, thresholds)
 
 
-def alert_late_deliveries(spark: SparkSession, tables: Tables) -> DataFrame:
+def alert_late_deliveries(
+    spark: SparkSession, tables: Tables, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """The latest days on which a yard's deliveries took too long on average."""
-    return alerts.breaches(kpis.gold_dispatch_daily(spark, tables), alerts.LATE_DELIVERIES)
+    dispatch = kpis.gold_dispatch_daily(spark, tables)
+    return alerts.breaches(dispatch, alerts.LATE_DELIVERIES, thresholds)
 
 
-def alert_ar_aging_risk(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
+def alert_ar_aging_risk(
+    spark: SparkSession, tables: Tables, as_of: date = AS_OF, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """A finding if too much is more than 90 days overdue."""
-    return alerts.breaches(kpis.gold_billing_ar_daily(spark, tables, as_of), alerts.AR_AGING_RISK)
+    billing = kpis.gold_billing_ar_daily(spark, tables, as_of)
+    return alerts.breaches(billing, alerts.AR_AGING_RISK, thresholds)
 
 
 def alerts_all(
@@ -61,9 +71,10 @@ def alert_digest(
     tables: Tables,
     run_at: datetime = REPORT_TIME,
     tenant: str = Settings.tenant,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Write all findings to an outbox as one message, and read it back."""
-    findings = evaluate_rules(_watched_marts(spark, tables, as_utc(run_at).date()))
+    findings = evaluate_rules(_watched_marts(spark, tables, as_utc(run_at).date()), thresholds)
     return post_digest(findings, tenant, scratch_folder(spark, "output"), run_at)
 
 

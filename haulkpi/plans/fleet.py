@@ -32,8 +32,7 @@ def approx_active_fleet(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def hauler_fleet_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Groups of haulers that share trucks, so that no truck is counted twice."""
-    records = Records(spark, tables)
-    return fleet.fleet_groups(records.current(TICKETS, "hauler_id", "truck_id"))
+    return fleet.fleet_groups(Records(spark, tables).current(TICKETS, "hauler_id", "truck_id"))
 
 
 def gps_trip_distance(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -18,9 +18,13 @@ def gold_plant_ops_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     return Records(spark, tables).mart(PLANT_OPS)
 
 
-def gold_dispatch_daily(spark: SparkSession, tables: Tables) -> DataFrame:
+def gold_dispatch_daily(
+    spark: SparkSession, tables: Tables, limit_minutes: int = marts.DELIVERY_LIMIT_MINUTES
+) -> DataFrame:
     """Delivery time, on-time rate and active fleet per day and yard."""
-    return Records(spark, tables).mart(DISPATCH)
+    if limit_minutes == marts.DELIVERY_LIMIT_MINUTES:
+        return Records(spark, tables).mart(DISPATCH)
+    return marts.dispatch_daily(_tickets(spark, tables, marts.DELIVERY_COLUMNS), limit_minutes)
 
 
 def gold_billing_ar_daily(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
@@ -44,17 +48,19 @@ def ticket_yard_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def ticket_delivery_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
+def ticket_delivery_metrics(
+    spark: SparkSession, tables: Tables, limit_minutes: int = marts.DELIVERY_LIMIT_MINUTES
+) -> DataFrame:
     """The rows behind the dispatch mart: each one's delivery minutes and on-time flag."""
-    return marts.delivery_metrics(_tickets(spark, tables, marts.DELIVERY_COLUMNS)).select(
+    tickets = _tickets(spark, tables, marts.DELIVERY_COLUMNS)
+    return marts.delivery_metrics(tickets, limit_minutes).select(
         "ticket_id", *marts.YARD_DAY, "truck_id", "hauler_id", "delivery_minutes", "on_time_flag"
     )
 
 
 def invoice_aging(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The rows behind the billing mart: each open one's days overdue and bucket."""
-    records = Records(spark, tables)
-    invoices = records.typed(INVOICES, "invoice_id", *receivables.INVOICE_COLUMNS)
+    invoices = Records(spark, tables).typed(INVOICES, "invoice_id", *receivables.INVOICE_COLUMNS)
     return receivables.invoice_aging(invoices, as_of).select(
         "as_of_date", "invoice_id", "customer_id", "open_balance", "days_overdue", "aging_bucket"
     )

@@ -26,6 +26,7 @@ from haulkpi.config import Api, ConfigError, Feed, Paging
 from haulkpi.entities import ENTITIES
 from haulkpi.functions.times import as_utc, micros
 from haulkpi.scratch import materialize
+from haulkpi.sources.warehouse import Table, new_label
 
 # Sends (url, headers, payload, timeout) and returns the status and body; both None if none came.
 Transport = Callable[[str, Mapping[str, str], str, float], tuple[int | None, str | None]]
@@ -108,9 +109,15 @@ class Connection:
 
 
 def live_source(
-    connection: Connection, feeds: Sequence[Feed], paging: Paging = Paging()
+    connection: Connection,
+    feeds: Sequence[Feed],
+    paging: Paging = Paging(),
+    archive: Table | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
-    """A source for the sync job. The executors must be able to import this package."""
+    """A source for the sync job. The executors must be able to import this package.
+
+    The responses are appended to the ``archive``, or else kept only until the application ends.
+    """
     by_entity = {feed.entity: replace(feed, query=feed_query(feed)) for feed in feeds}
 
     def fetch_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +130,12 @@ def live_source(
         responses = shards.repartition(connection.api.connections).mapInArrow(
             fetch_shards, from_arrow_schema(_RESPONSES)
         )
-        return materialize(responses.withColumn("request_id", F.monotonically_increasing_id()))
+        request_id = F.monotonically_increasing_id()
+        if archive is None:
+            return materialize(responses.withColumn("request_id", request_id))
+        (last_id,), label = archive.read().select(F.max("request_id")).first(), new_label()
+        archive.append(responses.withColumn("request_id", request_id + (last_id or 0) + 1), label)
+        return archive.read_labelled(label)
 
     return fetch
 

@@ -1,8 +1,10 @@
 """Input tables: from a folder that keeps each as ``NAME.parquet``, or from a warehouse."""
 
+from collections.abc import Iterable
 from os import PathLike
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.catalog import SCHEMAS
@@ -35,3 +37,19 @@ def read_feeds(spark: SparkSession, tables: Tables) -> tuple[Feed, ...]:
     if len(rows) > MAX_FEEDS:
         raise ConfigError(f"entity_feeds configures more than {MAX_FEEDS} feeds")
     return tuple(Feed(**row.asDict()) for row in sorted(rows))
+
+
+def feeds_table(spark: SparkSession, feeds: Iterable[Feed]) -> DataFrame:
+    """Configured feeds as the table ``entity_feeds``."""
+    columns = ("entity", "root_path", "page_info_path", "updated_at_field")
+    schema = pa.schema(dict.fromkeys(columns, pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(vars, feeds)), schema))
+
+
+def read_file(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Rows for a table from Parquet, or from CSV with a header if the path ends in ``.csv``."""
+    reader = spark.read.schema(SCHEMAS[name])
+    if not path.lower().endswith(".csv"):
+        return reader.parquet(path)
+    strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return reader.options(escape='"', timeZone="UTC", **strict).csv(path)

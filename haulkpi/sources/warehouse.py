@@ -10,7 +10,7 @@ One job at a time may write to a table.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from haulkpi import files
 from haulkpi.catalog import INPUT_TABLES, MARTS, MODEL_TABLES, SCHEMAS, Mart
-from haulkpi.config import Settings
+from haulkpi.config import Feed, Settings
 from haulkpi.operators.relational import no_rows, union_all
 from haulkpi.session import apply_defaults
 from haulkpi.sources.partitions import OTHER, PARTITIONED_BY
-from haulkpi.sources.tables import Tables, read_table
+from haulkpi.sources.tables import Tables, feeds_table, read_table
 
 # How many writes a table that is appended to all day may consist of.
 MAX_WRITES = 100
@@ -201,28 +201,33 @@ class Warehouse:
     """The tables under one root folder.
 
     With a ``base``, the raw log, checkpoints, alert log and other input tables start as those of
-    that folder or warehouse. They are read in place, not copied, and must not change.
+    that folder or warehouse. They are read in place, not copied, and must not change. Configured
+    ``feeds`` appear as the table ``entity_feeds``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Tables | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, base: Tables | None = None, feeds: Sequence[Feed] = ()
+    ) -> None:
         apply_defaults(spark)
         self.spark = spark
         self.root = root
-        self._base = base
+        inherited = INPUT_TABLES if base else ()
+        self._first_rows = {name: partial(read_table, spark, base, name) for name in inherited}
+        if feeds:
+            self._first_rows["entity_feeds"] = partial(feeds_table, spark, feeds)
 
     @classmethod
     def open(cls, spark: SparkSession, settings: Settings) -> "Warehouse":
         """The warehouse that the settings name."""
-        return cls(spark, settings.warehouse_dir, settings.base_dir)
+        return cls(spark, settings.warehouse_dir, settings.base_dir, settings.feeds)
 
     def table(self, name: str, schema: str | None = None) -> Table:
         """A table of the catalog, or any other if its schema is given."""
-        inherited = self._base and name in INPUT_TABLES
         return Table(
             self.spark,
             f"{self.root}/{name}",
             schema or SCHEMAS[name],
-            partial(read_table, self.spark, self._base, name) if inherited else None,
+            self._first_rows.get(name),
             PARTITIONED_BY.get(name),
         )
 

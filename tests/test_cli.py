@@ -3,6 +3,7 @@ import urllib.request
 from io import BytesIO
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from haulkpi.catalog import MARTS, MODEL_TABLES
@@ -10,7 +11,7 @@ from haulkpi.cli import main
 from haulkpi.config import Api, ConfigError, Paging, Thresholds, load_settings
 from haulkpi.entities import ENTITIES
 from haulkpi.operators.alerts import RULES
-from tests.builders import page, response, write_tables
+from tests.builders import page, raw, response, utc, write_tables
 
 FEED = """
 [feeds.tickets]
@@ -70,6 +71,32 @@ def test_a_day_without_records_is_summed_up_with_zeros(command, tmp_path):
     assert summary["alerts"] == {rule.name: 0 for rule in RULES}
 
 
+def test_tables_are_loaded_inspected_and_compacted(command, tmp_path):
+    ticket = raw("tickets", {"productId": "sand", "uom": "yard", "netWeight": 10})
+    old = write_tables(tmp_path / "old", bronze_events=[ticket], sync_state=[("a", utc("03-01"))])
+    factors = tmp_path / "factors.csv"
+    factors.write_text("factor_id,product_id,unit_of_measure,tons_per_unit\n1,sand,yard,1.5\n")
+    assert command("02", f"load unit_factors {factors}") == (0, {"rows": 1})
+    for table in ("bronze_events", "bronze_events", "sync_state"):
+        assert command("02", f"load {table} {old}/{table}.parquet") == (0, {"rows": 1})
+
+    def query(name: str, column: str) -> list:
+        return pq.read_table(command("02", f"query {name}")[1]["folder"])[column].to_pylist()
+
+    assert len(command("02", "compact bronze_events")[1]["obsolete"]) == 2
+    assert query("standardize_units", "net_tons") == [15.0, 15.0]
+    assert query("bronze_audit", "configured") == [True]
+    _, status = command("02", "status")
+    assert status["checkpoints"] == {"a": "2024-03-01T00:00:00Z"}
+    assert (status["lagging"], status["writes"]["bronze_events"]) == (list(MODEL_TABLES), 1)
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "yard_demand_forecast(first_day, days)\n    Each yard's" in capsys.readouterr().out
+
+
 def test_a_stream_runs_until_it_has_caught_up(command, tmp_path):
     recorded = write_tables(tmp_path / "recorded", api_pages=[response(page([SLOW_LOAD]))])
     assert command("02", f"stream ingest {recorded}/api_*") == (0, {"last_batch": 0})

@@ -34,10 +34,10 @@ def looping_api(url, headers, payload, timeout):
     return 200, page([{"id": 1}], "again")
 
 
-def sync_two_days(spark, tmp_path, transport):
+def sync_two_days(spark, tmp_path, transport, archive=None):
     feeds = (replace(FEEDS[0], variables=Variables("limit", "next", "from", "to")),)
     settings = Settings(str(tmp_path), str(tmp_path), feeds=feeds, paging=Paging(page_size=3))
-    source = live_source(Connection(API, "made-up", transport), feeds, settings.paging)
+    source = live_source(Connection(API, "made-up", transport), feeds, settings.paging, archive)
     return run_sync(spark, settings, source, start=utc("03-01"), end=utc("03-03"))
 
 
@@ -47,6 +47,16 @@ def test_shards_and_pages_give_each_record_once_per_window(spark, tmp_path):
     assert rows_of(landed, "record_updated_at") == sorted(zip([*UPDATES, utc("03-02")]))
 
 
+def test_archived_responses_keep_distinct_ids_and_land_once_per_run(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    archive = warehouse.table("api_pages")
+    for _ in range(2):
+        assert sync_two_days(spark, tmp_path, hourly_api, archive).rows_landed == {"tickets": 50}
+    request_ids = rows_of(archive.read(), "request_id")
+    assert len(set(request_ids)) == len(request_ids) == 36
+    assert warehouse.read("bronze_events").count() == 100
+
+
 def test_a_cursor_loop_lands_nothing(spark, tmp_path):
     result = sync_two_days(spark, tmp_path, looping_api)
     assert (result.rows_landed, result.stops[0].reason) == ({"tickets": 0}, "page_limit")
