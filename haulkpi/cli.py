@@ -205,7 +205,7 @@ def _status(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     summary = {
         "checkpoints": {entity: iso_text(time.astimezone(UTC)) for entity, time in checkpoints},
         "lagging": [name for name in MODEL_TABLES if not warehouse.is_up_to_date(name)],
-        "writes": {name: len(table.labels()) for name, table in tables.items()},
+        "writes": {name: table.write_count() for name, table in tables.items()},
         "obsolete": [folder for table in tables.values() for folder in table.obsolete_folders()],
     }
     return summary, True

@@ -17,6 +17,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of compressed JSON takes about a second to parse, so small files are worth a task.
     "spark.sql.files.openCostInBytes": "512k",
+    # A full API page is a quarter of a megabyte; the default 4,096 of them would exhaust a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 SESSION_SETTINGS = {

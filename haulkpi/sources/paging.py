@@ -41,11 +41,11 @@ def follow_cursors(
     crowded = responses.groupBy(FETCH).count().where(F.col("count") > max_gathered).drop("count")
     if crowded.isEmpty():
         links = _links(pages.drop("body").repartition(*FETCH), paging.attempts)
-        return _judge(_walk(links, paging.max_pages), paging.max_pages)
+        return _outcomes(_walk(links, paging.max_pages), paging.max_pages)
     links, crowded = materialize(_links(pages, paging.attempts)), materialize(crowded)
     walked = _walk(links.join(crowded, FETCH, "left_anti"), paging.max_pages)
     leapt = _leap(links.join(crowded, FETCH, "left_semi"), crowded, paging.max_pages)
-    return _judge(walked.unionByName(leapt), paging.max_pages)
+    return _outcomes(walked.unionByName(leapt), paging.max_pages)
 
 
 def fetched_records(
@@ -161,7 +161,7 @@ def _leap(links: DataFrame, fetches: DataFrame, max_pages: int) -> DataFrame:
     )
 
 
-def _judge(chains: DataFrame, max_pages: int) -> DataFrame:
+def _outcomes(chains: DataFrame, max_pages: int) -> DataFrame:
     over_limit = F.col("endless") | (F.size("path") > max_pages)
     last_status = F.coalesce(F.element_at("path", -1)["status"], F.lit("no_response"))
     succeeded = F.col("outcome") == OK

@@ -83,6 +83,10 @@ class Table:
         """The labels of the writes that make up the table now, oldest first."""
         return [write.label for write in self._live_writes()]
 
+    def write_count(self) -> int:
+        """How many writes make up the table now."""
+        return sum(write != _INITIAL for write in self._newest_first())
+
     def last_label(self) -> str:
         """The label of the newest write."""
         return next(self._newest_first()).label

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haulkpi.scratch import materialize
+from haulkpi.session import RUNTIME_SETTINGS
 from haulkpi.sources.warehouse import Warehouse
 from tests.builders import frame, raw, rows_of, write_tables
 
@@ -72,3 +73,13 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path).parent
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert Path(urlparse(file).path).is_relative_to(shared)
+
+
+def test_a_session_from_elsewhere_gets_only_the_settings_that_it_leaves_unset(spark, tmp_path):
+    session, (own, *unset) = spark.newSession(), RUNTIME_SETTINGS
+    session.conf.set(own, "false")
+    for key in unset:
+        session.conf.unset(key)
+    Warehouse(session, str(tmp_path))
+    applied = {key: session.conf.get(key) for key in RUNTIME_SETTINGS}
+    assert applied == RUNTIME_SETTINGS | {own: "false"}
