@@ -16,7 +16,7 @@ from haulkpi.entities import HAULER_PAY, INVOICES, TICKETS
 from haulkpi.functions.numbers import deviation_pct, or_zero
 from haulkpi.functions.times import hours_between, minutes_between, utc_date
 from haulkpi.operators.receivables import INVOICE_COLUMNS, billing_ar_daily
-from haulkpi.operators.relational import lookup
+from haulkpi.operators.relational import fence, lookup
 
 DELIVERY_LIMIT_MINUTES = 90
 HIGH_VARIANCE_PCT = 5
@@ -44,6 +44,8 @@ YARD_DAY = ["service_date", "location_id"]
 LANE_DAY = [*YARD_DAY, "lane_id"]
 HAULER_DAY = ["service_date", "hauler_id"]
 
+_YARD_MEANS = ("time_in_yard_minutes", "load_variance_pct")
+
 
 def service_date(times: Sequence[str]) -> Column:
     """The UTC date of the first of a ticket's ``times`` that is set."""
@@ -133,14 +135,25 @@ def with_lane_hours(tickets: DataFrame) -> DataFrame:
 
 def yard_means(tickets: DataFrame) -> DataFrame:
     """The plant mart's mean yard time and load variance alone, without its distinct counts."""
-    return (
-        yard_metrics(tickets)
-        .groupBy(YARD_DAY)
-        .agg(
-            F.avg("time_in_yard_minutes").alias("avg_time_in_yard_minutes"),
-            F.avg("load_variance_pct").alias("avg_load_variance_pct"),
-        )
-    )
+    return yard_metrics(tickets).groupBy(YARD_DAY).agg(*_means(*_YARD_MEANS))
+
+
+def daily_means(tickets: DataFrame) -> dict[Mart, DataFrame]:
+    """``yard_means`` and the dispatch mart's mean delivery time, from one pass and one shuffle."""
+    days = F.array(service_date(YARD_TIMES), service_date(DELIVERY_TIMES))
+    means = fence(
+        with_yard_figures(tickets)
+        .withColumn("delivery_minutes", delivery_minutes())
+        .drop("service_date")
+        .select("*", F.posexplode(days).alias("dating", "service_date"))
+        .groupBy("dating", *YARD_DAY)
+        .agg(*_means(*_YARD_MEANS, "delivery_minutes"))
+    ).where(F.isnotnull("service_date"))
+    plant, dispatch = (means.where(F.col("dating") == place).drop("dating") for place in (0, 1))
+    return {
+        PLANT_OPS: plant.drop("avg_delivery_minutes"),
+        DISPATCH: dispatch.select(*YARD_DAY, "avg_delivery_minutes"),
+    }
 
 
 def plant_ops_daily(tickets: DataFrame) -> DataFrame:
@@ -233,6 +246,10 @@ def build_mart(mart: Mart, read: Callable[..., DataFrame], as_of: date | None =
     return build(*(read(entity, *columns) for entity, columns in MART_INPUTS[mart].items()))
 
 
+def _means(*figures: str) -> list[Column]:
+    return [F.avg(name).alias(f"avg_{name}") for name in figures]
+
+
 def _with_yard_times(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns(
         {

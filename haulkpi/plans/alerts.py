@@ -4,7 +4,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkpi.catalog import Mart
 from haulkpi.config import Settings, Thresholds
 from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import evaluate_rules, post_digest, run_alerts
@@ -50,7 +49,7 @@ def alerts_all(
     spark: SparkSession, tables: Tables, as_of: date = AS_OF, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The findings of all four rules, without logging them."""
-    return alerts.all_findings(_watched_marts(spark, tables, as_of), thresholds)
+    return alerts.all_findings(Records(spark, tables).alert_figures(as_of), thresholds)
 
 
 def alert_run(
@@ -61,7 +60,7 @@ def alert_run(
 ) -> DataFrame:
     """Append the findings of all four rules to the alert log; return the whole stored log."""
     warehouse = scratch_warehouse(spark, tables)
-    marts = _watched_marts(spark, tables, as_utc(run_at).date())
+    marts = Records(spark, tables).alert_figures(as_utc(run_at).date())
     run_alerts(warehouse, run_at, thresholds, marts)
     return warehouse.read("alert_events")
 
@@ -74,14 +73,11 @@ def alert_digest(
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Write all findings to an outbox as one message, and read it back."""
-    findings = evaluate_rules(_watched_marts(spark, tables, as_utc(run_at).date()), thresholds)
+    marts = Records(spark, tables).alert_figures(as_utc(run_at).date())
+    findings = evaluate_rules(marts, thresholds)
     return post_digest(findings, tenant, scratch_folder(spark, "output"), run_at)
 
 
 def alert_log_review(spark: SparkSession, tables: Tables) -> DataFrame:
     """The distinct breaches in the alert log, with how often each was logged and who owns it."""
     return alerts.distinct_breaches(read_table(spark, tables, "alert_events"))
-
-
-def _watched_marts(spark: SparkSession, tables: Tables, as_of: date) -> dict[Mart, DataFrame]:
-    return Records(spark, tables).marts(as_of, {rule.mart for rule in alerts.RULES})

@@ -7,10 +7,17 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkpi.catalog import MARTS, PLANT_OPS, Mart
+from haulkpi.catalog import BILLING, DISPATCH, MARTS, PLANT_OPS, Mart
 from haulkpi.entities import TICKETS, Entity
 from haulkpi.operators import silver
-from haulkpi.operators.marts import MART_INPUTS, YARD_MEAN_COLUMNS, build_mart, yard_means
+from haulkpi.operators.marts import (
+    DELIVERY_TIMES,
+    MART_INPUTS,
+    YARD_MEAN_COLUMNS,
+    build_mart,
+    daily_means,
+    yard_means,
+)
 from haulkpi.scratch import materialize
 from haulkpi.sources.tables import Tables, read_table
 from haulkpi.sources.warehouse import Warehouse
@@ -80,6 +87,13 @@ class Records:
         stored = self._stored(PLANT_OPS.name)
         return yard_means(self.typed(TICKETS, *YARD_MEAN_COLUMNS)) if stored is None else stored
 
+    def alert_figures(self, as_of: date) -> dict[Mart, DataFrame]:
+        """The marts that the alert rules watch, or else just the figures that the rules test."""
+        daily = {mart: self._stored(mart.name) for mart in (PLANT_OPS, DISPATCH)}
+        if any(rows is None for rows in daily.values()):
+            daily = daily_means(self.typed(TICKETS, *YARD_MEAN_COLUMNS, *DELIVERY_TIMES))
+        return daily | {BILLING: self.mart(BILLING, as_of)}
+
     def _stored(self, name: str) -> DataFrame | None:
         tables = self._tables
         is_usable = isinstance(tables, Warehouse) and tables.is_up_to_date(name)

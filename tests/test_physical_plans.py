@@ -19,6 +19,11 @@ ENTITIES_READ = {
     "gold_dispatch_daily": 1,
     "gold_hauler_productivity_daily": 2,
     "invoice_aging": 1,
+    "alerts_all": 2,
+    "ticket_arrival_lag": 1,
+    "weight_corrections": 1,
+    "customer_payment_speed": 1,
+    "unreadable_values": 6,
     "ar_aging_history": 1,
     "customer_history": 1,
     "segment_loads_as_of": 2,

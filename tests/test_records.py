@@ -12,6 +12,15 @@ from tests.builders import frame, raw, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.unruly import unruly_tables
 
+QUERIES = [
+    "silver_tickets",
+    "kpi_scorecard",
+    "yard_time_trend",
+    "alerts_all",
+    "load_funnel",
+    "ar_by_customer",
+]
+
 
 @pytest.fixture(scope="module")
 def base(tmp_path_factory):
@@ -25,9 +34,7 @@ def modelled(spark, base, tmp_path_factory):
     return warehouse
 
 
-@pytest.mark.parametrize(
-    "name", ["silver_tickets", "kpi_scorecard", "yard_time_trend", "load_funnel", "ar_by_customer"]
-)
+@pytest.mark.parametrize("name", QUERIES)
 def test_stored_tables_give_the_same_rows_without_the_raw_log(spark, base, modelled, name):
     result = find_queries()[name](spark, modelled)
     assert not [file for file in result.inputFiles() if "bronze_events" in file]
