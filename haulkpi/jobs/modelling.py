@@ -7,17 +7,16 @@ update what is new to it, wherever an earlier one may have stopped.
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from haulkpi.catalog import HAULERS, MARTS, Mart
 from haulkpi.entities import ENTITIES, HAULER_PAY, TICKETS, Entity
 from haulkpi.jobs.upsert import update_current
 from haulkpi.operators import marts
-from haulkpi.operators.relational import MAX_BROADCAST_BYTES, broadcast_if_small, keep_keys
+from haulkpi.operators.relational import BITMAP_WORDS, split_by_keys
 from haulkpi.operators.silver import typed_rows
 from haulkpi.session import run_together
-from haulkpi.sources.partitions import parts_holding
+from haulkpi.sources.partitions import month_part, parts_holding
 from haulkpi.sources.warehouse import Warehouse
 
 
@@ -68,24 +67,20 @@ def append_typed_rows(warehouse: Warehouse, raw_rows: DataFrame, label: str) ->
     run_together(warehouse.spark, append, ENTITIES)
 
 
-def update_marts(
-    warehouse: Warehouse, as_of: date, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> None:
-    """Bring the marts up to the typed tables, recomputing only the rows that new ones touch.
+def update_marts(warehouse: Warehouse, as_of: date, bitmap_words: int = BITMAP_WORDS) -> None:
+    """Bring the marts up to the typed tables, recomputing only the rows that new ones may touch.
 
-    A touched row is recomputed from all its tickets, so distinct counts stay exact however late a
-    ticket is, and only the months of those rows are read. A mart is rebuilt instead if its touched
-    keys are too many to broadcast, and so is the billing mart, which depends on the date.
+    Such a row is recomputed from all its tickets, so distinct counts stay exact however late a
+    ticket is, and only the months of those rows are read. The billing mart depends on the date and
+    is always rebuilt.
     """
 
     def update(mart: Mart) -> None:
         touched = _touched_keys(warehouse, mart)
-        if touched is not None:
-            touched = broadcast_if_small(touched, max_broadcast_bytes)
         if touched is None:
             _rebuild_mart(warehouse, mart, as_of)
         else:
-            _patch_mart(warehouse, mart, touched)
+            _patch_mart(warehouse, mart, touched, bitmap_words)
 
     run_together(warehouse.spark, update, MARTS)
 
@@ -99,7 +94,7 @@ def _touched_keys(warehouse: Warehouse, mart: Mart) -> DataFrame | None:
     if tickets is None or pay is None:
         return None
     keys = tickets.select(marts.ticket_key(mart)).toDF(*mart.keys)
-    return (keys.union(pay.select(marts.pay_key())) if mart == HAULERS else keys).distinct()
+    return keys.union(pay.select(marts.pay_key())) if mart == HAULERS else keys
 
 
 def _rebuild_mart(warehouse: Warehouse, mart: Mart, as_of: date) -> None:
@@ -107,15 +102,20 @@ def _rebuild_mart(warehouse: Warehouse, mart: Mart, as_of: date) -> None:
     _store_mart(warehouse, mart, rows)
 
 
-def _patch_mart(warehouse: Warehouse, mart: Mart, touched: DataFrame) -> None:
+def _patch_mart(warehouse: Warehouse, mart: Mart, touched: DataFrame, bitmap_words: int) -> None:
     parts = parts_holding(touched, mart.date)
 
-    def touched_rows(entity: Entity, *_: str) -> DataFrame:
+    def split(rows: DataFrame, key: list[Column] | list[str]) -> tuple[DataFrame, DataFrame]:
+        in_parts = month_part(key[0]).isin(parts)
+        recomputed, kept = split_by_keys(rows.where(in_parts), key, touched, bitmap_words)
+        return recomputed, kept.unionByName(rows.where(~in_parts))
+
+    def read_touched(entity: Entity, *_: str) -> DataFrame:
         key = marts.ticket_key(mart) if entity == TICKETS else marts.pay_key()
-        return keep_keys(warehouse.table(entity.table).read(parts), key, touched)
+        return split(warehouse.table(entity.table).read(parts), key)[0]
 
-    kept = keep_keys(warehouse.read(mart.name), list(map(F.col, mart.keys)), touched, listed=False)
-    _store_mart(warehouse, mart, kept.unionByName(marts.build_mart(mart, touched_rows)))
+    _, kept = split(warehouse.read(mart.name), mart.keys)
+    _store_mart(warehouse, mart, kept.unionByName(marts.build_mart(mart, read_touched)))
 
 
 def _store_mart(warehouse: Warehouse, mart: Mart, rows: DataFrame) -> None:

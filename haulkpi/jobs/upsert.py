@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.entities import Entity
-from haulkpi.operators.relational import MAX_BROADCAST_BYTES, broadcast_if_small, greatest_per_key
+from haulkpi.operators.relational import BITMAP_WORDS, greatest_per_key, split_by_keys
 from haulkpi.operators.silver import VERSION_ORDER, versions
 from haulkpi.session import cached
 from haulkpi.sources.warehouse import Warehouse
@@ -30,25 +30,20 @@ def merge_batch(
     entity: Entity,
     raw_rows: DataFrame,
     label: str,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    bitmap_words: int = BITMAP_WORDS,
 ) -> None:
     """Insert new ids, and replace a stored row only by a newer version.
 
     So neither the order of the batches nor a repeat matters. The label names the batch: under the
-    same label its rows without an id are set aside only once. If the batch's ids are few enough to
-    broadcast, the stored rows that it does not touch are copied without a shuffle.
+    same label its rows without an id are set aside only once. The stored rows that the batch cannot
+    touch are copied without a shuffle.
     """
     table, key = warehouse.table(entity.current_table), entity.key
     with cached(versions(raw_rows, entity)) as batch:
         warehouse.table(entity.unidentified_table).append(batch.where(F.isnull(key)), label)
-        stored, offered = table.read(), batch.where(F.isnotnull(key))
-        ids = broadcast_if_small(offered.select(key), max_broadcast_bytes)
-        if ids is None:
-            merged = _newest(stored.unionByName(offered), entity)
-        else:
-            contested = stored.join(ids, key, "left_semi").unionByName(offered)
-            merged = stored.join(ids, key, "left_anti").unionByName(_newest(contested, entity))
-        table.replace(merged, label)
+        offered = batch.where(F.isnotnull(key))
+        contested, untouched = split_by_keys(table.read(), [key], offered.select(key), bitmap_words)
+        table.replace(untouched.unionByName(_newest(contested.unionByName(offered), entity)), label)
 
 
 def _start_over(warehouse: Warehouse, entity: Entity, raw_rows: DataFrame, label: str) -> None:

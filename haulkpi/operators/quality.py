@@ -21,12 +21,12 @@ from haulkpi.functions.numbers import or_zero
 from haulkpi.functions.times import HOUR, utc_date
 from haulkpi.operators import marts, silver
 from haulkpi.operators.relational import (
-    MAX_BROADCAST_BYTES,
-    broadcast_if_small,
+    BITMAP_WORDS,
     fence,
     first_match,
     greatest_per_key,
     lookup,
+    split_by_keys,
     union_all,
 )
 from haulkpi.operators.responses import OK
@@ -140,15 +140,12 @@ def unreadable_values(bronze: DataFrame) -> DataFrame:
 
 
 def missed_records(
-    served: DataFrame,
-    bronze: DataFrame,
-    checkpoints: DataFrame,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    served: DataFrame, bronze: DataFrame, checkpoints: DataFrame, bitmap_words: int = BITMAP_WORDS
 ) -> DataFrame:
     """The versions in ``served`` that lie behind their checkpoint but are not in the raw log.
 
-    ``id_known`` tells whether the log has any other version of the record. If the served ids are
-    few enough to broadcast, the rest of the log is not shuffled.
+    ``id_known`` tells whether the log has any other version of the record. Of the log, only the
+    rows that may have a served id are shuffled.
     """
     record = ["entity", "record_id"]
     behind = materialize(
@@ -156,10 +153,7 @@ def missed_records(
         .where(F.col("updated_at") < F.col("last_synced_at"))
         .select(*record, "updated_at", F.lit(False).alias("landed"))
     )
-    logged = _version_keys(bronze)
-    ids = broadcast_if_small(behind.select(record), max_broadcast_bytes)
-    if ids is not None:
-        logged = logged.join(ids, record, "left_semi")
+    logged, _ = split_by_keys(_version_keys(bronze), record, behind.select(record), bitmap_words)
     versions = fence(
         behind.unionByName(logged.withColumn("landed", F.lit(True)))
         .groupBy(*record, "updated_at")

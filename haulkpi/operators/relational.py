@@ -2,17 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkpi.functions.numbers import or_zero
-
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-# What a value takes in a hash table besides its text.
-_BYTES_PER_VALUE = 32
+# The 64-bit words in a bitmap of keys. Those in use are broadcast, as two numbers each.
+BITMAP_WORDS = 2**21
 
 
 def fence(rows: DataFrame, *columns: str) -> DataFrame:
@@ -40,21 +35,26 @@ def lookup(
     return facts.join(fence(dimension), keys, how)
 
 
-def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
-    """Measure the rows now, and mark them for broadcast; None if they take more than the limit."""
-    lengths = (F.octet_length(F.col(name).cast("string")) for name in keys.columns)
-    row_bytes = reduce(add, (or_zero(length) + _BYTES_PER_VALUE for length in lengths))
-    (total,) = keys.select(F.sum(row_bytes)).first()
-    return F.broadcast(keys) if (total or 0) <= max_bytes else None
+def split_by_keys(
+    rows: DataFrame, key: Sequence[Column | str], keys: DataFrame, words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows whose ``key`` may be a row of ``keys``, and the rest.
 
+    Only a bitmap of hashes is broadcast, so its size is bounded however many the keys are. The more
+    they are, the more other rows join the first group: 7% of them at ten million keys. Rows with
+    one key always stay together, and null matches null.
+    """
 
-def keep_keys(
-    rows: DataFrame, key: Sequence[Column], keys: DataFrame, listed: bool = True
-) -> DataFrame:
-    """The rows whose ``key`` is, or is not, a row of ``keys``. Here null matches null."""
-    names = [f"_key_{number}" for number in range(len(key))]
-    matches = [part.eqNullSafe(F.col(name)) for part, name in zip(key, names)]
-    return rows.join(keys.toDF(*names), matches, "left_semi" if listed else "left_anti")
+    def place(columns: Sequence[Column | str]) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*columns)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), words), bit
+
+    word, bit = place(keys.columns)
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = place(key)
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def greatest_per_key(

@@ -15,24 +15,25 @@ from haulkpi.operators.marts import DELIVERY_TIMES, HAULER_TIMES, YARD_TIMES
 OTHER = "other"
 
 
-def parts_holding(rows: DataFrame, day: str) -> list[str]:
-    """The parts that hold all tickets and pay of the rows' days. The calendar bounds them."""
-    return sorted({OTHER, *(part for (part,) in rows.select(_month(day)).distinct().collect())})
+def month_part(day: Column | str) -> Column:
+    """The part that is named for a date's month."""
+    return F.coalesce(F.trunc(day, "month").cast("string"), F.lit(OTHER))
 
 
-def _month(day: Column | str) -> Column:
-    return F.coalesce(F.trunc(day, "month").cast("string"), F.lit(OTHER))
+def parts_holding(rows: DataFrame, day: str) -> list[str]:
+    """The parts that hold all tickets and pay of the rows' days. The calendar bounds them."""
+    return sorted({OTHER, *(part for (part,) in rows.select(month_part(day)).distinct().collect())})
 
 
 def _ticket_part() -> Column:
     """Each mart dates a ticket by other times, so it has a month only if they all lie in one."""
     times = dict.fromkeys([*YARD_TIMES, *DELIVERY_TIMES, *HAULER_TIMES])
     first, last = utc_month(F.least(*times)), utc_month(F.greatest(*times))
-    return _month(F.when(first == last, first))
+    return month_part(F.when(first == last, first))
 
 
 PARTITIONED_BY = {
     "bronze_events": "entity",
     TICKETS.table: _ticket_part,
-    HAULER_PAY.table: lambda: _month("pay_date"),
+    HAULER_PAY.table: lambda: month_part("pay_date"),
 }

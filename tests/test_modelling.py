@@ -7,7 +7,7 @@ from haulkpi.catalog import BILLING, MODEL_TABLES, PLANT_OPS
 from haulkpi.entities import TICKETS
 from haulkpi.jobs.modelling import append_typed_rows, refresh_models, update_marts, update_models
 from haulkpi.jobs.upsert import merge_batch, update_current
-from haulkpi.operators.relational import MAX_BROADCAST_BYTES
+from haulkpi.operators.relational import BITMAP_WORDS
 from haulkpi.plans.sql import statement
 from tests.builders import frame, raw, rows_of, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -48,16 +48,25 @@ def test_an_update_with_late_rows_equals_a_rebuild(spark, warehouse, tmp_path):
     assert_models_equal_sql(warehouse, write_tables(tmp_path, bronze_events=HISTORY + LATE_ROWS))
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
-def test_marts_catch_up_on_batches_they_missed(spark, warehouse, tmp_path, max_broadcast_bytes):
+@pytest.mark.parametrize("bitmap_words", [BITMAP_WORDS, 1])
+def test_marts_catch_up_on_batches_they_missed(spark, warehouse, tmp_path, bitmap_words):
     append_typed_rows(warehouse, frame(spark, "bronze_events", HISTORY), "history")
-    update_marts(warehouse, AS_OF, max_broadcast_bytes)
+    update_marts(warehouse, AS_OF, bitmap_words)
     for number, row in enumerate(LATE_ROWS):
         append_typed_rows(warehouse, frame(spark, "bronze_events", [row]), f"late-{number}")
-    update_marts(warehouse, AS_OF, max_broadcast_bytes)
+    update_marts(warehouse, AS_OF, bitmap_words)
     assert_models_equal_sql(warehouse, write_tables(tmp_path, bronze_events=HISTORY + LATE_ROWS))
 
 
+def test_rows_of_other_months_survive_an_update_whose_bitmap_is_full(spark, warehouse, tmp_path):
+    ticket = {"ticketTimestamp": "2024-03-04T12:00:00Z"}
+    many = [raw("tickets", ticket | {"locationId": n, "haulerId": n}) for n in range(500)]
+    for label, rows in (("history", HISTORY), ("many", many)):
+        append_typed_rows(warehouse, frame(spark, "bronze_events", rows), label)
+        update_marts(warehouse, AS_OF, bitmap_words=1)
+    assert_models_equal_sql(warehouse, write_tables(tmp_path, bronze_events=HISTORY + many))
+
+
 def test_modelling_again_changes_only_the_billing_date(spark, warehouse, tmp_path):
     warehouse.table("bronze_events").append(frame(spark, "bronze_events", HISTORY))
     refresh_models(warehouse, date(2024, 1, 1))
@@ -74,13 +83,13 @@ def test_empty_tables_are_stored_with_their_schema(spark, warehouse):
         assert (stored.dtypes, stored.count()) == (table.read().dtypes, 0)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("bitmap_words", [BITMAP_WORDS, 1])
 def test_merging_batches_in_any_order_or_twice_gives_the_current_rows(
-    spark, warehouse, tmp_path, max_broadcast_bytes
+    spark, warehouse, tmp_path, bitmap_words
 ):
     for part in (2, 0, 1, 2):
         batch = frame(spark, "bronze_events", HISTORY[part::3])
-        merge_batch(warehouse, TICKETS, batch, f"part-{part}", max_broadcast_bytes)
+        merge_batch(warehouse, TICKETS, batch, f"part-{part}", bitmap_words)
     write_tables(tmp_path, bronze_events=HISTORY)
     current = warehouse.read(TICKETS.current_table).select(*TICKETS.columns)
     assert_same_rows(current, run_sql(statement("tickets_upsert"), tmp_path))

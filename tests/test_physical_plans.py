@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.entities import TICKETS
-from haulkpi.operators.relational import lookup
+from haulkpi.operators.relational import lookup, split_by_keys
 from haulkpi.operators.silver import typed_rows
 from haulkpi.plans import find_queries
-from tests.builders import frame, raw
+from tests.builders import frame, raw, rows_of
 
 # How many entities each query reads from the raw log.
 ENTITIES_READ = {
@@ -93,3 +93,13 @@ def test_a_lookup_splits_a_hot_key_when_the_dimension_is_too_large_to_broadcast(
     ):
         assert "skew=true" in executed_plan(lookup(facts, dimension, "key"))
         assert "skew=true" not in executed_plan(facts.join(dimension, "key", "left"))
+
+
+def test_splitting_by_keys_shuffles_only_the_bitmap_and_loses_no_row(spark):
+    rows = spark.range(1000).select(F.nullif(F.col("id") % 500, F.lit(0)).alias("key"))
+    wanted = [(None,), (7,), (8,), (9999,)]
+    maybe, rest = split_by_keys(rows, ["key"], frame(spark, "key bigint", wanted))
+    assert rows_of(maybe) == [key for key in wanted[:3] for _ in range(2)]
+    assert rest.count() == 994
+    outside_the_bitmap, broadcast, _ = executed_plan(rest).partition("BroadcastExchange")
+    assert broadcast and "Exchange" not in outside_the_bitmap

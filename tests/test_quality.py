@@ -7,7 +7,7 @@ import pytest
 from haulkpi.entities import INVOICES, TICKETS
 from haulkpi.operators import quality, revisions
 from haulkpi.operators.receivables import payment_speed
-from haulkpi.operators.relational import MAX_BROADCAST_BYTES
+from haulkpi.operators.relational import BITMAP_WORDS
 from haulkpi.operators.silver import versions
 from tests.builders import frame, raw, rows_of, utc
 
@@ -17,8 +17,8 @@ def version(entity, record_id, day, pulled_at="03-20", **fields):
     return raw(entity, {"id": record_id, "lastUpdatedAt": updated, **fields}, pulled_at)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
-def test_only_versions_behind_the_checkpoint_can_have_been_missed(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("bitmap_words", [BITMAP_WORDS, 1])
+def test_only_versions_behind_the_checkpoint_can_have_been_missed(spark, bitmap_words):
     logged = [version("tickets", "a", "03-01"), version("orders", "b", "03-01")]
     served = [
         version("tickets", "a", "03-01T01:00:00+01:00"),
@@ -33,7 +33,7 @@ def test_only_versions_behind_the_checkpoint_can_have_been_missed(spark, max_bro
         frame(spark, "bronze_events", served),
         frame(spark, "bronze_events", logged),
         frame(spark, "sync_state", [("tickets", utc("03-05"))]),
-        max_broadcast_bytes,
+        bitmap_words,
     )
     assert rows_of(missed) == [
         ("tickets", "a", utc("03-02"), True),
