@@ -7,6 +7,7 @@ import pytest
 
 from haulkpi.catalog import BILLING, DISPATCH, HAULERS, MARTS, PLANT_OPS
 from haulkpi.config import Thresholds
+from haulkpi.entities import HAULER_PAY, INVOICES, TICKETS
 from haulkpi.jobs.alerting import post_digest, run_alerts
 from haulkpi.operators import alerts, dashboards
 from haulkpi.operators.marts import build_mart, dispatch_daily, lane_throughput
@@ -81,7 +82,8 @@ def test_mart(spark, tickets, marts, mart):
             ("C4", date(2024, 1, 1), -25),
         ],
     )
-    built = build_mart(mart, tickets, pay, invoices, AS_OF)
+    typed = {TICKETS: tickets, HAULER_PAY: pay, INVOICES: invoices}
+    built = build_mart(mart, lambda entity, *columns: typed[entity].select(*columns), AS_OF)
     assert built.dtypes == marts[mart].dtypes
     assert_same_rows(built, arrow_table(mart.name, EXPECTED[mart]))
 
