@@ -2,8 +2,8 @@
 
 A variant keeps apart what texts would merge: a missing key and a JSON null, the string ``"true"``
 and the value ``true``, an array and the text of one. But taking a variant out of another copies it,
-which costs as much as parsing it. So only ``value_at`` does that; the other functions look at a
-part of a document where it lies.
+which costs as much as parsing it. So a large part of a document is only ever read as a plain
+type, or looked at where it lies.
 """
 
 from collections.abc import Callable, Iterable

@@ -237,6 +237,8 @@ def build_mart(mart: Mart, read: Callable[..., DataFrame], as_of: date | None =
 
     ``as_of`` dates the billing mart.
     """
+    if mart == BILLING and as_of is None:
+        raise ValueError("the billing mart needs a date to age its balances by")
     build = {
         PLANT_OPS: plant_ops_daily,
         DISPATCH: dispatch_daily,

@@ -67,7 +67,8 @@ class Records:
 
     def marts(self, as_of: date | None, wanted: Iterable[Mart] = MARTS) -> dict[Mart, DataFrame]:
         """Several marts. Those that have to be computed share one parse of the tickets."""
-        found = {mart: self._stored(mart.name) if mart.group else None for mart in wanted}
+        # The stored billing mart may be of another date.
+        found = {mart: None if mart == BILLING else self._stored(mart.name) for mart in wanted}
         inputs = [MART_INPUTS[mart] for mart, rows in found.items() if rows is None]
         ticket_reads = [columns[TICKETS] for columns in inputs if TICKETS in columns]
         shared = {}
