@@ -9,7 +9,8 @@ documents reach the window's length, words are removed.
 
 Only hashes are shuffled until it is known which passages have an anchor in common with another
 document, and a passage that many documents hold travels once. An anchor with very many different
-passages, as in boilerplate, is split up by making each of its windows its own anchor.
+passages, as in boilerplate, is salted over several shards. The windows that find no earlier
+document in their own shard then get a second search, in which each window is its own anchor.
 """
 
 import math
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
@@ -35,12 +36,14 @@ from haulkpi.llm.batches import (
 )
 from haulkpi.llm.columns import columns_besides, join_ids, shuffle_partitions, text_hash
 from haulkpi.llm.fm_index import FMIndex
+from haulkpi.llm.parcels import PARCELS, deal, gather, opened
 from haulkpi.operators.relational import lookup
 from haulkpi.scratch import materialize
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PASSAGE = ["anchor", "digest"]
 
+_PLACES = "doc_id bigint, text_hash bigint, start bigint, end bigint, anchor bigint, digest bigint"
 _SPAN = StructType().add("start", LongType()).add("end", LongType())
 _RESULT = (
     StructType()
@@ -56,7 +59,7 @@ class Sharding:
     """How the work is divided, which never changes the result.
 
     Anchors are shingles of ``anchor_words``. One with over ``anchor_passages`` different passages
-    is split up. A shard holds about ``shard_words``.
+    is salted. A shard holds about ``shard_words``.
     """
 
     anchor_words: int = 8
@@ -94,56 +97,95 @@ def repeated_spans(docs: DataFrame, window: int = 50, sharding: Sharding = Shard
     anchor_words = min(sharding.anchor_words, window)
     places = _with_shared_anchors(_cut_passages(texts, window, anchor_words))
     passages = _distinct_passages(places)
+    (total_words,) = passages.select(F.sum(F.col("end") - F.col("start"))).first()
+    shards = max(shuffle_partitions(docs), math.ceil((total_words or 0) / sharding.shard_words))
+
+    salts = F.ceil(F.count("*") / sharding.anchor_passages).alias("salts")
+    crowded = passages.groupBy("anchor").agg(salts).where("salts > 1")
+    matches = materialize(_search(texts, lookup(passages, crowded, "anchor"), window, shards))
+    spans = _spans(places, matches)
+    unsettled = matches.where(F.isnotnull("text"))
+    if unsettled.isEmpty():
+        return spans
+
+    # Each unsettled passage now counts as a document of its first holder.
+    pieces = unsettled.withColumnsRenamed({"first_doc_id": "doc_id", "digest": "text_hash"})
+    windows = materialize(_shared_windows(pieces, window, shards))
+    unsalted = _distinct_passages(windows).withColumn("salts", F.lit(None).cast("bigint"))
+    rematches = _search(pieces.select(*_DOCUMENT, "text"), unsalted, window, shards)
+    within = _spans(windows, rematches).select(*_DOCUMENT, F.struct(*_SPAN.names).alias("span"))
+    holders = places.join(within.withColumnRenamed("text_hash", "digest"), ["doc_id", "digest"])
+    return spans.unionByName(_placed(holders, F.col("span")))
+
+
+def _spans(places: DataFrame, matches: DataFrame) -> DataFrame:
+    """What each place loses of its passage."""
+    outcomes = matches.select(*_PASSAGE, "first_doc_id", "in_first", "in_later")
+    span = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("in_first"))
+    return _placed(lookup(places, outcomes, _PASSAGE, "inner"), span.otherwise(F.col("in_later")))
 
-    sizes = passages.groupBy("anchor").count()
-    crowded = materialize(sizes.where(F.col("count") > sharding.anchor_passages).select("anchor"))
-    if not crowded.isEmpty():
-        affected = _texts_with_places(texts, lookup(places, crowded, "anchor", "left_semi"))
-        finer = _with_shared_anchors(_cut_passages(affected, window, anchor_words=window))
-        places = places.unionByName(finer)
-        passages = lookup(passages, crowded, "anchor", "left_anti")
-        passages = materialize(passages.unionByName(_distinct_passages(finer)))
 
-    matches = _search_shards(texts, passages, window, sharding.shard_words)
-    span = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("in_first"))
-    span = span.otherwise(F.col("in_later"))
-    return (
-        lookup(places, matches, _PASSAGE, "inner")
-        .select(*_DOCUMENT, *((F.col("start") + span[edge]).alias(edge) for edge in _SPAN.names))
-        .where(F.col("start") < F.col("end"))
-    )
+def _placed(places: DataFrame, span: Column) -> DataFrame:
+    """A span within each place as a span of its document, unless it is empty."""
+    edges = ((F.col("start") + span[edge]).alias(edge) for edge in _SPAN.names)
+    return places.select(*_DOCUMENT, *edges).where(F.col("start") < F.col("end"))
 
 
 def _cut_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """Where each passage lies, with its anchor and a digest of its words.
-
-    If the texts come with ``places``, only the windows inside those are covered.
-    """
+    """Where each passage lies, with its anchor and a digest of its words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             words = Words.of(batch["text"])
-            hashes = words.hashes()
+            hashes, fits = words.hashes(), words.lengths >= window
             shingles = shingle_hashes(hashes, anchor_words)
             anchors = _sliding_minima(shingles, window - anchor_words + 1)
-            if "places" in batch.column_names:
-                starts, ends = _word_positions(words, batch["places"])
-            else:
-                starts, ends = words.bounds[:-1], words.bounds[1:]
-            fits = ends - starts >= window
-            is_window = covered(starts[fits], ends[fits] - window + 1, len(anchors))
+            firsts, ends = words.bounds[:-1][fits], words.bounds[1:][fits]
+            is_window = covered(firsts, ends - window + 1, len(anchors))
             starts, last_starts = _runs(anchors, is_window, longest=window)
             ends, rows = last_starts + window, words.text_of(starts)
-            digests = (xxhash.xxh3_64_intdigest(hashes[a:b]) for a, b in zip(starts, ends))
             yield pa.RecordBatch.from_pydict(
                 {name: batch[name].take(rows) for name in _DOCUMENT}
                 | {"start": starts - words.bounds[rows], "end": ends - words.bounds[rows]}
                 | {"anchor": anchors[starts].view(np.int64)}
-                | {"digest": np.fromiter(digests, np.uint64, len(starts)).view(np.int64)}
+                | {"digest": _digests(hashes, starts, ends)}
             )
 
-    columns = [*_DOCUMENT, *_SPAN.names, *_PASSAGE]
-    return texts.mapInArrow(cut, ", ".join(f"{name} bigint" for name in columns))
+    return texts.mapInArrow(cut, _PLACES)
+
+
+def _shared_windows(pieces: DataFrame, window: int, shards: int) -> DataFrame:
+    """The places of the ``unmatched`` windows whose hash occurs more than once.
+
+    A shard leaves a window unmatched only for its earliest holder there, so no hash is frequent.
+    Nearly all are unique, which is why they travel in parcels rather than as rows.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            words, offsets = Words.of(batch["text"]), batch["unmatched"].flatten().to_numpy()
+            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["unmatched"]))
+            hashes, starts = words.hashes(), words.bounds[rows] + offsets
+            anchors = shingle_hashes(hashes, window)[starts].view(np.int64)
+            holders = (batch[name].to_numpy()[rows] for name in _DOCUMENT)
+            columns = [anchors, _digests(hashes, starts, starts + window), *holders, offsets]
+            yield deal(0, anchors % shards, columns)
+
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, parcels in opened(batches):
+            anchors, digests, doc_ids, text_hashes, starts = map(np.concatenate, zip(*parcels))
+            _, kinds, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+            columns = [doc_ids, text_hashes, starts, starts + window, anchors, digests]
+            places = pa.record_batch(columns, [*_DOCUMENT, *_SPAN.names, *_PASSAGE])
+            yield places.filter(counts[kinds] > 1)
+
+    sent = pieces.select(*_DOCUMENT, "text", "unmatched").mapInArrow(send, PARCELS)
+    return gather(sent, shards).mapInArrow(keep_shared, _PLACES)
+
+
+def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    digests = (xxhash.xxh3_64_intdigest(hashes[start:end]) for start, end in zip(starts, ends))
+    return np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -194,25 +236,26 @@ def _texts_with_places(texts: DataFrame, places: DataFrame) -> DataFrame:
     return holders.dropDuplicates(_DOCUMENT).join(listed, _DOCUMENT)
 
 
-def _search_shards(
-    texts: DataFrame, passages: DataFrame, window: int, shard_words: int
-) -> DataFrame:
-    """For each passage, the span that its first holder loses and the one that later holders do."""
-    (total_words,) = passages.select(F.sum(F.col("end") - F.col("start"))).first()
-    shards = max(shuffle_partitions(texts), math.ceil((total_words or 0) / shard_words))
-    described = "anchor bigint, digest bigint, first_doc_id bigint"
-    span = _SPAN.simpleString()
+def _search(texts: DataFrame, passages: DataFrame, window: int, shards: int) -> DataFrame:
+    """For each passage, the span that its first holder loses and the one that later holders do.
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, window)
+    If its anchor has ``salts``, another shard may know an earlier holder. Then the passage comes
+    back with its ``text`` and the offsets of the windows that stay ``unmatched``, if there are any.
+    """
+    described, span = "anchor bigint, digest bigint, first_doc_id bigint", _SPAN.simpleString()
+    outcome = f"in_first {span}, in_later {span}, unmatched array<bigint>, text string"
+    shard = F.pmod(F.xxhash64("anchor", F.pmod("digest", "salts")), F.lit(shards))
+
+    def search(own: pa.Table) -> pa.Table:
+        return _search_shard(own, window)
 
     return (
         _texts_with_places(texts, passages)
-        .mapInArrow(_copy_passages, f"{described}, recurs boolean, text string")
-        .withColumn("shard", F.pmod("anchor", F.lit(shards)).cast("int"))
+        .mapInArrow(_copy_passages, f"{described}, recurs boolean, salts bigint, text string")
+        .withColumn("shard", shard.cast("int"))
         .repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(search, f"{described}, in_first {span}, in_later {span}")
+        .applyInArrow(search, f"{described}, {outcome}")
     )
 
 
@@ -223,7 +266,7 @@ def _copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict(
             {name: places.field(name) for name in _PASSAGE}
             | {"first_doc_id": batch["doc_id"].take(words.text_of(starts))}
-            | {"recurs": places.field("recurs")}
+            | {name: places.field(name) for name in ("recurs", "salts")}
             | {"text": words.joined(ranges(starts, ends - starts), offsets_of(ends - starts))}
         )
 
@@ -249,7 +292,13 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     result = shard.select([*_PASSAGE, "first_doc_id"])
     for name, edges in zip(("in_first", "in_later"), spans):
         result = result.append_column(name, pa.StructArray.from_arrays(list(edges), _SPAN.names))
-    return result
+
+    windows = (words.lengths - window + 1) * shard["salts"].is_valid().to_numpy()
+    is_unmatched = ~is_long[: len(shard)] & (np.arange(lengths.shape[1]) < windows[:, None])
+    bounds = offsets_of(is_unmatched.sum(axis=1)).astype(np.int32)
+    unmatched = pa.ListArray.from_arrays(bounds, np.nonzero(is_unmatched)[1])
+    text = pc.if_else(is_unmatched.any(axis=1), shard["text"], None)
+    return result.append_column("unmatched", unmatched).append_column("text", text)
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
