@@ -13,17 +13,20 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.llm.batches import Words, bounded, mixed, offsets_of, ranges
-from haulkpi.llm.columns import shuffle_partitions
 from haulkpi.llm.parcels import PARCELS, Columns, deal, gather, opened
+from haulkpi.operators.relational import union_all
 from haulkpi.scratch import materialize
+from haulkpi.session import session_defaults
 
 # Word ids. Those after the three marks go to the vocabulary, most frequent word first.
 _UNKNOWN, _BEGIN, _END, _FIRST_WORD = range(4)
@@ -31,17 +34,39 @@ _ID_BITS = 21
 MAX_VOCABULARY = 2**_ID_BITS - _FIRST_WORD
 
 # The kinds of parcel, in the order in which a shard reads them.
-_TRIGRAMS, _BIGRAMS, _TALLIES, _QUESTIONS = range(4)
+_TRIGRAMS, _BIGRAMS, _TALLIES, _QUESTIONS, _ANSWERS = range(5)
 
 # What the shards tally. Per word: its distinct predecessors, the summed counts of the bigrams that
-# it starts, and those bigrams by count 1, 2 and more. Then bigrams and trigrams by count, up to 4.
-_PREDECESSORS, _TOTAL, _ONCE, _TWICE, _OFTEN, _BIGRAM_SPECTRUM, _TRIGRAM_SPECTRUM = range(7)
+# it starts, and those bigrams by count 1, 2 and more. Then bigrams and trigrams by count, up to 4
+# and more, and the trigrams of the training text by shard.
+_PREDECESSORS, _TOTAL, _ONCE, _TWICE, _OFTEN, _BIGRAM_SPECTRUM, _TRIGRAM_SPECTRUM, _LOAD = range(8)
 _SPECTRUM = 6
 
 # The discounts for counts 0, 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_ROWS_BEFORE_SUMMING = 2**20
+_ROWS_AT_ONCE = 2**20
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class _Smoothing(NamedTuple):
+    """What every shard needs to know beside its own counts.
+
+    By word id: the ``unigram`` probability, the ``total`` count of the bigrams that the word
+    starts, and how much of that is ``spared`` for the unigrams. Then the discounts by count.
+    """
+
+    unigram: np.ndarray
+    total: np.ndarray
+    spared: np.ndarray
+    bigram_discounts: np.ndarray
+    trigram_discounts: np.ndarray
+
+    def bigram(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The probability of each second word after the first, given the pair's count."""
+        kept = counts - self.bigram_discounts[np.minimum(counts, 3)]
+        return (kept + self.spared[first] * self.unigram[second]) / self.total[first]
 
 
 @dataclass(frozen=True)
@@ -51,20 +76,34 @@ class TrigramModel:
     ``shard_loads`` is how many trigrams of the training text each shard would be asked about.
     """
 
-    vocabulary: np.ndarray
-    tallies: np.ndarray
+    vocabulary: Broadcast
+    smoothing: Broadcast
     counts: DataFrame
     shard_loads: np.ndarray
 
-    def log_likelihoods(self, docs: DataFrame) -> DataFrame:
+    def log_likelihoods(
+        self, docs: DataFrame, waves: int = 3, task_bytes: int = 64 * 2**20
+    ) -> DataFrame:
         """Per ``doc_id``: the ``log_likelihood`` of its text, and its words plus one as ``events``.
 
         The extra event is the end of the text. Rows with one id are added up, and rows without an
-        id left out.
+        id left out. The documents are scored in ``waves``, each of which frees its shuffle files
+        for the next, and a task answers for about ``task_bytes`` of text.
         """
-        shards = len(self.shard_loads)
-        context = docs.sparkSession.sparkContext
-        vocabulary, tallies = context.broadcast(self.vocabulary), context.broadcast(self.tallies)
+        texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
+        (total_bytes,) = texts.select(F.sum(F.octet_length("text"))).first()
+
+        # A shard that gets many questions, as that of "of the" does, is copied to several tasks.
+        shares = self.shard_loads / max(self.shard_loads.sum(), 1)
+        copies = np.maximum(np.ceil(shares * (total_bytes or 0) / waves / task_bytes), 1)
+        first_tasks = offsets_of(copies.astype(np.int64)).astype(np.int32)
+        parts = (texts.where(F.pmod(F.xxhash64("doc_id"), waves) == it) for it in range(waves))
+        return union_all([_stored(self._join(part, first_tasks)) for part in parts])
+
+    def _join(self, texts: DataFrame, first_tasks: np.ndarray) -> DataFrame:
+        """Bring the texts' trigrams and the counts together; a shard's tasks are consecutive."""
+        vocabulary, smoothing = self.vocabulary, self.smoothing
+        shards, tasks = len(self.shard_loads), int(first_tasks[-1])
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = pd.Index(vocabulary.value)
@@ -76,29 +115,28 @@ class TrigramModel:
                 yield deal(_QUESTIONS, shard, [doc_ids, first, rest, third])
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = _ShardCounts(tallies.value, shards)
+            counts = _ShardCounts(_Smoothing(*smoothing.value), shards)
             for shard, kind, parcels in opened(batches):
-                if kind == _QUESTIONS:
-                    yield from (counts.answer(shard, questions) for questions in parcels)
-                else:
-                    counts.load(shard, kind, [np.concatenate(it) for it in zip(*parcels)])
+                if kind != _QUESTIONS:
+                    counts.load(shard, kind, _concatenated(parcels))
+                    continue
+                for answers in _in_bulk(counts.answer(shard, questions) for questions in parcels):
+                    yield deal(_ANSWERS, _scrambled(answers[0]) % tasks, answers)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, _, parcels in opened(batches):
+                doc_ids, events, micronats = _sum_by_key(parcels)
+                names = ["doc_id", "events", "log_likelihood"]
+                yield pa.record_batch([doc_ids, events, micronats / -1e6], names)
 
-        # A shard that gets many questions, as that of "of the" does, is copied to several tasks.
-        shares = self.shard_loads / max(self.shard_loads.sum(), 1)
-        copies = np.maximum(np.round(shares * max(shards, shuffle_partitions(docs))), 1)
-        first_tasks = offsets_of(copies.astype(np.int64)).astype(np.int32)
         start, end = (F.lit(first_tasks)[F.col("shard") + step] for step in (0, 1))
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
         questions = texts.mapInArrow(ask, PARCELS).withColumn(
             "task", start + F.pmod(F.hash(F.col("payload")[0]), end - start)
         )
         counts = self.counts.withColumn("task", F.explode(F.sequence(start, end - 1)))
-        answers = gather(counts.unionByName(questions), int(first_tasks[-1]), "task").mapInArrow(
-            answer, "doc_id bigint, events bigint, micronats bigint"
-        )
-        return answers.groupBy("doc_id").agg(
-            F.sum("events").alias("events"), (F.sum("micronats") / -1e6).alias("log_likelihood")
-        )
+        answers = gather(counts.unionByName(questions), tasks, "task").mapInArrow(answer, PARCELS)
+        schema = "doc_id bigint, events bigint, log_likelihood double"
+        return gather(answers, tasks).mapInArrow(add, schema)
 
 
 def fit_trigram_model(
@@ -115,7 +153,8 @@ def fit_trigram_model(
     texts = trusted.select("text")
     words, total_words = _vocabulary(texts, max_vocabulary)
     shards = max(math.ceil(total_words / shard_trigrams), 1)
-    vocabulary = trusted.sparkSession.sparkContext.broadcast(words)
+    context = trusted.sparkSession.sparkContext
+    vocabulary = context.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(vocabulary.value)
@@ -130,14 +169,18 @@ def fit_trigram_model(
         for shard, _, parcels in opened(batches):
             yield from _file_counts(shard, shards, parcels)
 
-    filed = materialize(gather(texts.mapInArrow(count, PARCELS), shards).mapInArrow(file, PARCELS))
+    filed = _stored(gather(texts.mapInArrow(count, PARCELS), shards).mapInArrow(file, PARCELS))
     is_tally = F.col("kind") == _TALLIES
-    width = max(len(words) + _FIRST_WORD, _SPECTRUM, shards)
-    *tallies, loads = _summed_tallies(filed.where(is_tally), width)
-    tallies = np.array(tallies)[:, : max(len(words) + _FIRST_WORD, _SPECTRUM)]
-    # Unused places mark ids that no word has, and the start of a text, which is never predicted.
-    tallies[_PREDECESSORS, len(words) + _FIRST_WORD :] = tallies[_PREDECESSORS, _BEGIN] = -1
-    return TrigramModel(words, tallies, filed.where(~is_tally), loads[:shards])
+    ids = len(words) + _FIRST_WORD
+    tallies = _summed_tallies(filed.where(is_tally), max(ids, _SPECTRUM, shards))
+    smoothing = context.broadcast(tuple(_smoothing(tallies, ids)))
+    return TrigramModel(vocabulary, smoothing, filed.where(~is_tally), tallies[_LOAD][:shards])
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark free the shuffle files at once instead of eventually."""
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return materialize(rows)
 
 
 def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
@@ -151,7 +194,7 @@ def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
             yield pa.record_batch([hashes[uses > 0], uses[uses > 0]], ["word", "uses"])
 
     partial = texts.mapInArrow(count, "word bigint, uses bigint")
-    counts = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
+    counts = _stored(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
     # A text of n words has fewer than √(2n) different frequencies.
     spectrum = sorted(counts.groupBy("uses").count().collect(), reverse=True)
     sizes = accumulate(words for _, words in spectrum)
@@ -186,34 +229,48 @@ def _ids(keys: np.ndarray) -> Columns:
 
 def _route(first: np.ndarray, second: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each word pair, and the part of the second id that the shard does not tell."""
-    return (_rotation(first) + second) % shards, second // shards
+    return (_scrambled(first) + second) % shards, second // shards
 
 
 def _second(shard: int, first: np.ndarray, rest: np.ndarray, shards: int) -> np.ndarray:
     """Undoes ``_route``."""
-    return rest * shards + (shard - _rotation(first)) % shards
+    return rest * shards + (shard - _scrambled(first)) % shards
 
 
-def _rotation(ids: np.ndarray) -> np.ndarray:
+def _scrambled(ids: np.ndarray) -> np.ndarray:
     return (mixed(ids.astype(np.uint64)) >> 34).astype(np.int32)
 
 
-def _sum_by_key(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and their summed values. Parts are merged as they come."""
+def _concatenated(parts: Iterable[Columns]) -> Columns:
+    return [np.concatenate(column) for column in zip(*parts)]
 
-    def merged(pending: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = (np.concatenate(column) for column in zip(*pending))
-        order = np.argsort(keys, kind="stable")
-        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        return keys[order[starts]], np.add.reduceat(values[order], starts)
 
-    pending, new_rows = [], 0
+def _in_bulk(parts: Iterable[Columns]) -> Iterator[Columns]:
+    """The same rows, joined into parts of about ``_ROWS_AT_ONCE``."""
+    pending, rows = [], 0
     for part in parts:
         pending.append(part)
-        new_rows += len(part[0])
-        if new_rows > _ROWS_BEFORE_SUMMING:
-            pending, new_rows = [merged(pending)], 0
-    return merged(pending)
+        rows += len(part[0])
+        if rows >= _ROWS_AT_ONCE:
+            yield _concatenated(pending)
+            pending, rows = [], 0
+    if pending:
+        yield _concatenated(pending)
+
+
+def _sum_by_key(parts: Iterable[Columns]) -> Columns:
+    """The distinct values of the first column in order, and the sums of the other columns."""
+    sums: list[Columns] = []
+    for part in _in_bulk(parts):
+        keys, *values = _concatenated([*sums, part])
+        order = np.argsort(keys, kind="stable")
+        starts = _run_starts(keys[order])
+        sums = [[keys[order[starts]], *(np.add.reduceat(it[order], starts) for it in values)]]
+    return sums[0]
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
 
 
 def _file_counts(shard: int, shards: int, parcels: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +278,7 @@ def _file_counts(shard: int, shards: int, parcels: Iterable[Columns]) -> Iterato
     keys, counts = _sum_by_key((_key(*ids), counts) for *ids, counts in parcels)
     second, rest, first = _ids(keys)
     third = _second(shard, second, rest, shards)
-    pairs = np.flatnonzero(np.diff(keys >> _ID_BITS, prepend=-1))
+    pairs = _run_starts(keys >> _ID_BITS)
     continuations = np.diff(pairs, append=len(keys))
     yield deal(_BIGRAMS, np.full(len(pairs), shard), [second[pairs], rest[pairs], continuations])
 
@@ -242,22 +299,36 @@ def _file_counts(shard: int, shards: int, parcels: Iterable[Columns]) -> Iterato
         yield deal(_TALLIES, np.full(len(places), number), [places, tally[places]])
 
 
-def _summed_tallies(parcels: DataFrame, width: int) -> np.ndarray:
-    """The tallies of all shards added up, one to a row, and last the shards' loads."""
+def _summed_tallies(parcels: DataFrame, width: int) -> list[np.ndarray]:
+    """Each tally, added up over all shards."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, kind, own in opened(batches):
             places, sums = _sum_by_key(own)
             yield deal(kind, np.full(len(places), number), [places, sums])
 
-    tallies = np.zeros((_TRIGRAM_SPECTRUM + 2, width), np.int64)
+    tallies = [np.zeros(width, np.int64) for _ in range(_LOAD + 1)]
     summed = gather(parcels, len(tallies)).mapInArrow(add, PARCELS).toArrow()
     for number, _, own in opened(summed.to_batches()):
         for places, sums in own:
-            tallies[number, places] = sums
+            tallies[number][places] = sums
     return tallies
 
 
+def _smoothing(tallies: list[np.ndarray], ids: int) -> _Smoothing:
+    predecessors, total = tallies[_PREDECESSORS][:ids], tallies[_TOTAL][:ids]
+    spectrum = np.bincount(np.minimum(predecessors, _SPECTRUM - 1), minlength=_SPECTRUM)
+    taken = _discounts(spectrum)[np.minimum(predecessors, 3)]
+    # What is taken goes equally to all ids but the start of a text, which is never predicted.
+    unigram = (predecessors - taken + (taken.sum() or 1) / (ids - 1)) / (predecessors.sum() or 1)
+
+    discounts = _discounts(tallies[_BIGRAM_SPECTRUM])
+    spared = sum(map(np.multiply, discounts[1:], tallies[_ONCE : _OFTEN + 1]))[:ids]
+    by_word = [unigram, np.maximum(total, 1), np.where(total, spared, 1)]
+    compact = (figures.astype(np.float32) for figures in by_word)
+    return _Smoothing(*compact, discounts, _discounts(tallies[_TRIGRAM_SPECTRUM]))
+
+
 def _discounts(spectrum: np.ndarray) -> np.ndarray:
     """What is taken off a count of 0, 1, 2 and more, given how many n-grams have each count."""
     seen = spectrum[1:5].astype(float)
@@ -287,21 +358,8 @@ class _ShardCounts:
     that start with its pairs, and the first for the pairs themselves: the previous word's.
     """
 
-    def __init__(self, tallies: np.ndarray, shards: int) -> None:
-        self._shards = shards
-        is_word = tallies[_PREDECESSORS] >= 0
-        predecessors = tallies[_PREDECESSORS] * is_word
-        spectrum = np.bincount(np.minimum(predecessors, _SPECTRUM - 1), minlength=_SPECTRUM)
-        taken = _discounts(spectrum)[np.minimum(predecessors, 3)]
-        weights = predecessors - taken + (taken.sum() or 1) / is_word.sum()
-        self._unigram = weights / (predecessors.sum() or 1)
-
-        self._bigram_discounts = _discounts(tallies[_BIGRAM_SPECTRUM])
-        self._trigram_discounts = _discounts(tallies[_TRIGRAM_SPECTRUM])
-        is_new = tallies[_TOTAL] == 0
-        self._total = tallies[_TOTAL] + is_new
-        self._spared = self._bigram_discounts[1:] @ tallies[_ONCE : _OFTEN + 1] + is_new
-
+    def __init__(self, smoothing: _Smoothing, shards: int) -> None:
+        self._smoothing, self._shards = smoothing, shards
         nothing = np.array([], np.int64)
         self._continuations = self._back_offs = self._gains = _Lookup(nothing, nothing)
 
@@ -312,25 +370,20 @@ class _ShardCounts:
             self._continuations = _Lookup(_key(first, rest), *others)
             return
         third, counts, continuations = others
-        lower = self._bigram(_second(shard, first, rest, self._shards), third, continuations)
+        second = _second(shard, first, rest, self._shards)
+        lower = self._smoothing.bigram(second, third, continuations)
         context, contexts = pd.factorize(_key(first, rest))
-        taken = self._trigram_discounts[np.minimum(counts, 3)]
+        taken = self._smoothing.trigram_discounts[np.minimum(counts, 3)]
         spared = np.bincount(context, taken)
         self._back_offs = _Lookup(contexts, np.log(spared / np.bincount(context, counts)))
         gains = np.log1p((counts - taken) / (spared[context] * lower))
         self._gains = _Lookup(_key(first, rest, third), gains)
 
-    def answer(self, shard: int, questions: Columns) -> pa.RecordBatch:
-        """Each document's events here and their surprisal, as integers so that sums are exact."""
+    def answer(self, shard: int, questions: Columns) -> Columns:
+        """Each document, its events here, and their surprisal in millionths to keep sums exact."""
         doc_ids, first, rest, third = questions
         second, pairs = _second(shard, first, rest, self._shards), _key(first, rest)
         is_event = second != _BEGIN
-        terms = np.log(self._bigram(first, second, self._continuations[pairs])) * is_event
+        terms = np.log(self._smoothing.bigram(first, second, self._continuations[pairs])) * is_event
         terms += self._back_offs[pairs] + self._gains[_key(first, rest, third)]
-        starts = np.flatnonzero(np.append(True, doc_ids[1:] != doc_ids[:-1]))
-        sums = (np.add.reduceat(it.astype(np.int64), starts) for it in (is_event, terms * -1e6))
-        return pa.record_batch([doc_ids[starts], *sums], ["doc_id", "events", "micronats"])
-
-    def _bigram(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        kept = counts - self._bigram_discounts[np.minimum(counts, 3)]
-        return (kept + self._spared[first] * self._unigram[second]) / self._total[first]
+        return _sum_by_key([[doc_ids, *(it.astype(np.int64) for it in (is_event, terms * -1e6))]])

@@ -68,7 +68,7 @@ def test_parcels_make_a_round_trip():
 def test_likelihoods_against_brute_force(spark, max_vocabulary, shard_trigrams):
     texts = [*TRUSTED[60:70], *(prose(500 + n, 40, ZIPF) for n in range(10)), prose(1, 9), "", None]
     model = fit_trigram_model(documents(spark, TRUSTED), max_vocabulary, shard_trigrams)
-    rows = sorted(model.log_likelihoods(documents(spark, texts)).collect())
+    rows = sorted(model.log_likelihoods(documents(spark, texts), task_bytes=400).collect())
     expected = list(map(plain_model(TRUSTED, max_vocabulary), texts))
     assert [row.events for row in rows] == [len(split(text)) + 1 for text in texts]
     assert [row.log_likelihood for row in rows] == pytest.approx(expected, abs=1e-3)
