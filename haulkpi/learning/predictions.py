@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulkpi.functions.numbers import or_zero
 from haulkpi.functions.times import HOUR, instant, period_number, utc_date
-from haulkpi.learning.hashed import with_estimate, with_probability
+from haulkpi.learning.effects import with_estimate, with_probability
 from haulkpi.operators import marts
 from haulkpi.operators.receivables import settlements
 from haulkpi.operators.relational import fence, lookup

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulkpi.entities import HAULER_PAY, INVOICES, ORDERS, TICKETS
 from haulkpi.functions.times import instant
+from haulkpi.learning import effects
 from haulkpi.learning.anomalies import scale_drift, score_loads
 from haulkpi.learning.demand import forecast_demand
 from haulkpi.learning.predictions import late_delivery_risk, late_payment_risk, yard_time_estimates
@@ -21,6 +22,9 @@ from tests.builders import frame, raw, rows_of, utc
 from tests.comparing import run_sql
 from tests.unruly import unruly_tables
 
+# Every fit in here must end on its tolerance.
+pytestmark = pytest.mark.filterwarnings("error::haulkpi.learning.effects.NotConverged")
+
 CUTOFF = utc("06-01")
 
 
@@ -197,11 +201,21 @@ def test_a_scale_is_adrift_only_in_the_week_in_which_it_weighed_heavy(spark):
 
     steady = [load for lane in "AB" for week in range(1, 7) for load in loads(21, lane, week)]
     heavy = loads(21, "B", 7, fill=1.04)
-    too_few, no_target = loads(3, "A", 7, fill=2), loads(21, "A", 8, target=0)
-    unplaced = [*loads(21, None, 1, fill=2), *loads(21, "A", None, fill=2), {}]
-    tickets = frame(spark, TICKETS.table, steady + heavy + too_few + no_target + unplaced)
-    weeks = scale_drift(tickets)
-    assert weeks.count() == 13
+    quiet, no_target = loads(3, "A", 7, fill=2), loads(21, "A", 8, target=0)
+    no_lane, undated = loads(21, None, 1, fill=2), [*loads(21, "A", None, fill=2), {}]
+    weighed = steady + heavy + quiet + no_lane
+    weeks = materialize(scale_drift(frame(spark, TICKETS.table, weighed + no_target + undated)))
+    assert rows_of(weeks.select(F.count("*"), F.sum("loads"))) == [(15, len(weighed))]
     assert rows_of(weeks.where("adrift"), "lane_id", "week_start", "loads", "median_fill") == [
-        ("B", date(2024, 2, 19), 21, statistics.median(load["net_weight"] / 20 for load in heavy))
+        (lane, date(2024, 2, 19), len(own), statistics.median(it["net_weight"] / 20 for it in own))
+        for lane, own in (("A", quiet), ("B", heavy))
     ]
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(effects, "MAX_ITERATIONS", 1)
+    number = F.col("id")
+    features = {"kind": (number % 7).cast("string"), "size": F.sqrt(number)}
+    label = number % 7 + number % 3 > 4
+    with pytest.warns(effects.NotConverged):
+        effects.with_probability(spark.range(300), features, label, number < 250)
