@@ -9,6 +9,7 @@ type, or looked at where it lies.
 from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import getitem
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,11 @@ from pyspark.sql import functions as F
 # Spark's JSON reader allows single quotes and NaN unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_END_MARK = "end of the document"
+# Drawn anew by every process, so that no document can imitate it.
+_END_MARK = uuid4().hex
+
+# How Spark's JSON reader writes a number with a fraction that is very large or very small.
+_EXPONENT_FORM = r"^-?\d\.\d+E-?\d+$"
 
 # How a JSON string starts whose first character is an opening brace.
 _STRING_LIKE_AN_OBJECT = ('"{', r'"\u007b', r'"\u007B')
@@ -44,6 +49,24 @@ def parse_texts(text: Column | str, paths: Iterable[str]) -> Column:
     return F.from_json(text, _struct_type(paths, "string"), STRICT_JSON)
 
 
+def parse_record(text: str, paths: Iterable[str]) -> Column:
+    """``parse_texts`` for a column of any origin: null if anything follows the object."""
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
+    return _once(
+        F.from_json(framed, f"array<{_struct_type([*paths, _END_MARK], 'string')}>", STRICT_JSON),
+        lambda parts: F.when(F.get(parts, 1)[_END_MARK].isNotNull(), F.get(parts, 0)),
+    )
+
+
+def as_written(parsed: Column, text: str, paths: Iterable[str]) -> Column:
+    """What was ``parsed`` at the first of the paths, with a number's digits and no exponent.
+
+    Only the rare value that has one makes the column ``text`` be read again.
+    """
+    written = F.coalesce(*(text_at(F.try_parse_json(text), path) for path in paths), parsed)
+    return F.when(parsed.contains(".") & parsed.rlike(_EXPONENT_FORM), written).otherwise(parsed)
+
+
 def parse_array(text: Column | str, path: str, element_type: str) -> Column:
     """The array at a dotted path of a JSON text."""
     schema = _struct_type([path], f"array<{element_type}>")

@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LIMB = 2**62
+
+# Spark's decimals end near here. A greater value is printed with its first 17 digits and zeros.
+_LARGEST_EXACT = 4e37
+
 
 def or_zero(value: Column | str) -> Column:
     """The value, with 0 in place of null."""
@@ -34,7 +39,12 @@ def _grouped_digits(value: Column, decimals: int) -> Column:
     # So a large value is first put together as a decimal, from its whole part and the rest.
     whole = value.try_cast("bigint")
     exact = whole + (value - whole).cast("decimal(17, 17)")
-    is_large = F.abs(value).between(1e12, 9e18)
-    return F.when(is_large, F.format_number(exact, decimals)).otherwise(
-        F.format_number(value, decimals)
+    # Beyond a bigint it has no fraction, and takes two of them.
+    upper = (value / _LIMB).try_cast("bigint")
+    huge = upper.cast("decimal(19, 0)") * _LIMB + (value % float(_LIMB)).cast("bigint")
+    size = F.abs(value)
+    return (
+        F.when(size.between(1e12, _LIMB), F.format_number(exact, decimals))
+        .when(size.between(_LIMB, _LARGEST_EXACT), F.format_number(huge, decimals))
+        .otherwise(F.format_number(value, decimals))
     )

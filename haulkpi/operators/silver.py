@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.entities import Entity, Field
-from haulkpi.functions.documents import parse_texts
+from haulkpi.functions.documents import as_written, parse_record, parse_texts
 from haulkpi.functions.parsing import parse_date, parse_double, parse_timestamp
-from haulkpi.operators.relational import fence, greatest_per_key
+from haulkpi.operators.relational import fence, greatest_per_key, split_by_keys
 
 # Of two rows with one id, the greater in this order is the newer version.
 VERSION_ORDER = ("updated_at", "pulled_at", "record_json")
@@ -27,16 +27,37 @@ def typed_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
 
 
 def versions(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
-    """Like ``typed_rows``, but always with the id and the columns of ``VERSION_ORDER``."""
+    """Like ``typed_rows``, but also with the id, ``VERSION_ORDER`` and the logged update time."""
     wanted = (entity.key, *(columns or entity.columns), "updated_at")
-    return _typed(bronze, entity, wanted, keep=("pulled_at", "record_json"))
+    return _typed(bronze, entity, wanted, keep=("pulled_at", "record_json", "record_updated_at"))
 
 
 def current_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
-    """The newest version of each record that has an id: the id and the named columns."""
-    values = [name for name in dict.fromkeys(columns or entity.columns) if name != entity.key]
-    identified = versions(bronze, entity, *columns).where(F.isnotnull(entity.key))
-    return greatest_per_key(identified, [entity.key], VERSION_ORDER, values)
+    """The newest version of each record that has an id: the id and the named columns.
+
+    The raw text only matters where the newest rows of an id tie on both times and disagree on those
+    columns. So it is left out of the shuffle, and only such rows are parsed again with it.
+    """
+    key = entity.key
+    values = [name for name in dict.fromkeys(columns or entity.columns) if name != key]
+
+    def identified(raw_rows: DataFrame) -> DataFrame:
+        return versions(raw_rows, entity, *columns).where(F.isnotnull(key))
+
+    if bronze.isStreaming:
+        return greatest_per_key(identified(bronze), [key], VERSION_ORDER, values)
+    newest = fence(_newest_by_time(identified(bronze), key, values), "values", "tie")
+
+    # One bitmap finds the rivals: by their times before parsing, and by their ids after it.
+    ties = newest.where(F.isnotnull("tie")).select(F.explode(F.array("tie", F.xxhash64(key))))
+    stamps = F.array(_stamp("pulled_at", "record_updated_at"), F.xxhash64("pulled_at"))
+    stamped, _ = split_by_keys(bronze.withColumn("stamp", F.explode(stamps)), ["stamp"], ties)
+    rivals, _ = split_by_keys(identified(stamped), [F.xxhash64(key)], ties)
+    winner = F.max_by(F.struct(*values), F.struct(*VERSION_ORDER)).alias("winner")
+
+    decided = newest.join(rivals.groupBy(key).agg(winner), key, "left")
+    chosen = F.when(F.isnull("tie"), F.col("values")).otherwise(F.col("winner"))
+    return decided.select(key, F.inline(F.array(chosen)))
 
 
 def states(record_versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -48,12 +69,13 @@ def states(record_versions: DataFrame, key: str, columns: Sequence[str]) -> Data
 def parsed_record(fields: Iterable[Field]) -> Column:
     """The column ``record``: the texts that ``record_json`` has at the paths of the fields."""
     paths = [path for field in fields for path in field.paths]
-    return parse_texts("record_json", paths).alias("record")
+    return parse_record("record_json", paths).alias("record")
 
 
 def record_id() -> Column:
     """The column ``record_id``: the text of the top-level ``id`` of ``record_json``."""
-    return parse_texts("record_json", ["id"])["id"].alias("record_id")
+    parsed = parse_texts("record_json", ["id"])["id"]
+    return as_written(parsed, "record_json", ["id"]).alias("record_id")
 
 
 def path_texts(field: Field) -> list[Column]:
@@ -78,7 +100,37 @@ def _typed(
     fields = entity.pick(columns)
     typed = (
         bronze.where(F.col("entity") == entity.name)
-        .select(parsed_record(fields), *keep)
-        .select(*(field_value(field).alias(field.name) for field in fields), *keep)
+        .select(parsed_record(fields), *dict.fromkeys(["record_json", *keep]))
+        .select(*map(_typed_column, fields), *keep)
     )
     return fence(typed)
+
+
+@cache
+def _typed_column(field: Field) -> Column:
+    value = field_value(field)
+    is_id = field.name.endswith("_id")
+    return (as_written(value, "record_json", field.paths) if is_id else value).alias(field.name)
+
+
+def _newest_by_time(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Per id, the ``values`` of a row with the newest times, and a ``tie`` if such rows disagree.
+
+    That is a hash of the log's own times of those rows, or just of their pull if they differ in the
+    logged update time.
+    """
+    times = [F.coalesce(F.unix_micros(time), F.lit(-(2**63))) for time in VERSION_ORDER[:2]]
+
+    def extremes(value: Column) -> tuple[Column, Column]:
+        least = F.min(F.struct(*map(F.bitwise_not, times), value.alias("value")))
+        return least["value"], F.max(F.struct(*times, value.alias("value")))["value"]
+
+    least, greatest = extremes(F.struct(*values))
+    first, last = extremes(F.struct("pulled_at", "record_updated_at"))
+    stamp = F.when(first == last, _stamp(last["pulled_at"], last["record_updated_at"]))
+    tie = F.when(least != greatest, stamp.otherwise(F.xxhash64(last["pulled_at"])))
+    return rows.groupBy(key).agg(greatest.alias("values"), tie.alias("tie"))
+
+
+def _stamp(pulled_at: Column | str, record_updated_at: Column | str) -> Column:
+    return F.xxhash64(pulled_at, record_updated_at, F.lit(True))

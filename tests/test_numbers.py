@@ -11,9 +11,10 @@ from tests.builders import frame, rows_of
 def test_doubles_of_any_size_are_rounded_by_their_exact_value(spark):
     dice = random.Random(4)
     ties = [80.25, 6.125, 10000.125, 2.675, 1.005, 999.995, -0.25, 1515151515151560.25]
+    ties += [1.2345678901234567e19, 2.0**62, -(2.0**63)]
     values = ties + [
         dice.choice([1, -1]) * (dice.randrange(1, 10**digits) + dice.randrange(200) / 200)
-        for digits in range(1, 19)
+        for digits in range(1, 38)
         for _ in range(300)
     ]
     value = F.col("value")

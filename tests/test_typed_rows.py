@@ -98,6 +98,33 @@ def test_the_current_row_is_chosen_by_update_then_pull_then_text(spark):
     assert rows_of(current) == [("pull", "a"), ("text", "z"), ("update", "wins")]
 
 
+def test_the_text_decides_a_tie_even_against_the_order_of_the_values(spark):
+    def version(ticket, note, status, logged=None):
+        row = raw("tickets", {"id": ticket, "note": note, "status": status})
+        return row | {"record_updated_at": logged and utc(logged)}
+
+    versions = [version("alike", *pair) for pair in ("az", "cm", "ba")]
+    versions += [version("unlike", "a", "z"), version("unlike", "b", "a", "03-09")]
+    versions += [version("unlike", "c", "m", "03-01")]
+    current = current_rows(frame(spark, "bronze_events", versions), TICKETS, "status")
+    assert rows_of(current) == [("alike", "m"), ("unlike", "m")]
+
+
+def test_text_behind_the_object_voids_a_record_and_a_numeric_id_keeps_its_digits(spark):
+    ids = {
+        '{"id":"a","status":"X"} junk': None,
+        '{"id":"a"}{"id":"b"}': None,
+        '{"id":"a"},{"id":"b"}': None,
+        '{"id":"a"}] junk': None,
+        ' {"id":"a"}\n': "a",
+        '{"id":12345678.5}': "12345678.5",
+        '{"id":"1.5E7"}': "1.5E7",
+    }
+    log = frame(spark, "bronze_events", [raw("tickets", text) for text in ids])
+    typed = typed_rows(log, TICKETS, "ticket_id", "status").collect()
+    assert list(map(tuple, typed)) == [(ticket, "UNKNOWN") for ticket in ids.values()]
+
+
 def test_field_coverage_equals_a_count_by_hand(spark, tmp_path):
     rows = [row for row in unruly_tables(seed=2)["bronze_events"] if row[0] != "orders"]
     write_tables(tmp_path, bronze_events=rows)
