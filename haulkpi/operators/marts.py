@@ -248,6 +248,22 @@ def build_mart(mart: Mart, read: Callable[..., DataFrame], as_of: date | None =
     return build(*(read(entity, *columns) for entity, columns in MART_INPUTS[mart].items()))
 
 
+def newest_rows(tickets: DataFrame, wanted: Sequence[Mart]) -> dict[Mart, DataFrame]:
+    """Of the plant or dispatch mart, just the row of the newest date and the first location."""
+
+    def first_key(mart: Mart) -> Column:
+        day, yard = ticket_key(mart)
+        order = F.when(day.isNotNull(), F.struct(-F.unix_date(day), yard))
+        return F.min_by(F.struct(day, yard), order)
+
+    def row_of(mart: Mart, key: Sequence | None) -> DataFrame:
+        day, yard = (column == value for column, value in zip(ticket_key(mart), key or [None] * 2))
+        return build_mart(mart, lambda *_: tickets.where(day & yard))
+
+    keys = tickets.select(*map(first_key, wanted)).first()
+    return {mart: row_of(mart, key) for mart, key in zip(wanted, keys)}
+
+
 def _means(*figures: str) -> list[Column]:
     return [F.avg(name).alias(f"avg_{name}") for name in figures]
 

@@ -14,17 +14,19 @@ from haulkpi.sources.tables import Tables
 
 def dashboard_headlines(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The nine headline figures of the three panels, with their display text."""
-    return dashboards.headlines(Records(spark, tables).marts(as_of, dashboards.PANELS))
+    return dashboards.headlines(Records(spark, tables).headline_rows(as_of, dashboards.PANELS))
 
 
 def latest_plant_kpis(spark: SparkSession, tables: Tables) -> DataFrame:
     """The plant panel's headline figures as one row."""
-    return dashboards.latest_kpis(kpis.gold_plant_ops_daily(spark, tables), PLANT_OPS)
+    rows = Records(spark, tables).headline_rows(None, [PLANT_OPS])
+    return dashboards.latest_kpis(rows[PLANT_OPS], PLANT_OPS)
 
 
 def latest_dispatch_kpis(spark: SparkSession, tables: Tables) -> DataFrame:
     """The dispatch panel's headline figures as one row."""
-    return dashboards.latest_kpis(kpis.gold_dispatch_daily(spark, tables), DISPATCH)
+    rows = Records(spark, tables).headline_rows(None, [DISPATCH])
+    return dashboards.latest_kpis(rows[DISPATCH], DISPATCH)
 
 
 def latest_ar_kpis(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:

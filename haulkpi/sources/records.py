@@ -16,6 +16,7 @@ from haulkpi.operators.marts import (
     YARD_MEAN_COLUMNS,
     build_mart,
     daily_means,
+    newest_rows,
     yard_means,
 )
 from haulkpi.scratch import materialize
@@ -83,6 +84,20 @@ class Records:
             for mart, rows in found.items()
         }
 
+    def headline_rows(self, as_of: date | None, wanted: Iterable[Mart]) -> dict[Mart, DataFrame]:
+        """Of the plant, dispatch or billing mart, at least the first row of its newest date.
+
+        Unless the mart is stored, that row's key is found first, and only its tickets are summed.
+        """
+        found = {mart: None if mart == BILLING else self._stored(mart.name) for mart in wanted}
+        daily = [mart for mart, rows in found.items() if rows is None and mart != BILLING]
+        if daily:
+            columns = chain(*(MART_INPUTS[mart][TICKETS] for mart in daily))
+            found |= newest_rows(materialize(self.typed(TICKETS, *columns)), daily)
+        if BILLING in found:
+            found[BILLING] = self.mart(BILLING, as_of)
+        return found
+
     def yard_means(self) -> DataFrame:
         """The plant mart, or else just its mean yard time and load variance, which cost less."""
         stored = self._stored(PLANT_OPS.name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from haulkpi.entities import ENTITIES, Entity
 from haulkpi.plans import find_queries
 from tests.builders import utc, write_tables
+from tests.measuring import shuffles
 
 RECORDS_PER_ENTITY = 12_000
 PARTITIONS = 32
@@ -73,18 +74,8 @@ def session(spark):
 
 def largest_shares(rows: DataFrame) -> list[float]:
     """Run the query; for each shuffle that grows with the data, its largest partition's share."""
-    rows.collect()
-    shares, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
-    while pending:
-        node = pending.pop()
-        if node.nodeName() == "ShuffleQueryStage":
-            if int(str(node.getRuntimeStatistics().rowCount().get())) >= GROWING_SHUFFLE_ROWS:
-                sizes = list(node.mapStats().get().bytesByPartitionId())
-                shares.append(max(sizes) / sum(sizes))
-        if node.nodeName().endswith("QueryStage"):
-            pending.append(node.plan())
-        pending.extend(node.children().apply(index) for index in range(node.children().size()))
-    return shares
+    growing = (sizes for count, sizes in shuffles(rows) if count >= GROWING_SHUFFLE_ROWS)
+    return [max(sizes) / sum(sizes) for sizes in growing]
 
 
 @pytest.mark.parametrize("name", QUERIES)

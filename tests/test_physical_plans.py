@@ -1,5 +1,6 @@
 """Properties of the executed plans that small data would not miss, but large data would."""
 
+import random
 import re
 from contextlib import contextmanager
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from haulkpi.entities import TICKETS
 from haulkpi.operators.relational import lookup, split_by_keys
-from haulkpi.operators.silver import typed_rows
+from haulkpi.operators.silver import current_rows, typed_rows
 from haulkpi.plans import find_queries
 from tests.builders import frame, raw, rows_of
+from tests.measuring import shuffles
 
 # How many entities each query reads from the raw log.
 ENTITIES_READ = {
@@ -60,11 +62,34 @@ def configured(spark, **settings):
 def test_each_entity_is_parsed_once_and_no_step_is_serial(spark, data_root, name, entities):
     with configured(spark, autoBroadcastJoinThreshold=-1):
         plan = executed_plan(find_queries()[name](spark, str(data_root / "sf0.001")))
-    assert plan.count("FileScan") == plan.count("from_json(") == entities
-    assert plan.count("PushedFilters: [IsNotNull(entity), EqualTo(entity,") == entities
+    # Current rows take a second look at just the tied rows, which a bitmap picks before parsing.
+    reads = entities + len(re.findall(r"BroadcastHashJoin .*stamp#.*LeftSemi", plan))
+    assert plan.count("FileScan") == plan.count("from_json(") == reads <= 2 * entities
+    assert plan.count("PushedFilters: [IsNotNull(entity), EqualTo(entity,") == reads
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
+def test_large_notes_on_untied_records_do_not_enlarge_the_shuffle(spark):
+    def shuffled_bytes(note_bytes):
+        notes = (random.Random(n).randbytes(note_bytes).hex() for n in range(200))
+        log = [raw("tickets", {"id": n % 100, "note": note}) for n, note in enumerate(notes)]
+        log += [raw("tickets", {"id": "tied", "status": status}) for status in "ab"]
+        current = current_rows(frame(spark, "bronze_events", log), TICKETS, "status")
+        return sum(sum(sizes) for _, sizes in shuffles(current))
+
+    assert 0 < shuffled_bytes(5000) <= 1.1 * shuffled_bytes(0)
+
+
+def test_headlines_aggregate_only_the_group_that_they_show(spark, data_root):
+    folder, queries = str(data_root / "sf0.01"), find_queries()
+
+    def shuffled_rows(name):
+        return sum(rows for rows, _ in shuffles(queries[name](spark, folder)))
+
+    assert 20 * shuffled_rows("latest_plant_kpis") < shuffled_rows("gold_plant_ops_daily")
+    assert 20 * shuffled_rows("latest_dispatch_kpis") < shuffled_rows("gold_dispatch_daily")
+
+
 def test_a_response_is_parsed_once_for_validation(spark, data_root):
     pages = find_queries()["page_validation"](spark, str(data_root / "sf0.001"))
     plan = executed_plan(pages.where("status = 'ok'"))
