@@ -17,7 +17,36 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Joined inside the JVM, since each call into it takes longer than listing a hundred names.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listed.split("\0") if path]
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def publish(spark: SparkSession, file: str, folder: str, name: str) -> None:
+    """Copy a file into a folder, where it takes the place of that name only once it is whole."""
+    source_system, source = _locate(spark, file)
+    file_system, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
+    settings = spark._jsc.hadoopConfiguration()
+    _hadoop(spark, "fs.FileUtil").copy(source_system, source, file_system, draft, False, settings)
+    choice = _hadoop(spark, "fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(choice, 1)
+    overwrite[0] = choice.OVERWRITE
+    context = _hadoop(spark, "fs.FileContext").getFileContext(file_system.getUri(), settings)
+    context.rename(draft, _locate(spark, f"{folder}/{name}")[1], overwrite)
 
 
 def unused_name(spark: SparkSession, name: str, *folders: str) -> str:
@@ -50,5 +79,9 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

@@ -7,7 +7,7 @@ update what is new to it, wherever an earlier one may have stopped.
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from haulkpi.catalog import HAULERS, MARTS, Mart
 from haulkpi.entities import ENTITIES, HAULER_PAY, TICKETS, Entity
@@ -99,24 +99,22 @@ def _touched_keys(warehouse: Warehouse, mart: Mart) -> DataFrame | None:
 
 def _rebuild_mart(warehouse: Warehouse, mart: Mart, as_of: date) -> None:
     rows = marts.build_mart(mart, lambda entity, *_: warehouse.read(entity.table), as_of)
-    _store_mart(warehouse, mart, rows)
+    warehouse.table(mart.name).replace(rows, _mart_label(warehouse))
 
 
 def _patch_mart(warehouse: Warehouse, mart: Mart, touched: DataFrame, bitmap_words: int) -> None:
+    """Append the recomputed rows, which take the place of the stored ones with their keys."""
     parts = parts_holding(touched, mart.date)
 
-    def split(rows: DataFrame, key: list[Column] | list[str]) -> tuple[DataFrame, DataFrame]:
-        in_parts = month_part(key[0]).isin(parts)
-        recomputed, kept = split_by_keys(rows.where(in_parts), key, touched, bitmap_words)
-        return recomputed, kept.unionByName(rows.where(~in_parts))
-
     def read_touched(entity: Entity, *_: str) -> DataFrame:
         key = marts.ticket_key(mart) if entity == TICKETS else marts.pay_key()
-        return split(warehouse.table(entity.table).read(parts), key)[0]
+        rows = warehouse.table(entity.table).read(parts).where(month_part(key[0]).isin(parts))
+        return split_by_keys(rows, key, touched, bitmap_words)[0]
 
-    _, kept = split(warehouse.read(mart.name), mart.keys)
-    _store_mart(warehouse, mart, kept.unionByName(marts.build_mart(mart, read_touched)))
+    table = warehouse.table(mart.name)
+    table.append(marts.build_mart(mart, read_touched), _mart_label(warehouse))
+    table.compact_recent()
 
 
-def _store_mart(warehouse: Warehouse, mart: Mart, rows: DataFrame) -> None:
-    warehouse.table(mart.name).replace(rows, warehouse.table(TICKETS.table).last_label())
+def _mart_label(warehouse: Warehouse) -> str:
+    return warehouse.table(TICKETS.table).last_label()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.entities import Entity
-from haulkpi.operators.relational import BITMAP_WORDS, greatest_per_key, split_by_keys
+from haulkpi.operators.relational import greatest_per_key
 from haulkpi.operators.silver import VERSION_ORDER, versions
 from haulkpi.session import cached
 from haulkpi.sources.warehouse import Warehouse
@@ -25,25 +25,18 @@ def update_current(warehouse: Warehouse, entity: Entity, rebuild: bool = False)
         merge_batch(warehouse, entity, new_rows, bronze.last_label())
 
 
-def merge_batch(
-    warehouse: Warehouse,
-    entity: Entity,
-    raw_rows: DataFrame,
-    label: str,
-    bitmap_words: int = BITMAP_WORDS,
-) -> None:
+def merge_batch(warehouse: Warehouse, entity: Entity, raw_rows: DataFrame, label: str) -> None:
     """Insert new ids, and replace a stored row only by a newer version.
 
-    So neither the order of the batches nor a repeat matters. The label names the batch: under the
-    same label its rows without an id are set aside only once. The stored rows that the batch cannot
-    touch are copied without a shuffle.
+    Only the batch's own newest rows are written; the table's key decides between those and the
+    stored ones. So neither the order of the batches nor a repeat matters. The label names the
+    batch: under the same label it is stored only once.
     """
     table, key = warehouse.table(entity.current_table), entity.key
     with cached(versions(raw_rows, entity)) as batch:
         warehouse.table(entity.unidentified_table).append(batch.where(F.isnull(key)), label)
-        offered = batch.where(F.isnotnull(key))
-        contested, untouched = split_by_keys(table.read(), [key], offered.select(key), bitmap_words)
-        table.replace(untouched.unionByName(_newest(contested.unionByName(offered), entity)), label)
+        table.append(_newest(batch.where(F.isnotnull(key)), entity), label)
+    table.compact_recent()
 
 
 def _start_over(warehouse: Warehouse, entity: Entity, raw_rows: DataFrame, label: str) -> None:

@@ -6,9 +6,14 @@ and counts once Spark has marked it with ``_SUCCESS``. A table holds its last ``
 version it is replacing, and nothing is ever overwritten or removed. The label says which run or
 batch a write came from, which lets a restarted job see what is already done.
 
+In a table with a key, an appended row takes the place of an older one when the table is read, so
+changing a few rows rewrites no others. Compaction merges the recent small writes into one, named
+``write=000009-from000004-LABEL`` after the first write that it stands for.
+
 One job at a time may write to a table.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -21,7 +26,9 @@ from pyspark.sql import functions as F
 from haulkpi import files
 from haulkpi.catalog import INPUT_TABLES, MARTS, MODEL_TABLES, SCHEMAS, Mart
 from haulkpi.config import Feed, Settings
-from haulkpi.operators.relational import no_rows, union_all
+from haulkpi.entities import ENTITIES
+from haulkpi.operators.relational import greatest_per_key, no_rows, split_by_keys, union_all
+from haulkpi.operators.silver import VERSION_ORDER
 from haulkpi.session import apply_defaults
 from haulkpi.sources.partitions import OTHER, PARTITIONED_BY
 from haulkpi.sources.tables import Tables, feeds_table, read_table
@@ -30,7 +37,23 @@ from haulkpi.sources.tables import Tables, feeds_table, read_table
 MAX_WRITES = 100
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_WRITE_NAME = re.compile(r"write=(\d+)-(append|replace)-([\w.-]+)")
+_WRITE_NAME = re.compile(r"write=(\d+)-(append|replace|from\d+)-([\w.-]+)")
+
+
+class Key(NamedTuple):
+    """The ``columns`` that identify a row. The greatest by ``order`` counts, then the latest.
+
+    A write must not hold a key twice.
+    """
+
+    columns: Sequence[str]
+    order: Sequence[str] = ()
+
+
+_KEYS = {
+    **{mart.name: Key(mart.keys) for mart in MARTS},
+    **{entity.current_table: Key([entity.key], VERSION_ORDER) for entity in ENTITIES},
+}
 
 
 class _Write(NamedTuple):
@@ -42,6 +65,13 @@ class _Write(NamedTuple):
     def name(self) -> str:
         return f"write={self.number:06d}-{self.mode}-{self.label}"
 
+    @property
+    def first_number(self) -> int:
+        """The oldest write that this one takes the place of, or else its own number."""
+        if self.mode.startswith("from"):
+            return int(self.mode.removeprefix("from"))
+        return 0 if self.mode == "replace" else self.number
+
 
 # Stands for what a table holds before its first write: its base rows, or nothing.
 _INITIAL = _Write(0, "replace", "initial")
@@ -67,6 +97,7 @@ class Table:
         schema: str,
         base: Callable[[], DataFrame] | None = None,
         partition_by: str | Callable[[], Column] | None = None,
+        key: Key | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -74,6 +105,7 @@ class Table:
         self.columns = [column.split()[0] for column in schema.split(", ")]
         self._base = base
         self._partition_by = partition_by
+        self._key = key
 
     def is_written(self) -> bool:
         """Whether any write has completed."""
@@ -97,7 +129,8 @@ class Table:
 
     def read(self, parts: list[str] | None = None) -> DataFrame:
         """All rows, or those in some parts of a partitioned table."""
-        return self._read(self._live_writes(), parts)
+        writes = self._live_writes()
+        return self._merged(writes) if self._key else self._read(writes, parts)
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows written under one label."""
@@ -122,20 +155,43 @@ class Table:
         """Make these rows the whole table."""
         self._write(rows, "replace", label or new_label())
 
-    def compact(self, max_writes: int = 0) -> None:
-        """Rewrite the table, base rows included, as one write if it has more than so many.
+    def compact(self) -> None:
+        """Rewrite the table, base rows included, as one write."""
+        self.replace(self.read(), self.last_label())
+
+    def compact_recent(self, max_writes: int = MAX_WRITES) -> None:
+        """If there are over so many writes, merge the newest ones, up to one that outweighs them.
 
-        To a stream that watches the table's folder, the rewritten rows would look new.
+        A write is thus merged again only once as much has come after it, so over its life a row is
+        rewritten a logarithmic number of times.
         """
-        if len(self.labels()) > max_writes:
-            self.replace(self.read(), self.last_label())
+        live = self._live_writes()
+        earlier = [write for write in live if write != _INITIAL]
+        if len(live) <= max_writes or len(earlier) < 2:
+            return
+        recent, total = [], 0
+        for write in reversed(earlier):
+            size = files.total_bytes(self.spark, self._path(write))
+            if len(recent) >= 2 and size > total:
+                break
+            recent, total = [write, *recent], total + size
+        rows = self._merged(recent) if self._key else self._read(recent)
+        self._write(rows, f"from{recent[0].first_number:06d}", recent[-1].label)
+
+    def is_appended_file(self, path: Column) -> Column:
+        """Whether a file below the folder is neither rewritten rows nor of an unfinished write."""
+        is_new = ~path.rlike(r"/write=\d+-(replace|from\d+)-")
+        for write in self._started_writes():
+            if write.mode == "append" and not self._is_complete(write):
+                is_new &= ~path.contains(f"/{write.name}/")
+        return is_new
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes, which a retention policy may clear away."""
         live = self._live_writes()
         return [
-            self._path(write)
-            for write in self._started_writes()
+            f"{self.folder}/{name}"
+            for name, write in sorted(self._writes_by_folder().items())
             if write not in live and write.number < live[-1].number
         ]
 
@@ -143,8 +199,14 @@ class Table:
         return f"{self.folder}/{write.name}"
 
     def _started_writes(self) -> list[_Write]:
-        matches = map(_WRITE_NAME.fullmatch, files.child_names(self.spark, self.folder))
-        return sorted(_Write(int(match[1]), match[2], match[3]) for match in matches if match)
+        named = self._writes_by_folder().items()
+        return sorted(write for name, write in named if not name.startswith("."))
+
+    def _writes_by_folder(self) -> dict[str, _Write]:
+        """Every write that was ever begun, hidden ones included."""
+        names = files.child_names(self.spark, self.folder)
+        matches = {name: _WRITE_NAME.fullmatch(name.removeprefix(".")) for name in names}
+        return {name: _Write(int(it[1]), it[2], it[3]) for name, it in matches.items() if it}
 
     def _is_complete(self, write: _Write) -> bool:
         return files.exists(self.spark, f"{self._path(write)}/_SUCCESS")
@@ -154,12 +216,14 @@ class Table:
         return list(filter(self._is_complete, started))
 
     def _newest_first(self) -> Iterator[_Write]:
-        """The complete writes back to the last replacement."""
-        for write in filter(self._is_complete, reversed(self._started_writes())):
-            yield write
-            if write.mode == "replace":
-                return
-        yield _INITIAL
+        """The complete writes whose place no later one has taken."""
+        replaced_from = math.inf
+        for write in reversed(self._started_writes()):
+            if write.number < replaced_from and self._is_complete(write):
+                yield write
+                replaced_from = write.first_number
+        if replaced_from > _INITIAL.number:
+            yield _INITIAL
 
     def _live_writes(self) -> list[_Write]:
         return sorted(self._newest_first())
@@ -171,6 +235,23 @@ class Table:
             pieces.append(self._scan(paths, parts))
         return union_all(pieces) if pieces else no_rows(self.spark, self.schema)
 
+    def _merged(self, writes: list[_Write]) -> DataFrame:
+        """One row per key. Of the oldest write, only what later ones may touch is shuffled."""
+        stored = [write for write in writes if write != _INITIAL]
+        if len(stored) < 2:
+            return self._read(stored)
+        oldest, later = (
+            self.spark.read.load(
+                [*map(self._path, part)], "parquet", self.schema, basePath=self.folder
+            ).withColumn("write", F.substring_index("write", "-", 1).cast("bigint"))
+            for part in (stored[:1], stored[1:])
+        )
+        key, order = self._key
+        contested, untouched = split_by_keys(oldest, key, later.select(*key))
+        values = [name for name in self.columns if name not in key]
+        newest = greatest_per_key(contested.unionByName(later), key, [*order, "write"], values)
+        return untouched.select(self.columns).unionByName(newest)
+
     def _scan(self, paths: list[str], parts: list[str] | None) -> DataFrame:
         if not self._partition_by:
             return self.spark.read.schema(self.schema).parquet(*paths)
@@ -185,11 +266,20 @@ class Table:
         return rows.select(self.columns)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        number = max(self._started_writes(), default=_INITIAL).number + 1
+        number = max(self._writes_by_folder().values(), default=_INITIAL).number + 1
         write = _Write(number, mode, label)
         if not _WRITE_NAME.fullmatch(write.name):
             raise ValueError(f"a label takes only letters, digits and '_.-', not {label!r}")
-        path, by, rows = self._path(write), self._partition_by, rows.select(self.columns)
+        if mode != "append":
+            self._store(rows, mode, self._path(write))
+            return
+        # Streams pass over hidden folders, so they see an append all at once or not at all.
+        hidden = f"{self.folder}/.{write.name}"
+        self._store(rows, mode, hidden)
+        files.rename(self.spark, hidden, self._path(write))
+
+    def _store(self, rows: DataFrame, mode: str, path: str) -> None:
+        by, rows = self._partition_by, rows.select(self.columns)
         if not by:
             rows.write.option(_MARK_SUCCESS, True).parquet(path)
             return
@@ -225,7 +315,7 @@ class Warehouse:
         """The warehouse that the settings name."""
         return cls(spark, settings.warehouse_dir, settings.base_dir, settings.feeds)
 
-    def table(self, name: str, schema: str | None = None) -> Table:
+    def table(self, name: str, schema: str | None = None, key: Key | None = None) -> Table:
         """A table of the catalog, or any other if its schema is given."""
         return Table(
             self.spark,
@@ -233,6 +323,7 @@ class Warehouse:
             schema or SCHEMAS[name],
             self._first_rows.get(name),
             PARTITIONED_BY.get(name),
+            key or _KEYS.get(name),
         )
 
     def read(self, name: str) -> DataFrame:

@@ -45,6 +45,6 @@ def start_kpi_refresh(
         update_marts(warehouse, now.date())
         run_alerts(warehouse, now, thresholds, label=label)
         for table in typed_tables:
-            table.compact(compact_after)
+            table.compact_recent(compact_after)
 
     return start_stream(_NAME, bronze.select("entity", "record_json"), warehouse, refresh, every)

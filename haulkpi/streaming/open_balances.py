@@ -6,18 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulkpi.entities import INVOICES
 from haulkpi.operators.receivables import INVOICE_COLUMNS
-from haulkpi.operators.relational import greatest_per_key
+from haulkpi.operators.relational import split_by_keys, union_all
 from haulkpi.operators.silver import current_rows
-from haulkpi.sources.warehouse import Table, Warehouse
-from haulkpi.streaming.runner import start_stream
+from haulkpi.session import cached
+from haulkpi.sources.warehouse import Warehouse
+from haulkpi.streaming.runner import ChangeLog, start_stream
 
+_IS_OPEN = "open_balance > 0"
 
-def open_balances(warehouse: Warehouse) -> Table:
+
+def open_balances(warehouse: Warehouse) -> ChangeLog:
     """One row per customer who owes anything."""
-    return warehouse.table(
-        "open_balances",
-        "customer_id string, open_invoices bigint, total_open_ar double, oldest_due_date date",
-    )
+    schema = "customer_id string, open_invoices bigint, total_open_ar double, oldest_due_date date"
+    owes = "open_invoices > 0"
+    return ChangeLog(warehouse, "open_balances", schema, ["customer_id"], exists=owes)
 
 
 def start_open_balances(
@@ -26,27 +28,36 @@ def start_open_balances(
     """Update ``open_balances`` after each batch.
 
     Spark's state holds the newest version of every invoice, so an old one that arrives late
-    changes nothing. Only the open invoices are stored beside it, so the work per batch depends on
-    what is owed now and does not grow with history.
+    changes nothing. A batch writes only the invoices that it changes and the balances of their
+    old and new customers, and shuffles only those customers' invoices.
     """
-    open_invoices = warehouse.table(
-        "open_invoices", "invoice_id string, customer_id string, due_date date, open_balance double"
-    )
+    schema = "invoice_id string, customer_id string, due_date date, open_balance double"
+    open_invoices = ChangeLog(warehouse, "open_invoices", schema, ["invoice_id"], exists=_IS_OPEN)
 
-    def settle(changed: DataFrame, _: int) -> None:
-        stored = open_invoices.read().withColumn("is_new", F.lit(False))
-        offered = stored.unionByName(changed.withColumn("is_new", F.lit(True)))
-        newest = greatest_per_key(offered, ["invoice_id"], ["is_new"], INVOICE_COLUMNS)
-        open_invoices.replace(newest.where(F.col("open_balance") > 0))
-        open_balances(warehouse).replace(_by_customer(open_invoices.read()))
+    def settle(changed: DataFrame, batch_id: int) -> None:
+        # Balances come first: once the invoices are stored, their old customers are forgotten.
+        with cached(changed):
+            balances = _changed_balances(open_invoices.read(), changed)
+            open_balances(warehouse).record(balances, batch_id)
+            open_invoices.record(changed, batch_id)
 
     invoices = current_rows(bronze, INVOICES, *INVOICE_COLUMNS)
     return start_stream("open_balances", invoices, warehouse, settle, every)
 
 
-def _by_customer(invoices: DataFrame) -> DataFrame:
-    return invoices.groupBy("customer_id").agg(
-        F.count("*").alias("open_invoices"),
-        F.sum("open_balance").alias("total_open_ar"),
-        F.min("due_date").alias("oldest_due_date"),
+def _changed_balances(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The balance of each customer who has or had a changed invoice, even if nothing is left."""
+    replaced, _ = split_by_keys(stored, ["invoice_id"], changed.select("invoice_id"))
+    customers = union_all([replaced, changed]).select("customer_id")
+    theirs, _ = split_by_keys(stored, ["customer_id"], customers)
+    is_replaced = changed.select("invoice_id", F.lit(True).alias("is_replaced"))
+    counts = F.expr(_IS_OPEN) & F.isnull("is_replaced")
+    return (
+        union_all([theirs.join(is_replaced, "invoice_id", "left"), changed])
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(counts).alias("open_invoices"),
+            F.sum(F.when(counts, F.col("open_balance"))).alias("total_open_ar"),
+            F.min(F.when(counts, F.col("due_date"))).alias("oldest_due_date"),
+        )
     )

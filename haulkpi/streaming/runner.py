@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulkpi.catalog import SCHEMAS
-from haulkpi.operators.relational import greatest_per_key
 from haulkpi.session import session_defaults
-from haulkpi.sources.warehouse import MAX_WRITES, Warehouse
+from haulkpi.sources.warehouse import MAX_WRITES, Key, Table, Warehouse
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -27,11 +26,14 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files that arrive below a folder, with the declared schema of the named table.
 
-    A backlog is taken in batches of ``batch_bytes``, by default in proportion to the cluster.
+    A backlog is taken in batches of ``batch_bytes``, by default in proportion to the cluster. If the
+    folder is a table of a warehouse, only its finished appends are taken, so that neither a retried
+    write nor a compaction brings a row twice.
     """
     limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
-    return reader.schema(SCHEMAS[table]).parquet(folder)
+    is_new = Table(spark, folder, SCHEMAS[table]).is_appended_file(F.col("_metadata.file_path"))
+    return reader.schema(SCHEMAS[table]).parquet(folder).where(is_new)
 
 
 def start_stream(
@@ -58,7 +60,10 @@ def start_stream(
 
 
 class ChangeLog:
-    """The stored result of a streaming aggregate: each batch appends only the rows it changed."""
+    """The stored result of a streaming aggregate: each batch appends only the rows it changed.
+
+    A key whose newest row does not meet the SQL condition ``exists`` counts as deleted.
+    """
 
     def __init__(
         self,
@@ -67,21 +72,17 @@ class ChangeLog:
         schema: str,
         keys: Sequence[str],
         compact_after: int = MAX_WRITES,
+        exists: str = "true",
     ) -> None:
-        self.table = warehouse.table(name, f"{schema}, batch_id bigint")
-        self._keys = keys
+        self.table = warehouse.table(name, f"{schema}, batch_id bigint", Key(keys, ["batch_id"]))
         self._compact_after = compact_after
+        self._exists = exists
 
     def record(self, changed: DataFrame, batch_id: int) -> None:
         """Store one batch's rows. Doing so twice does not change what ``read`` returns."""
         self.table.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if len(self.table.labels()) > self._compact_after:
-            self.table.replace(self._newest())
+        self.table.compact_recent(self._compact_after)
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
-        return self._newest().drop("batch_id")
-
-    def _newest(self) -> DataFrame:
-        values = [name for name in self.table.columns if name not in self._keys]
-        return greatest_per_key(self.table.read(), self._keys, ["batch_id"], values)
+        return self.table.read().where(self._exists).drop("batch_id")

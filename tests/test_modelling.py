@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from haulkpi.catalog import BILLING, MODEL_TABLES, PLANT_OPS
 from haulkpi.entities import TICKETS
 from haulkpi.jobs.modelling import append_typed_rows, refresh_models, update_marts, update_models
 from haulkpi.jobs.upsert import merge_batch, update_current
-from haulkpi.operators.relational import BITMAP_WORDS
+from haulkpi.operators.relational import BITMAP_WORDS, split_by_keys
 from haulkpi.plans.sql import statement
 from tests.builders import frame, raw, rows_of, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -85,11 +86,13 @@ def test_empty_tables_are_stored_with_their_schema(spark, warehouse):
 
 @pytest.mark.parametrize("bitmap_words", [BITMAP_WORDS, 1])
 def test_merging_batches_in_any_order_or_twice_gives_the_current_rows(
-    spark, warehouse, tmp_path, bitmap_words
+    spark, warehouse, tmp_path, monkeypatch, bitmap_words
 ):
+    split = partial(split_by_keys, words=bitmap_words)
+    monkeypatch.setattr("haulkpi.sources.warehouse.split_by_keys", split)
     for part in (2, 0, 1, 2):
         batch = frame(spark, "bronze_events", HISTORY[part::3])
-        merge_batch(warehouse, TICKETS, batch, f"part-{part}", bitmap_words)
+        merge_batch(warehouse, TICKETS, batch, f"part-{part}")
     write_tables(tmp_path, bronze_events=HISTORY)
     current = warehouse.read(TICKETS.current_table).select(*TICKETS.columns)
     assert_same_rows(current, run_sql(statement("tickets_upsert"), tmp_path))
@@ -106,7 +109,7 @@ def test_current_rows_follow_the_log_even_if_a_merge_stopped_halfway(spark, ware
     current = warehouse.table(TICKETS.current_table)
     land({"id": "a", "status": "OPEN"}, {"status": "no id"})
     land({"id": "a", "status": "VOID"}, {"id": "b"}, {})
-    Path(current.folder, f"write=000002-replace-{current.last_label()}", "_SUCCESS").unlink()
+    Path(current.folder, f"write=000002-append-{current.last_label()}", "_SUCCESS").unlink()
     land({"id": "c"})
     land({"id": "a", "status": "CLOSED"}, {"id": "d"})
     update_current(warehouse, TICKETS)
@@ -132,3 +135,13 @@ def test_an_update_does_not_open_the_months_that_it_does_not_touch(spark, wareho
         (date(2024, 1, 5), 1),
         (date(2024, 2, 5), 2),
     ]
+
+
+def test_a_batch_of_one_ticket_writes_one_current_row_and_one_mart_row(spark, warehouse):
+    bronze = warehouse.table("bronze_events")
+    for rows in (HISTORY, [raw("tickets", {"id": "new", "ticketTimestamp": "2024-05-05"})]):
+        bronze.append(frame(spark, "bronze_events", rows))
+        update_models(warehouse, AS_OF)
+        update_current(warehouse, TICKETS)
+    for table in map(warehouse.table, [TICKETS.current_table, PLANT_OPS.name]):
+        assert table.read_labelled(bronze.last_label()).count() == 1 < table.read().count()

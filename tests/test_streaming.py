@@ -4,6 +4,8 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from haulkpi.config import ConfigError
 from haulkpi.operators.dashboards import long_form
@@ -95,6 +97,31 @@ def test_a_late_event_in_the_warehouse_log_unites_two_shifts(spark, warehouse):
     assert shifts_after("09:00:00") == [3, 1]
 
 
+@pytest.mark.parametrize("job", ["shifts", "kpis"])
+def test_dead_writes_retries_and_compactions_bring_no_row_twice(spark, warehouse, job):
+    bronze = warehouse.table("bronze_events")
+    event = raw("dispatch_events", {"truckId": "K", "eventTimestamp": "2024-03-01T07:00:00Z"})
+    rows = frame(spark, "bronze_events", [event, raw("invoices", {"openBalance": 1})])
+
+    def counted():
+        start_job = start_shift_tracking if job == "shifts" else start_kpi_refresh
+        start_job(read_stream(spark, "bronze_events", bronze.folder), warehouse).awaitTermination()
+        if job == "shifts":
+            return rows_of(read_shifts(warehouse), "event_rows")
+        return rows_of(warehouse.read("gold_billing_ar_daily"), "total_open_ar")
+
+    bronze.append(rows, "first")
+    Path(bronze.folder, "write=000001-append-first", "_SUCCESS").unlink()
+    bronze.append(rows, "first")
+    assert counted() == [(1,)]
+    with pytest.raises(PySparkException):
+        bronze.append(rows.repartition(2).where(F.assert_true(F.rand() < 0).isNull()), "second")
+    bronze.append(rows, "second")
+    bronze.compact_recent(max_writes=1)
+    bronze.compact()
+    assert counted() == [(2,)]
+
+
 def test_a_new_invoice_version_takes_back_what_the_old_one_added(spark, warehouse):
     def balances_after(day, customer, balance):
         invoice = {"id": "N", "customerId": customer, "openBalance": balance}

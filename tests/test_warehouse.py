@@ -83,3 +83,13 @@ def test_a_session_from_elsewhere_gets_only_the_settings_that_it_leaves_unset(sp
     Warehouse(session, str(tmp_path))
     applied = {key: session.conf.get(key) for key in RUNTIME_SETTINGS}
     assert applied == RUNTIME_SETTINGS | {own: "false"}
+
+
+def test_compaction_merges_the_small_recent_writes_and_leaves_a_large_one(spark, table):
+    table.append(spark.range(100, 50_000), "large")
+    for number in range(6):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"small-{number}")
+        table.compact_recent(max_writes=4)
+        assert table.labels()[1] == "large" and table.write_count() <= 3
+    assert rows_of(table.read_since("large")) == [(number,) for number in range(6)]
+    assert table.last_label() == "small-5" and table.has("small-0")
