@@ -6,6 +6,7 @@ are then validated and landed exactly like recorded ones.
 """
 
 import json
+import math
 import os
 import time
 import urllib.request
@@ -25,6 +26,7 @@ from haulkpi.catalog import FETCH, SCHEMAS
 from haulkpi.config import Api, ConfigError, Feed, Paging
 from haulkpi.entities import ENTITIES
 from haulkpi.functions.times import as_utc, micros
+from haulkpi.operators.relational import union_all
 from haulkpi.scratch import materialize
 from haulkpi.sources.warehouse import Table, new_label
 
@@ -37,6 +39,10 @@ INTROSPECTION_QUERY = (
     "type { kind name ofType { kind name } } } } } }"
 )
 
+# A long backfill is stored in waves, so that a lost task has about so many shards to fetch again.
+SHARDS_PER_TASK = 32
+
+_SECOND_MICROS = 1_000_000
 _JSON_HEADERS = {"Content-Type": "application/json", "Accept": "application/json"}
 _TIME = pa.timestamp("us", "UTC")
 _RESPONSES = pa.schema(
@@ -108,15 +114,35 @@ class Connection:
             yield row, None
 
 
+def cut_into_shards(windows: DataFrame, shards: int) -> DataFrame:
+    """Cut windows into slices from ``since`` to ``until``, both included, that share no instant.
+
+    Slices meet on whole seconds, so they stay apart even if the API cuts off fractions.
+    """
+    start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
+    first_second = start - F.pmod(start, _SECOND_MICROS)
+    length = F.ceil((end - first_second + 1) / (shards * _SECOND_MICROS)) * _SECOND_MICROS
+    edge = F.col("edge")
+    return windows.select(
+        "*", F.posexplode(F.sequence(first_second, end, length)).alias("shard_id", "edge")
+    ).select(
+        *FETCH,
+        F.timestamp_micros(F.greatest(edge, start)).alias("since"),
+        F.timestamp_micros(F.least(edge + length - 1, end)).alias("until"),
+    )
+
+
 def live_source(
     connection: Connection,
     feeds: Sequence[Feed],
     paging: Paging = Paging(),
     archive: Table | None = None,
+    cut: Callable[[DataFrame, int], DataFrame] = cut_into_shards,
 ) -> Callable[[DataFrame], DataFrame]:
     """A source for the sync job. The executors must be able to import this package.
 
     The responses are appended to the ``archive``, or else kept only until the application ends.
+    ``cut`` divides the windows into shards, each of which is fetched as a cursor chain of its own.
     """
     by_entity = {feed.entity: replace(feed, query=feed_query(feed)) for feed in feeds}
 
@@ -126,7 +152,12 @@ def live_source(
                 yield pa.RecordBatch.from_pylist([shard | response], _RESPONSES)
 
     def fetch(windows: DataFrame) -> DataFrame:
-        shards = _cut_into_shards(windows, connection.api.shards)
+        shards = cut(windows, connection.api.shards)
+        waves = max(math.ceil(shards.count() / (connection.api.connections * SHARDS_PER_TASK)), 1)
+        wave = F.pmod(F.xxhash64(*FETCH), waves)
+        return union_all([fetch_wave(shards.where(wave == number)) for number in range(waves)])
+
+    def fetch_wave(shards: DataFrame) -> DataFrame:
         responses = shards.repartition(connection.api.connections).mapInArrow(
             fetch_shards, from_arrow_schema(_RESPONSES)
         )
@@ -185,20 +216,6 @@ def _nest(dotted: str) -> str:
     return dotted.replace(".", " { ") + " }" * dotted.count(".")
 
 
-def _cut_into_shards(windows: DataFrame, shards: int) -> DataFrame:
-    """Cut windows into slices from ``since`` to ``until``, both included, that share no instant."""
-    start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
-    length = F.ceil((end - start + 1) / shards)
-    since = F.col("since")
-    return windows.select(
-        "*", F.posexplode(F.sequence(start, end, length)).alias("shard_id", "since")
-    ).select(
-        *FETCH,
-        F.timestamp_micros(since).alias("since"),
-        F.timestamp_micros(F.least(since + length - 1, end)).alias("until"),
-    )
-
-
 def _page_through(
     connection: Connection, feed: Feed, paging: Paging, shard: dict
 ) -> Iterator[dict]:
