@@ -65,13 +65,9 @@ def weighted_signatures(terms: DataFrame, keys: Sequence[str], samples: int = SA
     """
     if samples < 1 or samples % _BAND:
         raise ValueError(f"samples must be a positive multiple of {_BAND}")
-    banded = terms.select(
-        *keys,
-        "weight",
-        F.try_divide(F.lit(_HOPELESS), "total_weight").alias("cutoff"),
-        F.xxhash64("term").alias("term"),
-        F.explode(F.lit(list(range(samples // _BAND)))).alias("band"),
-    )
+    cutoff = F.try_divide(F.lit(_HOPELESS), "total_weight").alias("cutoff")
+    hashed = terms.select(*keys, "weight", cutoff, F.xxhash64("term").alias("term"))
+    banded = hashed.withColumn("band", F.explode(F.lit(list(range(samples // _BAND)))))
     draws = [f"least_{draw}" for draw in range(_BAND)]
     least = banded.groupBy(*keys, "band").agg(
         *(F.min(_sample_key(draw)).alias(name) for draw, name in enumerate(draws))
