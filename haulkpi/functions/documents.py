@@ -9,7 +9,7 @@ type, or looked at where it lies.
 from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import getitem
-from uuid import uuid4
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Drawn anew by every process, so that no document can imitate it.
-_END_MARK = uuid4().hex
+_END_MARK = token_hex(8)
 
 # How Spark's JSON reader writes a number with a fraction that is very large or very small.
 _EXPONENT_FORM = r"^-?\d\.\d+E-?\d+$"
@@ -49,13 +49,20 @@ def parse_texts(text: Column | str, paths: Iterable[str]) -> Column:
     return F.from_json(text, _struct_type(paths, "string"), STRICT_JSON)
 
 
-def parse_record(text: str, paths: Iterable[str]) -> Column:
-    """``parse_texts`` for a column of any origin: null if anything follows the object."""
+def parse_framed(text: str, paths: Iterable[str]) -> Column:
+    """``parse_texts`` of a column followed by an end mark, for ``sole_object`` to look at."""
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
-    return _once(
-        F.from_json(framed, f"array<{_struct_type([*paths, _END_MARK], 'string')}>", STRICT_JSON),
-        lambda parts: F.when(F.get(parts, 1)[_END_MARK].isNotNull(), F.get(parts, 0)),
-    )
+    return F.from_json(framed, f"array<{_struct_type([*paths, _END_MARK], 'string')}>", STRICT_JSON)
+
+
+def sole_object(framed: Column) -> Column:
+    """The object that ``parse_framed`` read; null if anything followed it in the text."""
+    return F.when(F.get(framed, 1)[_END_MARK].isNotNull(), F.get(framed, 0))
+
+
+def parse_record(text: str, paths: Iterable[str]) -> Column:
+    """Both steps as one expression, which Spark evaluates a little more slowly."""
+    return _once(parse_framed(text, paths), sole_object)
 
 
 def as_written(parsed: Column, text: str, paths: Iterable[str]) -> Column:

@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.entities import Entity, Field
-from haulkpi.functions.documents import as_written, parse_record, parse_texts
+from haulkpi.functions import documents as doc
 from haulkpi.functions.parsing import parse_date, parse_double, parse_timestamp
 from haulkpi.operators.relational import fence, greatest_per_key, split_by_keys
 
 # Of two rows with one id, the greater in this order is the newer version.
 VERSION_ORDER = ("updated_at", "pulled_at", "record_json")
 
+# Below this size of a log, shuffling its text costs less than the further stages that avoid it.
+SMALL_LOG_SETTING = "spark.haulkpi.smallLogBytes"
+_SMALL_LOG_BYTES = 256 * 2**20
+
 _PARSERS = {"double": parse_double, "timestamp": parse_timestamp, "date": parse_date}
 
 
@@ -36,7 +40,8 @@ def current_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     """The newest version of each record that has an id: the id and the named columns.
 
     The raw text only matters where the newest rows of an id tie on both times and disagree on those
-    columns. So it is left out of the shuffle, and only such rows are parsed again with it.
+    columns. So it is left out of the shuffle, and only such rows are parsed again with it. A stream
+    or a small log gets the same rows from a single aggregate.
     """
     key = entity.key
     values = [name for name in dict.fromkeys(columns or entity.columns) if name != key]
@@ -44,13 +49,14 @@ def current_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     def identified(raw_rows: DataFrame) -> DataFrame:
         return versions(raw_rows, entity, *columns).where(F.isnotnull(key))
 
-    if bronze.isStreaming:
+    if bronze.isStreaming or _is_small(bronze):
         return greatest_per_key(identified(bronze), [key], VERSION_ORDER, values)
     newest = fence(_newest_by_time(identified(bronze), key, values), "values", "tie")
 
     # One bitmap finds the rivals: by their times before parsing, and by their ids after it.
-    ties = newest.where(F.isnotnull("tie")).select(F.explode(F.array("tie", F.xxhash64(key))))
-    stamps = F.array(_stamp("pulled_at", "record_updated_at"), F.xxhash64("pulled_at"))
+    ties = newest.where(F.isnotnull("tie")).select(F.explode_outer("tie"))
+    pulled, logged = map(F.unix_micros, ["pulled_at", "record_updated_at"])
+    stamps = F.array(F.xxhash64(pulled, logged), _any_row_of(pulled))
     stamped, _ = split_by_keys(bronze.withColumn("stamp", F.explode(stamps)), ["stamp"], ties)
     rivals, _ = split_by_keys(identified(stamped), [F.xxhash64(key)], ties)
     winner = F.max_by(F.struct(*values), F.struct(*VERSION_ORDER)).alias("winner")
@@ -69,13 +75,13 @@ def states(record_versions: DataFrame, key: str, columns: Sequence[str]) -> Data
 def parsed_record(fields: Iterable[Field]) -> Column:
     """The column ``record``: the texts that ``record_json`` has at the paths of the fields."""
     paths = [path for field in fields for path in field.paths]
-    return parse_record("record_json", paths).alias("record")
+    return doc.parse_record("record_json", paths).alias("record")
 
 
 def record_id() -> Column:
     """The column ``record_id``: the text of the top-level ``id`` of ``record_json``."""
-    parsed = parse_texts("record_json", ["id"])["id"]
-    return as_written(parsed, "record_json", ["id"]).alias("record_id")
+    parsed = doc.parse_texts("record_json", ["id"])["id"]
+    return doc.as_written(parsed, "record_json", ["id"]).alias("record_id")
 
 
 def path_texts(field: Field) -> list[Column]:
@@ -97,40 +103,48 @@ def field_value(field: Field) -> Column:
 def _typed(
     bronze: DataFrame, entity: Entity, columns: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
-    fields = entity.pick(columns)
+    fields, carried = entity.pick(columns), dict.fromkeys(["record_json", *keep])
+    paths = [path for field in fields for path in field.paths]
     typed = (
         bronze.where(F.col("entity") == entity.name)
-        .select(parsed_record(fields), *dict.fromkeys(["record_json", *keep]))
+        .select(doc.parse_framed("record_json", paths).alias("framed"), *carried)
+        .select(doc.sole_object(F.col("framed")).alias("record"), *carried)
         .select(*map(_typed_column, fields), *keep)
     )
     return fence(typed)
 
 
+def _is_small(bronze: DataFrame) -> bool:
+    estimate = bronze._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = bronze.sparkSession.conf.get(SMALL_LOG_SETTING, str(_SMALL_LOG_BYTES))
+    return int(str(estimate)) < int(limit)
+
+
 @cache
 def _typed_column(field: Field) -> Column:
     value = field_value(field)
     is_id = field.name.endswith("_id")
-    return (as_written(value, "record_json", field.paths) if is_id else value).alias(field.name)
+    return (doc.as_written(value, "record_json", field.paths) if is_id else value).alias(field.name)
 
 
 def _newest_by_time(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Per id, the ``values`` of a row with the newest times, and a ``tie`` if such rows disagree.
 
-    That is a hash of the log's own times of those rows, or just of their pull if they differ in the
-    logged update time.
+    A tie lists hashes by which to find those rows: of their id, and of their pull time with each
+    update time that the log may have for them, which as a rule is their own or none.
     """
-    times = [F.coalesce(F.unix_micros(time), F.lit(-(2**63))) for time in VERSION_ORDER[:2]]
-
-    def extremes(value: Column) -> tuple[Column, Column]:
-        least = F.min(F.struct(*map(F.bitwise_not, times), value.alias("value")))
-        return least["value"], F.max(F.struct(*times, value.alias("value")))["value"]
+    times = {name: F.coalesce(F.unix_micros(name), F.lit(-(2**63))) for name in VERSION_ORDER[:2]}
+    own = F.struct(*values).alias("own")
+    least = F.min(F.struct(*map(F.bitwise_not, times.values()), own))
+    greatest = F.max(F.struct(*(time.alias(name) for name, time in times.items()), own))
+    as_a_rule = F.bool_and(F.expr("record_updated_at IS NULL OR record_updated_at <=> updated_at"))
 
-    least, greatest = extremes(F.struct(*values))
-    first, last = extremes(F.struct("pulled_at", "record_updated_at"))
-    stamp = F.when(first == last, _stamp(last["pulled_at"], last["record_updated_at"]))
-    tie = F.when(least != greatest, stamp.otherwise(F.xxhash64(last["pulled_at"])))
-    return rows.groupBy(key).agg(greatest.alias("values"), tie.alias("tie"))
+    pulled = greatest["pulled_at"]
+    stamps = F.array(F.xxhash64(pulled, greatest["updated_at"]), F.xxhash64(pulled))
+    stamps = F.when(as_a_rule, stamps).otherwise(F.array(_any_row_of(pulled)))
+    tie = F.when(least["own"] != greatest["own"], F.array_append(stamps, F.xxhash64(key)))
+    return rows.groupBy(key).agg(greatest["own"].alias("values"), tie.alias("tie"))
 
 
-def _stamp(pulled_at: Column | str, record_updated_at: Column | str) -> Column:
-    return F.xxhash64(pulled_at, record_updated_at, F.lit(True))
+def _any_row_of(pulled: Column) -> Column:
+    return F.xxhash64(pulled, F.lit("any update time"))

@@ -4,13 +4,17 @@ from pathlib import Path
 import pytest
 
 import haulkpi
+from haulkpi.operators.silver import SMALL_LOG_SETTING
 from haulkpi.session import session_builder
 from haulkpi.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving and an odd offset, which must not matter."""
+    """A session in a zone with daylight saving and an odd offset, which must not matter.
+
+    It plans for every raw log as for a large one.
+    """
     session = (
         session_builder("haulkpi-tests")
         .master("local[*]")
@@ -18,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(SMALL_LOG_SETTING, "0")
         .config("spark.executorEnv.PYTHONPATH", str(Path(haulkpi.__file__).parents[1]))
         .getOrCreate()
     )

@@ -8,7 +8,7 @@ import pytest
 
 from haulkpi.entities import ENTITIES, HAULER_PAY, TICKETS
 from haulkpi.operators.quality import field_coverage
-from haulkpi.operators.silver import current_rows, typed_rows
+from haulkpi.operators.silver import SMALL_LOG_SETTING, current_rows, typed_rows
 from haulkpi.plans.sql import statement
 from haulkpi.sources.tables import read_table
 from tests.builders import frame, raw, rows_of, utc, write_tables
@@ -98,7 +98,11 @@ def test_the_current_row_is_chosen_by_update_then_pull_then_text(spark):
     assert rows_of(current) == [("pull", "a"), ("text", "z"), ("update", "wins")]
 
 
-def test_the_text_decides_a_tie_even_against_the_order_of_the_values(spark):
+@pytest.mark.parametrize("small_log_bytes", [0, 2**30])
+def test_the_text_decides_a_tie_even_against_the_order_of_the_values(spark, small_log_bytes):
+    spark = spark.newSession()
+    spark.conf.set(SMALL_LOG_SETTING, small_log_bytes)
+
     def version(ticket, note, status, logged=None):
         row = raw("tickets", {"id": ticket, "note": note, "status": status})
         return row | {"record_updated_at": logged and utc(logged)}
@@ -116,6 +120,8 @@ def test_text_behind_the_object_voids_a_record_and_a_numeric_id_keeps_its_digits
         '{"id":"a"}{"id":"b"}': None,
         '{"id":"a"},{"id":"b"}': None,
         '{"id":"a"}] junk': None,
+        '{"id":"a"}}': None,
+        '{"id":"a"},"":{"id":"b"}': None,
         ' {"id":"a"}\n': "a",
         '{"id":12345678.5}': "12345678.5",
         '{"id":"1.5E7"}': "1.5E7",
