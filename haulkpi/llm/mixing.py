@@ -73,7 +73,7 @@ class Mix:
         )
 
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The documents as drawn, with ``epoch`` and ``shard``: one shuffled partition per shard."""
+        """The documents as drawn, with ``epoch`` and ``shard``: a shuffled partition per shard."""
         # Equal rows are reduced to one first, as each of them has placements of its own.
         contents = docs.drop("epoch", "shard").select(_identity(), F.struct("*").alias("row"))
         drawn = self.placements.where(F.isnotnull("shard"))
