@@ -1,7 +1,7 @@
 """The command line: ``haulkpi --config FILE COMMAND``.
 
 Each command runs one job and prints a JSON summary. The exit status is 1 if a sync stopped at a
-failed window or a schema is not acceptable, and 2 if the settings or paths are unusable.
+failed window or a schema or feed is not acceptable, and 2 if the settings or paths are unusable.
 """
 
 import argparse
@@ -22,12 +22,21 @@ from haulkpi.catalog import INPUT_TABLES, MODEL_TABLES, SCHEMAS
 from haulkpi.config import ConfigError, Settings, choose_feeds, load_settings
 from haulkpi.functions.times import as_utc, iso_text, run_stamp
 from haulkpi.jobs import schema_guard
-from haulkpi.jobs.alerting import post_digest, run_alerts
+from haulkpi.jobs.alerting import (
+    post_digest,
+    run_alerts,
+    run_integration_alerts,
+    run_utilization_alerts,
+)
 from haulkpi.jobs.daily import DailyResult, rebuild_period, run_daily
 from haulkpi.jobs.modelling import run_models
 from haulkpi.jobs.reporting import export_reports, post_report_notice
 from haulkpi.jobs.sync import Source, SyncResult, recorded_source, run_sync
+from haulkpi.operators.acceptance import feed_acceptance
+from haulkpi.operators.incidents import LOW_UTILIZATION
+from haulkpi.operators.relational import names_frame
 from haulkpi.operators.responses import OK
+from haulkpi.operators.windows import plan_windows
 from haulkpi.plans import find_queries
 from haulkpi.session import session_builder
 from haulkpi.sources.live_api import Connection, introspect, live_source
@@ -99,6 +108,40 @@ def _alerts(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     return json.loads(message.payload) if message else {"alerts": []}, True
 
 
+def _utilization_alerts(
+    spark: SparkSession, settings: Settings, args: argparse.Namespace
+) -> Outcome:
+    """Log the days on which a yard ran far fewer trucks than usual."""
+    findings = run_utilization_alerts(Warehouse.open(spark, settings), args.run_at, args.share)
+    return dict(findings.groupBy("name").count().collect()), True
+
+
+def _integration_alerts(
+    spark: SparkSession, settings: Settings, args: argparse.Namespace
+) -> Outcome:
+    """Log the failed extractions and schema checks among the stored responses and snapshots."""
+    warehouse = Warehouse.open(spark, settings)
+    findings = run_integration_alerts(
+        warehouse, settings.feeds, args.run_at, settings.window, settings.paging
+    )
+    return dict(findings.groupBy("name").count().collect()), True
+
+
+def _feed_check(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Outcome:
+    """Fail unless every feed is fit for production. Lands nothing and moves no checkpoint."""
+    feeds = choose_feeds(settings.feeds, args.entities)
+    if args.recorded:
+        responses = read_table(spark, args.recorded, "api_pages")
+    else:
+        entities = names_frame(spark, "entity", [feed.entity for feed in feeds])
+        checkpoints = Warehouse.open(spark, settings).read("sync_state")
+        end = args.end or args.run_at
+        windows = plan_windows(entities, checkpoints, end, args.start, settings.window)
+        responses = _source(spark, settings, args)(windows)
+    verdicts = sorted(feed_acceptance(responses, feeds).collect())
+    return {"feeds": [row.asDict() for row in verdicts]}, all(row.passed for row in verdicts)
+
+
 def _daily(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Outcome:
     """Sync, model, report and alert."""
     result = run_daily(
@@ -267,6 +310,7 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"help": "such as '5 minutes'; default: stop once caught up"},
         "--batch-bytes": {"type": int, "help": "default: 128 MiB per core"},
         "--set": {"action": "append", "type": assignment, "dest": "arguments", "default": []},
+        "--share": {"type": float, "default": LOW_UTILIZATION, "help": "of the usual trucks"},
         "--replace": {"action": "store_true", "help": "make the rows the whole table"},
         "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "listed below"},
         "table": {"choices": sorted(SCHEMAS), "metavar": "TABLE", "help": "%(choices)s"},
@@ -282,6 +326,9 @@ def _parser() -> argparse.ArgumentParser:
         "model": (_model, "--as-of", "--full"),
         "report": (_report,),
         "alerts": (_alerts,),
+        "utilization-alerts": (_utilization_alerts, "--share"),
+        "integration-alerts": (_integration_alerts,),
+        "feed-check": (_feed_check, "--entity", "--start", "--end", "--recorded"),
         "daily": (_daily, "--entity", "--start", "--end", "--recorded", "--full"),
         "recover": (_recover, "start", "end", "--recorded"),
         "schema-snapshot": (_schema_snapshot, "--recorded"),

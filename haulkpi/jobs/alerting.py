@@ -1,15 +1,22 @@
 """Evaluate the alert rules, log the findings and leave a message in the outbox."""
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from haulkpi import files
-from haulkpi.catalog import Mart
-from haulkpi.config import Thresholds
-from haulkpi.functions.times import run_stamp
+from haulkpi.catalog import DISPATCH, Mart
+from haulkpi.config import Feed, Paging, Thresholds
+from haulkpi.functions.times import as_utc, run_stamp
+from haulkpi.jobs.sync import recorded_source
+from haulkpi.operators import incidents, schemas
 from haulkpi.operators.alerts import all_findings, as_log_rows, digest
+from haulkpi.operators.relational import names_frame
+from haulkpi.operators.windows import plan_windows
+from haulkpi.scratch import materialize
+from haulkpi.sources.paging import follow_cursors
+from haulkpi.sources.records import Records
 from haulkpi.sources.warehouse import Warehouse
 
 
@@ -39,6 +46,48 @@ def run_alerts(
     return findings
 
 
+def run_utilization_alerts(
+    warehouse: Warehouse, run_at: datetime, share: float = incidents.LOW_UTILIZATION
+) -> DataFrame:
+    """Log each day before the run's on which a yard ran under a share of its usual trucks.
+
+    Returns those findings with their figures. One that was logged before is logged again.
+    """
+    dispatch = Records(warehouse.spark, warehouse).mart(DISPATCH)
+    findings = incidents.low_utilization(dispatch, as_utc(run_at).date(), share)
+    return _log_all(warehouse, findings, run_at)
+
+
+def run_integration_alerts(
+    warehouse: Warehouse,
+    feeds: Sequence[Feed],
+    run_at: datetime,
+    window: timedelta = timedelta(days=1),
+    paging: Paging = Paging(),
+) -> DataFrame:
+    """Log what the warehouse's responses and schema snapshots show to be broken, and return it.
+
+    Every window from a feed's checkpoint to the run time is judged by itself. Nothing is synced,
+    and a finding that was logged before is logged again.
+    """
+    entities = names_frame(warehouse.spark, "entity", [feed.entity for feed in feeds])
+    planned = plan_windows(entities, warehouse.read("sync_state"), run_at, None, window)
+    responses = recorded_source(warehouse.read("api_pages"))(planned)
+    extractions = incidents.extraction_failures(planned, follow_cursors(responses, feeds, paging))
+
+    validated = schemas.validate_snapshots(warehouse.read("schema_snapshots"))
+    snapshots = materialize(validated.drop("schema", "listed_types"))
+    checks = incidents.schema_failures(snapshots, schemas.breaking_changes(snapshots))
+    return _log_all(warehouse, extractions.unionByName(checks), run_at)
+
+
+def _log_all(warehouse: Warehouse, findings: DataFrame, run_at: datetime) -> DataFrame:
+    findings = materialize(findings)
+    if not findings.isEmpty():
+        warehouse.table("alert_events").append(as_log_rows(findings, run_at))
+    return findings
+
+
 def post_digest(findings: DataFrame, tenant: str, output_dir: str, run_at: datetime) -> DataFrame:
     """Write one JSON message about the findings, if any, to ``outbox/alerts_STAMP``.
 

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Mapping
 from datetime import datetime
-from itertools import product
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +10,7 @@ from haulkpi import files
 from haulkpi.catalog import MARTS, Mart
 from haulkpi.functions.times import iso_text, run_stamp
 from haulkpi.session import run_together
-from haulkpi.sources.reports import write_report
+from haulkpi.sources.reports import publish_report, write_report
 from haulkpi.sources.warehouse import Warehouse
 
 
@@ -20,21 +19,22 @@ def export_reports(
 ) -> dict[Mart, str]:
     """Write each mart to ``reports/STAMP/MART`` in the output folder and return those folders.
 
-    A shared folder gets a copy under ``STAMP/MART``. Reports of an earlier run are never
-    overwritten: a second export with the same run time goes to ``STAMP_2``.
+    Reports of an earlier run are never overwritten: a second export with the same run time goes
+    to ``STAMP_2``. A shared folder always has the newest of each as the one file ``MART.csv``, for
+    spreadsheets to link to.
     """
-    roots = [f"{output_dir}/reports", *filter(None, [shared_dir])]
-    stamp = files.unused_name(warehouse.spark, run_stamp(run_at), *roots)
+    spark, reports = warehouse.spark, f"{output_dir}/reports"
+    stamp = files.unused_name(spark, run_stamp(run_at), reports)
     marts = warehouse.read_marts()
 
-    def export(target: tuple[str, Mart]) -> str:
-        root, mart = target
-        folder = f"{root}/{stamp}/{mart.name}"
+    def export(mart: Mart) -> str:
+        folder = f"{reports}/{stamp}/{mart.name}"
         write_report(marts[mart], mart, folder)
+        if shared_dir:
+            publish_report(spark, mart, folder, shared_dir)
         return folder
 
-    folders = run_together(warehouse.spark, export, product(roots, MARTS))
-    return dict(zip(MARTS, folders))
+    return dict(zip(MARTS, run_together(spark, export, MARTS)))
 
 
 def post_report_notice(

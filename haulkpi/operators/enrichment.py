@@ -8,15 +8,18 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulkpi.catalog import DISPATCH
 from haulkpi.functions.numbers import or_zero
 from haulkpi.operators import marts
-from haulkpi.operators.relational import lookup
+from haulkpi.operators.relational import lookup, union_all
+from haulkpi.scratch import materialize
 
 ASSIGNED = "ASSIGNED"
 DELIVERED = "POD"
 
 UNIT_COLUMNS = ("product_id", "unit_of_measure", "target_weight", "net_weight")
 MILESTONE_COLUMNS = ("ticket_id", "event_type", "event_ts")
+FLEET_COLUMNS = ("ticket_id", "truck_id", "hauler_id")
 PAY_ITEM_COLUMNS = ("ticket_id", "hauler_id", "expected_amount", "paid_amount")
 
 
@@ -96,6 +99,32 @@ def with_dispatch_times(tickets: DataFrame, ticket_milestones: DataFrame) -> Dat
     )
 
 
+def dispatch_daily_with_events(tickets: DataFrame, events: DataFrame) -> DataFrame:
+    """The dispatch figures per day and yard, with times and fleet from the tickets' events too.
+
+    Each ticket counts once, on the date of its filled times. The events are read twice, so they
+    should be stored.
+    """
+    days = dict(zip(marts.YARD_DAY, marts.ticket_key(DISPATCH)))
+    filled = with_dispatch_times(tickets, milestones(events)).withColumns(days)
+    loads = materialize(filled.where(F.isnotnull("service_date")))
+    sightings = events.select(*FLEET_COLUMNS).distinct()
+    seen = lookup(sightings, loads.select("ticket_id", *days), "ticket_id", "inner")
+    is_filled = F.lit("event").isin(F.col("assigned_source"), F.col("pod_source"))
+    return (
+        union_all([loads, seen.drop("ticket_id")])
+        .groupBy(*days)
+        .agg(
+            F.count("ticket_id").alias("deliveries"),
+            F.count_if(is_filled).alias("filled_deliveries"),
+            F.avg("delivery_minutes").alias("avg_delivery_minutes"),
+            F.avg("on_time_flag").alias("on_time_delivery_rate"),
+            F.count_distinct("truck_id").alias("active_trucks"),
+            F.count_distinct("hauler_id").alias("active_haulers"),
+        )
+    )
+
+
 def pay_by_ticket(pay: DataFrame) -> DataFrame:
     """Each ticket's pay items summed up. Items without a ticket share one row.
 

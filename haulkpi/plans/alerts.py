@@ -5,14 +5,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.config import Settings, Thresholds
-from haulkpi.functions.times import as_utc
-from haulkpi.jobs.alerting import evaluate_rules, post_digest, run_alerts
+from haulkpi.functions.times import as_utc, instant
+from haulkpi.jobs.alerting import (
+    evaluate_rules,
+    post_digest,
+    run_alerts,
+    run_integration_alerts,
+    run_utilization_alerts,
+)
 from haulkpi.operators import alerts
+from haulkpi.operators.incidents import LOW_UTILIZATION
 from haulkpi.plans import kpis
-from haulkpi.plans.inputs import AS_OF, REPORT_TIME, scratch_warehouse
+from haulkpi.plans.inputs import AS_OF, REPORT_TIME, SYNC_END, scratch_warehouse
 from haulkpi.scratch import scratch_folder
 from haulkpi.sources.records import Records
-from haulkpi.sources.tables import Tables, read_table
+from haulkpi.sources.tables import Tables, read_feeds, read_table
 
 
 def alert_yard_congestion(
@@ -65,6 +72,27 @@ def alert_run(
     return warehouse.read("alert_events")
 
 
+def utilization_alert_run(
+    spark: SparkSession,
+    tables: Tables,
+    run_at: datetime = REPORT_TIME,
+    share: float = LOW_UTILIZATION,
+) -> DataFrame:
+    """Log the days on which a yard ran far fewer trucks than usual; return them with figures."""
+    findings = run_utilization_alerts(scratch_warehouse(spark, tables), run_at, share)
+    logged = findings.withColumnRenamed("name", "alert_name")
+    return logged.withColumn("triggered_at", instant(run_at))
+
+
+def integration_alert_run(
+    spark: SparkSession, tables: Tables, run_at: datetime = SYNC_END
+) -> DataFrame:
+    """Log failed extractions and failed schema checks; return the whole stored log."""
+    warehouse = scratch_warehouse(spark, tables)
+    run_integration_alerts(warehouse, read_feeds(spark, tables), run_at)
+    return warehouse.read("alert_events")
+
+
 def alert_digest(
     spark: SparkSession,
     tables: Tables,

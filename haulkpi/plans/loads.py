@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkpi.entities import CUSTOMERS, DISPATCH_EVENTS, HAULER_PAY, ORDERS, TICKETS
-from haulkpi.operators import enrichment, marts, orders
+from haulkpi.entities import CUSTOMERS, DISPATCH_EVENTS, HAULER_PAY, INVOICES, ORDERS, TICKETS
+from haulkpi.operators import billing, enrichment, marts, orders
 from haulkpi.operators.customers import ATTRIBUTES
+from haulkpi.scratch import materialize
 from haulkpi.sources.records import Records
 from haulkpi.sources.tables import Tables, read_table
 
@@ -43,6 +44,26 @@ def dispatch_enriched(spark: SparkSession, tables: Tables) -> DataFrame:
     return enrichment.with_dispatch_times(tickets, enrichment.milestones(events))
 
 
+def dispatch_kpis_with_events(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Daily dispatch figures per yard, in which a delivery proven only by an event counts."""
+    records = Records(spark, tables)
+    columns = (*enrichment.MILESTONE_COLUMNS, *enrichment.FLEET_COLUMNS)
+    return enrichment.dispatch_daily_with_events(
+        records.current(TICKETS, *marts.DELIVERY_COLUMNS),
+        materialize(records.current(DISPATCH_EVENTS, *columns)),
+    )
+
+
+def billing_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each customer's monthly loads against their invoices, to find what was never billed."""
+    records = Records(spark, tables)
+    return billing.loads_and_invoices(
+        records.current(TICKETS, *billing.TICKET_COLUMNS),
+        records.current(INVOICES, *billing.INVOICE_COLUMNS),
+        read_table(spark, tables, "unit_factors"),
+    )
+
+
 def pay_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Pay matched to work by ticket: unpaid loads, orphan pay and pay to the wrong hauler."""
     records = Records(spark, tables)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.entities import ENTITIES, TICKETS
 from haulkpi.operators import marts, quality, revisions
+from haulkpi.operators.acceptance import feed_acceptance
 from haulkpi.operators.responses import validate_pages
 from haulkpi.plans.extraction import page_records
 from haulkpi.sources.records import Records
@@ -16,6 +17,11 @@ def bronze_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     return quality.bronze_audit(Records(spark, tables).raw, feeds)
 
 
+def feed_acceptance_check(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Whether each feed returns records, pages on, keeps to its window and has the KPI fields."""
+    return feed_acceptance(read_table(spark, tables, "api_pages"), read_feeds(spark, tables))
+
+
 def api_health(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each feed's daily requests and faults, to tell a refused key from an outage or a bad path."""
     pages = validate_pages(read_table(spark, tables, "api_pages"), read_feeds(spark, tables))

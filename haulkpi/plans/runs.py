@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkpi.catalog import BILLING, MODEL_TABLES, PLANT_OPS
+from haulkpi.catalog import BILLING, MARTS, MODEL_TABLES, PLANT_OPS, Mart
+from haulkpi.config import Settings
+from haulkpi.entities import HAULER_PAY, INVOICES, TICKETS, Entity
 from haulkpi.functions.numbers import or_zero
-from haulkpi.functions.times import as_utc, instant
+from haulkpi.functions.times import as_utc, instant, run_stamp
 from haulkpi.jobs.daily import DailyResult, rebuild_period, run_daily
 from haulkpi.jobs.modelling import refresh_models
-from haulkpi.jobs.reporting import export_reports
+from haulkpi.jobs.reporting import export_reports, post_report_notice
 from haulkpi.operators.dashboards import long_form
+from haulkpi.operators.marts import build_mart
 from haulkpi.operators.relational import union_all
 from haulkpi.plans import inputs, kpis
+from haulkpi.scratch import materialize, scratch_folder
 from haulkpi.session import run_together
 from haulkpi.sources.records import Records
 from haulkpi.sources.reports import read_report
@@ -23,6 +28,7 @@ from haulkpi.sources.tables import Tables
 REBUILD_TIME = datetime(2024, 7, 10, 9, tzinfo=UTC)
 SCHEDULE = tuple(datetime(2024, 7, day, tzinfo=UTC) for day in (2, 3, 4))
 SCHEDULED_ENTITIES = ("tickets", "invoices")
+PUBLISH_TIMES = (datetime(2024, 6, 1, 6, tzinfo=UTC), inputs.REPORT_TIME)
 
 
 def model_refresh(spark: SparkSession, tables: Tables, as_of: date = inputs.AS_OF) -> DataFrame:
@@ -41,6 +47,43 @@ def model_refresh(spark: SparkSession, tables: Tables, as_of: date = inputs.AS_O
     return union_all(map(measure, MODEL_TABLES))
 
 
+def report_publish(
+    spark: SparkSession, tables: Tables, run_times: Sequence[datetime] = PUBLISH_TIMES
+) -> DataFrame:
+    """Publish the reports as of several times; measure each run's files and the shared ones.
+
+    ``total`` is the sum of a report's first measure.
+    """
+    warehouse, output = inputs.scratch_warehouse(spark), scratch_folder(spark, "output")
+    shared, entities = f"{output}/shared", (TICKETS, INVOICES, HAULER_PAY)
+
+    def parse(entity: Entity) -> DataFrame:
+        return materialize(Records(spark, tables).versions(entity).drop("record_json"))
+
+    def store(run_at: datetime, mart: Mart) -> None:
+        was_pulled, as_of = F.col("pulled_at") <= instant(run_at), as_utc(run_at).date()
+        rows = build_mart(mart, lambda entity, *_: typed[entity].where(was_pulled), as_of)
+        warehouse.table(mart.name).replace(rows)
+
+    def measure(place: str, mart: Mart, path: str) -> DataFrame:
+        return read_report(spark, mart, path).select(
+            F.lit(place).alias("place"),
+            F.lit(mart.name).alias("report"),
+            F.count("*").alias("row_count"),
+            F.max(mart.date).alias("last_date"),
+            F.sum(mart.measures[0][0]).cast("double").alias("total"),
+        )
+
+    typed = dict(zip(entities, run_together(spark, parse, entities)))
+    reports = [("shared", mart, f"{shared}/{mart.name}.csv") for mart in MARTS]
+    for run_at in run_times:
+        run_together(spark, partial(store, run_at), MARTS)
+        folders = export_reports(warehouse, output, run_at, shared)
+        post_report_notice(spark, folders, Settings.tenant, output, run_at)
+        reports += [(run_stamp(run_at), *report) for report in folders.items()]
+    return union_all(measure(*report) for report in reports)
+
+
 def csv_export(
     spark: SparkSession,
     tables: Tables,

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulkpi import files
 from haulkpi.catalog import Mart
+from haulkpi.scratch import scratch_folder
 
 _DIALECT = {
     "header": True,
@@ -29,3 +31,20 @@ def read_report(spark: SparkSession, mart: Mart, folder: str) -> DataFrame:
     # Spark reads "" as null too, unless null is given another spelling that never occurs.
     options = {**_DIALECT, "nullValue": "\0null", "multiLine": True, "mode": "FAILFAST"}
     return spark.read.schema(mart.schema).options(**options).csv(folder)
+
+
+def publish_report(spark: SparkSession, mart: Mart, folder: str, shared_dir: str) -> None:
+    """Make a written report the file ``MART.csv`` of a shared folder, with one header line.
+
+    If it consists of several files, they are first joined, which takes one task by its nature.
+    """
+    if len(_parts(spark, folder)) > 1:
+        rows = read_report(spark, mart, folder).orderBy(*map(F.asc_nulls_last, mart.keys))
+        folder = f"{scratch_folder(spark, 'report')}/joined"
+        rows.coalesce(1).write.options(maxRecordsPerFile=0, **_DIALECT).csv(folder)
+    (part,) = _parts(spark, folder)
+    files.publish(spark, f"{folder}/{part}", shared_dir, f"{mart.name}.csv")
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.child_names(spark, folder) if name.startswith("part-")]

@@ -26,9 +26,9 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files that arrive below a folder, with the declared schema of the named table.
 
-    A backlog is taken in batches of ``batch_bytes``, by default in proportion to the cluster. If the
-    folder is a table of a warehouse, only its finished appends are taken, so that neither a retried
-    write nor a compaction brings a row twice.
+    A backlog is taken in batches of ``batch_bytes``, by default in proportion to the cluster.
+    If the folder is a table of a warehouse, only its finished appends are taken, so that neither a
+    retried write nor a compaction brings a row twice.
     """
     limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)

@@ -62,6 +62,15 @@ def test_a_day_in_one_command_and_step_by_step(command, tmp_path):
     assert command("03", "query congestion_streaks --set threshold_minutes=59")[1]["rows"] == 1
 
 
+def test_a_feed_is_gated_and_its_failures_are_logged(command, tmp_path):
+    recorded = write_tables(tmp_path / "recorded", api_pages=[response(page([SLOW_LOAD]))])
+    status, summary = command("02", f"feed-check --recorded {recorded}")
+    assert (status, summary["feeds"][0]["incomplete_records"]) == (1, 1)
+    assert command("02", "utilization-alerts") == (0, {})
+    assert not (tmp_path / "warehouse").exists()
+    assert command("02", "integration-alerts") == (0, {"extraction_failure": 1})
+
+
 def test_a_day_without_records_is_summed_up_with_zeros(command, tmp_path):
     recorded = write_tables(tmp_path / "recorded", api_pages=[response(page([]))])
     status, summary = command("02", f"daily --recorded {recorded}")

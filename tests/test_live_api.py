@@ -11,9 +11,9 @@ import pytest
 
 from haulkpi.config import Api, ConfigError, Feed, Paging, Settings, Variables
 from haulkpi.jobs.sync import run_sync
-from haulkpi.sources.live_api import Connection, feed_query, live_source, post
+from haulkpi.sources.live_api import Connection, cut_into_shards, feed_query, live_source, post
 from haulkpi.sources.warehouse import Warehouse
-from tests.builders import FEEDS, page, rows_of, utc
+from tests.builders import FEEDS, frame, page, rows_of, utc
 
 API = Api("https://api.invalid/", connections=2, shards=3)
 UPDATES = [utc("03-01") + timedelta(hours=hour) for hour in range(49)]
@@ -57,6 +57,21 @@ def test_archived_responses_keep_distinct_ids_and_land_once_per_run(spark, tmp_p
     assert warehouse.read("bronze_events").count() == 100
 
 
+def test_a_long_backfill_is_stored_in_waves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("haulkpi.sources.live_api.SHARDS_PER_TASK", 1)
+    archive = Warehouse(spark, str(tmp_path)).table("api_pages")
+    assert sync_two_days(spark, tmp_path, hourly_api, archive).rows_landed == {"tickets": 50}
+    assert archive.write_count() == 3
+
+
+def test_shards_meet_on_whole_seconds(spark):
+    window = frame(spark, "sync_log", [("tickets", utc("03-01 00:00:00.5"), utc("03-02"))])
+    assert rows_of(cut_into_shards(window, 2), "since", "until") == [
+        (utc("03-01 00:00:00.5"), utc("03-01 12:00:00.999999")),
+        (utc("03-01 12:00:01"), utc("03-02")),
+    ]
+
+
 def test_a_cursor_loop_lands_nothing(spark, tmp_path):
     result = sync_two_days(spark, tmp_path, looping_api)
     assert (result.rows_landed, result.stops[0].reason) == ({"tickets": 0}, "page_limit")

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from haulkpi.catalog import BILLING, HAULERS
 from haulkpi.jobs.reporting import export_reports
+from haulkpi.session import session_defaults
 from haulkpi.sources.reports import read_report
 from tests.builders import frame, rows_of, utc
 
@@ -11,10 +12,10 @@ from tests.builders import frame, rows_of, utc
 IDS = ["", " a ", '"', '""', "#1", "\\", 'a\\"b', "b,c", "c\r\nd", "e\nf", "null", "é", "😀"]
 
 
-def csv_lines(folder) -> list[list[str]]:
+def csv_lines(folder, name="*") -> list[list[str]]:
     """The header and rows of a report, as a reader other than Spark sees them."""
     lines = []
-    for part in sorted(Path(folder).glob("*.csv")):
+    for part in sorted(Path(folder).glob(f"{name}.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             header, *rows = csv.reader(text)
         lines = (lines or [header]) + rows
@@ -35,5 +36,21 @@ def test_reports_are_ordered_standard_csv_and_read_back_unchanged(spark, warehou
     assert header == stored.columns
     assert [line[1] for line in lines] == [*IDS, ""]
     assert rows_of(read_report(spark, HAULERS, folders[HAULERS])) == rows_of(stored)
-    assert csv_lines(tmp_path / "shared" / "20240630_060000" / HAULERS.name) == [header, *lines]
+    assert csv_lines(tmp_path / "shared", HAULERS.name) == [header, *lines]
     assert csv_lines(folders[BILLING]) == [warehouse.table(BILLING.name).columns]
+
+
+def test_the_shared_file_is_one_file_with_just_the_newest_rows(spark, warehouse, tmp_path):
+    shared = tmp_path / "shared"
+
+    def shared_haulers_after(*haulers):
+        rows = [(date(2024, 3, 1), hauler, 1) for hauler in haulers]
+        warehouse.table(HAULERS.name).replace(frame(spark, HAULERS.name, rows))
+        with session_defaults(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            export_reports(warehouse, f"{tmp_path}/out", utc("06-30"), str(shared))
+        return [line[1] for line in csv_lines(shared, HAULERS.name)]
+
+    assert shared_haulers_after("c", "a\nb", "d") == ["hauler_id", "a\nb", "c", "d"]
+    (shared / "notes.txt").write_text("mine")
+    assert shared_haulers_after() == ["hauler_id"]
+    assert (shared / "notes.txt").read_text() == "mine"
