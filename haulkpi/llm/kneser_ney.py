@@ -16,7 +16,6 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -28,8 +27,8 @@ from haulkpi.operators.relational import union_all
 from haulkpi.scratch import materialize
 from haulkpi.session import session_defaults
 
-# Word ids. Those after the three marks go to the vocabulary, most frequent word first.
-_UNKNOWN, _BEGIN, _END, _FIRST_WORD = range(4)
+# Word ids: 0 for an unknown word, two marks, and then the vocabulary, most frequent word first.
+_BEGIN, _END, _FIRST_WORD = 1, 2, 3
 _ID_BITS = 21
 MAX_VOCABULARY = 2**_ID_BITS - _FIRST_WORD
 
@@ -50,6 +49,20 @@ _ROWS_AT_ONCE = 2**20
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class _Lookup:
+    """Values by key, and 0 for any other key. Sorted arrays are far smaller than hash tables."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys, kind="stable")
+        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self._values = np.append(values[order], 0)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        order, places = np.argsort(keys), np.empty(len(keys), np.intp)
+        places[order] = np.searchsorted(self._keys, keys[order])
+        return np.where(self._keys[places] == keys, self._values[places], 0)
+
+
 class _Smoothing(NamedTuple):
     """What every shard needs to know beside its own counts.
 
@@ -106,7 +119,7 @@ class TrigramModel:
         shards, tasks = len(self.shard_loads), int(first_tasks[-1])
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = pd.Index(vocabulary.value)
+            known = _word_ids(vocabulary.value)
             for batch in bounded(batches):
                 # One triple more than there are events, whose first two words end the text.
                 texts, (first, second, third) = _triples(batch["text"], known, beyond_end=1)
@@ -157,7 +170,7 @@ def fit_trigram_model(
     vocabulary = context.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(vocabulary.value)
+        known = _word_ids(vocabulary.value)
         for batch in bounded(batches):
             _, triples = _triples(batch["text"], known)
             keys, counts = np.unique(_key(*triples), return_counts=True)
@@ -204,11 +217,14 @@ def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
     return kept["word"].to_numpy(), sum(uses * words for uses, words in spectrum)
 
 
-def _triples(texts: pa.Array, known: pd.Index, beyond_end: int = 0) -> tuple[np.ndarray, Columns]:
+def _word_ids(vocabulary: np.ndarray) -> _Lookup:
+    return _Lookup(vocabulary, np.arange(len(vocabulary)) + _FIRST_WORD)
+
+
+def _triples(texts: pa.Array, known: _Lookup, beyond_end: int = 0) -> tuple[np.ndarray, Columns]:
     """Each word and each end of a text with the two ids before it, and the text that it is in."""
     words = Words.of(texts)
-    places = known.get_indexer(words.vocabulary_hashes().view(np.int64))
-    ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype(np.int32)
+    ids = known[words.vocabulary_hashes().view(np.int64)].astype(np.int32)
     starts = offsets_of(words.lengths + 3)
     padded = np.full(starts[-1] + 1, _BEGIN, np.int32)
     padded[ranges(starts[:-1] + 2, words.lengths)] = ids[words.codes]
@@ -340,16 +356,6 @@ def _discounts(spectrum: np.ndarray) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
-class _Lookup:
-    """Values by key, and 0 for any other key."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self._index, self._values = pd.Index(keys), np.append(values, 0)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values[self._index.get_indexer(keys)]
-
-
 class _ShardCounts:
     """One shard's part of the model.
 
@@ -372,7 +378,7 @@ class _ShardCounts:
         third, counts, continuations = others
         second = _second(shard, first, rest, self._shards)
         lower = self._smoothing.bigram(second, third, continuations)
-        context, contexts = pd.factorize(_key(first, rest))
+        contexts, context = np.unique(_key(first, rest), return_inverse=True)
         taken = self._smoothing.trigram_discounts[np.minimum(counts, 3)]
         spared = np.bincount(context, taken)
         self._back_offs = _Lookup(contexts, np.log(spared / np.bincount(context, counts)))
