@@ -33,8 +33,10 @@ BLOCK_CHARS = 1_000_000
 # In a block, an item counts as at least so long, which bounds the number of indexed windows.
 _LEAST_ITEM_CHARS = 200
 
-# The windows fingerprinted at once, few enough for the processor's cache.
-_WINDOWS_AT_ONCE = 2**14
+# Windows are fingerprinted in pieces that fit the processor's cache, and looked up many pieces at a
+# time, so that each table of an index stays there while it is used.
+_PIECE_WINDOWS = 2**13
+_WINDOWS_AT_ONCE = 2**18
 
 _MATCH = (
     StructType()
@@ -195,10 +197,13 @@ class ItemFinder:
     ) -> Iterator[tuple[int, int, int]]:
         """Each text and item with a window in the radius, and where the item would begin."""
         for first in range(0, len(shingles), _WINDOWS_AT_ONCE):
-            votes = running_votes(shingles[first : first + _WINDOWS_AT_ONCE + MAX_WINDOW])
+            fingerprints = defaultdict(list)
+            for at in range(first, min(first + _WINDOWS_AT_ONCE, len(shingles)), _PIECE_WINDOWS):
+                votes = running_votes(shingles[at : at + _PIECE_WINDOWS + MAX_WINDOW])
+                for size in self._indexes:
+                    fingerprints[size].append(window_fingerprints(votes, size)[:_PIECE_WINDOWS])
             for size, (index, windows) in self._indexes.items():
-                fingerprints = window_fingerprints(votes, size)[:_WINDOWS_AT_ONCE]
-                for asking, stored in index.search(fingerprints):
+                for asking, stored in index.search(np.concatenate(fingerprints[size])):
                     if not len(asking):
                         continue
                     places, (items, offsets) = asking + first, windows[stored].T

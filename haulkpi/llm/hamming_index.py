@@ -17,7 +17,7 @@ _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _LOWEST_BITS = np.uint64(0x0101010101010101)
 
 # About so many candidates are compared at once.
-_CANDIDATES_AT_ONCE = 2**18
+_CANDIDATES_AT_ONCE = 2**15
 
 
 def running_votes(hashes: np.ndarray) -> np.ndarray:
@@ -68,7 +68,7 @@ class HammingIndex:
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places of queries, and of stored fingerprints near them. A pair may come up again."""
         for (offsets, entries), values in zip(self._tables, _blocks_of(queries)):
-            step = max(_CANDIDATES_AT_ONCE * _BLOCK_VALUES // (len(entries) + 1), 1)
+            step = _CANDIDATES_AT_ONCE // (len(entries) // _BLOCK_VALUES + 1) + 1
             for first in range(0, len(queries), step):
                 wanted = values[first : first + step].astype(np.intp)
                 starts = offsets.take(wanted)
