@@ -208,14 +208,17 @@ def ticket_quality(tickets: DataFrame) -> DataFrame:
 
 
 def repeat_impact(ticket_versions: DataFrame) -> DataFrame:
-    """Each yard day's figures over all ticket rows, beside those over current tickets only."""
+    """Each yard day's figures over all ticket rows, beside those over current tickets only.
+
+    A version counts as often as it has ``copies``, as in ``silver.narrow_versions``.
+    """
     figures = [*marts.YARD_DAY, "time_in_yard_minutes", "load_variance_pct"]
     means = {"yard_minutes": "time_in_yard_minutes", "variance_pct": "load_variance_pct"}
     # One shuffle serves both views, so the log is parsed once.
     alike = fence(
         marts.with_yard_figures(ticket_versions)
         .groupBy("ticket_id", *figures)
-        .agg(F.count("*").alias("all"), F.max(F.struct(*silver.VERSION_ORDER)).alias("version"))
+        .agg(F.sum("copies").alias("all"), F.max(F.struct(*silver.VERSION_ORDER)).alias("version"))
     )
     identified = alike.where(F.isnotnull("ticket_id"))
     current = greatest_per_key(identified, ["ticket_id"], ["version"], figures)

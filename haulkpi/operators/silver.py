@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulkpi.entities import Entity, Field
 from haulkpi.functions import documents as doc
 from haulkpi.functions.parsing import parse_date, parse_double, parse_timestamp
-from haulkpi.operators.relational import fence, greatest_per_key, split_by_keys
+from haulkpi.operators.relational import fence, greatest_per_key, lookup, split_by_keys, union_all
 
 # Of two rows with one id, the greater in this order is the newer version.
 VERSION_ORDER = ("updated_at", "pulled_at", "record_json")
@@ -22,6 +22,8 @@ VERSION_ORDER = ("updated_at", "pulled_at", "record_json")
 SMALL_LOG_SETTING = "spark.haulkpi.smallLogBytes"
 _SMALL_LOG_BYTES = 256 * 2**20
 
+_LOGGED = ("pulled_at", "record_json", "record_updated_at")
+_NO_TIME = -(2**63)
 _PARSERS = {"double": parse_double, "timestamp": parse_timestamp, "date": parse_date}
 
 
@@ -32,8 +34,38 @@ def typed_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
 
 def versions(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     """Like ``typed_rows``, but also with the id, ``VERSION_ORDER`` and the logged update time."""
-    wanted = (entity.key, *(columns or entity.columns), "updated_at")
-    return _typed(bronze, entity, wanted, keep=("pulled_at", "record_json", "record_updated_at"))
+    return _typed(bronze, entity, _with_version(entity, columns), keep=_LOGGED)
+
+
+def narrow_versions(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
+    """``versions`` for a job that shuffles them. Each row stands for so many ``copies``.
+
+    The raw text is null except where it decides the order: where rows of one id tie on both times
+    and disagree on the named columns. Only those are parsed again. A small log keeps all its text.
+    """
+    rows, once = versions(bronze, entity, *columns), F.lit(1).cast("bigint").alias("copies")
+    if _is_small(bronze):
+        return rows.select("*", once).drop("record_updated_at")
+    moment = [entity.key, *VERSION_ORDER[:2]]
+    values = [name for name in dict.fromkeys(columns or entity.columns) if name not in moment]
+    own, marks = F.struct(*values), _tie_marks(entity.key, *map(F.unix_micros, moment[1:]))
+    alike = fence(
+        rows.groupBy(moment).agg(
+            F.max(own).alias("values"),
+            F.count("*").alias("copies"),
+            F.when(F.min(own) != F.max(own), marks).alias("tie"),
+        )
+    )
+    place = F.struct(*moment, "stamp").alias("place")
+    tied = alike.withColumn("stamp", F.explode("tie")).select(place)
+    rivals = _rivals(bronze, entity, columns, alike).select("*", place)
+    contested = lookup(rivals, tied, "place", "left_semi")
+    return union_all(
+        [
+            alike.where(F.isnull("tie")).select(*moment, "values.*", "copies"),
+            contested.select(*moment, *values, once, "record_json"),
+        ]
+    )
 
 
 def current_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
@@ -45,20 +77,12 @@ def current_rows(bronze: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     """
     key = entity.key
     values = [name for name in dict.fromkeys(columns or entity.columns) if name != key]
-
-    def identified(raw_rows: DataFrame) -> DataFrame:
-        return versions(raw_rows, entity, *columns).where(F.isnotnull(key))
-
+    identified = versions(bronze, entity, *columns).where(F.isnotnull(key))
     if bronze.isStreaming or _is_small(bronze):
-        return greatest_per_key(identified(bronze), [key], VERSION_ORDER, values)
-    newest = fence(_newest_by_time(identified(bronze), key, values), "values", "tie")
+        return greatest_per_key(identified, [key], VERSION_ORDER, values)
 
-    # One bitmap finds the rivals: by their times before parsing, and by their ids after it.
-    ties = newest.where(F.isnotnull("tie")).select(F.explode_outer("tie"))
-    pulled, logged = map(F.unix_micros, ["pulled_at", "record_updated_at"])
-    stamps = F.array(F.xxhash64(pulled, logged), _any_row_of(pulled))
-    stamped, _ = split_by_keys(bronze.withColumn("stamp", F.explode(stamps)), ["stamp"], ties)
-    rivals, _ = split_by_keys(identified(stamped), [F.xxhash64(key)], ties)
+    newest = fence(_newest_by_time(identified, key, values), "values", "tie")
+    rivals = _rivals(bronze, entity, columns, newest)
     winner = F.max_by(F.struct(*values), F.struct(*VERSION_ORDER)).alias("winner")
 
     decided = newest.join(rivals.groupBy(key).agg(winner), key, "left")
@@ -114,6 +138,10 @@ def _typed(
     return fence(typed)
 
 
+def _with_version(entity: Entity, columns: Sequence[str]) -> tuple[str, ...]:
+    return entity.key, *(columns or entity.columns), "updated_at"
+
+
 def _is_small(bronze: DataFrame) -> bool:
     estimate = bronze._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = bronze.sparkSession.conf.get(SMALL_LOG_SETTING, str(_SMALL_LOG_BYTES))
@@ -128,22 +156,41 @@ def _typed_column(field: Field) -> Column:
 
 
 def _newest_by_time(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Per id, the ``values`` of a row with the newest times, and a ``tie`` if such rows disagree.
-
-    A tie lists hashes by which to find those rows: of their id, and of their pull time with each
-    update time that the log may have for them, which as a rule is their own or none.
-    """
-    times = {name: F.coalesce(F.unix_micros(name), F.lit(-(2**63))) for name in VERSION_ORDER[:2]}
+    """Per id, the ``values`` of a row with the newest times, and a ``tie`` if such rows differ."""
+    times = {name: F.coalesce(F.unix_micros(name), F.lit(_NO_TIME)) for name in VERSION_ORDER[:2]}
     own = F.struct(*values).alias("own")
     least = F.min(F.struct(*map(F.bitwise_not, times.values()), own))
     greatest = F.max(F.struct(*(time.alias(name) for name, time in times.items()), own))
-    as_a_rule = F.bool_and(F.expr("record_updated_at IS NULL OR record_updated_at <=> updated_at"))
+    marks = _tie_marks(key, *(F.when(greatest[name] != _NO_TIME, greatest[name]) for name in times))
+    tie = F.when(least["own"] != greatest["own"], marks)
+    return rows.groupBy(key).agg(greatest["own"].alias("values"), tie.alias("tie"))
+
+
+def _tie_marks(key: str, updated: Column, pulled: Column) -> Column:
+    """As an aggregate, the hashes by which ``_rivals`` finds an id's rows with these times.
 
-    pulled = greatest["pulled_at"]
-    stamps = F.array(F.xxhash64(pulled, greatest["updated_at"]), F.xxhash64(pulled))
+    They are of the id, and of the pull time with each update time that the log may have for those
+    rows, which as a rule is their own or none.
+    """
+    as_a_rule = F.bool_and(F.expr("record_updated_at IS NULL OR record_updated_at <=> updated_at"))
+    stamps = F.array(F.xxhash64(pulled, updated), F.xxhash64(pulled))
     stamps = F.when(as_a_rule, stamps).otherwise(F.array(_any_row_of(pulled)))
-    tie = F.when(least["own"] != greatest["own"], F.array_append(stamps, F.xxhash64(key)))
-    return rows.groupBy(key).agg(greatest["own"].alias("values"), tie.alias("tie"))
+    return F.array_append(stamps, F.xxhash64(key))
+
+
+def _rivals(
+    bronze: DataFrame, entity: Entity, columns: Sequence[str], groups: DataFrame
+) -> DataFrame:
+    """At least the versions of the groups with a ``tie``, once per ``stamp`` that led to them.
+
+    One bitmap finds them: by their times before parsing, and by their ids after it.
+    """
+    ties = groups.where(F.isnotnull("tie")).select(F.explode_outer("tie"))
+    pulled, logged = map(F.unix_micros, ["pulled_at", "record_updated_at"])
+    stamps = F.array(F.xxhash64(pulled, logged), _any_row_of(pulled))
+    stamped, _ = split_by_keys(bronze.withColumn("stamp", F.explode(stamps)), ["stamp"], ties)
+    parsed = _typed(stamped, entity, _with_version(entity, columns), keep=(*_LOGGED, "stamp"))
+    return split_by_keys(parsed, [F.xxhash64(entity.key)], ties)[0]
 
 
 def _any_row_of(pulled: Column) -> Column:

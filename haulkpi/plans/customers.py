@@ -42,21 +42,22 @@ def ar_roll_forward(
 
 def customer_payment_speed(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """How long each customer takes to pay and how often in time, for setting credit terms."""
-    versions = Records(spark, tables).versions(INVOICES, *receivables.INVOICE_TERMS, "open_balance")
+    records = Records(spark, tables)
+    versions = records.narrow_versions(INVOICES, *receivables.INVOICE_TERMS, "open_balance")
     return receivables.payment_speed(versions, as_of)
 
 
 def customer_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each customer's names, segments and regions with the periods in which they were valid."""
-    return customers.customer_history(Records(spark, tables).versions(CUSTOMERS))
+    return customers.customer_history(Records(spark, tables).narrow_versions(CUSTOMERS))
 
 
 def segment_loads_as_of(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly loads by the segment and region that the customer had when the ticket was issued."""
     records = Records(spark, tables)
     tickets = records.current(TICKETS, "customer_id", "ticket_ts")
-    return customers.segment_loads(tickets, records.versions(CUSTOMERS))
+    return customers.segment_loads(tickets, records.narrow_versions(CUSTOMERS))
 
 
 def _invoice_versions(spark: SparkSession, tables: Tables) -> DataFrame:
-    return Records(spark, tables).versions(INVOICES, *receivables.INVOICE_COLUMNS)
+    return Records(spark, tables).narrow_versions(INVOICES, *receivables.INVOICE_COLUMNS)

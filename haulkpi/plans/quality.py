@@ -69,7 +69,7 @@ def ticket_quality(spark: SparkSession, tables: Tables) -> DataFrame:
 def repeat_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far repeats and superseded versions move each yard day's figures."""
     records = Records(spark, tables)
-    return quality.repeat_impact(records.versions(TICKETS, *marts.YARD_MEAN_COLUMNS))
+    return quality.repeat_impact(records.narrow_versions(TICKETS, *marts.YARD_MEAN_COLUMNS))
 
 
 def ticket_arrival_lag(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -80,5 +80,5 @@ def ticket_arrival_lag(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def weight_corrections(spark: SparkSession, tables: Tables) -> DataFrame:
     """The audit trail of net weights that were changed after they had been recorded."""
-    tickets = Records(spark, tables).versions(TICKETS, *revisions.WEIGHT_COLUMNS)
+    tickets = Records(spark, tables).narrow_versions(TICKETS, *revisions.WEIGHT_COLUMNS)
     return revisions.weight_corrections(tickets)

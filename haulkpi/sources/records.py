@@ -58,6 +58,10 @@ class Records:
         """Like ``typed``, but always with the id and what puts its versions in order."""
         return silver.versions(self.raw, entity, *columns)
 
+    def narrow_versions(self, entity: Entity, *columns: str) -> DataFrame:
+        """``versions`` that are cheap to shuffle, each standing for so many ``copies``."""
+        return silver.narrow_versions(self.raw, entity, *columns)
+
     def ids(self, entity: Entity) -> DataFrame:
         """The distinct ids of an entity, which are cheaper to find than its current rows."""
         return self.typed(entity, entity.key).dropna().distinct()

@@ -12,7 +12,7 @@ from haulkpi.entities import TICKETS
 from haulkpi.operators.relational import lookup, split_by_keys
 from haulkpi.operators.silver import current_rows, typed_rows
 from haulkpi.plans import find_queries
-from tests.builders import frame, raw, rows_of
+from tests.builders import frame, raw, rows_of, write_tables
 from tests.measuring import shuffles
 
 # How many entities each query reads from the raw log.
@@ -80,6 +80,30 @@ def test_large_notes_on_untied_records_do_not_enlarge_the_shuffle(spark):
     assert 0 < shuffled_bytes(5000) <= 1.1 * shuffled_bytes(0)
 
 
+@pytest.mark.parametrize(
+    ("name", "entity"),
+    [
+        ("repeat_impact", "tickets"),
+        ("weight_corrections", "tickets"),
+        ("ar_aging_history", "invoices"),
+        ("customer_history", "customers"),
+    ],
+)
+def test_histories_do_not_shuffle_notes_either(spark, tmp_path, name, entity):
+    def version(number, note_bytes):
+        day = f"2024-03-0{1 + number // 100}"
+        note = random.Random(number).randbytes(note_bytes).hex()
+        figures = {"netWeight": number, "openBalance": number, "ticketTimestamp": day}
+        return raw(entity, {"id": number % 100, "lastUpdatedAt": day, "note": note, **figures})
+
+    def shuffled_bytes(note_bytes):
+        log = [version(number, note_bytes) for number in range(200)]
+        folder = write_tables(tmp_path / str(note_bytes), bronze_events=log)
+        return sum(sum(sizes) for _, sizes in shuffles(find_queries()[name](spark, str(folder))))
+
+    assert 0 < shuffled_bytes(5000) <= 2 * shuffled_bytes(0)
+
+
 def test_headlines_aggregate_only_the_group_that_they_show(spark, data_root):
     folder, queries = str(data_root / "sf0.01"), find_queries()
 

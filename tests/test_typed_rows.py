@@ -8,7 +8,7 @@ import pytest
 
 from haulkpi.entities import ENTITIES, HAULER_PAY, TICKETS
 from haulkpi.operators.quality import field_coverage
-from haulkpi.operators.silver import SMALL_LOG_SETTING, current_rows, typed_rows
+from haulkpi.operators.silver import SMALL_LOG_SETTING, current_rows, narrow_versions, typed_rows
 from haulkpi.plans.sql import statement
 from haulkpi.sources.tables import read_table
 from tests.builders import frame, raw, rows_of, utc, write_tables
@@ -114,6 +114,26 @@ def test_the_text_decides_a_tie_even_against_the_order_of_the_values(spark, smal
     assert rows_of(current) == [("alike", "m"), ("unlike", "m")]
 
 
+def test_versions_keep_their_count_and_only_tied_ones_their_text(spark):
+    def version(ticket, status, note="", logged=None):
+        row = raw("tickets", {"id": ticket, "note": note, "status": status})
+        return row | {"record_updated_at": logged and utc(logged)}
+
+    log = [version("alike", "a", note) for note in "xyy"]
+    log += [version(ticket, status) for ticket in ("tied", None) for status in "aab"]
+    log += [version("unlike", "a"), version("unlike", "b", logged="03-09")]
+    narrow = narrow_versions(frame(spark, "bronze_events", log), TICKETS, "status")
+    copies = Counter()
+    for row in narrow.collect():
+        copies[row.ticket_id, row.status, row.record_json is not None] += row.copies
+    assert copies == {
+        ("alike", "a", False): 3,
+        **{(ticket, "a", True): 2 for ticket in ("tied", None)},
+        **{(ticket, "b", True): 1 for ticket in ("tied", None, "unlike")},
+        ("unlike", "a", True): 1,
+    }
+
+
 def test_text_behind_the_object_voids_a_record_and_a_numeric_id_keeps_its_digits(spark):
     ids = {
         '{"id":"a","status":"X"} junk': None,
