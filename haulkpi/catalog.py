@@ -120,6 +120,7 @@ SCHEMAS = {
         "entity string, window_start timestamp, window_end timestamp, outcome string, "
         "landed boolean, rows_landed bigint, run_at timestamp"
     ),
+    "open_ar_totals": "customer_id string, due_date date, open_balance double",
     **{entity.table: entity.schema for entity in ENTITIES},
     **{mart.name: mart.schema for mart in MARTS},
     **{

@@ -9,15 +9,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from haulkpi.catalog import HAULERS, MARTS, Mart
-from haulkpi.entities import ENTITIES, HAULER_PAY, TICKETS, Entity
+from haulkpi.catalog import BILLING, HAULERS, MARTS, Mart
+from haulkpi.entities import ENTITIES, HAULER_PAY, INVOICES, TICKETS, Entity
 from haulkpi.jobs.upsert import update_current
-from haulkpi.operators import marts
+from haulkpi.operators import marts, receivables
 from haulkpi.operators.relational import BITMAP_WORDS, split_by_keys
 from haulkpi.operators.silver import typed_rows
 from haulkpi.session import run_together
 from haulkpi.sources.partitions import month_part, parts_holding
-from haulkpi.sources.warehouse import Warehouse
+from haulkpi.sources.warehouse import MAX_WRITES, Warehouse
 
 
 def run_models(
@@ -38,6 +38,8 @@ def refresh_models(warehouse: Warehouse, as_of: date) -> None:
         warehouse.table(entity.table).replace(typed_rows(rows, entity), label)
 
     run_together(warehouse.spark, rebuild, ENTITIES)
+    if (totals := warehouse.table("open_ar_totals")).is_written():
+        totals.replace(receivables.open_totals(warehouse.read(INVOICES.table)), label)
     run_together(warehouse.spark, lambda mart: _rebuild_mart(warehouse, mart, as_of), MARTS)
 
 
@@ -71,13 +73,15 @@ def update_marts(warehouse: Warehouse, as_of: date, bitmap_words: int = BITMAP_W
     """Bring the marts up to the typed tables, recomputing only the rows that new ones may touch.
 
     Such a row is recomputed from all its tickets, so distinct counts stay exact however late a
-    ticket is, and only the months of those rows are read. The billing mart depends on the date and
-    is always rebuilt.
+    ticket is, and only the months of those rows are read. The billing mart depends on the date, so
+    it is aged anew from running totals, to which only the new invoice rows are added.
     """
 
     def update(mart: Mart) -> None:
-        touched = _touched_keys(warehouse, mart)
-        if touched is None:
+        if mart == BILLING:
+            billing = receivables.billing_from_totals(_updated_totals(warehouse), as_of)
+            warehouse.table(mart.name).replace(billing, _mart_label(warehouse))
+        elif (touched := _touched_keys(warehouse, mart)) is None:
             _rebuild_mart(warehouse, mart, as_of)
         else:
             _patch_mart(warehouse, mart, touched, bitmap_words)
@@ -85,10 +89,21 @@ def update_marts(warehouse: Warehouse, as_of: date, bitmap_words: int = BITMAP_W
     run_together(warehouse.spark, update, MARTS)
 
 
+def _updated_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored totals of open balances, once they include all typed invoice rows."""
+    invoices, totals = map(warehouse.table, [INVOICES.table, "open_ar_totals"])
+    new_rows, label = invoices.read_new_to(totals), invoices.last_label()
+    if new_rows is None:
+        totals.replace(receivables.open_totals(invoices.read()), label)
+    else:
+        totals.append(receivables.open_totals(new_rows), label)
+    if totals.write_count() > MAX_WRITES:
+        totals.replace(receivables.merge_totals(totals.read()), label)
+    return totals.read()
+
+
 def _touched_keys(warehouse: Warehouse, mart: Mart) -> DataFrame | None:
     """The keys of the typed rows that are newer than the stored mart; None if any may be."""
-    if mart.group is None:
-        return None
     stored = warehouse.table(mart.name)
     tickets, pay = (warehouse.table(e.table).read_new_to(stored) for e in (TICKETS, HAULER_PAY))
     if tickets is None or pay is None:

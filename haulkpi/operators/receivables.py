@@ -36,14 +36,7 @@ def aging_bucket(days_overdue: Column) -> Column:
 
 def invoice_aging(invoices: DataFrame, as_of: date) -> DataFrame:
     """The invoice rows with an open balance, with their days overdue and bucket on a date."""
-    days_overdue = F.datediff(F.lit(as_of), "due_date").cast("bigint")
-    return invoices.where(F.col("open_balance") > 0).withColumns(
-        {
-            "as_of_date": F.lit(as_of),
-            "days_overdue": days_overdue,
-            "aging_bucket": aging_bucket(days_overdue),
-        }
-    )
+    return _aged(_still_open(invoices), as_of)
 
 
 def billing_ar_daily(invoices: DataFrame, as_of: date) -> DataFrame:
@@ -51,8 +44,34 @@ def billing_ar_daily(invoices: DataFrame, as_of: date) -> DataFrame:
 
     Every row given counts. A balance without a due date is in the total but in no bucket.
     """
+    return billing_from_totals(_still_open(invoices), as_of)
+
+
+def open_totals(invoices: DataFrame) -> DataFrame:
+    """All that the billing mart needs to know of invoice rows, whatever its date.
+
+    That is the open balance per due date, and a row without a balance for each customer who owes.
+    """
+    owing, nothing = _still_open(invoices), F.lit(None)
+    due = F.struct(nothing.cast("string").alias("customer_id"), "due_date", "open_balance")
+    debtor = F.struct(
+        "customer_id",
+        nothing.cast("date").alias("due_date"),
+        nothing.cast("double").alias("open_balance"),
+    )
+    return merge_totals(owing.select(F.inline(F.array(due, debtor))))
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """The ``open_totals`` of several batches as those of one."""
+    balance = F.sum("open_balance").alias("open_balance")
+    return totals.groupBy("customer_id", "due_date").agg(balance)
+
+
+def billing_from_totals(totals: DataFrame, as_of: date) -> DataFrame:
+    """``billing_ar_daily`` from the ``open_totals`` of any number of batches."""
     return (
-        invoice_aging(invoices, as_of)
+        _aged(totals, as_of)
         .groupBy("as_of_date")
         .agg(
             *_bucket_sums(list(BUCKETS)),
@@ -208,6 +227,21 @@ def roll_forward(rates: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
+def _still_open(invoices: DataFrame) -> DataFrame:
+    return invoices.where(F.col("open_balance") > 0)
+
+
+def _aged(balances: DataFrame, as_of: date) -> DataFrame:
+    days_overdue = F.datediff(F.lit(as_of), "due_date").cast("bigint")
+    return balances.withColumns(
+        {
+            "as_of_date": F.lit(as_of),
+            "days_overdue": days_overdue,
+            "aging_bucket": aging_bucket(days_overdue),
+        }
+    )
+
+
 def _bucket_sums(buckets: Sequence[str]) -> list[Column]:
     balance = F.col("open_balance")
     return [F.sum(balance).alias("total_open_ar")] + [

@@ -145,3 +145,23 @@ def test_a_batch_of_one_ticket_writes_one_current_row_and_one_mart_row(spark, wa
         update_current(warehouse, TICKETS)
     for table in map(warehouse.table, [TICKETS.current_table, PLANT_OPS.name]):
         assert table.read_labelled(bronze.last_label()).count() == 1 < table.read().count()
+
+
+def test_billing_is_aged_anew_without_opening_earlier_invoices(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("haulkpi.jobs.modelling.MAX_WRITES", 2)
+
+    def billing_after(as_of, *balances):
+        due = {"dueDate": "2024-03-01"}
+        rows = [raw("invoices", due | {"customerId": who, "openBalance": n}) for who, n in balances]
+        warehouse.table("bronze_events").append(frame(spark, "bronze_events", rows))
+        update_models(warehouse, as_of)
+        # The typed invoices are deliberately corrupted for the test: reading them again would fail.
+        for file in Path(warehouse.table("silver_invoices").folder).rglob("*.parquet"):
+            file.write_bytes(b"unreadable")
+        figures = ("ar_current", "ar_1_30", "ar_90_plus", "customers_with_open_ar")
+        return rows_of(warehouse.read(BILLING.name), *figures)
+
+    assert billing_after(date(2024, 3, 1), ("A", 1), ("B", 0)) == [(1, 0, 0, 1)]
+    assert billing_after(date(2024, 3, 2), ("A", 2), (None, 4)) == [(0, 7, 0, 1)]
+    assert billing_after(AS_OF, ("B", 8), ("C", -1)) == [(0, 0, 15, 2)]
+    assert warehouse.table("open_ar_totals").write_count() == 1
