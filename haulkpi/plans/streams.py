@@ -1,12 +1,14 @@
-"""The streaming jobs, replayed over stored history with a stop and a restart halfway."""
+"""The streaming jobs, replayed over stored history with a stop and a restart on the way.
+
+A table of several files is streamed where it lies. A stream cannot take less than a file at a time,
+so any other table is landed anew, in deliveries by time.
+"""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from haulkpi.entities import DISPATCH_EVENTS, ENTITIES, INVOICES, TICKETS, Entity
 from haulkpi.operators.dashboards import long_form
@@ -14,27 +16,30 @@ from haulkpi.operators.silver import record_id
 from haulkpi.operators.windows import split_by_time
 from haulkpi.plans.inputs import REPORT_TIME, scratch_warehouse
 from haulkpi.sources.records import Records
-from haulkpi.sources.tables import Tables, read_feeds, read_table
+from haulkpi.sources.tables import Tables, folder_of_files, read_feeds, read_table
 from haulkpi.sources.warehouse import Warehouse
 from haulkpi.streaming.deliveries import read_deliveries, start_delivery_tracking
 from haulkpi.streaming.ingest import start_ingest
 from haulkpi.streaming.kpis import start_kpi_refresh
 from haulkpi.streaming.open_balances import open_balances, start_open_balances
-from haulkpi.streaming.replay import replay
+from haulkpi.streaming.replay import StartJob, replay, replay_in_place
 from haulkpi.streaming.shifts import read_shifts, start_shift_tracking
 from haulkpi.streaming.yard_hours import read_yard_hours, start_yard_hours
 
-# Where the replays of the raw log and of the responses stop and restart.
+# Where the raw log and the responses are cut into deliveries.
 RAW_LOG_STOPS = (datetime(2024, 4, 1, tzinfo=UTC),)
 RESPONSE_STOPS = (datetime(2024, 7, 3, tzinfo=UTC),)
 
 
 def stream_bronze_ingest(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw log that results from landing every response as it arrives."""
-    warehouse, responses = scratch_warehouse(spark), read_table(spark, tables, "api_pages")
-    deliveries = split_by_time(responses, "fetched_at", RESPONSE_STOPS)
+    warehouse, table = scratch_warehouse(spark), "api_pages"
     start_job = partial(start_ingest, feeds=read_feeds(spark, tables))
-    replay("api_pages", deliveries, warehouse, start_job)
+    if folder := folder_of_files(spark, tables, table):
+        replay_in_place(table, folder, warehouse, start_job)
+    else:
+        deliveries = split_by_time(read_table(spark, tables, table), "fetched_at", RESPONSE_STOPS)
+        replay(table, deliveries, warehouse, start_job)
     return warehouse.read("bronze_events").select("*", record_id())
 
 
@@ -68,13 +73,13 @@ def stream_truck_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _replay_raw_log(
-    spark: SparkSession,
-    tables: Tables,
-    start_job: Callable[[DataFrame, Warehouse], StreamingQuery],
-    *entities: Entity,
+    spark: SparkSession, tables: Tables, start_job: StartJob, *entities: Entity
 ) -> Warehouse:
     """Play the rows of the entities that a job reads into a new, empty warehouse."""
-    warehouse = scratch_warehouse(spark)
-    rows = Records(spark, tables).raw.where(F.col("entity").isin([e.name for e in entities]))
-    replay("bronze_events", split_by_time(rows, "pulled_at", RAW_LOG_STOPS), warehouse, start_job)
+    warehouse, table = scratch_warehouse(spark), "bronze_events"
+    if folder := folder_of_files(spark, tables, table):
+        replay_in_place(table, folder, warehouse, start_job)
+    else:
+        rows = Records(spark, tables).raw.where(F.col("entity").isin([e.name for e in entities]))
+        replay(table, split_by_time(rows, "pulled_at", RAW_LOG_STOPS), warehouse, start_job)
     return warehouse

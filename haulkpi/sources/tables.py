@@ -7,6 +7,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from haulkpi import files
 from haulkpi.catalog import SCHEMAS
 from haulkpi.config import ConfigError, Feed
 from haulkpi.session import apply_defaults
@@ -31,6 +32,15 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return tables.read(name)
 
 
+def folder_of_files(spark: SparkSession, tables: Tables, name: str) -> str | None:
+    """The folder of a table that consists of several files with all its columns; else None."""
+    if not isinstance(tables, str | PathLike):
+        return None
+    folder = f"{tables}/{name}.parquet"
+    parts = [part for part in files.child_names(spark, folder) if not part.startswith(("_", "."))]
+    return folder if len(parts) > 1 and not any("=" in part for part in parts) else None
+
+
 def read_feeds(spark: SparkSession, tables: Tables) -> tuple[Feed, ...]:
     """The feeds configured in the table ``entity_feeds``, as settings."""
     rows = read_table(spark, tables, "entity_feeds").take(MAX_FEEDS + 1)

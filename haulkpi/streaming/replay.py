@@ -1,30 +1,49 @@
 """Play a stored table through a streaming job, to see what the job makes of known history."""
 
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from haulkpi.catalog import SCHEMAS
 from haulkpi.session import session_defaults
 from haulkpi.sources.warehouse import Warehouse
 from haulkpi.streaming.runner import read_stream
 
+StartJob = Callable[[DataFrame, Warehouse], StreamingQuery]
+
+# By default, a restarted stream passes over files that are a week older than any it has taken.
+_ANY_AGE = "36500d"
+
 
 def replay(
-    table: str,
-    deliveries: Iterable[DataFrame],
-    warehouse: Warehouse,
-    start_job: Callable[[DataFrame, Warehouse], StreamingQuery],
+    table: str, deliveries: Iterable[DataFrame], warehouse: Warehouse, start_job: StartJob
 ) -> None:
     """Land each delivery as files and run the job until it has caught up.
 
     The job is stopped in between, so each run resumes from the progress that the last one stored.
     """
-    spark, landing = warehouse.spark, f"{warehouse.root}/landing/{table}"
-    # Adaptive execution cannot merge the partitions of a stream's state, so fit them to the cores.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    landing = f"{warehouse.root}/landing/{table}"
     for rows in deliveries:
         rows.write.mode("append").parquet(landing)
-        with session_defaults(spark, partitions):
-            job = start_job(read_stream(spark, table, landing), warehouse)
-        job.awaitTermination()
+        _catch_up(read_stream(warehouse.spark, table, landing), warehouse, start_job)
+
+
+def replay_in_place(table: str, folder: str, warehouse: Warehouse, start_job: StartJob) -> None:
+    """Stream the files below a folder without copying them, with a restart after the first."""
+    spark = warehouse.spark
+    stored = spark.read.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+    first = [re.escape(name) for (name,) in stored.select("_metadata.file_name").take(1)]
+    for names in (*first, "*"):
+        rows = read_stream(spark, table, folder, pathGlobFilter=names, maxFileAge=_ANY_AGE)
+        _catch_up(rows, warehouse, start_job)
+
+
+def _catch_up(rows: DataFrame, warehouse: Warehouse, start_job: StartJob) -> None:
+    spark = warehouse.spark
+    # Adaptive execution cannot merge the partitions of a stream's state, so fit them to the cores.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, partitions):
+        job = start_job(rows, warehouse)
+    job.awaitTermination()

@@ -22,16 +22,16 @@ _STATE_DEFAULTS = {
 
 
 def read_stream(
-    spark: SparkSession, table: str, folder: str, batch_bytes: int | None = None
+    spark: SparkSession, table: str, folder: str, batch_bytes: int | None = None, **options: str
 ) -> DataFrame:
     """The Parquet files that arrive below a folder, with the declared schema of the named table.
 
     A backlog is taken in batches of ``batch_bytes``, by default in proportion to the cluster.
     If the folder is a table of a warehouse, only its finished appends are taken, so that neither a
-    retried write nor a compaction brings a row twice.
+    retried write nor a compaction brings a row twice. ``options`` go to Spark's file source.
     """
     limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit, **options)
     is_new = Table(spark, folder, SCHEMAS[table]).is_appended_file(F.col("_metadata.file_path"))
     return reader.schema(SCHEMAS[table]).parquet(folder).where(is_new)
 

@@ -1,8 +1,10 @@
 """Whatever the order of arrival, and although a batch runs twice, streams end like a batch run."""
 
+import os
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from haulkpi.config import ConfigError
 from haulkpi.operators.dashboards import long_form
 from haulkpi.operators.silver import record_id
+from haulkpi.plans import streams
 from haulkpi.plans.sql import statement
 from haulkpi.streaming.deliveries import read_deliveries, start_delivery_tracking
 from haulkpi.streaming.ingest import rejected_responses, start_ingest
@@ -19,7 +22,7 @@ from haulkpi.streaming.replay import replay
 from haulkpi.streaming.runner import ChangeLog, read_stream
 from haulkpi.streaming.shifts import read_shifts, start_shift_tracking
 from haulkpi.streaming.yard_hours import read_yard_hours, start_yard_hours
-from tests.builders import FEEDS, frame, raw, rows_of, utc, write_tables
+from tests.builders import FEEDS, arrow_table, frame, raw, rows_of, utc, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.unruly import unruly_tables
 
@@ -54,6 +57,27 @@ def test_stateful_job(warehouse, folder, name):
     assert_same_rows(read_result(warehouse), run_sql(statement(name), folder))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_truck_shifts", "bronze_events"), ("stream_bronze_ingest", "api_pages")],
+)
+def test_files_of_any_age_are_streamed_where_they_lie(
+    spark, warehouse, folder, tmp_path, monkeypatch, name, table
+):
+    monkeypatch.setattr(streams, "scratch_warehouse", lambda _: warehouse)
+    (tmp_path / "entity_feeds.parquet").write_bytes((folder / "entity_feeds.parquet").read_bytes())
+    (tmp_path / f"{table}.parquet").mkdir()
+    rows = TABLES[table]
+    for year, part in enumerate([rows[:5], rows[5:15], rows[15:]], start=1):
+        file = tmp_path / f"{table}.parquet" / f"part-{year}.parquet"
+        pq.write_table(arrow_table(table, part), file)
+        os.utime(file, (year * 365 * 86400,) * 2)
+
+    assert_same_rows(getattr(streams, name)(spark, tmp_path), run_sql(statement(name), folder))
+    assert len(list(Path(warehouse.root).glob("progress/*/commits/[0-9]*"))) == 2
+    assert not Path(warehouse.root, "landing").exists()
+
+
 def test_ingest_lands_each_response_once_and_reports_the_rest(warehouse, folder):
     replay_with_a_lost_commit(warehouse, "api_pages", partial(start_ingest, feeds=FEEDS))
     landed = warehouse.read("bronze_events").select("*", record_id())
