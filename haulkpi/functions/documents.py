@@ -49,6 +49,18 @@ def parse_texts(text: Column | str, paths: Iterable[str]) -> Column:
     return F.from_json(text, _struct_type(paths, "string"), STRICT_JSON)
 
 
+def named_texts(text: str, **paths: str) -> Column:
+    """``parse_texts`` as a flat struct with the given names, in one parse if the paths allow it."""
+
+    def pick(parsed_for: Callable[[str], Column]) -> Column:
+        return F.struct(*(member(parsed_for(at), at).alias(name) for name, at in paths.items()))
+
+    # One struct cannot have a key both as a text and as an object, nor in two spellings.
+    if len({path.partition(".")[0].lower() for path in paths.values()}) < len(paths):
+        return pick(lambda path: parse_texts(text, [path]))
+    return _once(parse_texts(text, paths.values()), lambda parsed: pick(lambda _: parsed))
+
+
 def parse_framed(text: str, paths: Iterable[str]) -> Column:
     """``parse_texts`` of a column followed by an end mark, for ``sole_object`` to look at."""
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))

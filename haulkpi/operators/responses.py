@@ -10,7 +10,6 @@ from haulkpi.config import Feed
 from haulkpi.functions import documents as doc
 from haulkpi.functions.parsing import parse_timestamp
 from haulkpi.operators.relational import fence, first_match
-from haulkpi.operators.silver import record_id
 
 OK = "ok"
 
@@ -85,15 +84,15 @@ def unpack_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     records = doc.element_jsons(F.col("body"), strings, variants)
     return (
         pages.select("*", F.posexplode(records).alias("position", "record_json"))
-        .withColumn("updated", _by_feed(feeds, _update_text))
+        .withColumn("head", _by_feed(feeds, _id_and_update))
         .withColumns(
             {
                 "record_no": F.col("position").cast("bigint") + 1,
-                "record_id": record_id(),
-                "record_updated_at": parse_timestamp(F.col("updated")),
+                "record_id": doc.as_written(F.col("head.id"), "record_json", ["id"]),
+                "record_updated_at": parse_timestamp(F.col("head.updated")),
             }
         )
-        .drop("body", "position", "updated")
+        .drop("body", "position", "head")
     )
 
 
@@ -118,6 +117,5 @@ def _records(feed: Feed, element_type: str) -> Column:
     return doc.parse_array("body", feed.root_path, element_type)
 
 
-def _update_text(feed: Feed) -> Column:
-    path = feed.updated_at_field
-    return doc.member(doc.parse_texts("record_json", [path]), path)
+def _id_and_update(feed: Feed) -> Column:
+    return doc.named_texts("record_json", id="id", updated=feed.updated_at_field)
