@@ -1,6 +1,7 @@
 """Queries on a few made-up records, against rows that were worked out by hand."""
 
 import json
+import math
 from datetime import date
 
 import pytest
@@ -294,6 +295,144 @@ def test_a_superseded_row_counts_only_among_all_rows(run):
     ]
 
 
+def test_an_invoice_ages_from_its_update_until_it_is_paid(run):
+    terms = {"customerId": "C", "dueDate": "2024-03-02"}
+    steps = {"03-01": 10, "03-03 23:59": 6, "03-05": 0}
+    log = [invoice("a", **terms, openBalance=owed, updated=day) for day, owed in steps.items()]
+    log += [invoice("b", openBalance=1, updated="03-04"), invoice("b", updated="03-06")]
+    log += [invoice("never updated", **terms, openBalance=99)]
+    assert rows_of(run("ar_aging_history", *log)) == [
+        (date(2024, 3, 1), 10, 10, 0, 0, 0, 0, 1),
+        (date(2024, 3, 2), 10, 10, 0, 0, 0, 0, 1),
+        (date(2024, 3, 3), 6, 0, 6, 0, 0, 0, 1),
+        (date(2024, 3, 4), 7, 0, 6, 0, 0, 0, 1),
+        (date(2024, 3, 5), 1, 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_balances_halve_each_month_if_half_of_all_invoices_were_paid(run):
+    log = [invoice(name, dueDate="2025-01-01", openBalance=64, updated="05-10") for name in "ab"]
+    log += [invoice("b", updated="06-10"), invoice("undated", openBalance=5, updated="06-10")]
+    amounts = {(month, bucket): n for month, bucket, n in rows_of(run("ar_roll_forward", *log))}
+    assert len(amounts) == 91
+    assert [amounts[month, "current"] for month in range(4)] == [64, 32, 16, 8]
+    assert [amounts[month, "closed"] for month in range(4)] == [0, 32, 48, 56]
+    assert (amounts[12, "unknown"], amounts[12, "90_plus"]) == (5, 0)
+
+
+def stay(identifier, day, minutes, **fields):
+    return ticket(identifier, checked_in=f"{day} 08:00", loaded=f"{day} 08:{minutes}", **fields)
+
+
+def test_subtotals_count_a_ticket_once_and_average_rows(run):
+    log = [stay("a", "03-01", 10, locationId="X", customerId="C")] * 2
+    log += [stay("a", "03-01", 40, locationId="Y"), customer("C", segment="Roads")]
+    totals = run("plant_kpi_subtotals", *log).drop("product_id", "avg_load_variance_pct")
+    rows = rows_of(totals)
+    assert len(rows) == 14
+    assert [row for row in rows if "P" not in row[0]] == [
+        ("---", None, None, 1, 20),
+        ("--S", None, None, 1, 40),
+        ("--S", None, "Roads", 1, 10),
+        ("L--", "X", None, 1, 10),
+        ("L--", "Y", None, 1, 40),
+        ("L-S", "X", "Roads", 1, 10),
+        ("L-S", "Y", None, 1, 40),
+    ]
+
+
+def test_a_rolling_week_has_seven_calendar_days(run):
+    log = [stay("a", "03-01", 10, truckId="K")] * 2
+    log += [stay("b", "03-07", 40, truckId="K"), stay("c", "03-08", 20, truckId="L")]
+    assert rows_of(run("rolling_yard_kpis", *log).drop("location_id")) == [
+        (date(2024, 3, 1), 1, 1, 10, None),
+        (date(2024, 3, 7), 2, 1, 20, None),
+        (date(2024, 3, 8), 2, 2, 30, 10),
+    ]
+
+
+def test_haulers_with_equal_loads_share_a_rank(run):
+    log = [ticket("a", haulerId="A", assigned="03-01 08:00", delivered="03-01 09:30:59")]
+    log += [ticket(n, haulerId=hauler, issued="03-31") for n, hauler in enumerate("ABBC")]
+    log += [ticket("nobody's", issued="03-02"), pay(1, ticketId=0, expectedAmount=10)]
+    log += [pay(2, ticketId="a", haulerId="B", expectedAmount=30, paidAmount=30)]
+    assert rows_of(run("hauler_ranking", *log)) == [
+        (MARCH, "A", 2, 0.5, 25, 1),
+        (MARCH, "B", 2, 0, None, 1),
+        (MARCH, "C", 1, 0, None, 3),
+    ]
+
+
+def test_a_trip_along_the_equator_and_part_of_the_way_back(run):
+    longitudes = {"08:00:59": 1, "08:10": 4, "08:20": 0, "08:25": 999, "08:30": 2}
+    log = [
+        event(clock, ticketId="a", at=f"03-01 {clock}", latitude=0, longitude=east)
+        for clock, east in longitudes.items()
+    ]
+    log += [event("alone", ticketId="b", at="03-01", latitude=1, longitude=1)]
+    degree = math.radians(6371)
+    assert rows_of(run("gps_trip_distance", *log)) == [
+        ("a", 3, pytest.approx(5 * degree), pytest.approx(degree), 30)
+    ]
+
+
+def test_drift_is_measured_against_the_last_month_with_rows(run):
+    log = [raw("tickets", {"id": 1, "Lane": 2}, "03-05"), raw("trucks", {"id": None}, "03-31")]
+    log += [raw("tickets", {"id": None, "lane": 2}, "06-01")]
+    assert rows_of(run("payload_drift", *log)) == [
+        (JUNE, MARCH, "tickets", "Lane", "Field removed: tickets.Lane"),
+        (JUNE, MARCH, "trucks", None, "Type removed: trucks"),
+        (JUNE, MARCH, "trucks", "id", "Field removed: trucks.id"),
+    ]
+
+
+def test_only_current_records_leave_orphans(run):
+    log = [order("O"), ticket("a", orderId="gone"), ticket("a", orderId="O", updated="03-01")]
+    log += [ticket(name, orderId="o") for name in ("b", "B")] + [ticket("c", customerId="")]
+    log += [event(1, ticketId="a "), invoice(2, customerId="C"), pay(3, ticketId="d"), pay(4)]
+    assert rows_of(run("orphan_references", *log)) == [
+        ("event_ticket", "a ", 1, "1"),
+        ("invoice_customer", "C", 1, "2"),
+        ("pay_ticket", "d", 1, "3"),
+        ("ticket_customer", "", 1, "c"),
+        ("ticket_order", "o", 2, "B"),
+    ]
+
+
+def test_ticket_quality_counts_every_row_under_each_of_its_faults(run):
+    log = [stay("a", "03-01", 30, issued="03-01 08:29", targetWeight=0, netWeight="heavy")] * 2
+    log += [ticket("b", delivered="03-01", netWeight=0)]
+    assert rows_of(run("ticket_quality", *log)) == [("Unknown", 3, 1, 1, 1, 3, 2, 1, 2, 2, 2)]
+
+
+def test_an_unreadable_value_is_listed_although_its_fallback_is_readable(run):
+    heavy = {"netWeight": "heavy", "actualNetWeight": 5}
+    log = [raw("tickets", heavy, day) for day in ("03-01", "03-09")] + [ticket("a", netWeight=None)]
+    assert rows_of(run("unreadable_values", *log, invoice(1, dueDate="2024-02-30"))) == [
+        ("invoices", "due_date", "2024-02-30", 1, utc("03-02"), utc("03-02")),
+        ("tickets", "net_weight", "heavy", 2, utc("03-01"), utc("03-09")),
+    ]
+
+
+def test_api_health_tells_passing_faults_from_fatal_ones(run):
+    tries = [response(None, attempt=n, status=code) for n, code in enumerate([None, 401, 429], 1)]
+    tries += [response(page([{}, {}]), attempt=4), response('{"data": {}}', shard=1)]
+    assert rows_of(run("api_health", api_pages=tries, entity_feeds=feed_rows())) == [
+        (date(2024, 3, 2), "tickets", 5, 3, 1, 1, 1, 3, 1, 2, 0.8)
+    ]
+
+
+def test_a_breach_that_is_logged_again_is_reviewed_once(run):
+    logged = [("03-01", 9), ("03-02", 7), ("03-02", 8), ("03-02", 8)]
+    log = [("late_deliveries", "high", f"yard Y minutes={n}", utc(day)) for day, n in logged]
+    log += [("custom", "low", "whole", utc("03-03"))]
+    days = [utc(f"03-0{day}") for day in (1, 2, 3)]
+    assert rows_of(run("alert_log_review", alert_events=log)) == [
+        ("custom", "whole", None, 1, days[2], days[2], "whole"),
+        ("late_deliveries", "yard Y", "dispatch", 4, days[0], days[1], "yard Y minutes=8"),
+    ]
+
+
 @pytest.mark.parametrize("name", ["yard_time_trend", "on_time_trend", "hauler_overview"])
 def test_series_come_newest_date_first(run, name):
     log = [ticket(day, issued=f"03-{day:02}") for day in (9, 28, 1, 17, 4, 23)]
