@@ -5,10 +5,16 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+# The words in a class or id with which pages mark adverts.
+ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts sponsor sponsored".split()
+)
+
 # HTML elements, by how they affect the text.
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q "
-    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
+    "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset(
@@ -26,6 +32,9 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# Python refuses to read a number of thousands of digits, and eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -33,13 +42,20 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """A block-level element. Elements are numbered in page order, from 0 for the whole page.
 
-    ``names`` holds its class, id and role, and ``last`` the number of its last descendant.
+    ``names`` holds its class, id and role, and ``last`` the number of its last descendant. It has
+    the blocks from ``start`` up to ``end``.
     """
 
     tag: str
     names: str
     parent: int
-    last: int
+    start: int
+    end: int = 0
+    last: int = 0
+
+    @property
+    def span(self) -> tuple[int, int]:
+        return self.start, self.end
 
 
 @dataclass(slots=True)
@@ -50,15 +66,26 @@ class Block:
     element: int
     link_share: float
 
+    @property
+    def is_link(self) -> bool:
+        return self.link_share > 0.8
+
+    @property
+    def prose(self) -> float:
+        """The length of the text that is not in links."""
+        return len(self.text) * (1 - self.link_share)
+
+
+def name_words(name: str) -> set[str]:
+    """The words of a class or id in lower case, however they are joined."""
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The block-level elements and the text blocks of a page, however broken its markup is."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    for element in reversed(reader.elements):
-        parent = reader.elements[element.parent]
-        parent.last = max(parent.last, element.last)
     return reader.elements, reader.blocks
 
 
@@ -83,9 +110,9 @@ class _BlockReader(HTMLParser):
                 self._open_element(tag, attributes)
         if self._skipped_nesting:
             self._skipped_nesting += tag == self._skipped_tag
-        elif tag in _NOT_TEXT or (tag not in _VOID and _is_hidden(tag, attributes)):
+        elif tag in _NOT_TEXT or (tag not in _VOID and _is_skipped(tag, attributes)):
             self._skipped_tag, self._skipped_nesting, self._skipped_depth = tag, 1, len(self._open)
-        elif tag == "a" and "href" in attributes:
+        elif tag == "a" and "href" in attributes and not self._is_own_anchor(attributes["href"]):
             self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
@@ -107,6 +134,17 @@ class _BlockReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        while self._open:
+            self._close_element()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do, instead of failing on unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
+    def _is_own_anchor(self, target: str) -> bool:
+        """Whether a heading links to a place in the page, as a rule its own."""
+        in_heading = self.elements[self._open[-1]].tag in HEADINGS
+        return in_heading and target.startswith("#") and len(target) > 1
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         ended = _ENDED_BY.get(tag, ())
@@ -114,20 +152,21 @@ class _BlockReader(HTMLParser):
             self._close_element()
             if innermost == tag:
                 break
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-        self.elements.append(Element(tag, names, self._open[-1], len(self.elements)))
+        names = _names(tag, attributes)
+        self.elements.append(Element(tag, names, self._open[-1], len(self.blocks)))
         self._open.append(len(self.elements) - 1)
         self._open_tags[tag] += 1
 
     def _close_element(self) -> str:
         """Close the innermost element, with any link or skipped element left open inside it."""
-        tag = self.elements[self._open.pop()].tag
-        self._open_tags[tag] -= 1
+        element = self.elements[self._open.pop()]
+        element.end, element.last = len(self.blocks), len(self.elements) - 1
+        self._open_tags[element.tag] -= 1
         if len(self._open) < self._skipped_depth:
             self._skipped_nesting = 0
         if len(self._open) < (self._link_depth or 0):
             self._link_depth = None
-        return tag
+        return element.tag
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -135,8 +174,25 @@ class _BlockReader(HTMLParser):
         self._pieces, self._link_length = [], 0
 
 
-def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
-    """A page that hides all of itself does so only until its scripts have run."""
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """The id of a heading and a label of several words tell a topic, so they are left out."""
+    if not attributes:
+        return ""
+    names = [attributes.get(key) for key in ("class", "role", "itemprop")]
+    if tag not in HEADINGS:
+        names.append(attributes.get("id"))
+    if " " not in (label := attributes.get("aria-label", "")):
+        names.append(label)
+    return " ".join(filter(None, names))
+
+
+def _is_skipped(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden, or an advert within a line, which forms no block of its own.
+
+    A page that hides all of itself does so only until its scripts have run.
+    """
     if not attributes or tag in ("html", "body"):
         return False
+    if tag in _INLINE and name_words(attributes.get("class", "")) & ADVERT_NAMES:
+        return True
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

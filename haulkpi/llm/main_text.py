@@ -9,7 +9,7 @@ the article stays, and a wordy teaser among links goes.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,35 +20,20 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from haulkpi.llm.batches import apply_to_texts
 from haulkpi.llm.columns import with_fields
-from haulkpi.llm.html_blocks import Block, Element, read_blocks
+from haulkpi.llm.html_blocks import Block, Element
 from haulkpi.llm.min_cut import source_side
-
-# The tags, and the words in a class, id or role, with which pages mark what is not their article.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_BOILERPLATE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disqus foot footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-# Words with which a name describes a layout or a topic instead, as in "has-sidebar".
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_CONTAINER_TAGS = frozenset(
-    "article body center div form html main section table tbody td tr".split()
-)
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_NOTICE = re.compile(r"©|all rights reserved|\bcookies\b|^advertisement|^sponsored", re.IGNORECASE)
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader )?(comments|responses|replies)( \(\d+\))?|leave a (comment|reply)", re.IGNORECASE
+from haulkpi.llm.page_layout import Layout
+from haulkpi.llm.page_marks import Page
+
+# What legal notices, cookie banners and the labels of adverts say.
+_NOTICE = re.compile(
+    r"©|all rights reserved|\b(uses?|using|accept|accept all|of) cookies\b|\bour newsletter\b"
+    r"|^(advertisement|sponsored|anzeige|werbung|publicité|publicidad)\b",
+    re.IGNORECASE,
 )
 _SENTENCE_ENDS = tuple(".!?:。！？")
 
 _NOTICE_CHARS = 300
-_WRAPPER_CHARS = 250
 _FARTHEST = 8
 _CAPACITY_UNITS = 100
 
@@ -64,6 +49,7 @@ class Weights:
     ends_sentence: float = 0.5
     link_share: float = -5.0
     reads_like_notice: float = -2.0
+    stray_notice: float = -6.0
     is_title: float = 3.0
     in_body: float = 4.5
     outside_article: float = -6.0
@@ -94,31 +80,33 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
 
 def main_text(html: str, weights: Weights = Weights()) -> str:
     """The blocks of one page that the minimum cut labels as content."""
-    elements, blocks = read_blocks(html)
-    terminals = [round(odds * _CAPACITY_UNITS) for odds in _log_odds(elements, blocks, weights)]
+    page = Page(html)
+    terminals = [round(odds * _CAPACITY_UNITS) for odds in _log_odds(page, weights)]
     edges = [
         (one, other, round(cost * _CAPACITY_UNITS))
-        for one, other, cost in _smoothness(elements, blocks, weights)
+        for one, other, cost in _smoothness(page.elements, page.blocks, weights)
     ]
     is_content = source_side(terminals, edges)
-    return "\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
+    return "\n".join(block.text for block, keep in zip(page.blocks, is_content) if keep)
 
 
-def _log_odds(elements: list[Element], blocks: list[Block], weights: Weights) -> Iterator[float]:
-    marked = _marked_as_boilerplate(elements, blocks)
-    article, body = _article_and_body(elements, blocks, marked)
-    for block in blocks:
-        text, at = block.text, block.element
+def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
+    layout = Layout(page)
+    for number, block in enumerate(page.blocks):
+        text = block.text
+        is_notice = len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text))
+        is_stray = layout.is_loose or page.tags[number] == "div"
         yield (
             weights.bias
             + weights.log_length * math.log(len(text))
             + weights.ends_sentence * text.endswith(_SENTENCE_ENDS)
             + weights.link_share * block.link_share
-            + weights.reads_like_notice * bool(len(text) < _NOTICE_CHARS and _NOTICE.search(text))
-            + weights.is_title * (elements[at].tag == "h1")
-            + weights.in_body * (body <= at <= elements[body].last)
-            + weights.outside_article * (not article <= at <= elements[article].last)
-            + weights.marked_boilerplate * marked[at]
+            + weights.reads_like_notice * is_notice
+            + weights.stray_notice * (is_notice and is_stray)
+            + weights.is_title * (number == layout.title)
+            + weights.in_body * layout.in_body[number]
+            + weights.outside_article * (not layout.in_article[number])
+            + weights.marked_boilerplate * layout.marked[number]
         )
 
 
@@ -143,87 +131,3 @@ def _tree_distance(elements: list[Element], one: int, other: int) -> int:
             return steps
         one, other = min(one, other), elements[max(one, other)].parent
     return _FARTHEST
-
-
-def _marked_as_boilerplate(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """For each element, whether the markup says so of it or of an element around it.
-
-    A mark does not count on an element that wraps the whole article, as some forms do.
-    """
-    prose = _prose_lengths(elements, blocks)
-    mains = _subtree_sums(elements, [element.tag == "main" for element in elements])
-    titles = _subtree_sums(elements, [element.tag == "h1" for element in elements])
-    comment_sections = {
-        block.element - 1
-        for block in blocks
-        if elements[block.element].parent == block.element - 1
-        and _COMMENTS_HEADING.fullmatch(block.text)
-    }
-    marked, in_article = [False] * len(elements), [False] * len(elements)
-    for at, element in enumerate(elements):
-        in_article[at] = in_article[element.parent] or element.tag == "article"
-        is_most = prose[at] >= max(_WRAPPER_CHARS, prose[0] / 2)
-        is_wrapper = mains[at] or element.tag in ("", "html", "body")
-        is_wrapper = is_wrapper or (is_most and (titles[at] or element.tag == "form"))
-        is_title_group = in_article[at] and titles[at]
-        has_mark = _has_boilerplate_mark(element) or (at in comment_sections and not titles[at])
-        marked[at] = marked[element.parent] or (has_mark and not (is_wrapper or is_title_group))
-    return marked
-
-
-def _has_boilerplate_mark(element: Element) -> bool:
-    if element.tag in _BOILERPLATE_TAGS:
-        return True
-    for name in element.names.split():
-        parts = {part.lower() for part in _NAME_WORD.findall(name)}
-        if parts & _ARTICLE_NAMES:
-            parts.discard("header")
-        if parts & _BOILERPLATE_NAMES and not parts & _QUALIFIERS:
-            return True
-    return False
-
-
-def _article_and_body(
-    elements: list[Element], blocks: list[Block], marked: list[bool]
-) -> tuple[int, int]:
-    """The element that holds the article with its title, and the one that holds most of its prose.
-
-    The first is the largest ``article`` element, or else the smallest container around the title,
-    provided that it has a fair share of the page's prose.
-    """
-    prose = _prose_lengths(elements, [block for block in blocks if not marked[block.element]])
-    fair_share = prose[0] / 4
-    title = next((at for at, it in enumerate(elements) if it.tag == "h1" and not marked[at]), 0)
-    articles = [at for at, it in enumerate(elements) if it.tag == "article" and prose[at]]
-    if articles:
-        article = max(articles, key=prose.__getitem__)
-        if article < title <= elements[article].last:
-            return article, article
-        if prose[article] >= fair_share:
-            parent = elements[article].parent
-            return parent if title and elements[title].parent == parent else article, article
-
-    article = elements[title].parent
-    while article and prose[article] - prose[title] < fair_share:
-        article = elements[article].parent
-    body = article
-    for at in range(article + 1, elements[article].last + 1):
-        is_container = elements[at].tag in _CONTAINER_TAGS and elements[at].last > at
-        if is_container and prose[at] > prose[article] * 2 / 3:
-            body = at
-    return article if title else elements[body].parent, body
-
-
-def _prose_lengths(elements: list[Element], blocks: list[Block]) -> list[float]:
-    """For each element, the length of the text inside it that is not in links."""
-    own = [0.0] * len(elements)
-    for block in blocks:
-        own[block.element] += len(block.text) * (1 - block.link_share)
-    return _subtree_sums(elements, own)
-
-
-def _subtree_sums(elements: list[Element], own: Sequence[float]) -> list[float]:
-    sums = list(own)
-    for at in range(len(elements) - 1, 0, -1):
-        sums[elements[at].parent] += sums[at]
-    return sums

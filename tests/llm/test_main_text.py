@@ -5,6 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
+from haulkpi.llm.html_blocks import read_blocks
 from haulkpi.llm.main_text import Weights, extract_main_text, main_text
 from haulkpi.llm.min_cut import source_side
 from tests.llm.corpus import prose
@@ -14,6 +15,9 @@ FIRST, SECOND, THIRD, OTHER = (prose(seed, 40) + "." for seed in range(4))
 ARTICLE = f"Title\n{FIRST}\nYes\n{SECOND}\n{THIRD}"
 BODY = f"<p>{FIRST}</p><p>Yes</p><p>{SECOND}</p><p>{THIRD}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(6))
+COMMENTS = f'<div><div><a href="/u">Reader</a> 2024-03-01</div><p>{OTHER}</p></div>' * 12
+TEASER = f'<h3><a href="/more">More</a></h3><p>{OTHER} {OTHER}</p>'
+HALVES = f"<h1>Title</h1><p>{FIRST}</p>", f"<p>Yes</p><p>{SECOND}</p><p>{THIRD}</p>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><h1>Title</h1>
@@ -36,6 +40,34 @@ LAYOUTS = {
     "hidden parts": f"""<title>Tab</title><style>p{{}}</style><article><header><h1>Title</h1>
         </header><script>x="</p>"</script><!-- <p>no</p> --><p hidden>{OTHER}{BODY}
         <div style="display: none"><div>{OTHER}</div>{OTHER}</div><ul>{LINKS}</ul>""",
+    "the site's name as a heading": f"""<div><h1>Site</h1><ul>{LINKS}</ul></div>
+        <div><h1>Title</h1>{BODY}</div><div><p>{OTHER}</p></div>""",
+    "a linked logo and a lesser title": f"""<div><h1><a href="/">Site</a></h1></div>
+        <div><h2>Title</h2>{BODY}</div><div><p>{OTHER}</p></div>""",
+    "a linked title": f"""<div><h1>Site</h1><ul>{LINKS}</ul></div>
+        <article><header><h2><a href="/this">Title</a></h2></header>{BODY}</article>""",
+    "a wrapper named after its sidebar": f"""<div class="sidebar-right">
+        <div class="content"><h2>Title</h2>{BODY}</div><div class="sidebar">{OTHER}</div></div>""",
+    "content by its role": f"""<div><p>{OTHER}</p></div><h2>Title</h2>
+        <div itemprop="articleBody">{BODY}</div><div><p>{OTHER}</p><p>{OTHER}</p></div>""",
+    "a title in a second header": f"""<header><h1>Site</h1></header>
+        <div><header><h1>Title</h1></header><div>{BODY}</div></div>""",
+    "a summary under the title": f"<div><div>{HALVES[0]}</div><div>{HALVES[1]}</div></div>",
+    "sections": f"<main><section>{HALVES[0]}</section><section>{HALVES[1]}</section></main>",
+    "split by an advert": f"""<div class="t">{HALVES[0]}</div><div><a href="/buy">Buy</a></div>
+        <div class="t">{HALVES[1]}</div><div class="f"><p>{OTHER}</p></div>""",
+    "more comments than article": f"<div><h1>Title</h1>{BODY}<div>{COMMENTS}</div></div>",
+    "comments without a box": f"<div><h1>Title</h1>{BODY}<h3>3 Kommentare</h3><p>{OTHER}</div>",
+    "teasers": f"<main><h1>Title</h1>{BODY}{f'<div>{TEASER}</div>' * 5}</main>",
+    "a teaser as the only article": f"<div><h1>Title</h1>{BODY}</div><article>{TEASER}</article>",
+    "adverts within the text": f"""<article>{HALVES[0]}<div>Advertisement</div>
+        <ins class="adsbygoogle">{OTHER}</ins><p>Y<span class="ad">{OTHER}</span>es
+        <p>{SECOND}<p>{THIRD}<div aria-label="advert">{OTHER}</div></article>""",
+    "notices beside loose text": f"""<ul>{LINKS}</ul><h1>Title</h1>{BODY}
+        <p>We use cookies to improve this site.<p>&copy; 2024 Someone. All rights reserved.""",
+    "a heading named by its topic": f"""<article>{HALVES[0]}<section>
+        <h2 id="search-dog"><a href="#search-dog">Yes</a></h2><p>{SECOND}</section><p>{THIRD}""",
+    "unknown declarations": f"<article><h1>Title</h1><![if !IE]><![odd[ x ]]>{BODY}</article>",
 }
 
 
@@ -49,6 +81,26 @@ def test_references_and_white_space():
     assert main_text(html) == "Café & bar <p>\n😀 end"
 
 
+def test_a_reference_may_have_any_number_of_digits():
+    assert main_text(f"<article>&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
+
+
+def test_chapters_of_unequal_length_all_stay():
+    chapters = f"<div><h2>One</h2><p>{OTHER}</p></div><div><h2>Title</h2>{BODY}</div>"
+    assert main_text(f"<ul>{LINKS}</ul><div>{chapters}</div>") == f"One\n{OTHER}\n{ARTICLE}"
+
+
+def test_any_jumble_of_markup_gives_some_of_its_blocks_in_order():
+    tags = "a article aside div h1 h2 header li main p section svg td ul".split()
+    pieces = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), FIRST, "Comments"]
+    pieces += ['<a href="/">', '<div class="sidebar">', '<div id="content">', "<br>", "<![", "&#"]
+    for seed in range(2000):
+        chance = random.Random(seed)
+        html = "".join(chance.choices(pieces, k=chance.randrange(40)))
+        blocks = (block.text for block in read_blocks(html)[1])
+        assert all(line in blocks for line in main_text(html).splitlines())
+
+
 def test_a_page_without_an_article_has_no_text():
     assert main_text(f"<nav>{LINKS}</nav><footer>{OTHER * 5}</footer>") == ""
 
