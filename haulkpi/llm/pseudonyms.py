@@ -204,17 +204,29 @@ _YEAR = r"(?:19|20)\d\d"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _END = r"(?![A-Za-z\d]|\.\d)"
 
+# The countries whose IBANs end with a whole group of four, by the groups after the check digits.
+# Only the length tells these from a short word or number behind them, such as "EUR".
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_ACCOUNT = "|".join(
+    [
+        *(rf"(?<=(?:{codes})\d\d)(?: ?[A-Z\d]{{4}}){{{n}}}" for n, codes in _IBAN_GROUPS.items()),
+        r"(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
+    ]
+)
+
 KINDS = (
     Kind(
         "email",
         r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
         _email,
     ),
-    Kind(
-        "iban",
-        rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?[A-Z\d]{{1,3}})?{_END}",
-        _iban,
-    ),
+    Kind("iban", rf"[A-Z]{{2}}\d\d(?:{_IBAN_ACCOUNT}){_END}", _iban),
     Kind(
         "card",
         rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}",

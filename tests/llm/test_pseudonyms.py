@@ -66,6 +66,14 @@ def test_the_network_permutes_its_whole_domain(spark):
     assert sum(source == image for source, image in images) < 8
 
 
+def test_an_iban_does_not_swallow_what_follows_it(spark):
+    ibans = ["BE68 5390 0754 7034", "ES9121000418450200051332"]
+    texts = [f"{ibans[0]} BIC {ibans[1]} EUR 100", f"{ibans[1]} 4111 1111 1111 1111"]
+    new = rewrite(spark, [*ibans, *texts])
+    assert new[texts[0]].text == f"{new[ibans[0]].text} BIC {new[ibans[1]].text} EUR 100"
+    assert [new[text].replaced for text in texts] == [["iban", "iban"], ["iban", "card"]]
+
+
 def test_valid_values_are_replaced_and_others_are_not(pseudonyms):
     assert {value: pseudonyms[value].replaced for value in VALID} == {
         value: [kind] for value, kind in VALID.items()
