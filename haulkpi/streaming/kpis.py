@@ -46,5 +46,6 @@ def start_kpi_refresh(
         run_alerts(warehouse, now, thresholds, label=label)
         for table in typed_tables:
             table.compact_recent(compact_after)
+        warehouse.table("alert_events").compact_recent()
 
     return start_stream(_NAME, bronze.select("entity", "record_json"), warehouse, refresh, every)
