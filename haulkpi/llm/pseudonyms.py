@@ -25,6 +25,9 @@ FEISTEL_STEPS = 10
 # Permutes a row of digits, given the radix of each and a tweak: (digits, radices, tweak) -> digits.
 Permutation = Callable[[Column, Column, Column], Column]
 
+# The longest card number as it is written, and one of its groups with the separator.
+_CARD_CHARS, _GROUP_CHARS = 19, 5
+
 # Dates are permuted among the days of 1900 to 2099, which number 17 * 4297.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
@@ -48,6 +51,8 @@ _DATE_FORMATS = (
 # First and last character of the alphabets within which a mailbox name is permuted.
 _ALPHABETS = ("09", "az", "AZ", "àö", "ÀÖ", "øþ", "ØÞ", "ая", "АЯ", "一龥")
 
+_HEX = "[0-9A-Fa-f]"
+
 _RESULT = StructType().add("text", StringType()).add("replaced", ArrayType(StringType()))
 
 
@@ -95,6 +100,27 @@ def _card(value: Column, permute: Permutation) -> Column:
     return let(_decimals(value), pseudonym)
 
 
+def _cards(value: Column, permute: Permutation) -> Column:
+    """In a row of four-digit groups, any four that follow each other may be a card."""
+    last_start = F.greatest(F.length(value) - _CARD_CHARS + 1, F.lit(1))
+
+    def state(text: Column, done: Column) -> Column:
+        return F.struct(text.alias("text"), done.alias("done"))
+
+    def attempt(so_far: Column, start: Column) -> Column:
+        def written(card: Column) -> Column:
+            renewed = state(F.overlay(so_far["text"], card, start), start + _CARD_CHARS)
+            return F.when(card.isNotNull(), renewed).otherwise(so_far)
+
+        candidate = F.substr(value, start, F.lit(_CARD_CHARS))
+        return let(F.when(start > so_far["done"], _card(candidate, permute)), written)
+
+    starts = F.sequence(F.lit(1), last_start, F.lit(_GROUP_CHARS))
+    return F.aggregate(
+        starts, state(value, F.lit(0)), attempt, lambda end: F.when(end["done"] > 0, end["text"])
+    )
+
+
 def _iban(value: Column, permute: Permutation) -> Column:
     """Needs right check digits. Keeps the country and any letters of the bank code."""
     country, check = F.substring(value, 1, 2), F.substring(value, 3, 2)
@@ -148,6 +174,23 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(renewed, "."))
 
 
+def _ipv6_address(value: Column, permute: Permutation) -> Column:
+    """Needs eight groups, or fewer and one ``::``. Each keeps its width and its leading zeros."""
+    is_shortened = F.regexp_count(value, F.lit("[^:]+")) < 8
+    significant = f"[1-9A-Fa-f]{_HEX}*"
+    numbers = F.regexp_extract_all(value, F.lit(significant), 0)
+
+    def pseudonym(lowest: Column) -> Column:
+        ranks = F.zip_with(numbers, lowest, lambda it, low: F.conv(it, 16, 10).cast("int") - low)
+        radices = F.transform(lowest, lambda low: 15 * low)
+        permuted = permute(ranks, radices, F.array_join(lowest, ":"))
+        renewed = F.zip_with(permuted, lowest, lambda rank, low: F.hex(rank + low))
+        return _cased_like(value, _interleave(F.split(value, significant), renewed))
+
+    lowest = F.transform(numbers, lambda it: F.pow(16, F.length(it) - 1).cast("int"))
+    return F.when(is_shortened == value.contains("::"), let(lowest, pseudonym))
+
+
 def _date(value: Column, permute: Permutation) -> Column:
     """Needs a day of the calendar. With slashes, the month comes first unless it cannot."""
     first_day, low_radix = F.lit(_FIRST_DAY.isoformat()).cast("date"), _DAY_RADICES[1]
@@ -190,18 +233,22 @@ def _email(value: Column, permute: Permutation) -> Column:
 
 def _access_key(value: Column, permute: Permutation) -> Column:
     """A hexadecimal number that is assigned to a name such as ``token``. Keeps the name."""
-    number = F.regexp_extract(value, "[0-9A-Fa-f]+$", 0)
-    digits = F.transform(F.split(number, ""), lambda digit: F.conv(digit, 16, 10))
-    permuted = permute(digits, F.array_repeat(F.lit(16), F.length(number)), F.lit(""))
-    renewed = let(
-        F.array_join(F.transform(permuted, lambda digit: F.hex(digit)), ""),
-        lambda upper: F.when(number.rlike("[A-F]"), upper).otherwise(F.lower(upper)),
-    )
-    return F.concat(F.left(value, F.length(value) - F.length(number)), renewed)
+    number = F.regexp_extract(value, f"{_HEX}+$", 0)
+    name = F.left(value, F.length(value) - F.length(number))
+    return F.concat(name, _hexadecimal(number, permute))
+
+
+def _hexadecimal(value: Column, permute: Permutation) -> Column:
+    """Permutes all hexadecimal digits together. Keeps what stands between them."""
+    digits = F.transform(F.regexp_extract_all(value, F.lit(_HEX), 0), lambda it: F.conv(it, 16, 10))
+    permuted = let(digits, lambda it: permute(it, F.array_repeat(F.lit(16), F.size(it)), F.lit("")))
+    renewed = F.transform(permuted, lambda digit: F.hex(digit))
+    return _cased_like(value, _interleave(F.split(value, _HEX), renewed))
 
 
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+_GROUP = rf"(?::{_HEX}{{1,4}})"
 _END = r"(?![A-Za-z\d]|\.\d)"
 
 # The countries whose IBANs end with a whole group of four, by the groups after the check digits.
@@ -229,8 +276,9 @@ KINDS = (
     Kind("iban", rf"[A-Z]{{2}}\d\d(?:{_IBAN_ACCOUNT}){_END}", _iban),
     Kind(
         "card",
-        rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}",
-        _card,
+        rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3,63}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}"
+        rf"(?!(?<={_YEAR})[-/]\d\d[-/]\d\d(?!\d))",
+        _cards,
     ),
     Kind("social_security_number", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security_number),
     Kind(
@@ -241,6 +289,16 @@ KINDS = (
         _phone,
     ),
     Kind("ip_address", rf"(?:(?:0|[1-9]\d{{0,2}})\.){{3}}(?:0|[1-9]\d{{0,2}}){_END}", _ip_address),
+    Kind(
+        "ipv6_address",
+        rf"{_HEX}{{4}}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})(?!:+{_HEX}){_END}",
+        _ipv6_address,
+    ),
+    Kind(
+        "hardware_address",
+        rf"(?<!\b{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX}){_END}",
+        _hexadecimal,
+    ),
     Kind(
         "date",
         rf"(?:{_YEAR}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]{_YEAR}"
@@ -249,7 +307,7 @@ KINDS = (
     ),
     Kind(
         "access_key",
-        rf"(?i:token|secret|key)[\"']? ?[:=] ?[\"']?[0-9A-Fa-f]{{20,128}}{_END}",
+        rf"(?i:token|secret|key)[\"']? ?[:=] ?[\"']?{_HEX}{{20,128}}{_END}",
         _access_key,
     ),
 )
@@ -281,8 +339,8 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) ->
         F.regexp_extract_all(text, F.lit(pattern), 0),
         lambda value: _replacement(value, secret, kinds),
     )
-    # Every kind needs a digit or an at sign, and looking for those is far cheaper.
-    outcome = F.when(text.rlike(r"[\d@]"), let(values, rewritten))
+    # Every kind needs a digit, an at sign or a colon, and looking for those is far cheaper.
+    outcome = F.when(text.rlike(r"[\d@:]"), let(values, rewritten))
     return with_fields(docs, outcome.otherwise(result(text, F.array())), _RESULT)
 
 
@@ -307,6 +365,10 @@ def _interleave(gaps: Column, fillers: Column) -> Column:
     return F.array_join(pieces, "")
 
 
+def _cased_like(value: Column, upper: Column) -> Column:
+    return let(upper, lambda text: F.when(value.rlike("[A-F]"), text).otherwise(F.lower(text)))
+
+
 def _decimals(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast("array<bigint>")
 

@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ VALID = {
     "017-555-7713": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip_address",
+    "2001:db8::8a2e:7": "ipv6_address",
+    "2001:0DB8:0:0:0:0:8A2E:0007": "ipv6_address",
+    "00:00:5e:00:53:af": "hardware_address",
     "2024-02-29": "date",
     "29.02.2024": "date",
     "February 29, 2024": "date",
@@ -31,12 +34,15 @@ VALID = {
     "éèçê@example.org": "email",
     'token = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8"': "access_key",
 }
+HEXADECIMAL = ("ipv6_address", "hardware_address", "access_key")
 INVALID = [
     "4111111111111112",
     "DE88 3704 0044 0532 0130 00",
     "666-12-3456",
     "192.0.2.256",
     "1.2.3.4.5",
+    "2001:db8:1:2:3::4:5:6",
+    "std::vector at 12:30:45, in words[1::2]",
     "2023-02-29",
     "0.4111111111111111",
     "Licensed under CC BY-NC 4.0, version 3, in 1999 @ noon",
@@ -74,6 +80,15 @@ def test_an_iban_does_not_swallow_what_follows_it(spark):
     assert [new[text].replaced for text in texts] == [["iban", "iban"], ["iban", "card"]]
 
 
+def test_numbers_beside_a_card_do_not_hide_it(spark, pseudonyms):
+    card, day = "4111 1111 1111 1111", "2024-02-29"
+    forms = ["2024 {0}", "2023 2024 {0} 1226", "{0} {0}", "{0} 2024 {0}", "{0} {1}", "{0} " * 40]
+    new = rewrite(spark, [form.format(card, day) for form in forms])
+    assert [new[form.format(card, day)].text for form in forms] == [
+        form.format(pseudonyms[card].text, pseudonyms[day].text) for form in forms
+    ]
+
+
 def test_valid_values_are_replaced_and_others_are_not(pseudonyms):
     assert {value: pseudonyms[value].replaced for value in VALID} == {
         value: [kind] for value, kind in VALID.items()
@@ -89,7 +104,10 @@ def test_pseudonyms_keep_the_format(pseudonyms):
         return [(c.isdigit(), c.isupper(), c.isalnum() or c) for c in text]
 
     for value, kind in VALID.items():
-        if kind != "access_key" and not value.startswith("February"):
+        if kind in HEXADECIMAL:
+            any_digits = re.sub("(?i)[0-9a-f]", "(?i:[0-9a-f])", value)
+            assert re.fullmatch(any_digits, pseudonyms[value].text)
+        elif not value.startswith("February"):
             assert shape(pseudonyms[value].text) == shape(value)
     assert re.fullmatch('token = "[0-9a-f]{40}"', pseudonyms[[*VALID][-1]].text)
 
@@ -112,6 +130,7 @@ def test_equal_values_stay_linked_across_formats(pseudonyms):
     assert new["4111111111111111"] == digits(new["4111 1111 1111 1111"])
     assert digits(new["+1 (017) 555-7713"]) == "1" + digits(new["017-555-7713"])
     assert new["Jane.Doe34@MAIL7.example.com"].lower() == new["jane.doe34@mail7.example.com"]
+    assert IPv6Address(new["2001:db8::8a2e:7"]) == IPv6Address(new["2001:0DB8:0:0:0:0:8A2E:0007"])
     day = datetime.fromisoformat(new["2024-02-29"])
     assert datetime.strptime(new["29.02.2024"], "%d.%m.%Y") == day
     assert datetime.strptime(new["February 29, 2024"], "%B %d, %Y") == day
