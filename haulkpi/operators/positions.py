@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from haulkpi.functions.geo import distance_km, is_position
 from haulkpi.functions.numbers import or_zero
-from haulkpi.functions.times import HOUR, minutes_between, period_number
+from haulkpi.functions.times import minutes_between
 from haulkpi.operators.components import with_component
 from haulkpi.operators.enrichment import DELIVERED
-from haulkpi.operators.relational import lookup
+from haulkpi.operators.relational import lookup, with_range_number
 from haulkpi.scratch import materialize
 
 CELLS_PER_DEGREE = 512
@@ -27,19 +27,21 @@ _FORWARD_STEPS = (1, _ROW_STEP - 1, _ROW_STEP, _ROW_STEP + 1)
 def trip_distances(events: DataFrame) -> DataFrame:
     """For each ticket with at least two positions, the distance along them and straight across.
 
-    Points are joined into one stretch per hour, and those into the trip, so even a ticket id that
-    a great many events share is not sorted by one task.
+    All points are cut into ranges of equal size, joined into one stretch per ticket and range, and
+    those into the trip. So even a ticket id and a time that a great many events share, as
+    placeholders do, are not sorted by one task.
     """
     point = F.struct("event_ts", "dispatch_event_id", "latitude", "longitude")
-    points = _positioned(events.dropna(subset=["ticket_id", "event_ts"])).select(
+    timed = _positioned(events.dropna(subset=["ticket_id", "event_ts"]))
+    points = with_range_number(timed, "ticket_id", "event_ts", "dispatch_event_id").select(
         "ticket_id",
-        period_number("event_ts", HOUR).alias("hour"),
+        "range_number",
         point.alias("start"),
         point.alias("end"),
         F.lit(1).alias("points"),
         F.lit(0.0).alias("path_km"),
     )
-    trips = _join_stretches(_join_stretches(points, ["ticket_id", "hour"]), ["ticket_id"])
+    trips = _join_stretches(_join_stretches(points, ["ticket_id", "range_number"]), ["ticket_id"])
     return trips.where(F.col("points") >= 2).select(
         "ticket_id",
         "points",

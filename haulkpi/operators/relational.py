@@ -69,6 +69,16 @@ def greatest_per_key(
     return greatest.select(*keys, *(f"winner.{name}" for name in columns))
 
 
+def with_range_number(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut the ordered rows into ranges of about equal size, and add the ``range_number`` of each.
+
+    The cuts come from a sample, so they hold within one use of the result but not between two.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = rows.repartitionByRange(ranges, *order)
+    return cut.withColumn("range_number", F.spark_partition_id())
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,13 +1,17 @@
 """No task gets an outsized share of a shuffle when a third of all records share every key."""
 
 import json
+import math
 import random
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulkpi.entities import ENTITIES, Entity
+from haulkpi.functions.geo import EARTH_RADIUS_KM
+from haulkpi.operators.positions import trip_distances
 from haulkpi.plans import find_queries
 from tests.builders import utc, write_tables
 from tests.measuring import shuffles
@@ -83,6 +87,20 @@ def test_every_growing_shuffle_is_spread_evenly(session, folder, name):
     assert max(largest_shares(find_queries()[name](session, folder))) < LARGEST_SHARE
 
 
+def test_a_trip_whose_points_all_share_one_time_is_split_too(session):
+    along_a_meridian = session.range(RECORDS_PER_ENTITY + 1).select(
+        F.format_string("E%05d", "id").alias("dispatch_event_id"),
+        F.lit("unknown").alias("ticket_id"),
+        F.lit(utc("03-01")).alias("event_ts"),
+        (F.col("id") / RECORDS_PER_ENTITY).alias("latitude"),
+        F.lit(9.0).alias("longitude"),
+    )
+    assert max(largest_shares(trip_distances(along_a_meridian))) < LARGEST_SHARE
+    (trip,) = trip_distances(along_a_meridian).collect()
+    assert trip.points == RECORDS_PER_ENTITY + 1
+    assert trip.path_km == pytest.approx(math.radians(1) * EARTH_RADIUS_KM)
+
+
 def test_a_shuffle_by_the_hot_key_would_be_noticed(session, folder):
     tickets = find_queries()["silver_tickets"](session, folder)
     assert max(largest_shares(tickets.repartition("ticket_id"))) > LARGEST_SHARE
