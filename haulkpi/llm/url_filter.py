@@ -2,9 +2,10 @@
 
 Two character language models are counted, one from the allowed and one from the blocked URLs. Both
 are variable-order Markov models with Witten-Bell smoothing, which rely on a longer context as far
-as it has been seen. A URL's score is the difference of its log-likelihoods per character. Examples
-that were held back from the counts calibrate it to a probability. Everything is Spark SQL, and the
-models stay tables.
+as it has been seen. A URL's score is the difference of its log-likelihoods per character. A URL
+without a rule is scored by the counts of all examples. Each example is scored without the counts of
+its own fold, and those scores calibrate the others to a probability. Everything is Spark SQL, and
+the models stay tables.
 """
 
 import math
@@ -24,8 +25,8 @@ _START, _END = "\x02", "\x03"
 # Below the shortest context, every one of so many characters is equally likely.
 _ALPHABET = 128
 
-# One in so many distinct examples calibrates the scores instead of being counted.
-_CALIBRATION_FOLDS = 5
+# The examples are dealt into the folds below this number, and all other URLs get the number itself.
+_FOLDS = 5
 
 # Scores are taken to vary at least so much, even if a few examples agree.
 _LEAST_VARIANCE = 1e-3
@@ -92,19 +93,19 @@ def score_shapes(shapes: DataFrame, order: int) -> DataFrame:
 
     The columns ``allow`` and ``block`` say how often it is an example of either verdict.
     """
-    held_back = F.crc32(F.col("shape").cast("binary")) % _CALIBRATION_FOLDS == 0
-    shapes = materialize(shapes.withColumn("held_back", held_back))
+    dealt = F.crc32(F.col("shape").cast("binary")) % _FOLDS
+    fold = F.when(F.col("allow") + F.col("block") > 0, dealt).otherwise(_FOLDS)
+    shapes = materialize(shapes.withColumn("fold", fold.cast("int")))
     padded = F.concat(F.lit(_START * (order - 1)), "shape", F.lit(_END))
     overlapping = F.lit(f"(?s)(?=(.{{{order}}})).")
     uses = shapes.withColumn("gram", F.explode(F.regexp_extract_all(padded, overlapping, 1)))
 
-    is_counted = (~F.col("held_back")).cast("int")
-    counted = [F.sum(F.col(name) * is_counted).alias(name) for name in _VERDICTS]
-    ratios = _gram_log_ratios(materialize(uses.groupBy("gram").agg(*counted)), order)
+    grams = uses.groupBy("fold", "gram").agg(*(F.sum(name).alias(name) for name in _VERDICTS))
+    ratios = _gram_log_ratios(materialize(grams), order)
     # Shapes travel with their grams as hashes, since a long one has as many grams as characters.
     identity = F.xxhash64("shape").alias("identity")
-    means = lookup(uses.select(identity, "gram"), ratios, "gram").groupBy("identity")
-    means = means.agg(F.round(F.avg("log_ratio"), 9).alias("log_ratio"))
+    means = lookup(uses.select(identity, "fold", "gram"), ratios, ["fold", "gram"])
+    means = means.groupBy("identity").agg(F.round(F.avg("log_ratio"), 9).alias("log_ratio"))
     scored = materialize(shapes.select("*", identity).join(means, "identity"))
     return scored.select("shape", "log_ratio", _calibrated(scored).alias("block_probability"))
 
@@ -125,16 +126,19 @@ def _longest_rule(rules: Iterable[Rule]) -> Column:
 
 
 def _gram_log_ratios(grams: DataFrame, order: int) -> DataFrame:
-    """For each gram, how much likelier its last character is in blocked URLs, as a logarithm."""
+    """For each gram of a fold, how much likelier its last character is in blocked URLs.
+
+    That is a logarithm, and follows from the counts of all other folds.
+    """
     length = F.explode(F.sequence(F.lit(1), F.lit(order))).alias("length")
     endings = grams.select("*", length).withColumn("ending", F.right("gram", "length"))
-    counts = endings.groupBy("ending").agg(*(F.sum(name).alias(name) for name in _VERDICTS))
+    counts = _counts_outside_folds(endings)
     counts = counts.withColumn("context", F.left("ending", F.length("ending") - 1))
-    contexts = counts.groupBy("context").agg(
+    contexts = counts.groupBy("fold", "context").agg(
         *(F.sum(name).alias(f"{name}_total") for name in _VERDICTS),
         *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in _VERDICTS),
     )
-    model = lookup(counts, contexts, "context").drop("context")
+    model = lookup(counts, contexts, ["fold", "context"]).drop("context")
 
     def log_probability(name: str) -> Column:
         def interpolate(shorter: Column, level: Column) -> Column:
@@ -143,30 +147,35 @@ def _gram_log_ratios(grams: DataFrame, order: int) -> DataFrame:
 
         return F.log(F.aggregate("levels", F.lit(1 / _ALPHABET), interpolate))
 
-    level = F.struct("length", *(name for name in model.columns if name != "ending"))
+    level = F.struct("length", *model.drop("fold", "ending").columns)
     return (
-        lookup(endings.select("gram", "length", "ending"), model, "ending")
-        .groupBy("gram")
+        lookup(endings.drop(*_VERDICTS), model, ["fold", "ending"])
+        .groupBy("fold", "gram")
         .agg(F.array_sort(F.collect_list(level)).alias("levels"))
-        .select("gram", (log_probability("block") - log_probability("allow")).alias("log_ratio"))
+        .withColumn("log_ratio", log_probability("block") - log_probability("allow"))
+        .drop("levels")
     )
 
 
-def _calibrated(scored: DataFrame) -> Column:
-    """The probability of a block, if each verdict's scores are normal with a common variance.
+def _counts_outside_folds(endings: DataFrame) -> DataFrame:
+    """For every ending and every fold, how often the other folds have it with either verdict."""
 
-    The means come from the held-back examples, or from all if none of a verdict is held back.
-    """
-    ratio = F.col("log_ratio")
+    def outside(fold: int) -> Column:
+        is_counted = (F.col("fold") != fold).cast("int")
+        sums = (F.sum(F.col(name) * is_counted).alias(name) for name in _VERDICTS)
+        return F.struct(F.lit(fold).alias("fold"), *sums)
 
-    def moments(weight: Column) -> Column:
-        total = F.sum(weight)
-        return F.when(total > 0, F.array(*(F.sum(weight * ratio**n) / total for n in (1, 2))))
+    per_fold = F.array(*map(outside, range(_FOLDS + 1))).alias("per_fold")
+    return endings.groupBy("ending").agg(per_fold).select("ending", F.inline("per_fold"))
+
+
+def _calibrated(scored: DataFrame) -> Column:
+    """The probability of a block, if each verdict's scores are normal with a common variance."""
+    ratio = F.col("log_ratio")
 
     def summary(name: str) -> Column:
-        examples = F.col(name)
-        held_back = moments(F.when(F.col("held_back"), examples))
-        return F.struct(F.sum(examples), F.coalesce(held_back, moments(examples)))
+        moments = (F.try_divide(F.sum(F.col(name) * ratio**n), F.sum(name)) for n in (1, 2))
+        return F.struct(F.sum(name), F.array(*moments))
 
     (allowed, of_allowed), (blocked, of_blocked) = scored.agg(*map(summary, _VERDICTS)).first()
     if not (allowed and blocked):

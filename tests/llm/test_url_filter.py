@@ -52,6 +52,7 @@ def test_without_rules_everything_is_allowed(spark):
 
 def test_log_ratios_against_brute_force(spark):
     shapes = [(prose(n, 1 + n % 4) + "😀\n"[: n % 3], n % 3, n % 2) for n in range(40)]
+    folds = {shape: zlib.crc32(shape.encode()) % 5 for shape, *counts in shapes if any(counts)}
 
     def events(shape):
         padded = f"\x02\x02{shape}\x03"
@@ -60,7 +61,7 @@ def test_log_ratios_against_brute_force(spark):
     def mean_log_probability(shape, column):
         seen = defaultdict(Counter)
         for example in shapes:
-            if example[column] and zlib.crc32(example[0].encode()) % 5:
+            if example[column] and folds[example[0]] != folds.get(shape):
                 for context, character in events(example[0]):
                     for cut in range(3):
                         seen[context[cut:]][character] += example[column]
