@@ -23,10 +23,10 @@ from haulkpi.catalog import WINDOW
 from haulkpi.config import Feed, Settings, choose_feeds
 from haulkpi.functions.times import instant, run_stamp
 from haulkpi.operators.relational import names_frame
-from haulkpi.operators.responses import OK
+from haulkpi.operators.responses import OK, unpack_records
 from haulkpi.operators.windows import judge_windows, plan_windows, upsert_checkpoints
 from haulkpi.scratch import materialize
-from haulkpi.sources.paging import fetched_records, follow_cursors
+from haulkpi.sources.paging import follow_cursors, responses_read
 from haulkpi.sources.warehouse import Warehouse, new_label
 
 log = logging.getLogger(__name__)
@@ -135,8 +135,8 @@ def land_windows(
     verdicts = sync_log.read_labelled(label)
     landed = verdicts.where("landed")
     if not landed.isEmpty():
-        records = fetched_records(responses, fetches.join(landed, WINDOW, "left_semi"), feeds)
-        stamped = records.withColumn("pulled_at", instant(run_at))
+        pages = responses_read(responses, fetches.join(landed, WINDOW, "left_semi"))
+        stamped = unpack_records(pages, feeds).withColumn("pulled_at", instant(run_at))
         warehouse.table("bronze_events").append(stamped, label)
     return verdicts
 

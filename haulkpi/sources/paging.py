@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulkpi.catalog import FETCH
 from haulkpi.config import Feed, Paging
 from haulkpi.functions.numbers import or_zero
-from haulkpi.operators.relational import fence, lookup
+from haulkpi.operators.relational import BITMAP_WORDS, fence, lookup, split_by_keys
 from haulkpi.operators.responses import OK, unpack_records, validate_pages
 from haulkpi.scratch import materialize
 
@@ -65,9 +65,8 @@ def fetched_records(
     pages_read = fetches.select(*FETCH, F.posexplode("pages").alias("page_no", "page")).select(
         "page.request_id", (records_so_far - F.col("page.record_count")).alias("records_before")
     )
-    (page_count,) = fetches.select(or_zero(F.sum(F.size("pages")))).first()
     # Hashing the narrow side of each partition spares sorting the bodies.
-    strategy = "broadcast" if page_count <= max_broadcast_pages else "shuffle_hash"
+    strategy = "broadcast" if _page_count(fetches) <= max_broadcast_pages else "shuffle_hash"
     bodies = responses.join(pages_read.hint(strategy), "request_id")
     return (
         unpack_records(bodies, feeds)
@@ -76,6 +75,29 @@ def fetched_records(
     )
 
 
+def responses_read(
+    responses: DataFrame,
+    fetches: DataFrame,
+    max_broadcast_pages: int = MAX_BROADCAST_PAGES,
+    bitmap_words: int = BITMAP_WORDS,
+) -> DataFrame:
+    """The responses that are pages of the stored ``fetches``, for a job that needs no numbering.
+
+    Where the pages are too many to broadcast, a bitmap marks the other responses, such as failed
+    tries. Only the bodies that it marks are shuffled to be told apart; the rest stay in place.
+    """
+    read = fetches.select(F.explode("pages.request_id").alias("request_id"))
+    if _page_count(fetches) <= max_broadcast_pages:
+        return responses.join(F.broadcast(read), "request_id", "left_semi")
+    unread = responses.select("request_id").join(read, "request_id", "left_anti")
+    in_doubt, certain = split_by_keys(responses, ["request_id"], unread, bitmap_words)
+    return certain.unionByName(in_doubt.join(read.hint("shuffle_hash"), "request_id", "left_semi"))
+
+
+def _page_count(fetches: DataFrame) -> int:
+    return fetches.select(or_zero(F.sum(F.size("pages")))).first()[0]
+
+
 def _cursor_key(cursor: str) -> Column:
     """A cursor as a key that is never null: the null cursor asks for the first page."""
     return F.coalesce(F.concat(F.lit(">"), cursor), F.lit(_FIRST_PAGE))

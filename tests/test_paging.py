@@ -1,6 +1,7 @@
 """Responses and cursor chains. The broken bodies are made up for these tests."""
 
 import json
+import random
 from dataclasses import replace
 from itertools import pairwise
 
@@ -8,8 +9,15 @@ import pytest
 
 from haulkpi.config import Feed, Paging
 from haulkpi.operators.responses import page_records, validate_pages
-from haulkpi.sources.paging import MAX_GATHERED_RESPONSES, fetched_records, follow_cursors
+from haulkpi.scratch import materialize
+from haulkpi.sources.paging import (
+    MAX_GATHERED_RESPONSES,
+    fetched_records,
+    follow_cursors,
+    responses_read,
+)
 from tests.builders import FEEDS, frame, page, response, rows_of, utc
+from tests.measuring import shuffles
 
 ONE = [{"id": 1}]
 LIMITS = Paging(max_pages=5)
@@ -148,3 +156,23 @@ def test_records_are_numbered_in_chain_order(spark, max_gathered):
     fetches = follow_cursors(responses, FEEDS, LIMITS, max_gathered)
     records = fetched_records(responses, fetches, FEEDS, max_broadcast_pages=max_gathered)
     assert rows_of(records, "record_no", "record_id") == list(enumerate("abca", start=1))
+
+
+@pytest.mark.parametrize("limits", [(), (0,), (0, 1)])
+def test_the_responses_read_are_the_same_however_many_they_are(spark, limits):
+    rows = [row | {"shard_id": shard} for shard, (rows, _) in enumerate(FETCHES) for row in rows]
+    responses = frame(spark, "api_pages", rows)
+    fetches = materialize(follow_cursors(responses, FEEDS, LIMITS))
+    expected = sorted((page.request_id,) for fetch in fetches.collect() for page in fetch.pages)
+    assert 0 < len(expected) < len(rows)
+    assert rows_of(responses_read(responses, fetches, *limits), "request_id") == expected
+
+
+def test_bodies_stay_in_place_when_the_pages_are_too_many_to_broadcast(spark):
+    note = random.Random(1).randbytes(20_000).hex()
+    rows = [response(page([{"note": note}]), shard=shard) for shard in range(20)]
+    responses = materialize(frame(spark, "api_pages", [*rows, response("cut off", shard=20)]))
+    fetches = materialize(follow_cursors(responses, FEEDS, LIMITS))
+    pages = responses_read(responses, fetches, max_broadcast_pages=0)
+    assert sum(sum(sizes) for _, sizes in shuffles(pages)) < len(note) / 2
+    assert pages.count() == 20
