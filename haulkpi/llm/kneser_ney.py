@@ -1,193 +1,106 @@
-"""A word trigram model with interpolated modified Kneser-Ney smoothing, counted in shards.
+"""A word trigram model with interpolated modified Kneser-Ney smoothing, kept in tables.
 
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
 
-Only what is kept per word reaches the driver, and the size of the vocabulary bounds that. Bigram
-and trigram counts grow with the training text and stay in shards, each of which owns some word
-pairs. Trigrams are first summed at the shard of their last two words, which gives that pair's
-continuation count. With that count attached, they are then filed under their first two words. So a
-single join of each trigram of a text to the shard of its first two words finds all that is needed.
+The log-probability of a word is that of an unseen word, plus a back-off term for each of its
+contexts that has been seen, plus a gain for each seen n-gram that ends in it. So the model is one
+weight per word, pair and triple, and a text is scored by joining its n-grams to those. N-grams are
+told apart by 64-bit hashes. Only a few totals reach the driver, however large the vocabulary is.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulkpi.llm.batches import Words, bounded, mixed, offsets_of, ranges
-from haulkpi.llm.parcels import PARCELS, Columns, deal, gather, opened
-from haulkpi.operators.relational import union_all
+from haulkpi.llm.batches import Words, bounded, offsets_of, ranges
+from haulkpi.operators.relational import lookup, union_all
 from haulkpi.scratch import materialize
 from haulkpi.session import session_defaults
 
-# Word ids: 0 for an unknown word, two marks, and then the vocabulary, most frequent word first.
-_BEGIN, _END, _FIRST_WORD = 1, 2, 3
-_ID_BITS = 21
-MAX_VOCABULARY = 2**_ID_BITS - _FIRST_WORD
-
-# The kinds of parcel, in the order in which a shard reads them.
-_TRIGRAMS, _BIGRAMS, _TALLIES, _QUESTIONS, _ANSWERS = range(5)
-
-# What the shards tally. Per word: its distinct predecessors, the summed counts of the bigrams that
-# it starts, and those bigrams by count 1, 2 and more. Then bigrams and trigrams by count, up to 4
-# and more, and the trigrams of the training text by shard.
-_PREDECESSORS, _TOTAL, _ONCE, _TWICE, _OFTEN, _BIGRAM_SPECTRUM, _TRIGRAM_SPECTRUM, _LOAD = range(8)
-_SPECTRUM = 6
+# The marks around a text are hashes of white space, which no word is.
+_BEGIN, _END = (xxhash.xxh3_64_intdigest(mark) for mark in (b" ", b"\n"))
 
 # The discounts for counts 0, 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_ROWS_AT_ONCE = 2**20
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+_UNITS_PER_NAT = 1e6
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class _Lookup:
-    """Values by key, and 0 for any other key. Sorted arrays are far smaller than hash tables."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        order = np.argsort(keys, kind="stable")
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._values = np.append(values[order], 0)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        order, places = np.argsort(keys), np.empty(len(keys), np.intp)
-        places[order] = np.searchsorted(self._keys, keys[order])
-        return np.where(self._keys[places] == keys, self._values[places], 0)
-
-
-class _Smoothing(NamedTuple):
-    """What every shard needs to know beside its own counts.
-
-    By word id: the ``unigram`` probability, the ``total`` count of the bigrams that the word
-    starts, and how much of that is ``spared`` for the unigrams. Then the discounts by count.
-    """
-
-    unigram: np.ndarray
-    total: np.ndarray
-    spared: np.ndarray
-    bigram_discounts: np.ndarray
-    trigram_discounts: np.ndarray
-
-    def bigram(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The probability of each second word after the first, given the pair's count."""
-        kept = counts - self.bigram_discounts[np.minimum(counts, 3)]
-        return (kept + self.spared[first] * self.unigram[second]) / self.total[first]
-
-
 @dataclass(frozen=True)
 class TrigramModel:
-    """``vocabulary`` has the hashes of the words by id, and ``counts`` the parcels of all shards.
+    """``weights`` has the ``weight`` of each seen ``gram``, in millionths of a nat.
 
-    ``shard_loads`` is how many trigrams of the training text each shard would be asked about.
+    ``unseen`` is the log-probability of an unseen word in an unseen context.
     """
 
-    vocabulary: Broadcast
-    smoothing: Broadcast
-    counts: DataFrame
-    shard_loads: np.ndarray
+    weights: DataFrame
+    unseen: float
 
-    def log_likelihoods(
-        self, docs: DataFrame, waves: int = 3, task_bytes: int = 64 * 2**20
-    ) -> DataFrame:
+    def log_likelihoods(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """Per ``doc_id``: the ``log_likelihood`` of its text, and its words plus one as ``events``.
 
         The extra event is the end of the text. Rows with one id are added up, and rows without an
-        id left out. The documents are scored in ``waves``, each of which frees its shuffle files
-        for the next, and a task answers for about ``task_bytes`` of text.
+        id left out. The n-grams are joined in ``waves``, each of which frees its shuffle files for
+        the next.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
-        (total_bytes,) = texts.select(F.sum(F.octet_length("text"))).first()
-
-        # A shard that gets many questions, as that of "of the" does, is copied to several tasks.
-        shares = self.shard_loads / max(self.shard_loads.sum(), 1)
-        copies = np.maximum(np.ceil(shares * (total_bytes or 0) / waves / task_bytes), 1)
-        first_tasks = offsets_of(copies.astype(np.int64)).astype(np.int32)
-        parts = (texts.where(F.pmod(F.xxhash64("doc_id"), waves) == it) for it in range(waves))
-        return union_all([_stored(self._join(part, first_tasks)) for part in parts])
+        sums = [_stored(self._summed_weights(texts, wave, waves)) for wave in range(waves)]
+        lengths = texts.mapInArrow(_count_events, "doc_id bigint, events bigint")
+        terms = lengths.unionByName(union_all(sums), allowMissingColumns=True).fillna(0)
+        likelihood = F.sum("events") * self.unseen + F.sum("weight") / _UNITS_PER_NAT
+        return terms.groupBy("doc_id").agg(
+            F.sum("events").alias("events"), likelihood.alias("log_likelihood")
+        )
 
-    def _join(self, texts: DataFrame, first_tasks: np.ndarray) -> DataFrame:
-        """Bring the texts' trigrams and the counts together; a shard's tasks are consecutive."""
-        vocabulary, smoothing = self.vocabulary, self.smoothing
-        shards, tasks = len(self.shard_loads), int(first_tasks[-1])
+    def _summed_weights(self, texts: DataFrame, wave: int, waves: int) -> DataFrame:
+        """A text asks once for each of its n-grams in the wave, however often it has them."""
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = _word_ids(vocabulary.value)
             for batch in bounded(batches):
-                # One triple more than there are events, whose first two words end the text.
-                texts, (first, second, third) = _triples(batch["text"], known, beyond_end=1)
-                shard, rest = _route(first, second, shards)
-                doc_ids = batch["doc_id"].to_numpy()[texts]
-                yield deal(_QUESTIONS, shard, [doc_ids, first, rest, third])
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = _ShardCounts(_Smoothing(*smoothing.value), shards)
-            for shard, kind, parcels in opened(batches):
-                if kind != _QUESTIONS:
-                    counts.load(shard, kind, _concatenated(parcels))
-                    continue
-                for answers in _in_bulk(counts.answer(shard, questions) for questions in parcels):
-                    yield deal(_ANSWERS, _scrambled(answers[0]) % tasks, answers)
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, _, parcels in opened(batches):
-                doc_ids, events, micronats = _sum_by_key(parcels)
-                names = ["doc_id", "events", "log_likelihood"]
-                yield pa.record_batch([doc_ids, events, micronats / -1e6], names)
-
-        start, end = (F.lit(first_tasks)[F.col("shard") + step] for step in (0, 1))
-        questions = texts.mapInArrow(ask, PARCELS).withColumn(
-            "task", start + F.pmod(F.hash(F.col("payload")[0]), end - start)
-        )
-        counts = self.counts.withColumn("task", F.explode(F.sequence(start, end - 1)))
-        answers = gather(counts.unionByName(questions), tasks, "task").mapInArrow(answer, PARCELS)
-        schema = "doc_id bigint, events bigint, log_likelihood double"
-        return gather(answers, tasks).mapInArrow(add, schema)
+                doc_ids = batch["doc_id"].to_numpy()
+                for counts, grams in _grams(batch["text"]):
+                    is_due = grams % waves == wave
+                    yield from _tally(doc_id=np.repeat(doc_ids, counts)[is_due], gram=grams[is_due])
+
+        asked = texts.mapInArrow(ask, "doc_id bigint, gram bigint, count bigint")
+        weights = self.weights.where(F.pmod("gram", F.lit(waves)) == wave)
+        weight = F.sum(F.col("count") * F.col("weight")).alias("weight")
+        return lookup(asked, weights, "gram", "inner").groupBy("doc_id").agg(weight)
 
 
-def fit_trigram_model(
-    trusted: DataFrame, max_vocabulary: int = MAX_VOCABULARY, shard_trigrams: int = 1_500_000
-) -> TrigramModel:
+def fit_trigram_model(trusted: DataFrame) -> TrigramModel:
     """Count every word of the column ``text``; a null text counts as an empty one.
 
-    Words are split at white space and keep their case and punctuation. If there are more than
-    ``max_vocabulary`` different ones, the rarest are counted as one unknown word. There is a shard
-    for every ``shard_trigrams`` words of training text.
+    Words are split at white space and keep their case and punctuation.
     """
-    if not 0 <= max_vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"a vocabulary has up to {MAX_VOCABULARY} words")
-    texts = trusted.select("text")
-    words, total_words = _vocabulary(texts, max_vocabulary)
-    shards = max(math.ceil(total_words / shard_trigrams), 1)
-    context = trusted.sparkSession.sparkContext
-    vocabulary = context.broadcast(words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids(vocabulary.value)
-        for batch in bounded(batches):
-            _, triples = _triples(batch["text"], known)
-            keys, counts = np.unique(_key(*triples), return_counts=True)
-            first, second, third = _ids(keys)
-            shard, rest = _route(second, third, shards)
-            yield deal(_TRIGRAMS, shard, [second, rest, first, counts])
-
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, _, parcels in opened(batches):
-            yield from _file_counts(shard, shards, parcels)
-
-    filed = _stored(gather(texts.mapInArrow(count, PARCELS), shards).mapInArrow(file, PARCELS))
-    is_tally = F.col("kind") == _TALLIES
-    ids = len(words) + _FIRST_WORD
-    tallies = _summed_tallies(filed.where(is_tally), max(ids, _SPECTRUM, shards))
-    smoothing = context.broadcast(tuple(_smoothing(tallies, ids)))
-    return TrigramModel(vocabulary, smoothing, filed.where(~is_tally), tallies[_LOAD][:shards])
+    schema = "first bigint, second bigint, third bigint, count bigint"
+    partial = trusted.select("text").mapInArrow(_count_triples, schema)
+    uses = F.sum("count").alias("count")
+    triples = _stored(partial.groupBy("first", "second", "third").agg(uses))
+    # A shorter n-gram counts once for each different word before it.
+    pairs = _stored(triples.groupBy("second", "third").count())
+    words = _stored(pairs.groupBy(F.col("third").alias("gram")).count())
+
+    unigrams, unseen = _unigrams(words)
+    pairs = pairs.withColumnsRenamed({"second": "context", "third": "suffix"})
+    bigrams, word_back_offs = _interpolated(pairs, unigrams, 2)
+    context, suffix = _key("first", "second", 2), _key("second", "third", 2)
+    triples = triples.select(context.alias("context"), suffix.alias("suffix"), "count")
+    trigrams, pair_back_offs = _interpolated(triples, bigrams, 3)
+
+    # A word or a pair can have both a gain and a back-off term.
+    terms = union_all([_weights(it) for it in (unigrams, word_back_offs, bigrams, pair_back_offs)])
+    shorter = terms.groupBy("gram").agg(F.sum("weight").cast("int").alias("weight"))
+    return TrigramModel(_stored(_weights(trigrams)).unionByName(_stored(shorter)), unseen)
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -196,200 +109,92 @@ def _stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
-    """The hashes of the most frequent words in that order, and the number of all words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            words = Words.of(batch["text"])
-            uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-            hashes = words.vocabulary_hashes().view(np.int64)
-            yield pa.record_batch([hashes[uses > 0], uses[uses > 0]], ["word", "uses"])
-
-    partial = texts.mapInArrow(count, "word bigint, uses bigint")
-    counts = _stored(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-    # A text of n words has fewer than √(2n) different frequencies.
-    spectrum = sorted(counts.groupBy("uses").count().collect(), reverse=True)
-    sizes = accumulate(words for _, words in spectrum)
-    too_rare = next((uses for (uses, _), size in zip(spectrum, sizes) if size > most), 0)
-    kept = counts.where(F.col("uses") > too_rare).toArrow()
-    kept = kept.sort_by([("uses", "descending"), ("word", "ascending")])
-    return kept["word"].to_numpy(), sum(uses * words for uses, words in spectrum)
-
-
-def _word_ids(vocabulary: np.ndarray) -> _Lookup:
-    return _Lookup(vocabulary, np.arange(len(vocabulary)) + _FIRST_WORD)
-
-
-def _triples(texts: pa.Array, known: _Lookup, beyond_end: int = 0) -> tuple[np.ndarray, Columns]:
-    """Each word and each end of a text with the two ids before it, and the text that it is in."""
+def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes with two marks before each text and one after, its start there and its words."""
     words = Words.of(texts)
-    ids = known[words.vocabulary_hashes().view(np.int64)].astype(np.int32)
     starts = offsets_of(words.lengths + 3)
-    padded = np.full(starts[-1] + 1, _BEGIN, np.int32)
-    padded[ranges(starts[:-1] + 2, words.lengths)] = ids[words.codes]
+    padded = np.full(starts[-1], _BEGIN, np.uint64)
+    padded[ranges(starts[:-1] + 2, words.lengths)] = words.hashes()
     padded[starts[1:] - 1] = _END
-    counts = words.lengths + 1 + beyond_end
-    positions = ranges(starts[:-1], counts)
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
-    return owners, [padded[offset:][positions] for offset in range(3)]
-
-
-def _key(*ids: np.ndarray) -> np.ndarray:
-    return sum(it.astype(np.int64) << _ID_BITS * place for place, it in enumerate(reversed(ids)))
-
-
-def _ids(keys: np.ndarray) -> Columns:
-    return [(keys >> _ID_BITS * place & 2**_ID_BITS - 1).astype(np.int32) for place in (2, 1, 0)]
-
-
-def _route(first: np.ndarray, second: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shard of each word pair, and the part of the second id that the shard does not tell."""
-    return (_scrambled(first) + second) % shards, second // shards
-
-
-def _second(shard: int, first: np.ndarray, rest: np.ndarray, shards: int) -> np.ndarray:
-    """Undoes ``_route``."""
-    return rest * shards + (shard - _scrambled(first)) % shards
-
-
-def _scrambled(ids: np.ndarray) -> np.ndarray:
-    return (mixed(ids.astype(np.uint64)) >> 34).astype(np.int32)
+    return padded.view(np.int64), starts[:-1], words.lengths
 
 
-def _concatenated(parts: Iterable[Columns]) -> Columns:
-    return [np.concatenate(column) for column in zip(*parts)]
+def _key(context: str, suffix: str, order: int) -> Column:
+    """The hash of an n-gram, from that of all its words but the last and of all but the first."""
+    return F.shiftleft(context, order - 1).bitwiseXOR(F.col(suffix))
 
 
-def _in_bulk(parts: Iterable[Columns]) -> Iterator[Columns]:
-    """The same rows, joined into parts of about ``_ROWS_AT_ONCE``."""
-    pending, rows = [], 0
-    for part in parts:
-        pending.append(part)
-        rows += len(part[0])
-        if rows >= _ROWS_AT_ONCE:
-            yield _concatenated(pending)
-            pending, rows = [], 0
-    if pending:
-        yield _concatenated(pending)
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For words, pairs and triples: how many each text has, and their hashes as by ``_key``."""
+    words, starts, lengths = _padded(texts)
+    pairs = (words[:-1] << 1) ^ words[1:]
+    triples = (pairs[:-1] << 2) ^ pairs[1:]
+    yield lengths + 2, words[ranges(starts + 1, lengths + 2)]
+    yield lengths + 2, pairs[ranges(starts, lengths + 2)]
+    yield lengths + 1, triples[ranges(starts, lengths + 1)]
 
 
-def _sum_by_key(parts: Iterable[Columns]) -> Columns:
-    """The distinct values of the first column in order, and the sums of the other columns."""
-    sums: list[Columns] = []
-    for part in _in_bulk(parts):
-        keys, *values = _concatenated([*sums, part])
-        order = np.argsort(keys, kind="stable")
-        starts = _run_starts(keys[order])
-        sums = [[keys[order[starts]], *(np.add.reduceat(it[order], starts) for it in values)]]
-    return sums[0]
+def _tally(**columns: np.ndarray) -> list[pa.RecordBatch]:
+    """The distinct rows of some columns, each with its ``count``."""
+    groups = pa.table(columns).group_by(list(columns), use_threads=False)
+    counts = groups.aggregate([([], "count_all")]).select([*columns, "count_all"])
+    return counts.rename_columns([*columns, "count"]).to_batches()
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        words, starts, lengths = _padded(batch["text"])
+        at = ranges(starts, lengths + 1)
+        yield from _tally(first=words[at], second=words[at + 1], third=words[at + 2])
 
 
-def _file_counts(shard: int, shards: int, parcels: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
-    """Sum the trigrams that end in a shard's pairs, and derive all other counts from them."""
-    keys, counts = _sum_by_key((_key(*ids), counts) for *ids, counts in parcels)
-    second, rest, first = _ids(keys)
-    third = _second(shard, second, rest, shards)
-    pairs = _run_starts(keys >> _ID_BITS)
-    continuations = np.diff(pairs, append=len(keys))
-    yield deal(_BIGRAMS, np.full(len(pairs), shard), [second[pairs], rest[pairs], continuations])
+def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        events = Words.of(batch["text"]).lengths + 1
+        yield pa.record_batch([batch["doc_id"], events], ["doc_id", "events"])
 
-    home, rest = _route(first, second, shards)
-    attached = np.repeat(continuations, continuations)
-    yield deal(_TRIGRAMS, home, [first, rest, third, counts, attached])
 
-    starters, classes = second[pairs], np.minimum(continuations, 3)
-    tallies = [
-        np.bincount(third[pairs]),
-        np.bincount(second),
-        *(np.bincount(starters[classes == count]) for count in (1, 2, 3)),
-        *(np.bincount(np.minimum(it, _SPECTRUM - 1)) for it in (continuations, counts)),
-        np.bincount(home, counts).astype(np.int64),
-    ]
-    for number, tally in enumerate(tallies):
-        places = np.flatnonzero(tally)
-        yield deal(_TALLIES, np.full(len(places), number), [places, tally[places]])
+def _unigrams(words: DataFrame) -> tuple[DataFrame, float]:
+    """The ``probability`` and ``gain`` of each word, and the log-probability of an unseen one."""
+    taken = _discount(words)
+    size, total, spared = words.select(F.count("*"), F.sum("count"), F.sum(taken)).first()
+    # What is taken goes equally to the seen words, the end of a text and the unseen word.
+    share, total = (spared or 1) / (max(size, 1) + 1), total or 1
+    kept = F.col("count") - taken
+    figures = ((kept + share) / total).alias("probability"), F.log1p(kept / share).alias("gain")
+    return words.select("gram", *figures), math.log(share / total)
 
 
-def _summed_tallies(parcels: DataFrame, width: int) -> list[np.ndarray]:
-    """Each tally, added up over all shards."""
+def _interpolated(counts: DataFrame, lower: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
+    """The ``probability`` and ``gain`` of each n-gram, and as a gain each context's back-off term.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, kind, own in opened(batches):
-            places, sums = _sum_by_key(own)
-            yield deal(kind, np.full(len(places), number), [places, sums])
-
-    tallies = [np.zeros(width, np.int64) for _ in range(_LOAD + 1)]
-    summed = gather(parcels, len(tallies)).mapInArrow(add, PARCELS).toArrow()
-    for number, _, own in opened(summed.to_batches()):
-        for places, sums in own:
-            tallies[number][places] = sums
-    return tallies
-
-
-def _smoothing(tallies: list[np.ndarray], ids: int) -> _Smoothing:
-    predecessors, total = tallies[_PREDECESSORS][:ids], tallies[_TOTAL][:ids]
-    spectrum = np.bincount(np.minimum(predecessors, _SPECTRUM - 1), minlength=_SPECTRUM)
-    taken = _discounts(spectrum)[np.minimum(predecessors, 3)]
-    # What is taken goes equally to all ids but the start of a text, which is never predicted.
-    unigram = (predecessors - taken + (taken.sum() or 1) / (ids - 1)) / (predecessors.sum() or 1)
-
-    discounts = _discounts(tallies[_BIGRAM_SPECTRUM])
-    spared = sum(map(np.multiply, discounts[1:], tallies[_ONCE : _OFTEN + 1]))[:ids]
-    by_word = [unigram, np.maximum(total, 1), np.where(total, spared, 1)]
-    compact = (figures.astype(np.float32) for figures in by_word)
-    return _Smoothing(*compact, discounts, _discounts(tallies[_TRIGRAM_SPECTRUM]))
-
-
-def _discounts(spectrum: np.ndarray) -> np.ndarray:
-    """What is taken off a count of 0, 1, 2 and more, given how many n-grams have each count."""
-    seen = spectrum[1:5].astype(float)
+    ``counts`` has ``context``, ``suffix`` and ``count``, and ``lower`` the next shorter n-grams.
+    """
+    taken = _discount(counts)
+    sums = F.sum("count").alias("total"), F.sum(taken).alias("spared")
+    contexts = _stored(counts.groupBy("context").agg(*sums))
+    suffixes = lower.select(F.col("gram").alias("suffix"), "probability")
+    kept, share = F.col("count") - taken, F.col("spared") * F.col("probability")
+    grams = lookup(lookup(counts, suffixes, "suffix"), contexts, "context").select(
+        _key("context", "suffix", order).alias("gram"),
+        ((kept + share) / F.col("total")).alias("probability"),
+        F.log1p(kept / share).alias("gain"),
+    )
+    back_off = F.log(F.col("spared") / F.col("total"))
+    return grams, contexts.select(F.col("context").alias("gram"), back_off.alias("gain"))
+
+
+def _weights(grams: DataFrame) -> DataFrame:
+    return grams.select("gram", F.rint(F.col("gain") * _UNITS_PER_NAT).cast("int").alias("weight"))
+
+
+def _discount(grams: DataFrame) -> Column:
+    """What is taken off each ``count``, given how many of the n-grams have the counts 1 to 4."""
+    spectrum = grams.select(*(F.count_if(F.col("count") == count) for count in range(1, 5)))
+    seen, discounts = np.array(spectrum.first(), float), list(_FALLBACK_DISCOUNTS)
     if seen.all():
         counts = np.arange(1, 4)
-        discounts = counts - (counts + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
-        if (discounts > 0).all():
-            return np.append(0.0, discounts)
-    return np.array(_FALLBACK_DISCOUNTS)
-
-
-class _ShardCounts:
-    """One shard's part of the model.
-
-    The log-probability of a word is that of the bigram model, plus a back-off term if its context
-    has been seen, plus a gain if the whole trigram has. A shard knows the last two for the triples
-    that start with its pairs, and the first for the pairs themselves: the previous word's.
-    """
-
-    def __init__(self, smoothing: _Smoothing, shards: int) -> None:
-        self._smoothing, self._shards = smoothing, shards
-        nothing = np.array([], np.int64)
-        self._continuations = self._back_offs = self._gains = _Lookup(nothing, nothing)
-
-    def load(self, shard: int, kind: int, columns: Columns) -> None:
-        """Take in all the bigrams or all the trigrams of the shard."""
-        first, rest, *others = columns
-        if kind == _BIGRAMS:
-            self._continuations = _Lookup(_key(first, rest), *others)
-            return
-        third, counts, continuations = others
-        second = _second(shard, first, rest, self._shards)
-        lower = self._smoothing.bigram(second, third, continuations)
-        contexts, context = np.unique(_key(first, rest), return_inverse=True)
-        taken = self._smoothing.trigram_discounts[np.minimum(counts, 3)]
-        spared = np.bincount(context, taken)
-        self._back_offs = _Lookup(contexts, np.log(spared / np.bincount(context, counts)))
-        gains = np.log1p((counts - taken) / (spared[context] * lower))
-        self._gains = _Lookup(_key(first, rest, third), gains)
-
-    def answer(self, shard: int, questions: Columns) -> Columns:
-        """Each document, its events here, and their surprisal in millionths to keep sums exact."""
-        doc_ids, first, rest, third = questions
-        second, pairs = _second(shard, first, rest, self._shards), _key(first, rest)
-        is_event = second != _BEGIN
-        terms = np.log(self._smoothing.bigram(first, second, self._continuations[pairs])) * is_event
-        terms += self._back_offs[pairs] + self._gains[_key(first, rest, third)]
-        return _sum_by_key([[doc_ids, *(it.astype(np.int64) for it in (is_event, terms * -1e6))]])
+        estimates = counts - (counts + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
+        if (estimates > 0).all():
+            discounts = [0.0, *estimates.tolist()]
+    return F.lit(discounts)[F.least("count", F.lit(3)).cast("int")]

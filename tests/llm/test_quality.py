@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulkpi.llm.kneser_ney import MAX_VOCABULARY, fit_trigram_model
+from haulkpi.llm.kneser_ney import fit_trigram_model
 from haulkpi.llm.parcels import deal, opened
 from haulkpi.llm.quality import classify_quality
 from haulkpi.llm.queries import document_quality
@@ -17,11 +17,9 @@ ZIPF = [word for rank, word in enumerate(VOCABULARY[:900], 1) for _ in range(900
 TRUSTED = [prose(seed, seed % 90, ZIPF) for seed in range(120)] + [None, "of the " * 2000]
 
 
-def plain_model(texts, max_vocabulary):
+def plain_model(texts):
     """The log-likelihood of a text, by the textbook's recursion."""
-    uses = Counter(word for text in texts for word in split(text))
-    too_rare = sorted([*uses.values(), 0], reverse=True)[min(max_vocabulary, len(uses))]
-    known = {word for word, count in uses.items() if count > too_rare}
+    known = {word for text in texts for word in split(text)}
 
     def trigrams(text):
         ids = ["<s>", "<s>", *(word if word in known else "<unk>" for word in split(text)), "</s>"]
@@ -64,16 +62,27 @@ def test_parcels_make_a_round_trip():
     assert sorted(received) == sorted(zip(shards, *columns))
 
 
-@pytest.mark.parametrize("max_vocabulary, shard_trigrams", [(MAX_VOCABULARY, 1500), (200, 10**6)])
-def test_likelihoods_against_brute_force(spark, max_vocabulary, shard_trigrams):
+@pytest.mark.parametrize("waves", [3, 1])
+def test_likelihoods_against_brute_force(spark, waves):
     texts = [*TRUSTED[60:70], *(prose(500 + n, 40, ZIPF) for n in range(10)), prose(1, 9), "", None]
-    model = fit_trigram_model(documents(spark, TRUSTED), max_vocabulary, shard_trigrams)
-    rows = sorted(model.log_likelihoods(documents(spark, texts), task_bytes=400).collect())
-    expected = list(map(plain_model(TRUSTED, max_vocabulary), texts))
+    model = fit_trigram_model(documents(spark, TRUSTED))
+    rows = sorted(model.log_likelihoods(documents(spark, texts), waves).collect())
+    expected = list(map(plain_model(TRUSTED), texts))
     assert [row.events for row in rows] == [len(split(text)) + 1 for text in texts]
     assert [row.log_likelihood for row in rows] == pytest.approx(expected, abs=1e-3)
 
 
+def test_gibberish_stays_unlikely_among_millions_of_rare_words(spark):
+    # The rare words and the gibberish are made up for the test.
+    rare = [" ".join(f"w{n}x{at}" for at in range(2**13)) for n in range(2**8)]
+    gibberish = " ".join(f"zq{at}" for at in range(60))
+    model = fit_trigram_model(documents(spark, TRUSTED + rare))
+    texts = [prose(500, 60, ZIPF), " ".join(rare[7].split()[:60]), gibberish]
+    rows = sorted(model.log_likelihoods(documents(spark, texts)).collect())
+    clean, seen_once, unseen = (row.log_likelihood / row.events for row in rows)
+    assert unseen < min(clean, seen_once)
+
+
 def test_each_language_has_its_own_threshold_and_odd_rows_their_verdict(spark):
     rows = [(n, prose(500 + n, 300, ZIPF) + " ???" * 30 * n, "near") for n in range(10)]
     rows += [(10 + n, prose(n, 400, ZIPF) + " ???" * 400 * n**2, None) for n in range(4)]
