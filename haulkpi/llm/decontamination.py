@@ -7,7 +7,8 @@ weighs as often as it occurs.
 
 So that the cost does not grow with the number of item lengths, sizes are rounded down to a ladder
 whose steps are a quarter apart. An item is indexed by as many windows of that size as cover it, and
-always verified at its full length. Case and punctuation do not count.
+always verified at its full length. An item shorter than a shingle is one shingle of its own length,
+and is looked up exactly. Case and punctuation do not count.
 """
 
 import math
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -77,8 +79,9 @@ def find_benchmark_items(
 
     Every row gives one row, without a shuffle, so repeated rows stay repeated and an empty table
     stays empty. Texts are searched whole, however long. A null or empty text has no matches. An
-    item that is null or shorter than one shingle matches nothing, a repeated item counts once, and
-    a null ``item_id`` is reported as such. Other columns pass through, except ``matches``.
+    item without words matches nothing, and one shorter than a shingle only its whole copies. A
+    repeated item counts once, and a null ``item_id`` is reported as such. Other columns pass
+    through, except ``matches``.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
     load = F.sum(F.greatest(F.length("text"), F.lit(_LEAST_ITEM_CHARS)))
@@ -133,10 +136,15 @@ class ItemFinder:
         self._matching = matching
         self._item_ids = [item_id for item_id, _ in items]
         tokens, _ = Words.of(pa.array([text for _, text in items], pa.string())).tokens()
-        self._shingles = [
-            shingle_hashes(hashes, matching.shingle_words)
-            for hashes in np.split(tokens.hashes(), tokens.bounds[1:-1])
-        ]
+        hashes = np.split(tokens.hashes(), tokens.bounds[1:-1])
+        self._shingles = [shingle_hashes(own, matching.shingle_words) for own in hashes]
+
+        # By length and then by hash, the items that are shorter than a shingle.
+        self._short_items: dict[int, dict[int, list[int]]] = defaultdict(dict)
+        for item, own in enumerate(hashes):
+            if 0 < len(own) < matching.shingle_words:
+                whole = shingle_hashes(own, len(own)).item()
+                self._short_items[len(own)].setdefault(whole, []).append(item)
 
         windows = defaultdict(list)
         for item, shingles in enumerate(self._shingles):
@@ -165,7 +173,15 @@ class ItemFinder:
         width = self._matching.shingle_words
         ends = starts + tokens.lengths - width + 1
 
-        best: dict[tuple[int, int], dict] = {}
+        def match(text: int, item: int, similarity: float, edges: np.ndarray) -> dict:
+            first_word, last_word = origins[edges] - words.bounds[text]
+            fields = (self._item_ids[item], similarity, first_word, last_word)
+            return dict(zip(_MATCH.names, fields))
+
+        best = {
+            (text, item): match(text, item, 1.0, edges)
+            for text, item, edges in self._short_copies(tokens)
+        }
         for text, item, start in sorted(set(self._candidates(shingles, starts, ends))):
             wanted = self._shingles[item]
             start, end = max(start, starts[text]), min(start + len(wanted), ends[text])
@@ -173,15 +189,26 @@ class ItemFinder:
             is_better = similarity > best.get((text, item), {}).get("similarity", 0)
             if similarity >= self._matching.min_similarity and is_better:
                 edges = np.array([start, end + width - 2]) - starts[text] + tokens.bounds[text]
-                first_word, last_word = origins[edges] - words.bounds[text]
-                match = (self._item_ids[item], similarity, first_word, last_word)
-                best[text, item] = dict(zip(_MATCH.names, match))
+                best[text, item] = match(text, item, similarity, edges)
 
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        for (text, _), match in best.items():
-            found[text].append(match)
+        for text, item in sorted(best):
+            found[text].append(best[text, item])
         return found
 
+    def _short_copies(self, tokens: Words) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and short item in it, with the first and last token of its first copy."""
+        for width, items in self._short_items.items():
+            shingles = shingle_hashes(tokens.hashes(), width)
+            wanted = pa.array(list(items), pa.uint64())
+            places = np.flatnonzero(pc.is_in(shingles, wanted).to_numpy(zero_copy_only=False))
+            places = places[tokens.text_of(places) == tokens.text_of(places + width - 1)]
+            copies = np.stack([tokens.text_of(places).astype(np.uint64), shingles[places]], axis=1)
+            copies, firsts = np.unique(copies, axis=0, return_index=True)
+            for (text, shingle), place in zip(copies.tolist(), places[firsts]):
+                for item in items[shingle]:
+                    yield text, item, np.array([place, place + width - 1])
+
     def _shingles_with_margins(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """The shingles of all texts, with the same filler around each, and where each begins."""
         margin, texts = self._margin, len(tokens.lengths)

@@ -92,6 +92,18 @@ def test_an_item_does_not_match_across_two_documents():
     assert ItemFinder(ITEMS, Matching()).matches(halves) == [[], []]
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 4])
+def test_whole_copies_of_items_shorter_than_a_shingle_are_found(length):
+    words = ["seven", "times", "eight", "is"][:length]
+    item, cut = " ".join(words), " ".join(words[:-1])
+    texts = [item, f"{ITEMS[1][1]} {', '.join(words).upper()}? {item}", cut, words[-1], None]
+    finder = ItemFinder([ITEMS[1], (7, item), (8, f"{item}!"), (9, "?")], Matching())
+    found = [[tuple(it.values()) for it in own] for own in finder.matches(pa.array(texts))]
+    alone, later = ([(n, 1.0, at, at + length - 1) for n in (7, 8)] for at in (0, 14))
+    assert found == [alone, [(1, 1.0, 0, 13), *later], [], alone if length == 1 else [], []]
+    assert finder.matches(pa.array([""])) == [[]]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item = ITEMS[1][1]
     rows = [(None, item, 1), (1, None, 2), (2, "", None), (3, item, 4), (3, item, 4), (4, "a b", 5)]
@@ -99,7 +111,7 @@ def test_odd_rows_and_clashing_columns(spark):
     items = [(None, item), (None, item), (1, None), (2, ""), (3, "a b")]
     benchmark = frame(spark, items, "item_id bigint, text string")
     found = find_benchmark_items(docs, benchmark).select("matches.item_id").collect()
-    assert [row.item_id for row in found] == [[None], [], [], [None], [None], []]
-    assert list(map(tuple, drop_contaminated(docs, benchmark).collect())) == [*rows[1:3], rows[5]]
+    assert [row.item_id for row in found] == [[None], [], [], [None], [None], [3]]
+    assert list(map(tuple, drop_contaminated(docs, benchmark).collect())) == rows[1:3]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert drop_contaminated(docs.limit(0), benchmark).collect() == []
