@@ -10,7 +10,7 @@ a probability.
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from haulkpi.llm.batches import Words, apply_to_texts, bounded
-from haulkpi.llm.columns import WORD, join_ids, with_fields
+from haulkpi.llm.batches import Words, apply_to_texts, bounded, offsets_of
+from haulkpi.llm.columns import WORD, join_ids, text_hash, with_fields
 from haulkpi.llm.segments import Segment, joint_surprise, maximal_segments
+from haulkpi.operators.relational import lookup, split_by_keys
 from haulkpi.scratch import materialize
 
 THRESHOLD = 0.7
@@ -40,6 +41,9 @@ _PASSAGE = (
 _RESULT = StructType().add("score", DoubleType()).add("passages", ArrayType(_PASSAGE))
 _SEGMENTS = StructType().add("tokens", LongType()).add("scores", ArrayType(DoubleType()))
 
+# A column that a row has only while it is scanned.
+_RARE = "_toxicity_rare_scores"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -48,8 +52,10 @@ class Training:
     The prior adds ``prior_tokens`` tokens to each class, spread like all labelled text, and
     ``flat_prior`` more to each token. A token gets a score of its own if it is, by ``min_z``
     standard deviations, over ``min_ratio`` times as frequent in toxic documents. All others share
-    one score, as do tokens below ``min_rate`` of the toxic text. So a model has at most
-    ``1 / min_rate`` scores.
+    one score.
+
+    ``min_rate`` changes no score. Those of tokens below that share of the toxic text stay in a
+    table, so at most ``1 / min_rate`` are collected and broadcast.
     """
 
     prior_tokens: float = 500.0
@@ -65,6 +71,9 @@ class ToxicityModel:
 
     A clean text of n tokens has about ``rate * n * exp(-s)`` segments that score s or more, and
     the log-odds of a toxic document are ``intercept + slope * ln(1 + surprise)``.
+
+    ``token_scores`` has the frequent tokens. If there are others with a score of their own,
+    ``rare_scores`` has each ``token`` and ``score``.
     """
 
     token_scores: dict[str, float]
@@ -72,6 +81,7 @@ class ToxicityModel:
     rate: float = 1.0
     intercept: float = 0.0
     slope: float = 0.0
+    rare_scores: DataFrame | None = None
 
     def segments(self, tokens: Words) -> list[list[Segment]]:
         """The maximal segments of each text, by their positions among all the tokens."""
@@ -121,7 +131,8 @@ def fit_toxicity(
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     examples = join_ids(docs.select("doc_id", "text"), verdicts).select("text", "toxic")
     model = _learn_token_scores(examples, training)
-    segments = materialize(examples.select("toxic", _segments_column(examples, model).alias("of")))
+    rows, found = _scanned(examples, model, _segment_scores, _SEGMENTS)
+    segments = materialize(rows.select("toxic", found.alias("of")))
     model = replace(model, rate=_gumbel_rate(segments))
     intercept, slope = _logistic_fit(_evidence_counts(segments, model))
     return replace(model, intercept=intercept, slope=slope)
@@ -132,33 +143,74 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage runs over the code points from ``start`` up to ``end``, counted from 0.
 
-    Every row gives one row, without a shuffle, so repeated rows stay repeated and an empty table
-    stays empty. Texts are scanned whole, however long. A null or empty text has no passages and
-    the lowest score. Other columns pass through unread, except ``score`` and ``passages``.
+    Every row gives one row, so repeated rows stay repeated and an empty table stays empty. Only
+    rows that may hold one of the model's rare tokens are shuffled. Texts are scanned whole, however
+    long. A null or empty text has no passages and the lowest score. Other columns pass through
+    unread, except ``score`` and ``passages``.
     """
-    return with_fields(docs, _verdict_column(docs, model), _RESULT)
+    rows, verdict = _scanned(docs, model, ToxicityModel.judge, _RESULT)
+    return with_fields(rows, verdict, _RESULT).drop(_RARE)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return docs.where(_verdict_column(docs, model)["score"] < threshold)
-
-
-def _verdict_column(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    return apply_to_texts(lambda texts: ToxicityModel(**shared.value).judge(texts), _RESULT, "text")
-
-
-def _segments_column(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    rows, verdict = _scanned(docs, model, ToxicityModel.judge, _RESULT)
+    return rows.where(verdict["score"] < threshold).drop(_RARE)
+
+
+def _scanned(
+    docs: DataFrame,
+    model: ToxicityModel,
+    scan: Callable[[ToxicityModel, pa.Array], pa.StructArray],
+    schema: StructType,
+) -> tuple[DataFrame, Column]:
+    """The rows with any rare scores that they need, and what ``scan`` makes of their texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(replace(model, rare_scores=None)))
+
+    def compute(texts: pa.Array, rare: pa.ListArray | None = None) -> pa.StructArray:
+        known = ToxicityModel(**shared.value)
+        if rare is not None and len(held := rare.flatten()):
+            scores = zip(held.field("token").to_pylist(), held.field("score").to_pylist())
+            known = replace(known, token_scores=known.token_scores | dict(scores))
+        return scan(known, texts)
+
+    if model.rare_scores is None:
+        return docs, apply_to_texts(compute, schema, "text")
+    rows = _with_rare_scores(docs, model.rare_scores)
+    return rows, apply_to_texts(compute, schema, "text", _RARE)
+
+
+def _with_rare_scores(docs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Give each row a list of those tokens of the table that its text holds, with their scores."""
+    texts = docs.select("text", text_hash())
+    tokens = texts.mapInArrow(_list_holders, "token string, holders array<bigint>")
+    likely, _ = split_by_keys(tokens, ["token"], scores.select("token"))
+    pairs = lookup(likely, scores, "token", "inner").withColumn("text_hash", F.explode("holders"))
+    listed = F.collect_set(F.struct("token", "score")).alias(_RARE)
+    held = materialize(pairs.groupBy("text_hash").agg(listed))
+
+    rows = docs.select(text_hash(), F.struct("*").alias("row"))
+    holders, others = split_by_keys(rows, ["text_hash"], held.select("text_hash"))
+    joined = lookup(holders, held, "text_hash").unionByName(others, allowMissingColumns=True)
+    return joined.select("row.*", _RARE)
+
+
+def _list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per token of each batch: the hashes of the texts that hold it."""
+    for batch in bounded(batches):
+        tokens, _ = Words.of(batch["text"]).tokens()
+        size, owners = len(batch), np.repeat(np.arange(len(batch)), tokens.lengths)
+        uses = np.sort(tokens.codes.astype(np.int64) * size + owners)
+        codes, texts = np.divmod(uses[np.diff(uses, prepend=-1) > 0], size)
+        bounds = offsets_of(np.bincount(codes, minlength=len(tokens.vocabulary))).astype(np.int32)
+        holders = pa.ListArray.from_arrays(bounds, batch["text_hash"].take(texts))
+        yield pa.record_batch([tokens.vocabulary.cast(pa.string()), holders], ["token", "holders"])
 
-    def scan(texts: pa.Array) -> pa.StructArray:
-        tokens, _ = Words.of(texts).tokens()
-        segments = ToxicityModel(**shared.value).segments(tokens)
-        scores = ([segment.score for segment in own] for own in segments)
-        return pa.array(list(zip(tokens.lengths.tolist(), scores)), to_arrow_type(_SEGMENTS))
 
-    return apply_to_texts(scan, _SEGMENTS, "text")
+def _segment_scores(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
+    tokens, _ = Words.of(texts).tokens()
+    scores = ([segment.score for segment in own] for own in model.segments(tokens))
+    return pa.array(list(zip(tokens.lengths.tolist(), scores)), to_arrow_type(_SEGMENTS))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,17 +244,26 @@ def _learn_token_scores(examples: DataFrame, training: Training) -> ToxicityMode
         _times_log_ratio(toxic, expected_clean * odds) + _times_log_ratio(clean, expected_clean)
     )
     is_significant = (clean < expected_clean) & (deviance >= training.min_z**2)
+    marked = counts.where(is_significant)
     is_frequent = F.col("toxic_uses") >= training.min_rate * totals.toxic_uses
-    marked = counts.where(is_significant & is_frequent).toArrow().sort_by("token")
-
-    uses = np.array([marked["toxic_uses"].to_numpy(), marked["clean_uses"].to_numpy()])
-    all_uses = np.array([[totals.toxic_uses], [totals.clean_uses]])
-    # The last column stands for all other tokens.
-    uses = np.hstack([uses, all_uses - uses.sum(axis=1, keepdims=True)])
-    smoothed = uses + training.flat_prior + training.prior_tokens * uses.sum(axis=0) / uses.sum()
-    in_toxic, in_clean = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    *scores, background = (in_toxic - in_clean).tolist()
-    return ToxicityModel(dict(zip(marked["token"].to_pylist(), scores)), min(background, 0.0))
+    sizes = F.count("*").alias("tokens"), F.count_if(~is_frequent).alias("rare")
+    own = marked.agg(*sums, *sizes).fillna(0).first()
+
+    # All other tokens count as one more.
+    added = training.prior_tokens + training.flat_prior * (own.tokens + 1)
+
+    def ratio(toxic_uses: Column | int, clean_uses: Column | int) -> Column | float:
+        share = (toxic_uses + clean_uses) / (totals.toxic_uses + totals.clean_uses)
+        prior = training.flat_prior + training.prior_tokens * share
+        in_toxic = (toxic_uses + prior) / (totals.toxic_uses + added)
+        return in_toxic / ((clean_uses + prior) / (totals.clean_uses + added))
+
+    others = ratio(totals.toxic_uses - own.toxic_uses, totals.clean_uses - own.clean_uses)
+    score = F.log(ratio(F.col("toxic_uses"), F.col("clean_uses"))).alias("score")
+    frequent = marked.where(is_frequent).select("token", score).toArrow().sort_by("token")
+    scores = dict(zip(frequent["token"].to_pylist(), frequent["score"].to_pylist()))
+    rare = materialize(marked.where(~is_frequent).select("token", score)) if own.rare else None
+    return ToxicityModel(scores, min(math.log(others), 0.0), rare_scores=rare)
 
 
 def _times_log_ratio(count: Column, expected: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulkpi.llm.queries import toxicity_scores
 from haulkpi.llm.segments import joint_surprise, maximal_segments
 from haulkpi.llm.tables import read_corpus_table
-from haulkpi.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from haulkpi.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import VOCABULARY, documents, prose
 from tests.llm.frames import frame
 
@@ -31,11 +31,15 @@ def plain_segments(scores, start, end):
     return [*plain_segments(scores, start, a), here, *plain_segments(scores, b, end)]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark, training=Training()):
     texts = [prose(n, 150, RUDE) if n % 5 == 0 else polite(n, 150) for n in range(300)]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(None, 1), (1, None), (0, 0), (999, 1)]
-    return fit_toxicity(documents(spark, texts), frame(spark, labels, LABELS))
+    return fit_toxicity(documents(spark, texts), frame(spark, labels, LABELS), training)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
 
 
 def test_the_scan_finds_all_maximal_segments():
@@ -64,6 +68,21 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert rude.score > 0.7 and clean.score < 0.1 and clean.passages == []
 
 
+def test_tokens_too_rare_to_broadcast_keep_their_scores(spark, model):
+    joined = fitted(spark, Training(min_rate=0.5))
+    rude = f"{polite(1, 200)} Grobnik, SNURFLE blargh!"
+    rows = [(None, rude, "x"), (1, None, None), (2, "", "x"), (3, polite(2, 200), "x")]
+    rows += [(4, "blargh " * 3, "x")] * 2
+    docs = frame(spark, rows, "doc_id bigint, text string, row string")
+    got, expected = (score_toxicity(docs, it).orderBy("doc_id").collect() for it in (joined, model))
+    assert joined.token_scores == {} and got[0].score > 0.7
+    assert [row.score for row in got] == pytest.approx([row.score for row in expected])
+    assert [rude[it.start : it.end] for it in got[0].passages] == ["Grobnik, SNURFLE blargh!"]
+    assert list(got[0].asDict()) == [*docs.columns, "score", "passages"]
+    assert sorted(map(tuple, drop_toxic(docs, joined).collect())) == rows[1:4]
+    assert score_toxicity(docs.limit(0), joined).collect() == []
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = toxicity_scores(spark, folder).where("held_out")
