@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+from contextlib import closing
 from itertools import chain, count
 from uuid import uuid4
 
@@ -36,12 +38,21 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def publish(spark: SparkSession, file: str, folder: str, name: str) -> None:
-    """Copy a file into a folder, where it takes the place of that name only once it is whole."""
-    source_system, source = _locate(spark, file)
+def publish(spark: SparkSession, parts: Sequence[str], folder: str, name: str) -> None:
+    """Join files that each start with the same header line into one file that has it once.
+
+    It takes the place of that name in the folder only once it is whole.
+    """
     file_system, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
     settings = spark._jsc.hadoopConfiguration()
-    _hadoop(spark, "fs.FileUtil").copy(source_system, source, file_system, draft, False, settings)
+    with closing(file_system.create(draft)) as joined:
+        for number, part in enumerate(parts):
+            source_system, source = _locate(spark, part)
+            with closing(source_system.open(source)) as stream:
+                if number:
+                    lines = _hadoop(spark, "util.LineReader")(stream)
+                    stream.seek(lines.readLine(_hadoop(spark, "io.Text")()))
+                _hadoop(spark, "io.IOUtils").copyBytes(stream, joined, settings, False)
     choice = _hadoop(spark, "fs.Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(choice, 1)
     overwrite[0] = choice.OVERWRITE

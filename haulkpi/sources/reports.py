@@ -1,11 +1,12 @@
 """Marts as CSV reports: UTF-8, commas, a header line, and quotes escaped by doubling."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkpi import files
 from haulkpi.catalog import Mart
-from haulkpi.scratch import scratch_folder
 
 _DIALECT = {
     "header": True,
@@ -36,15 +37,15 @@ def read_report(spark: SparkSession, mart: Mart, folder: str) -> DataFrame:
 def publish_report(spark: SparkSession, mart: Mart, folder: str, shared_dir: str) -> None:
     """Make a written report the file ``MART.csv`` of a shared folder, with one header line.
 
-    If it consists of several files, they are first joined, which takes one task by its nature.
+    Its files are already in order, so their bytes are only laid end to end.
     """
-    if len(_parts(spark, folder)) > 1:
-        rows = read_report(spark, mart, folder).orderBy(*map(F.asc_nulls_last, mart.keys))
-        folder = f"{scratch_folder(spark, 'report')}/joined"
-        rows.coalesce(1).write.options(maxRecordsPerFile=0, **_DIALECT).csv(folder)
-    (part,) = _parts(spark, folder)
-    files.publish(spark, f"{folder}/{part}", shared_dir, f"{mart.name}.csv")
+    parts = [f"{folder}/{name}" for name in _parts(spark, folder)]
+    if not parts:
+        raise FileNotFoundError(f"there is no report in {folder}")
+    files.publish(spark, parts, shared_dir, f"{mart.name}.csv")
 
 
 def _parts(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.child_names(spark, folder) if name.startswith("part-")]
+    """By task and then by file, compared as numbers because they can outgrow their padding."""
+    names = [name for name in files.child_names(spark, folder) if name.startswith("part-")]
+    return sorted(names, key=lambda name: [int(number) for number in re.findall(r"\d+", name)])

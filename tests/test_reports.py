@@ -5,7 +5,7 @@ from pathlib import Path
 from haulkpi.catalog import BILLING, HAULERS
 from haulkpi.jobs.reporting import export_reports
 from haulkpi.session import session_defaults
-from haulkpi.sources.reports import read_report
+from haulkpi.sources.reports import publish_report, read_report, write_report
 from tests.builders import frame, rows_of, utc
 
 # Made-up ids that are hard on CSV, in code point order.
@@ -40,6 +40,20 @@ def test_reports_are_ordered_standard_csv_and_read_back_unchanged(spark, warehou
     assert csv_lines(folders[BILLING]) == [warehouse.table(BILLING.name).columns]
 
 
+def test_parts_are_published_in_order_without_another_job(spark, tmp_path):
+    rows = frame(spark, HAULERS.name, [(date(2024, 3, 1), hauler, 1) for hauler in [None, *IDS]])
+    write_report(rows, HAULERS, f"{tmp_path}/whole")
+    with session_defaults(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        write_report(rows, HAULERS, f"{tmp_path}/parts")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    publish_report(spark, HAULERS, f"{tmp_path}/parts", f"{tmp_path}/shared")
+
+    (whole,) = tmp_path.glob("whole/*.csv")
+    assert len(list(tmp_path.glob("parts/*.csv"))) > 1 and set(jobs()) <= before
+    assert (tmp_path / "shared" / f"{HAULERS.name}.csv").read_bytes() == whole.read_bytes()
+
+
 def test_the_shared_file_is_one_file_with_just_the_newest_rows(spark, warehouse, tmp_path):
     shared = tmp_path / "shared"
 
