@@ -126,10 +126,11 @@ def near_links(
 
     keyed = fingerprints.mapInArrow(with_keys, "key bigint, simhash bigint")
     sizes = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    sharing = materialize(lookup(keyed, sizes, "key", "inner"))
+    # Spark takes the keys to be as few as the fingerprints, and would broadcast them all.
+    sharing = materialize(lookup(keyed.hint("merge"), sizes, "key", "inner"))
     is_crowded = F.col("members") > paired_per_key
 
-    few = sharing.where(~is_crowded).select("key", "simhash")
+    few = sharing.where(~is_crowded).select("key", "simhash").hint("merge")
     pairs = few.join(few.toDF("key", "other"), "key").where("simhash > other").drop("key")
     crowd = sharing.where(is_crowded).select("simhash").distinct()
     distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other")))

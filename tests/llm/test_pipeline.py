@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from haulkpi.llm import near_duplicates
 from haulkpi.llm.queries import SECRET_SETTING
 from haulkpi.llm.tables import SCHEMAS
 from haulkpi.scratch import materialize
 from haulkpi.session import session_defaults
 from tests.llm.corpus import prose
 from tests.llm.frames import frame
+from tests.measuring import watch_broadcasts
 
 ITEM = prose(999, 30)
 CLEAN = [(n, prose(n, 80)) for n in range(60)]
@@ -66,3 +68,11 @@ def test_the_run_ends_in_a_mix_of_what_was_kept(spark, folder):
 def test_no_rows_give_no_rows(spark, folder):
     for _, stage in STAGES:
         assert stage(spark, frame(spark, [], SCHEMAS["documents"]), folder).collect() == []
+
+
+def test_finding_near_copies_broadcasts_no_more_rows_than_there_are_documents(spark, monkeypatch):
+    broadcast_rows = watch_broadcasts(monkeypatch, near_duplicates)
+    rows = [(n, f"{prose(n // 2, 2000)} {n}", None, "a", 0) for n in range(40)]
+    docs = frame(spark, rows, SCHEMAS["documents"])
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() < len(rows)
+    assert max(broadcast_rows, default=0) <= len(rows)

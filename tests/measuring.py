@@ -1,19 +1,41 @@
-"""What a query really shuffles."""
+"""What a query really shuffles and broadcasts."""
 
 from collections.abc import Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from haulkpi.scratch import materialize
+
 
 def shuffles(rows: DataFrame) -> Iterator[tuple[int, list[int]]]:
     """Run the query; for each shuffle with rows, their number and each partition's bytes."""
+    for count, stage in _stages(rows, "ShuffleQueryStage"):
+        yield count, list(stage.mapStats().get().bytesByPartitionId())
+
+
+def watch_broadcasts(monkeypatch, module: ModuleType) -> list[int]:
+    """A list that gets the rows of each broadcast behind the tables that the module stores."""
+    counts = []
+
+    def watched(rows: DataFrame) -> DataFrame:
+        counts.extend(count for count, _ in _stages(rows, "BroadcastQueryStage"))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", watched)
+    return counts
+
+
+def _stages(rows: DataFrame, kind: str) -> Iterator[tuple[int, object]]:
     rows.collect()
-    pending = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    pending = [rows._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
-        if node.nodeName() == "ShuffleQueryStage":
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        if node.nodeName() == kind:
             if count := int(str(node.getRuntimeStatistics().rowCount().get())):
-                yield count, list(node.mapStats().get().bytesByPartitionId())
+                yield count, node
         if node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         pending.extend(node.children().apply(index) for index in range(node.children().size()))
