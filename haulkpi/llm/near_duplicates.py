@@ -150,7 +150,8 @@ def _links_to_hubs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
     nearest = F.min(F.struct(F.bit_count("flip"), "simhash"))["simhash"]
     hubs = around.groupBy("point").agg(nearest.alias("other"), F.count("*").alias("members"))
-    return around.join(hubs.where("members > 1"), "point").select("simhash", "other")
+    # Spark does not reckon with the many points of a fingerprint, and would broadcast them all.
+    return around.hint("merge").join(hubs.where("members > 1"), "point").select("simhash", "other")
 
 
 def _with_groups(fingerprints: DataFrame, links: DataFrame) -> DataFrame:

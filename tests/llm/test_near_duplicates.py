@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from haulkpi.llm import near_duplicates
 from haulkpi.llm.golay import bit_flips, decode, fuzzy_keys
-from haulkpi.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from haulkpi.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, near_links
 from tests.llm.corpus import documents, edited, prose, split
 from tests.llm.frames import frame
+from tests.measuring import watch_broadcasts
 
 TEXTS = [edited(prose(seed % 3, 300), seed, seed % 4) for seed in range(150)]
 TEXTS += [None, "", " \n", "One", "oNE", "É b", "é b", "a b c", "a\tb  c", prose(9, 30_000)]
@@ -66,6 +67,14 @@ def test_groups_against_brute_force(spark, monkeypatch, fingerprints, distance,
     assert all(row.is_first == (row.doc_id == row.component_id) for row in rows)
 
 
+def test_neither_the_keys_nor_the_points_of_a_large_family_are_broadcast(spark, monkeypatch):
+    broadcast_rows = watch_broadcasts(monkeypatch, near_duplicates)
+    family = [(0x1234_5678_9ABC_DEF0 ^ flip,) for flip in bit_flips(30, 2).tolist()]
+    links = near_duplicates.materialize(near_links(frame(spark, family, "simhash bigint"), 2, 1))
+    assert {(end,) for link in links.collect() for end in link} == set(family)
+    assert max(broadcast_rows, default=0) <= len(family)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "a b c"), (5, "a b c"), (5, "a b c"), (5, "A B C"), (None, "alone")]
     rows += [(2, None), (3, ""), (5, "something else")]
