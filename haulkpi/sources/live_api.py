@@ -10,7 +10,7 @@ import math
 import os
 import time
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
@@ -27,7 +27,7 @@ from haulkpi.config import Api, ConfigError, Feed, Paging
 from haulkpi.entities import ENTITIES
 from haulkpi.functions.times import as_utc, micros
 from haulkpi.operators.relational import union_all
-from haulkpi.scratch import materialize
+from haulkpi.scratch import materialize, materialize_in_turn
 from haulkpi.sources.warehouse import Table, new_label
 
 # Sends (url, headers, payload, timeout) and returns the status and body; both None if none came.
@@ -42,6 +42,13 @@ INTROSPECTION_QUERY = (
 # A long backfill is stored in waves, so that a lost task has about so many shards to fetch again.
 SHARDS_PER_TASK = 32
 
+# A task hands its responses to Spark once they are so many, or their bodies so long together.
+_BATCH_RESPONSES = 1024
+_BATCH_CHARACTERS = 4 * 2**20
+
+# ``monotonically_increasing_id`` reserves so many numbers for each task.
+_IDS_PER_TASK = 2**33
+
 _SECOND_MICROS = 1_000_000
 _JSON_HEADERS = {"Content-Type": "application/json", "Accept": "application/json"}
 _TIME = pa.timestamp("us", "UTC")
@@ -147,25 +154,33 @@ def live_source(
     by_entity = {feed.entity: replace(feed, query=feed_query(feed)) for feed in feeds}
 
     def fetch_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (row for batch in batches for row in batch.to_pylist()):
-            for response in _page_through(connection, by_entity[shard["entity"]], paging, shard):
-                yield pa.RecordBatch.from_pylist([shard | response], _RESPONSES)
+        return _in_batches(
+            shard | response
+            for batch in batches
+            for shard in batch.to_pylist()
+            for response in _page_through(connection, by_entity[shard["entity"]], paging, shard)
+        )
 
     def fetch(windows: DataFrame) -> DataFrame:
-        shards = cut(windows, connection.api.shards)
-        waves = max(math.ceil(shards.count() / (connection.api.connections * SHARDS_PER_TASK)), 1)
-        wave = F.pmod(F.xxhash64(*FETCH), waves)
-        return union_all([fetch_wave(shards.where(wave == number)) for number in range(waves)])
-
-    def fetch_wave(shards: DataFrame) -> DataFrame:
-        responses = shards.repartition(connection.api.connections).mapInArrow(
-            fetch_shards, from_arrow_schema(_RESPONSES)
-        )
-        request_id = F.monotonically_increasing_id()
+        shards = materialize(cut(windows, connection.api.shards))
         if archive is None:
-            return materialize(responses.withColumn("request_id", request_id))
-        (last_id,), label = archive.read().select(F.max("request_id")).first(), new_label()
-        archive.append(responses.withColumn("request_id", request_id + (last_id or 0) + 1), label)
+            return materialize_in_turn(in_waves(shards, first_id=0))
+        (last_id,) = archive.read().select(F.max("request_id")).first()
+        return union_all(map(archived, in_waves(shards, first_id=(last_id or 0) + 1)))
+
+    def in_waves(shards: DataFrame, first_id: int) -> Iterator[DataFrame]:
+        """The responses of each wave, with request ids that no other wave has."""
+        tasks, schema = connection.api.connections, from_arrow_schema(_RESPONSES)
+        waves = max(math.ceil(shards.count() / (tasks * SHARDS_PER_TASK)), 1)
+        wave = F.pmod(F.xxhash64(*FETCH), waves)
+        for number in range(waves):
+            due = shards.where(wave == number).repartition(tasks)
+            request_id = F.monotonically_increasing_id() + first_id + number * tasks * _IDS_PER_TASK
+            yield due.mapInArrow(fetch_shards, schema).withColumn("request_id", request_id)
+
+    def archived(responses: DataFrame) -> DataFrame:
+        label = new_label()
+        archive.append(responses, label)
         return archive.read_labelled(label)
 
     return fetch
@@ -240,6 +255,18 @@ def _page_through(
                 pending.append(_value_at(document, f"{feed.page_info_path}.endCursor"))
 
 
+def _in_batches(responses: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    held, characters = [], 0
+    for response in responses:
+        held.append(response)
+        characters += len(response["body"] or "")
+        if len(held) >= _BATCH_RESPONSES or characters >= _BATCH_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(held, _RESPONSES)
+            held, characters = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, _RESPONSES)
+
+
 def _load_object(body: str | None) -> dict | None:
     try:
         document = json.loads(body or "")

@@ -34,6 +34,12 @@ def looping_api(url, headers, payload, timeout):
     return 200, page([{"id": 1}], "again")
 
 
+def api_that_fails_on_the_second_day(url, headers, payload, timeout):
+    if json.loads(payload)["variables"]["from"] >= "2024-03-02":
+        return 503, page([{"id": "of a failed try"}])
+    return hourly_api(url, headers, payload, timeout)
+
+
 def sync_two_days(spark, tmp_path, transport, archive=None):
     feeds = (replace(FEEDS[0], variables=Variables("limit", "next", "from", "to")),)
     settings = Settings(str(tmp_path), str(tmp_path), feeds=feeds, paging=Paging(page_size=3))
@@ -64,6 +70,14 @@ def test_a_long_backfill_is_stored_in_waves(spark, tmp_path, monkeypatch):
     assert archive.write_count() == 3
 
 
+def test_failed_tries_of_one_wave_do_not_land_as_pages_of_another(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("haulkpi.sources.live_api.SHARDS_PER_TASK", 1)
+    result = sync_two_days(spark, tmp_path, api_that_fails_on_the_second_day)
+    landed = Warehouse(spark, str(tmp_path)).read("bronze_events")
+    assert result.rows_landed == {"tickets": 25}
+    assert rows_of(landed, "record_updated_at") == list(zip(UPDATES[:25]))
+
+
 def test_shards_meet_on_whole_seconds(spark):
     window = frame(spark, "sync_log", [("tickets", utc("03-01 00:00:00.5"), utc("03-02"))])
     assert rows_of(cut_into_shards(window, 2), "since", "until") == [
