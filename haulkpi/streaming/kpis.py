@@ -12,7 +12,6 @@ from haulkpi.entities import ENTITIES
 from haulkpi.functions.times import as_utc
 from haulkpi.jobs.alerting import run_alerts
 from haulkpi.jobs.modelling import append_typed_rows, update_marts
-from haulkpi.session import cached
 from haulkpi.sources.warehouse import MAX_WRITES, Warehouse
 from haulkpi.streaming.runner import start_stream
 
@@ -40,8 +39,8 @@ def start_kpi_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         label, now = f"{_NAME}-{batch_id}", as_utc(clock())
-        with cached(batch):
-            append_typed_rows(warehouse, batch, label)
+        # Each typed table reads the batch's files itself. A cache would hold their text unpacked.
+        append_typed_rows(warehouse, batch, label)
         update_marts(warehouse, now.date())
         run_alerts(warehouse, now, thresholds, label=label)
         for table in typed_tables:

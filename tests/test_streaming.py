@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haulkpi.config import ConfigError
+from haulkpi.entities import ENTITIES
 from haulkpi.operators.dashboards import long_form
 from haulkpi.operators.silver import record_id
 from haulkpi.plans import streams
@@ -23,6 +24,7 @@ from haulkpi.streaming.runner import ChangeLog, read_stream
 from haulkpi.streaming.shifts import read_shifts, start_shift_tracking
 from haulkpi.streaming.yard_hours import read_yard_hours, start_yard_hours
 from tests.builders import FEEDS, arrow_table, frame, raw, rows_of, utc, write_tables
+from tests.caching import watch_appends
 from tests.comparing import assert_same_rows, run_sql
 from tests.unruly import unruly_tables
 
@@ -167,3 +169,12 @@ def test_compacting_a_change_log_keeps_the_newest_rows(spark, warehouse):
         log.record(frame(spark, schema, rows), batch_id)
     assert rows_of(log.read()) == [(None, 3), ("a", 2), ("b", 4)]
     assert len(log.table.labels()) <= 2
+
+
+def test_the_kpi_stream_does_not_cache_the_raw_text(spark, warehouse, monkeypatch):
+    from_cache = watch_appends(monkeypatch)
+    rows = frame(spark, "bronze_events", [raw(entity.name, {"id": "a"}) for entity in ENTITIES])
+    replay("bronze_events", [rows], warehouse, start_kpi_refresh)
+    for entity in ENTITIES:
+        assert rows_of(warehouse.read(entity.table), entity.key) == [("a",)]
+        assert not from_cache[entity.table]
