@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulkpi.entities import Entity
 from haulkpi.operators.relational import greatest_per_key
 from haulkpi.operators.silver import VERSION_ORDER, versions
-from haulkpi.session import cached
+from haulkpi.scratch import materialize
 from haulkpi.sources.warehouse import Warehouse
 
 
@@ -32,20 +32,27 @@ def merge_batch(warehouse: Warehouse, entity: Entity, raw_rows: DataFrame, label
     stored ones. So neither the order of the batches nor a repeat matters. The label names the
     batch: under the same label it is stored only once.
     """
-    table, key = warehouse.table(entity.current_table), entity.key
-    with cached(versions(raw_rows, entity)) as batch:
-        warehouse.table(entity.unidentified_table).append(batch.where(F.isnull(key)), label)
-        table.append(_newest(batch.where(F.isnotnull(key)), entity), label)
+    table, aside = map(warehouse.table, [entity.current_table, entity.unidentified_table])
+    if not (table.has(label) and aside.has(label)):
+        unidentified, newest = _sorted_out(raw_rows, entity)
+        aside.append(unidentified, label)
+        table.append(newest, label)
     table.compact_recent()
 
 
 def _start_over(warehouse: Warehouse, entity: Entity, raw_rows: DataFrame, label: str) -> None:
-    has_id = F.isnotnull(entity.key)
-    with cached(versions(raw_rows, entity)) as rows:
-        warehouse.table(entity.unidentified_table).replace(rows.where(~has_id), label)
-        warehouse.table(entity.current_table).replace(_newest(rows.where(has_id), entity), label)
+    unidentified, newest = _sorted_out(raw_rows, entity)
+    warehouse.table(entity.unidentified_table).replace(unidentified, label)
+    warehouse.table(entity.current_table).replace(newest, label)
 
 
-def _newest(rows: DataFrame, entity: Entity) -> DataFrame:
+def _sorted_out(raw_rows: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """From one parse, the versions without an id and the newest version of each id.
+
+    The parsed rows are stored as files, which tasks read in pieces of bounded size. A cache would
+    hand each task the unpacked text of a whole piece of the log.
+    """
+    rows, has_id = materialize(versions(raw_rows, entity)), F.isnotnull(entity.key)
     others = [name for name in rows.columns if name != entity.key]
-    return greatest_per_key(rows, [entity.key], VERSION_ORDER, others)
+    newest = greatest_per_key(rows.where(has_id), [entity.key], VERSION_ORDER, others)
+    return rows.where(~has_id), newest

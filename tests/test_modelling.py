@@ -11,6 +11,7 @@ from haulkpi.jobs.upsert import merge_batch, update_current
 from haulkpi.operators.relational import BITMAP_WORDS, split_by_keys
 from haulkpi.plans.sql import statement
 from tests.builders import frame, raw, rows_of, write_tables
+from tests.caching import watch_appends
 from tests.comparing import assert_same_rows, run_sql
 from tests.unruly import unruly_tables
 
@@ -100,6 +101,14 @@ def test_merging_batches_in_any_order_or_twice_gives_the_current_rows(
     assert warehouse.read(TICKETS.unidentified_table).count() == without_id > 0
 
 
+def test_a_merge_does_not_cache_the_raw_text(spark, warehouse, monkeypatch):
+    from_cache = watch_appends(monkeypatch)
+    batch = frame(spark, "bronze_events", [raw("tickets", {"id": "a"}), raw("tickets", {})])
+    merge_batch(warehouse, TICKETS, batch, "only")
+    assert from_cache == {TICKETS.current_table: False, TICKETS.unidentified_table: False}
+    assert [warehouse.read(name).count() for name in from_cache] == [1, 1]
+
+
 def test_current_rows_follow_the_log_even_if_a_merge_stopped_halfway(spark, warehouse):
     def land(*records):
         rows = frame(spark, "bronze_events", [raw("tickets", record) for record in records])
