@@ -104,6 +104,31 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words of each text, split as by ``Words.of``."""
+    return np.diff(_word_spans(texts)[-1])
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of the texts, and their bounds as in ``Words``.
+
+    For a job that needs no vocabulary, this is several times faster than ``Words.hashes``.
+    """
+    data, starts, sizes, bounds = _word_spans(texts)
+    eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+    def piece(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.view(np.uint64)
+        return (eight_bytes[at] << 64 - 8 * np.minimum(left, 8)) + left * _MIX_FIRST
+
+    hashes, long = piece(starts, sizes), np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    word, passed = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    tails = mixed(piece(starts[word] + passed, sizes[word] - passed))
+    hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
+    return mixed(hashes), bounds
+
+
 def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each position that has so many left."""
     count = max(len(word_hashes) - width + 1, 0)
@@ -136,6 +161,16 @@ def apply_to_texts(
     return F.arrow_udf(in_slices, schema)(*columns)
 
 
+def _word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the texts with eight spaces after each, the words' starts, sizes and bounds."""
+    spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b" " * 8, b"")
+    offsets = offsets_of(pc.binary_length(spaced).to_numpy())
+    data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8, offsets[-1])
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    return data, starts, ends - starts, np.searchsorted(starts, offsets)
+
+
 def _slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1

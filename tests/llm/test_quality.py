@@ -2,14 +2,18 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from haulkpi.llm import kneser_ney
+from haulkpi.llm.batches import hashed_words
 from haulkpi.llm.kneser_ney import fit_trigram_model
 from haulkpi.llm.parcels import deal, opened
 from haulkpi.llm.quality import classify_quality
 from haulkpi.llm.queries import document_quality
 from haulkpi.llm.tables import is_held_out, read_corpus_table
+from haulkpi.scratch import materialize
 from tests.llm.corpus import VOCABULARY, documents, prose, split
 from tests.llm.frames import frame
 
@@ -72,6 +76,42 @@ def test_likelihoods_against_brute_force(spark, waves):
     assert [row.log_likelihood for row in rows] == pytest.approx(expected, abs=1e-3)
 
 
+def test_working_storage_does_not_hold_the_triples(spark, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(kneser_ney, "materialize", watched)
+    texts = [prose(seed, 1000, VOCABULARY[:30]) for seed in range(10)]
+    docs = documents(spark, texts)
+    rows = sorted(fit_trigram_model(docs).log_likelihoods(docs).collect())
+    expected = list(map(plain_model(texts), texts))
+    assert [row.log_likelihood for row in rows] == pytest.approx(expected, abs=1e-3)
+    triples = {it for words in map(split, texts) for it in zip(words, words[1:], words[2:])}
+    assert sum(table.count() for table in stored) < len(triples) / 4
+
+
+def test_a_model_fitted_in_waves_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_EVENTS_PER_SHARD", 1000)
+    texts = [*TRUSTED[-4:], prose(500, 200, ZIPF)]
+    model = fit_trigram_model(documents(spark, TRUSTED))
+    rows = sorted(model.log_likelihoods(documents(spark, texts), waves=1).collect())
+    entropies = [it / row.events for it, row in zip(map(plain_model(TRUSTED), texts), rows)]
+    assert [row.log_likelihood / row.events for row in rows] == pytest.approx(entropies, abs=3e-6)
+
+
+def test_words_of_any_length_have_hashes_of_their_own():
+    # The odd words are made up for the test.
+    odd = [f"{'a' * size}{it}{'a' * more}" for size in range(20) for it in "\0é" for more in (0, 9)]
+    texts = [" ".join(odd), None, "", " \t", "\v\r\n".join(reversed(odd)), "a\x1cb\xa0c"]
+    hashes, bounds = hashed_words(pa.array(texts))
+    words = [word for text in texts for word in split(text)]
+    assert np.diff(bounds).tolist() == [len(split(text)) for text in texts]
+    assert len(set(zip(words, hashes))) == len(set(hashes)) == len(set(words))
+
+
 def test_gibberish_stays_unlikely_among_millions_of_rare_words(spark):
     # The rare words and the gibberish are made up for the test.
     rare = [" ".join(f"w{n}x{at}" for at in range(2**13)) for n in range(2**8)]
