daily_full_run: scan an unpartitioned raw log once, not six times

Symptom: Building the typed tables read a base log that is not partitioned by entity once per table, text included.
Evidence: On 0.12 GB, six scans of a 2,202,890-row log made 13.2 million of the 19,185,272 rows that daily_full_run read.
Fix: One scan divides the base by entity into a scratch folder, without a sort or shuffle; each table reads its own part, and the folder is then removed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1488 -> 1620 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 3.30 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5961 -> 5676 s, shuffle 5.53 -> 5.54 GB, spill 1.24 -> 1.24 GB, read 40.85 -> 21.09 GB, longest task 61 -> 51 s, peak JVM execution memory of a task 1042 -> 1042 MB; with hot keys, at 1 GB of input CPU 1547 -> 1299 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 3.30 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,7 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from itertools import chain, count
 from uuid import uuid4
 
@@ -89,6 +89,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """``make_temporary_folder`` for the length of the block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

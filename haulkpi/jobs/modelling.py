@@ -4,7 +4,8 @@ Each table is written under the label of the newest raw write it includes. That
 update what is new to it, wherever an earlier one may have stopped.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from haulkpi.catalog import BILLING, HAULERS, MARTS, Mart
 from haulkpi.entities import ENTITIES, HAULER_PAY, INVOICES, TICKETS, Entity
 from haulkpi.jobs.upsert import update_current
 from haulkpi.operators import marts, receivables
-from haulkpi.operators.relational import BITMAP_WORDS, split_by_keys
+from haulkpi.operators.relational import BITMAP_WORDS, split_by_keys, union_all
 from haulkpi.operators.silver import typed_rows
+from haulkpi.scratch import divided_by
 from haulkpi.session import run_together
 from haulkpi.sources.partitions import month_part, parts_holding
 from haulkpi.sources.warehouse import MAX_WRITES, Warehouse
@@ -31,13 +33,8 @@ def run_models(
 
 def refresh_models(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild all ten tables from the whole raw log, replacing their contents."""
-    bronze = warehouse.table("bronze_events")
-    rows, label = bronze.read(), bronze.last_label()
-
-    def rebuild(entity: Entity) -> None:
-        warehouse.table(entity.table).replace(typed_rows(rows, entity), label)
-
-    run_together(warehouse.spark, rebuild, ENTITIES)
+    label = warehouse.table("bronze_events").last_label()
+    _rebuild_typed_tables(warehouse, label)
     if (totals := warehouse.table("open_ar_totals")).is_written():
         totals.replace(receivables.open_totals(warehouse.read(INVOICES.table)), label)
     run_together(warehouse.spark, lambda mart: _rebuild_mart(warehouse, mart, as_of), MARTS)
@@ -56,7 +53,10 @@ def update_models(warehouse: Warehouse, as_of: date) -> None:
         else:
             table.append(typed_rows(new_rows, entity), label)
 
-    run_together(warehouse.spark, catch_up, ENTITIES)
+    if any(warehouse.table(entity.table).is_written() for entity in ENTITIES):
+        run_together(warehouse.spark, catch_up, ENTITIES)
+    else:
+        _rebuild_typed_tables(warehouse, label)
     update_marts(warehouse, as_of)
 
 
@@ -89,6 +89,30 @@ def update_marts(warehouse: Warehouse, as_of: date, bitmap_words: int = BITMAP_W
     run_together(warehouse.spark, update, MARTS)
 
 
+def _rebuild_typed_tables(warehouse: Warehouse, label: str) -> None:
+    def rebuild(entity: Entity) -> None:
+        warehouse.table(entity.table).replace(typed_rows(rows, entity), label)
+
+    with _log_by_entity(warehouse) as rows:
+        run_together(warehouse.spark, rebuild, ENTITIES)
+
+
+@contextmanager
+def _log_by_entity(warehouse: Warehouse) -> Iterator[DataFrame]:
+    """The raw rows of the models, laid out so that each typed table reads only its own.
+
+    The warehouse stores its writes that way, but all six tables would scan an undivided base whole.
+    """
+    bronze = warehouse.table("bronze_events")
+    if not warehouse.has_undivided_base() or (base := bronze.read_base()) is None:
+        yield bronze.read()
+        return
+    appended = bronze.read_since(bronze.labels()[0])
+    names = [entity.name for entity in ENTITIES]
+    with divided_by(base.select("entity", "record_json"), "entity", names) as divided:
+        yield union_all([divided, appended])
+
+
 def _updated_totals(warehouse: Warehouse) -> DataFrame:
     """The stored totals of open balances, once they include all typed invoice rows."""
     invoices, totals = map(warehouse.table, [INVOICES.table, "open_ar_totals"])

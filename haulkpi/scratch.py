@@ -1,12 +1,17 @@
 """Working storage in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.config import ConfigError
-from haulkpi.files import make_temporary_folder
+from haulkpi.files import make_temporary_folder, temporary_folder
+from haulkpi.session import session_defaults
+
+# Raw text seldom repeats whole, and takes half the room in zstd that it takes in snappy.
+_TEXT_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,6 +43,26 @@ def materialize_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
 
 
+@contextmanager
+def divided_by(rows: DataFrame, column: str, values: list[str]) -> Iterator[DataFrame]:
+    """Within the block, the rows with one of a few values, stored in one folder for each.
+
+    They are scanned once, and a filter on the column then reads only the rows that it keeps.
+    """
+    spark = rows.sparkSession
+    # With a writer for every value, no task has to sort its rows.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(values) + 1)}
+    # A value's rows stay spread over as many tasks as in a scan of all rows, so none holds more.
+    tasks = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    spread = {"spark.sql.files.minPartitionNum": str(tasks)}
+    with temporary_folder(spark, _shared_folder(spark), "haulkpi-table") as folder:
+        with session_defaults(spark, unsorted):
+            wanted = rows.where(rows[column].isin(values))
+            wanted.write.options(**_TEXT_OPTIONS).partitionBy(column).parquet(f"{folder}/rows")
+        with session_defaults(spark, spread):
+            yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

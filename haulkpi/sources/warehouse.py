@@ -17,6 +17,7 @@ import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from os import PathLike
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -132,6 +133,10 @@ class Table:
         writes = self._live_writes()
         return self._merged(writes) if self._key else self._read(writes, parts)
 
+    def read_base(self) -> DataFrame | None:
+        """The rows that the table started with; None if it has no base or was replaced since."""
+        return self._read([_INITIAL]) if self._base and _INITIAL in self._live_writes() else None
+
     def read_labelled(self, label: str) -> DataFrame:
         """The rows written under one label."""
         return self._read(self._labelled(label)[-1:])
@@ -305,6 +310,7 @@ class Warehouse:
         apply_defaults(spark)
         self.spark = spark
         self.root = root
+        self._base = base
         inherited = INPUT_TABLES if base else ()
         self._first_rows = {name: partial(read_table, spark, base, name) for name in inherited}
         if feeds:
@@ -335,6 +341,13 @@ class Warehouse:
         table = self.table(name)
         return table.is_written() and table.last_label() == self.table("bronze_events").last_label()
 
+    def has_undivided_base(self) -> bool:
+        """Whether the raw log starts from a folder that is not partitioned by entity."""
+        if not isinstance(self._base, str | PathLike):
+            return False
+        names = files.child_names(self.spark, f"{self._base}/bronze_events.parquet")
+        return not any(name.startswith("entity=") for name in names)
+
     def read_marts(self) -> dict[Mart, DataFrame]:
         """The four stored marts."""
         return {mart: self.read(mart.name) for mart in MARTS}

@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 
 from haulkpi.catalog import BILLING, MODEL_TABLES, PLANT_OPS
-from haulkpi.entities import TICKETS
+from haulkpi.entities import ENTITIES, TICKETS
 from haulkpi.jobs.modelling import append_typed_rows, refresh_models, update_marts, update_models
 from haulkpi.jobs.upsert import merge_batch, update_current
 from haulkpi.operators.relational import BITMAP_WORDS, split_by_keys
+from haulkpi.operators.silver import typed_rows
 from haulkpi.plans.sql import statement
+from haulkpi.sources.warehouse import Table, Warehouse
 from tests.builders import frame, raw, rows_of, write_tables
 from tests.caching import watch_appends
 from tests.comparing import assert_same_rows, run_sql
@@ -42,6 +44,51 @@ def assert_models_equal_sql(warehouse, folder):
         assert_same_rows(warehouse.read(name), run_sql(statement(name), folder))
 
 
+@pytest.fixture
+def files_read(monkeypatch) -> list[str]:
+    """Gets the files behind each table that is replaced."""
+    found, replace = [], Table.replace
+
+    def watched(table, rows, label=None):
+        found.extend(rows.inputFiles())
+        replace(table, rows, label)
+
+    monkeypatch.setattr(Table, "replace", watched)
+    return found
+
+
+@pytest.mark.parametrize("model", [refresh_models, update_models])
+def test_typed_tables_do_not_each_scan_an_undivided_base(spark, tmp_path, files_read, model):
+    base = write_tables(tmp_path / "base", bronze_events=HISTORY)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(base))
+    warehouse.table("bronze_events").append(frame(spark, "bronze_events", LATE_ROWS))
+    model(warehouse, AS_OF)
+    assert files_read and not any(str(base) in file for file in files_read)
+    assert_models_equal_sql(warehouse, write_tables(tmp_path, bronze_events=HISTORY + LATE_ROWS))
+
+
+def test_a_base_that_is_partitioned_by_entity_is_not_copied(spark, tmp_path, files_read):
+    log = f"{tmp_path}/base/bronze_events.parquet"
+    frame(spark, "bronze_events", LATE_ROWS).write.partitionBy("entity").parquet(log)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", f"{tmp_path}/base")
+    refresh_models(warehouse, AS_OF)
+    assert all(str(tmp_path) in file for file in files_read)
+    assert warehouse.read(TICKETS.table).count() == 2
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_odd_and_repeated_base_rows_are_typed_as_they_are_in_place(spark, tmp_path, copies):
+    # These records are made up for the test, and some are deliberately broken.
+    odd = [raw(entity, {"id": "a"}) for entity in ("tickets", "Tickets", "trucks", "", None)]
+    odd += [raw("orders", {}) | {"record_json": text} for text in (None, "", '{"id":', "{}")]
+    base = write_tables(tmp_path / "base", bronze_events=odd * copies)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(base))
+    refresh_models(warehouse, AS_OF)
+    for entity in ENTITIES:
+        in_place = typed_rows(warehouse.read("bronze_events"), entity)
+        assert rows_of(warehouse.read(entity.table)) == rows_of(in_place)
+
+
 def test_an_update_with_late_rows_equals_a_rebuild(spark, warehouse, tmp_path):
     for rows in (HISTORY, LATE_ROWS):
         warehouse.table("bronze_events").append(frame(spark, "bronze_events", rows))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from haulkpi.scratch import materialize
+from haulkpi.scratch import divided_by, materialize
 from haulkpi.session import RUNTIME_SETTINGS
 from haulkpi.sources.warehouse import Warehouse
 from tests.builders import frame, raw, rows_of, write_tables
@@ -75,6 +75,18 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert Path(urlparse(file).path).is_relative_to(shared)
 
 
+def test_divided_rows_stay_spread_over_their_tasks_and_leave_nothing_behind(spark):
+    kind = (F.col("id") % 3).cast("string")
+    rows, settings = spark.range(3000, numPartitions=50).withColumn("kind", kind), spark.conf.getAll
+    with divided_by(rows, "kind", ["0", "1"]) as divided:
+        per_task = divided.where("kind = '1'").groupBy(F.spark_partition_id()).count()
+        assert rows_of(per_task, "count") == [(20,)] * 50
+        stored = [Path(urlparse(file).path) for file in divided.inputFiles()]
+        assert {file.parent.name for file in stored} == {"kind=0", "kind=1"}
+    assert not any(file.exists() for file in stored)
+    assert spark.conf.getAll == settings
+
+
 def test_a_session_from_elsewhere_gets_only_the_settings_that_it_leaves_unset(spark, tmp_path):
     session, (own, *unset) = spark.newSession(), RUNTIME_SETTINGS
     session.conf.set(own, "false")
