@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulkpi.catalog import BILLING, MARTS, MODEL_TABLES, PLANT_OPS, Mart
@@ -141,26 +141,29 @@ def scheduled_runs(
 ) -> DataFrame:
     """Run the daily job at each time on one warehouse; return what it held after each run.
 
-    Only the first run models the whole log. The later ones add what their sync landed.
+    Only the first run models and counts the whole log. The later ones add what their sync stored.
     """
     settings, source = inputs.scratch_tenant(spark, tables)
-    return union_all(
-        _state_after(run_daily(spark, settings, source, run_at=run_at, entities=entities), run_at)
-        for run_at in schedule
-    )
-
-
-def _state_after(result: DailyResult, run_at: datetime) -> DataFrame:
+    states, counted_to = [], None
+    for run_no, run_at in enumerate(schedule):
+        result = run_daily(spark, settings, source, run_at=run_at, entities=entities)
+        bronze = result.warehouse.table("bronze_events")
+        uncounted = bronze.read_since(counted_to) if counted_to else bronze.read()
+        states.append(_state_after(result, run_at, uncounted).withColumn("run_no", F.lit(run_no)))
+        counted_to = bronze.last_label()
+    whole_log = F.sum("bronze_rows").over(Window.orderBy("run_no"))
+    return union_all(states).withColumn("bronze_rows", whole_log).drop("run_no")
+
+
+def _state_after(result: DailyResult, run_at: datetime, raw_rows: DataFrame) -> DataFrame:
+    """One row on what a run left behind, in which ``bronze_rows`` counts the given raw rows."""
+    warehouse = result.warehouse
     counted = {
-        "bronze_rows": "bronze_events",
-        "plant_rows": PLANT_OPS.name,
-        "alert_log_rows": "alert_events",
+        "bronze_rows": raw_rows,
+        "plant_rows": warehouse.read(PLANT_OPS.name),
+        "alert_log_rows": warehouse.read("alert_events"),
     }
-    warehouse = result.warehouse
-    marks = [
-        warehouse.read(table).select(F.lit(1).alias(name))
-        for name, table in counted.items()
-    ]
+    marks = [rows.select(F.lit(1).alias(name)) for name, rows in counted.items()]
     return union_all([*marks, warehouse.read(BILLING.name)]).select(
         instant(run_at).alias("run_end"),
         F.lit(sum(result.sync.rows_landed.values())).cast("bigint").alias("rows_landed"),
