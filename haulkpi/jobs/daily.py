period_rebuild: count the earlier tickets without parsing them again

Symptom: To show each day's tickets before the backfill, the raw log was scanned and its tickets parsed a second time.
Evidence: On 0.12 GB, the closing query of period_rebuild read 2,210,301 rows and took 19.2 s of task CPU.
Fix: A rebuild after a backfill stores the earlier tickets and the backfilled ones as two writes, and the earlier figures are computed from the first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 1038 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 2.49 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4405 -> 4371 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 38.75 -> 14.85 GB, longest task 42 -> 51 s, peak JVM execution memory of a task 926 -> 926 MB; with hot keys, at 1 GB of input CPU 1164 -> 1024 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 2.49 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -23,12 +23,13 @@ from haulkpi.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class DailyResult:
-    """What one run left behind."""
+    """What one run left behind. ``before`` shows the raw log and models without its sync."""
 
     warehouse: Warehouse
     sync: SyncResult
     reports: dict[Mart, str]
     findings: DataFrame
+    before: Warehouse
 
     def summary(self) -> DataFrame:
         """The stored rows per ``stage`` and ``item``, zeros included."""
@@ -71,16 +72,18 @@ def run_daily(
     A window that fails stops only its entity's sync; the later stages still run. The models take
     in just the new rows unless ``rebuild`` asks for them to be replaced from the whole log.
     """
+    warehouse = Warehouse.open(spark, settings)
+    before_sync = warehouse.table("bronze_events").last_label()
     synced = run_sync(
         spark, settings, source, end=end or run_at, start=start, entities=entities, run_at=run_at
     )
-    warehouse = Warehouse.open(spark, settings)
-    run_models(warehouse, as_utc(run_at).date(), rebuild, settings.keep_current)
+    before_backfill = before_sync if start else None
+    run_models(warehouse, as_utc(run_at).date(), rebuild, settings.keep_current, before_backfill)
     reports = export_reports(warehouse, settings.output_dir, run_at, settings.shared_dir)
     post_report_notice(spark, reports, settings.tenant, settings.output_dir, run_at)
     findings = run_alerts(warehouse, run_at, settings.thresholds)
     post_digest(findings, settings.tenant, settings.output_dir, run_at)
-    return DailyResult(warehouse, synced, reports, findings)
+    return DailyResult(warehouse, synced, reports, findings, warehouse.until(before_sync))
 
 
 def rebuild_period(

@@ -23,18 +23,29 @@ from haulkpi.sources.warehouse import MAX_WRITES, Warehouse
 
 
 def run_models(
-    warehouse: Warehouse, as_of: date, rebuild: bool = False, keep_current: Iterable[str] = ()
+    warehouse: Warehouse,
+    as_of: date,
+    rebuild: bool = False,
+    keep_current: Iterable[str] = (),
+    before_backfill: str | None = None,
 ) -> None:
     """Update or rebuild the ten tables, and the tables of current rows of the named entities."""
-    (refresh_models if rebuild else update_models)(warehouse, as_of)
+    if rebuild:
+        refresh_models(warehouse, as_of, before_backfill)
+    else:
+        update_models(warehouse, as_of)
     kept = [entity for entity in ENTITIES if entity.name in keep_current]
     run_together(warehouse.spark, lambda entity: update_current(warehouse, entity, rebuild), kept)
 
 
-def refresh_models(warehouse: Warehouse, as_of: date) -> None:
-    """Rebuild all ten tables from the whole raw log, replacing their contents."""
+def refresh_models(warehouse: Warehouse, as_of: date, before_backfill: str | None = None) -> None:
+    """Rebuild all ten tables from the whole raw log, replacing their contents.
+
+    ``before_backfill`` is the label of a raw write. The tickets up to it are stored by themselves,
+    so that ``Warehouse.until`` gives the figures before a backfill without parsing them again.
+    """
     label = warehouse.table("bronze_events").last_label()
-    _rebuild_typed_tables(warehouse, label)
+    _rebuild_typed_tables(warehouse, label, before_backfill)
     if (totals := warehouse.table("open_ar_totals")).is_written():
         totals.replace(receivables.open_totals(warehouse.read(INVOICES.table)), label)
     run_together(warehouse.spark, lambda mart: _rebuild_mart(warehouse, mart, as_of), MARTS)
@@ -89,11 +100,22 @@ def update_marts(warehouse: Warehouse, as_of: date, bitmap_words: int = BITMAP_W
     run_together(warehouse.spark, update, MARTS)
 
 
-def _rebuild_typed_tables(warehouse: Warehouse, label: str) -> None:
+def _rebuild_typed_tables(
+    warehouse: Warehouse, label: str, before_backfill: str | None = None
+) -> None:
+    bronze = warehouse.table("bronze_events")
+    cut = before_backfill if before_backfill in bronze.labels() else label
+    backfilled = bronze.read_since(cut)
+
     def rebuild(entity: Entity) -> None:
-        warehouse.table(entity.table).replace(typed_rows(rows, entity), label)
+        table = warehouse.table(entity.table)
+        if entity == TICKETS and cut != label:
+            table.replace(typed_rows(history, entity), cut)
+            table.append(typed_rows(backfilled, entity), label)
+        else:
+            table.replace(typed_rows(union_all([history, backfilled]), entity), label)
 
-    with _log_by_entity(warehouse) as rows:
+    with _log_by_entity(warehouse.until(cut)) as history:
         run_together(warehouse.spark, rebuild, ENTITIES)
 
 

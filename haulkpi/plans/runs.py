@@ -117,7 +117,7 @@ def period_rebuild(
     """Backfill a period and rebuild; return the plant mart with each day's tickets before."""
     settings, source = inputs.scratch_tenant(spark, tables)
     result = rebuild_period(spark, settings, source, start=start, end=end, run_at=run_at)
-    before = kpis.gold_plant_ops_daily(spark, tables).select(
+    before = kpis.gold_plant_ops_daily(spark, result.before).select(
         *PLANT_OPS.keys, F.col("tickets_count").alias("tickets_before")
     )
     return (

@@ -16,6 +16,7 @@ One job at a time may write to a table.
 import math
 import re
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from functools import partial
 from os import PathLike
 from typing import NamedTuple
@@ -88,7 +89,8 @@ class Table:
 
     ``base`` gives the rows that it starts with. With ``partition_by``, a write has one folder
     ``part=VALUE`` per value of that column or expression. The files keep all columns, so that a
-    stream can read them without regard to the folders.
+    stream can read them without regard to the folders. With ``until``, the table is read as it
+    was after its last write with that label.
     """
 
     def __init__(
@@ -99,6 +101,7 @@ class Table:
         base: Callable[[], DataFrame] | None = None,
         partition_by: str | Callable[[], Column] | None = None,
         key: Key | None = None,
+        until: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -107,6 +110,7 @@ class Table:
         self._base = base
         self._partition_by = partition_by
         self._key = key
+        self._until = until
 
     def is_written(self) -> bool:
         """Whether any write has completed."""
@@ -205,7 +209,10 @@ class Table:
 
     def _started_writes(self) -> list[_Write]:
         named = self._writes_by_folder().items()
-        return sorted(write for name, write in named if not name.startswith("."))
+        writes = sorted(write for name, write in named if not name.startswith("."))
+        while self._until and writes and writes[-1].label != self._until:
+            writes.pop()
+        return writes
 
     def _writes_by_folder(self) -> dict[str, _Write]:
         """Every write that was ever begun, hidden ones included."""
@@ -311,6 +318,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._base = base
+        self._until = None
         inherited = INPUT_TABLES if base else ()
         self._first_rows = {name: partial(read_table, spark, base, name) for name in inherited}
         if feeds:
@@ -321,6 +329,15 @@ class Warehouse:
         """The warehouse that the settings name."""
         return cls(spark, settings.warehouse_dir, settings.base_dir, settings.feeds)
 
+    def until(self, label: str) -> "Warehouse":
+        """For reading only: the raw log and its models as they were after a labelled write.
+
+        A table that has no write with this label appears as it started.
+        """
+        earlier = copy(self)
+        earlier._until = label
+        return earlier
+
     def table(self, name: str, schema: str | None = None, key: Key | None = None) -> Table:
         """A table of the catalog, or any other if its schema is given."""
         return Table(
@@ -330,6 +347,7 @@ class Warehouse:
             self._first_rows.get(name),
             PARTITIONED_BY.get(name),
             key or _KEYS.get(name),
+            self._until,
         )
 
     def read(self, name: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Whole runs on a small history. Every record and response here is made up."""
 
-from haulkpi.plans.runs import scheduled_runs
+from datetime import date
+
+import pytest
+
+from haulkpi.plans.runs import period_rebuild, scheduled_runs
 from tests.builders import feed_rows, page, raw, response, rows_of, utc, write_tables
 
 
@@ -33,3 +37,26 @@ def test_a_schedule_counts_the_history_once_and_still_reports_the_whole_log(spar
         (utc("03-03"), 2, 5, 2),
     ]
     assert scans_of(states, "bronze_events.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    ("status", "expected"),
+    [
+        (200, [("Unknown", 1, 1), ("north", 1, 2), ("south", 0, 1), ("west", 0, 0)]),
+        (500, [("Unknown", 1, 1), ("north", 1, 1), ("west", 0, 0)]),
+    ],
+)
+def test_the_tickets_before_a_backfill_are_not_parsed_again(spark, tmp_path, status, expected):
+    history = [ticket("a"), ticket("a"), ticket("b", yard=None), ticket(None, yard="west")]
+    history += [ticket("undated", day=None), "deliberately not JSON"]
+    served = page([ticket("a"), ticket("c"), ticket("a", yard="south")])
+    tables = write_tables(
+        tmp_path,
+        bronze_events=[raw("tickets", record) for record in history],
+        entity_feeds=feed_rows(),
+        api_pages=[response(served, status=status)],
+    )
+    days = period_rebuild(spark, str(tables), utc("03-01"), utc("03-02"))
+    counts = rows_of(days, "service_date", "location_id", "tickets_before", "tickets_count")
+    assert counts == [(date(2024, 3, 1), *row) for row in expected]
+    assert scans_of(days, "bronze_events") == 0

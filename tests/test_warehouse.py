@@ -35,6 +35,16 @@ def test_a_table_is_its_last_replacement_and_the_appends_after_it(spark, table):
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["write=000001-append-a"]
 
 
+def test_a_warehouse_can_be_read_as_it_was_after_a_write(spark, warehouse, table):
+    table.append(spark.range(0, 1), "a")
+    table.append(spark.range(1, 2), "b")
+    table.replace(spark.range(2, 3), "c")
+    for label, ids in {"a": [0], "b": [0, 1], "c": [2], "unknown": []}.items():
+        earlier = warehouse.until(label).table("numbers", table.schema)
+        assert rows_of(earlier.read()) == list(zip(ids))
+    assert rows_of(warehouse.table("numbers", table.schema).read()) == [(2,)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(PySparkException):
